@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrack.plans import marts, raw, responses
-from reeltrack.sources.landings import load_landings
+from reeltrack.plans import marts, raw, refresh, responses
+from reeltrack.session import new_state_dir
+from reeltrack.sources.landings import all_loads, load_landings
 
 
 def _l(spark: SparkSession, root: str):
@@ -52,39 +53,72 @@ def keyed_fetch_results(spark: SparkSession, root: str) -> DataFrame:
     return responses.keyed_fetch_results(ld.details, ld.credits)
 
 
-# Staging, history and marts over all loads (one pass) ----------------------------------
+# Stored staging, history, marts and bridges ---------------------------------------------
+
+def _refreshed(spark: SparkSession, root: str, tables: list[str], checks: bool = False):
+    ld = _l(spark, root)
+    state = new_state_dir(spark, "refresh")
+    return refresh.refresh(spark, state, ld, all_loads(ld), tables=tables, checks=checks)
+
 
 def stg_movies(spark: SparkSession, root: str) -> DataFrame:
-    return marts.stg_movies(_l(spark, root).listing)
+    """Every movie ever loaded, upserted load by load into a stored table."""
+    return _refreshed(spark, root, ["stg_movies"]).read("stg_movies")
 
 
 def stg_people(spark: SparkSession, root: str) -> DataFrame:
-    return marts.stg_people(_l(spark, root).credits)
+    """Every person ever credited, upserted load by load into a stored table."""
+    return _refreshed(spark, root, ["stg_people"]).read("stg_people")
 
 
 def movies_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return marts.movies_snapshot(_l(spark, root).listing)
+    """Type-2 history of movie metrics, extended load by load."""
+    return _refreshed(spark, root, ["movies_snapshot"]).read("movies_snapshot")
 
 
 def people_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return marts.people_snapshot(_l(spark, root).credits)
+    """Type-2 history of person popularity, extended load by load."""
+    return _refreshed(spark, root, ["people_snapshot"]).read("people_snapshot")
+
+
+def bridge_movie_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Every movie-genre pair ever listed, upserted load by load."""
+    return _refreshed(spark, root, ["bridge_movie_genres"]).read("bridge_movie_genres")
+
+
+def bridge_movie_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Every credit ever seen, upserted load by load on its credit id."""
+    return _refreshed(spark, root, ["bridge_movie_credits"]).read("bridge_movie_credits")
+
+
+def _overwrite(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    wh = refresh.mart_warehouse(spark, new_state_dir(spark, name))
+    wh.table(name).publish(df, allow_empty=True)
+    return wh.read(name)
 
 
 def dim_movies(spark: SparkSession, root: str) -> DataFrame:
-    return marts.dim_movies(_l(spark, root).listing)
+    """Movie trend dimension over all loads, written as a table."""
+    return _overwrite(spark, "dim_movies", marts.dim_movies(_l(spark, root).listing))
 
 
 def dim_people(spark: SparkSession, root: str) -> DataFrame:
-    return marts.dim_people(_l(spark, root).credits)
+    """Person trend dimension over all loads, written as a table."""
+    return _overwrite(spark, "dim_people", marts.dim_people(_l(spark, root).credits))
 
 
 def ref_genres(spark: SparkSession, root: str) -> DataFrame:
-    return marts.ref_genres(_l(spark, root).genre_lists)
+    """The latest genre list, written as a table."""
+    return _overwrite(spark, "ref_genres", marts.ref_genres(_l(spark, root).genre_lists))
 
 
-def bridge_movie_genres(spark: SparkSession, root: str) -> DataFrame:
-    return marts.bridge_movie_genres(_l(spark, root).listing)
+def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Whole transformation run over every load; returns the stored tables' sizes."""
+    wh = _refreshed(spark, root, refresh.REPORTED_TABLES, checks=True)
+    return refresh.table_sizes(wh)
 
 
-def bridge_movie_credits(spark: SparkSession, root: str) -> DataFrame:
-    return marts.bridge_movie_credits(_l(spark, root).credits)
+def check_suite(spark: SparkSession, root: str) -> DataFrame:
+    """The 17 declared checks over the five marts after every load."""
+    wh = _refreshed(spark, root, refresh.REPORTED_TABLES, checks=True)
+    return wh.read("check_results")

@@ -61,7 +61,11 @@ def raw_movies(listing: DataFrame, details: DataFrame) -> DataFrame:
 def credit_rows(credits: DataFrame) -> DataFrame:
     """Every cast and crew entry of each load's chosen credits bodies, as credit rows
     plus the order columns ``section_order`` and ``entry_pos``."""
-    e = chosen_credit_entries(credits)
+    return credit_rows_from_entries(chosen_credit_entries(credits))
+
+
+def credit_rows_from_entries(e: DataFrame) -> DataFrame:
+    """:func:`credit_rows` from already parsed credit entries."""
     return e.select(
         "credit_id", "movie_id", "person_id",
         F.upper(F.col("section")).alias("credit_type"),
@@ -78,7 +82,12 @@ def raw_people(credits: DataFrame) -> DataFrame:
     """One row per ``(loaded_at, person_id)``: the first entry naming the person in the
     order movie, cast before crew, array position. A prolific person reduces inside
     each map task before the shuffle."""
-    e = chosen_credit_entries(credits).filter(F.col("person_id").isNotNull())
+    return people_from_entries(chosen_credit_entries(credits))
+
+
+def people_from_entries(entries: DataFrame) -> DataFrame:
+    """:func:`raw_people` from already parsed credit entries (``load_ts`` keyed)."""
+    e = entries.filter(F.col("person_id").isNotNull())
     first = keep_first(e, ["load_ts", "person_id"], CREDIT_ORDER,
                        cols=["name", "known_for_department", "gender", "popularity", "profile_path"])
     return first.select("person_id", F.col("name").alias("person_name"), "known_for_department",
