@@ -9,8 +9,10 @@ in which case the tables are written first and the returned DataFrame reads them
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reeltrack.plans import marts, raw, refresh, responses
+from reeltrack.operators.scd2 import scd2_apply
+from reeltrack.plans import diagnostics, ingest, marts, profiles, raw, refresh, reports, responses, series
 from reeltrack.session import new_state_dir
 from reeltrack.sources.landings import all_loads, load_landings
 
@@ -91,8 +93,8 @@ def bridge_movie_credits(spark: SparkSession, root: str) -> DataFrame:
     return _refreshed(spark, root, ["bridge_movie_credits"]).read("bridge_movie_credits")
 
 
-def _overwrite(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    wh = refresh.mart_warehouse(spark, new_state_dir(spark, name))
+def _overwrite(spark: SparkSession, name: str, df: DataFrame, warehouse=None) -> DataFrame:
+    wh = (warehouse or refresh.mart_warehouse)(spark, new_state_dir(spark, name))
     wh.table(name).publish(df, allow_empty=True)
     return wh.read(name)
 
@@ -122,3 +124,282 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
     """The 17 declared checks over the five marts after every load."""
     wh = _refreshed(spark, root, refresh.REPORTED_TABLES, checks=True)
     return wh.read("check_results")
+
+
+# Checks and reports over the marts --------------------------------------------------------
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension rows whose current popularity is null."""
+    return reports.null_popularity(marts.dim_movies(_l(spark, root).listing))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Credit ids repeated inside one load's credit batch."""
+    return reports.repeated_credit_ids(raw.raw_movie_credits(_l(spark, root).credits))
+
+
+def check_relationship(spark: SparkSession, root: str) -> DataFrame:
+    """Movie-genre pairs whose genre is missing from the current genre list."""
+    ld = _l(spark, root)
+    return reports.orphan_genre_pairs(marts.bridge_movie_genres(ld.listing), marts.ref_genres(ld.genre_lists))
+
+
+def default_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Sums of the movie dimension's measures by language and adult flag."""
+    return reports.movie_sums_by_language_and_adult(marts.dim_movies(_l(spark, root).listing))
+
+
+def default_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of non-null ids of the credits bridge by credit type."""
+    return reports.credit_id_counts(marts.bridge_movie_credits(_l(spark, root).credits))
+
+
+def bridge_join(spark: SparkSession, root: str) -> DataFrame:
+    """Movie-genre pairs with movie and genre attributes."""
+    ld = _l(spark, root)
+    return reports.genre_bridge_join(marts.bridge_movie_genres(ld.listing), marts.dim_movies(ld.listing),
+                                     marts.ref_genres(ld.genre_lists))
+
+
+def credit_bridge_join(spark: SparkSession, root: str) -> DataFrame:
+    """Credits with their movie title and person name."""
+    ld = _l(spark, root)
+    return reports.credit_bridge_join(marts.bridge_movie_credits(ld.credits), marts.dim_movies(ld.listing),
+                                      marts.dim_people(ld.credits))
+
+
+def genre_popularity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre: movies carrying it and their summed current popularity and change."""
+    ld = _l(spark, root)
+    return reports.genre_popularity_summary(marts.bridge_movie_genres(ld.listing), marts.dim_movies(ld.listing),
+                                            marts.ref_genres_with_ordinal(ld.genre_lists))
+
+
+def person_filmography(spark: SparkSession, root: str) -> DataFrame:
+    """Per person: credits, distinct movies and those movies' summed popularity."""
+    ld = _l(spark, root)
+    return reports.person_filmography(marts.bridge_movie_credits(ld.credits), marts.dim_movies(ld.listing),
+                                      marts.dim_people(ld.credits))
+
+
+def department_job_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Crew credits, people and movies per department and job."""
+    return reports.department_job_counts(marts.bridge_movie_credits(_l(spark, root).credits))
+
+
+def top_popularity_movers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k movies whose popularity rose most since their previous version."""
+    return reports.top_movers(marts.dim_movies(_l(spark, root).listing), "movie_id", "title", k)
+
+
+def top_people_movers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k people whose popularity rose most since their previous version."""
+    return reports.top_movers(marts.dim_people(_l(spark, root).credits), "person_id", "person_name", k)
+
+
+def language_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per normalized original language: movies and current metric totals."""
+    return reports.language_summary(marts.dim_movies(_l(spark, root).listing))
+
+
+def movie_cast_size(spark: SparkSession, root: str) -> DataFrame:
+    """Per movie: cast and crew credits and distinct people."""
+    ld = _l(spark, root)
+    return reports.movie_cast_size(marts.dim_movies(ld.listing), marts.bridge_movie_credits(ld.credits))
+
+
+def release_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per release year: movies and mean current popularity and rating."""
+    return reports.release_year_summary(marts.dim_movies(_l(spark, root).listing))
+
+
+def movie_person_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct movie-person pairs of the credits bridge with counts and roles."""
+    return reports.movie_person_pairs(marts.bridge_movie_credits(_l(spark, root).credits))
+
+
+# Keyed responses -------------------------------------------------------------------------
+
+def fetch_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Keys that never yielded a usable response, with the per-run error budget."""
+    ld = _l(spark, root)
+    return responses.fetch_rejects(ld.details, ld.credits)
+
+
+def fetch_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per endpoint and load: keys, requests, retries, outcomes and time span."""
+    ld = _l(spark, root)
+    return responses.fetch_run_stats(ld.details, ld.credits)
+
+
+def late_landings(spark: SparkSession, root: str, threshold_hours: float = 24.0) -> DataFrame:
+    """Pages and responses that landed long after their load began."""
+    ld = _l(spark, root)
+    return responses.late_landings(ld.listing, ld.details, ld.credits, threshold_hours)
+
+
+def parse_detail_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fields of every usable details response."""
+    return responses.parse_detail_bodies(_l(spark, root).details)
+
+
+def parse_credit_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Every cast and crew entry of every usable credits response."""
+    return responses.parse_credit_bodies(_l(spark, root).credits)
+
+
+def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Successful responses whose bodies are unusable, written to their own table."""
+    ld = _l(spark, root)
+    return _overwrite(spark, "response_quarantine", responses.response_quarantine(ld.details, ld.credits),
+                      warehouse=ingest.raw_warehouse)
+
+
+def detail_id_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen details bodies naming another movie id."""
+    return responses.detail_id_mismatches(_l(spark, root).details)
+
+
+# Diagnostics of the landings ---------------------------------------------------------------
+
+def movie_rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per load and movie: best listing rank, appearances and pages."""
+    return diagnostics.movie_rank_history(_l(spark, root).listing)
+
+
+def listing_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first five listing records of each load in arrival order."""
+    return diagnostics.listing_preview(_l(spark, root).listing)
+
+
+def listing_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Movies listed several times in one load with differing values."""
+    return diagnostics.listing_conflicts(_l(spark, root).listing)
+
+
+def person_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Persons whose attributes disagree between credit entries of one load."""
+    return diagnostics.person_conflicts(_l(spark, root).credits)
+
+
+def release_date_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Release-date strings that name no calendar date, with their counts."""
+    return diagnostics.release_date_rejects(_l(spark, root).listing)
+
+
+def dropped_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Movies in staging that the latest load no longer lists."""
+    ld = _l(spark, root)
+    return diagnostics.dropped_movies(marts.stg_movies(ld.listing), ld.listing)
+
+
+def fetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Per load, the movie keys and request paths for details and credits."""
+    return diagnostics.fetch_plan(_l(spark, root).listing)
+
+
+def credit_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Credits whose person or role changed between loads."""
+    return diagnostics.credit_changes(raw.raw_movie_credits(_l(spark, root).credits))
+
+
+def lookup_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetched genre list flattened in fetch order."""
+    return diagnostics.lookup_scan(_l(spark, root).genre_lists)
+
+
+def paged_scan(spark: SparkSession, root: str, load_ts=None, first: int = 1, last: int = 25) -> DataFrame:
+    """An inclusive page range of one load's listing (default: the latest load)."""
+    ld = _l(spark, root)
+    if load_ts is None:
+        load_ts = ld.listing.agg(F.max("load_ts")).first()[0]
+    return diagnostics.paged_scan(ld.listing, load_ts, first, last)
+
+
+# Series over loads -------------------------------------------------------------------------
+
+def movie_metric_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per movie and load: metrics and the popularity change since its previous listing."""
+    return series.movie_metric_series(_l(spark, root).listing)
+
+
+def genre_pair_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per load: movie-genre pairs listed, added and removed."""
+    return series.genre_pair_churn(_l(spark, root).listing)
+
+
+def genre_load_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per load and genre: movies and their summed popularity."""
+    return series.genre_load_series(_l(spark, root).listing)
+
+
+def listing_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per load: listed, new, returning, dropped, changed and unchanged movies."""
+    return series.listing_churn(_l(spark, root).listing)
+
+
+def version_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per movie: loads listed, versions, first and last seen, current since."""
+    return series.version_stats(_l(spark, root).listing)
+
+
+def genre_list_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of the genre list."""
+    return series.genre_list_history(_l(spark, root).genre_lists)
+
+
+def snapshot_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Versions the newest load closes and opens; the updated history is written."""
+    ld = _l(spark, root)
+    newest = ld.listing.agg(F.max("load_ts")).first()[0]
+    prior, delta = series.snapshot_delta(ld.listing, newest)
+    wh = refresh.mart_warehouse(spark, new_state_dir(spark, "snapshot_delta"))
+    table = wh.table("movies_snapshot")
+    table.publish(prior, allow_empty=True)
+    at = F.lit(newest).cast("timestamp_ntz")
+    applied = scd2_apply(table.read(), raw.listed_movies(ld.listing).filter(F.col("loaded_at") == at),
+                         "movie_id", "loaded_at", marts.MOVIE_METRICS)
+    table.publish(applied, allow_empty=True)
+    return delta
+
+
+def _nth_load(df: DataFrame, n: int):
+    loads = [r[0] for r in df.select("load_ts").distinct().orderBy("load_ts").limit(n).collect()]
+    return loads[-1] if loads else None
+
+
+def dim_movies_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The movie dimension as it stood after ``as_of`` (default: the eighth load)."""
+    ld = _l(spark, root)
+    as_of = as_of if as_of is not None else _nth_load(ld.listing, 8)
+    dim = marts.dim_movies(ld.until(as_of).listing)
+    return dim.select("movie_id", "title", "popularity", "average_rating", "rating_count",
+                      "first_popularity", "first_average_rating", "first_rating_count",
+                      "previous_popularity", "previous_average_rating", "previous_rating_count",
+                      "popularity_change_since_first", "popularity_change_since_last",
+                      "rating_count_change_since_last", "loaded_at")
+
+
+def dim_people_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The person dimension as it stood after ``as_of`` (default: the eighth load)."""
+    ld = _l(spark, root)
+    as_of = as_of if as_of is not None else _nth_load(ld.credits, 8)
+    return marts.dim_people(ld.until(as_of).credits)
+
+
+# Load profiles -----------------------------------------------------------------------------
+
+def batch_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per load and raw table: rows, columns and distinct non-null keys."""
+    return profiles.batch_profile(_l(spark, root))
+
+
+def batch_profile_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per load: exact records and estimated distinct movies and people."""
+    ld = _l(spark, root)
+    return profiles.batch_profile_approx(ld.listing, ld.credits)
+
+
+def popularity_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per load: approximate median, 90th and 99th percentile of popularity."""
+    return profiles.popularity_quantiles_approx(_l(spark, root).listing)

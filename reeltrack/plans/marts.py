@@ -14,7 +14,8 @@ from reeltrack.operators.dedup import keep_last
 from reeltrack.operators.scd2 import scd2_backfill
 from reeltrack.operators.trends import trends_from_history, trends_from_rows
 from reeltrack.plans.raw import (CREDIT_ORDER, RAW_CREDITS_COLUMNS, RAW_GENRES_COLUMNS,
-                                 credit_rows, listed_movies, raw_genres, raw_movie_genres,
+                                 credit_rows, listed_movies, raw_genres, raw_genres_with_ordinal,
+                                 raw_movie_genres,
                                  raw_people)
 
 MOVIE_METRICS = ["popularity", "average_rating", "rating_count"]
@@ -53,9 +54,12 @@ def stg_people(credits: DataFrame) -> DataFrame:
     return keep_last(raw_people(credits), ["person_id"], ["loaded_at"]).select(*STG_PEOPLE_COLUMNS)
 
 
+def movies_snapshot_from_rows(rows: DataFrame) -> DataFrame:
+    return scd2_backfill(rows, "movie_id", "loaded_at", MOVIE_METRICS).select(*MOVIES_SNAPSHOT_COLUMNS)
+
+
 def movies_snapshot(listing: DataFrame) -> DataFrame:
-    return scd2_backfill(listed_movies(listing), "movie_id", "loaded_at",
-                         MOVIE_METRICS).select(*MOVIES_SNAPSHOT_COLUMNS)
+    return movies_snapshot_from_rows(listed_movies(listing))
 
 
 def people_snapshot(credits: DataFrame) -> DataFrame:
@@ -111,6 +115,11 @@ def ref_genres(genre_lists: DataFrame) -> DataFrame:
     return ref_genres_from_raw(raw_genres(genre_lists))
 
 
+def ref_genres_with_ordinal(genre_lists: DataFrame) -> DataFrame:
+    """:func:`ref_genres` plus each element's position in the list."""
+    return latest_load_rows(raw_genres_with_ordinal(genre_lists))
+
+
 def bridge_movie_genres(listing: DataFrame) -> DataFrame:
     """Every pair ever listed, stamped with the latest load that listed it."""
     return (raw_movie_genres(listing).groupBy("movie_id", "genre_id")

@@ -109,8 +109,14 @@ def latest_genre_fetch(genre_lists: DataFrame) -> DataFrame:
     return keep_last(genre_lists, ["load_ts"], ["fetched_at"], cols=["genres"])
 
 
+def raw_genres_with_ordinal(genre_lists: DataFrame) -> DataFrame:
+    """:func:`raw_genres` plus each element's position in its list."""
+    return (latest_genre_fetch(genre_lists)
+            .select(F.col("load_ts").alias("loaded_at"), F.posexplode("genres").alias("ordinal", "g"))
+            .select(F.col("g.id").alias("genre_id"), F.col("g.name").alias("genre_name"), "loaded_at",
+                    "ordinal"))
+
+
 def raw_genres(genre_lists: DataFrame) -> DataFrame:
     """One row per element of each load's latest genre list, as sent."""
-    return (latest_genre_fetch(genre_lists)
-            .select(F.col("load_ts").alias("loaded_at"), F.explode("genres").alias("g"))
-            .select(F.col("g.id").alias("genre_id"), F.col("g.name").alias("genre_name"), "loaded_at"))
+    return raw_genres_with_ordinal(genre_lists).select(*RAW_GENRES_COLUMNS)
