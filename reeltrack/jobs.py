@@ -8,12 +8,15 @@ in which case the tables are written first and the returned DataFrame reads them
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrack.operators.scd2 import scd2_apply
 from reeltrack.plans import diagnostics, ingest, marts, profiles, raw, refresh, reports, responses, series
 from reeltrack.session import new_state_dir
+from reeltrack.sinks.versioned import PublishError
 from reeltrack.sources.landings import all_loads, load_landings
 
 
@@ -403,3 +406,35 @@ def batch_profile_approx(spark: SparkSession, root: str) -> DataFrame:
 def popularity_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per load: approximate median, 90th and 99th percentile of popularity."""
     return profiles.popularity_quantiles_approx(_l(spark, root).listing)
+
+
+# Publishing runs ---------------------------------------------------------------------------
+
+def guarded_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the live raw movies table with each load's batch, in load order, only
+    after the batch is written and audited; returns the live table."""
+    ld = _l(spark, root)
+    table = ingest.raw_warehouse(spark, new_state_dir(spark, "guarded_replace")).table("raw_movies")
+    loads = all_loads(ld)
+    first = table.next_version()
+
+    def write(i_load):
+        i, load_ts = i_load
+        one = ld.only(load_ts)
+        rows = table.write_version(raw.raw_movies(one.listing, one.details), first + i)
+        return rows, (table.count_written(first + i) if rows else 0)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counted = list(pool.map(write, enumerate(loads)))
+    for i, (rows, back) in enumerate(counted):
+        try:
+            table.commit(first + i, rows, read_back=back)
+        except PublishError:
+            pass
+    return table.read()
+
+
+def ingest_load(spark: SparkSession, root: str) -> DataFrame:
+    """The ingestion run for every load in order; returns the per-table report."""
+    ld = _l(spark, root)
+    return ingest.ingest_all(spark, new_state_dir(spark, "ingest"), ld, all_loads(ld))

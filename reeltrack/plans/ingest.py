@@ -13,7 +13,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reeltrack.plans import raw, responses, schemas
 from reeltrack.sinks.versioned import PublishError, Warehouse
@@ -54,47 +53,71 @@ def raw_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root, RAW_SCHEMAS)
 
 
+def _report(load_ts, name: str, rows: int, status: str) -> dict:
+    return {"loaded_at": load_ts, "table_name": name, "row_count": rows, "status": status}
+
+
 def ingest_load(spark: SparkSession, root: str, ld: Landings, load_ts,
-                parallelism: int = 5, strict: bool = True) -> list[dict]:
+                parallelism: int = 7, strict: bool = True) -> list[dict]:
     """Ingest one load into the raw warehouse at ``root``.
 
     Returns one report row per raw table ``{loaded_at, table_name, row_count, status}``
     and raises :class:`IngestFailed` afterwards when ``strict`` and a table failed.
     """
-    wh = raw_warehouse(spark, root)
-    one = ld.only(load_ts)
-    batches = raw_batches(one)
+    return ingest_loads(spark, root, ld, [load_ts], parallelism, strict)
 
-    def publish(name: str) -> dict:
-        try:
-            res = wh.table(name).publish(batches[name])
-            return {"loaded_at": load_ts, "table_name": name, "row_count": res.rows, "status": "updated"}
-        except PublishError as err:
-            rows = 0 if "empty" in str(err) else -1
-            return {"loaded_at": load_ts, "table_name": name, "row_count": rows, "status": "failed"}
+
+def ingest_loads(spark: SparkSession, root: str, ld: Landings, loads: list,
+                 parallelism: int = 8, strict: bool = True) -> list[dict]:
+    """Ingest several loads. Every load's batches are written concurrently as
+    unpublished versions; then, in load order, each version is audited and published,
+    so the live tables move forward exactly as one run per load would move them."""
+    wh = raw_warehouse(spark, root)
+    names = RAW_TABLES + ["response_quarantine", "fetch_rejects"]
+    tables = {n: wh.table(n) for n in names}
+    first = {n: t.next_version() for n, t in tables.items()}
+    work = []
+    for i, load_ts in enumerate(loads):
+        one = ld.only(load_ts)
+        batches = raw_batches(one)
+        batches["response_quarantine"] = responses.response_quarantine(one.details, one.credits)
+        batches["fetch_rejects"] = responses.fetch_rejects(one.details, one.credits)
+        for n in names:
+            work.append((load_ts, n, first[n] + i, batches[n]))
+
+    def write_and_count(w):
+        load_ts, name, version, df = w
+        rows = tables[name].write_version(df, version)
+        back = tables[name].count_written(version) if (name in RAW_TABLES and rows) else rows
+        return rows, back
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        report = list(pool.map(publish, RAW_TABLES))
-    wh.table("response_quarantine").publish(
-        responses.response_quarantine(one.details, one.credits), allow_empty=True)
-    wh.table("fetch_rejects").publish(
-        responses.fetch_rejects(one.details, one.credits), allow_empty=True)
-    failed = [r["table_name"] for r in report if r["status"] != "updated"]
-    if strict and failed:
-        raise IngestFailed(f"load {load_ts}: tables not updated: {failed}", report)
+        counted = list(pool.map(write_and_count, work))
+
+    report, failed_loads = [], []
+    for (load_ts, name, version, _), (rows, back) in zip(work, counted):
+        if name not in RAW_TABLES:
+            tables[name].commit(version, rows, allow_empty=True, reconcile=False)
+            continue
+        try:
+            tables[name].commit(version, rows, read_back=back)
+            report.append(_report(load_ts, name, rows, "updated"))
+        except PublishError:
+            report.append(_report(load_ts, name, rows, "failed"))
+            failed_loads.append(load_ts)
+    if strict and failed_loads:
+        raise IngestFailed(f"tables not updated for loads {sorted(set(failed_loads))}", report)
     return report
 
 
 def ingest_all(spark: SparkSession, root: str, ld: Landings, loads: list) -> DataFrame:
-    """Run :func:`ingest_load` for each load in order and return the joint report.
-    A failing run is recorded and the next load still runs, as a scheduler would."""
-    rows = []
-    for load_ts in loads:
-        try:
-            rows.extend(ingest_load(spark, root, ld, load_ts))
-        except IngestFailed as failed:
-            rows.extend(failed.report)
-    report = spark.createDataFrame(
+    """Ingest every load in order and return the joint report; a load whose tables
+    were not all updated is reported as failed, and the run fails only after all
+    loads are handled (here the report is returned instead)."""
+    try:
+        rows = ingest_loads(spark, root, ld, loads)
+    except IngestFailed as failed:
+        rows = failed.report
+    return spark.createDataFrame(
         [(r["loaded_at"], r["table_name"], r["row_count"], r["status"]) for r in rows],
         "loaded_at timestamp_ntz, table_name string, row_count bigint, status string")
-    return report.withColumn("row_count", F.col("row_count"))

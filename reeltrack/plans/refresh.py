@@ -12,9 +12,11 @@ Per load:
 - ``bridge_movie_credits``: null and repeated credit ids of the batch are reported to
   ``credit_key_problems``; a repeated id resolves to its last entry; then upsert.
 
-Applied loads are logged; a load at or before the last applied one is skipped, so
-running the refresh again changes nothing. The per-load batches are staged once,
-partitioned by ``loaded_at``, and each load reads only its own partition.
+Each applied load leaves a marker file; a load at or before the last applied one is
+skipped, so running the refresh again changes nothing. The per-load batches are
+staged once, partitioned by ``loaded_at``, and each load reads only its own
+partition; the credit-id problems of every staged batch are reported at staging,
+before any of them reaches the upsert.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from reeltrack.operators.quality import Check, run_checks
 from reeltrack.operators.scd2 import scd2_apply
 from reeltrack.operators.upsert import key_problems, upsert
 from reeltrack.plans import marts, raw, responses, schemas
-from reeltrack.sinks.versioned import Warehouse
+from reeltrack.sinks.versioned import VersionedTable, Warehouse
 from reeltrack.sources.landings import Landings
 
 MART_SCHEMAS = {
@@ -44,7 +46,6 @@ MART_SCHEMAS = {
     "bridge_movie_credits": schemas.BRIDGE_MOVIE_CREDITS,
     "check_results": schemas.CHECK_RESULTS,
     "credit_key_problems": schemas.CREDIT_KEY_PROBLEMS,
-    "refresh_log": schemas.REFRESH_LOG,
     "batch_movies": schemas.STG_MOVIES,
     "batch_entries": schemas.CREDIT_ENTRIES,
     "batch_movie_genres": schemas.RAW_MOVIE_GENRES,
@@ -98,6 +99,10 @@ def stage_batches(wh: Warehouse, ld: Landings) -> None:
     with ThreadPoolExecutor(max_workers=len(staged)) as pool:
         list(pool.map(lambda kv: wh.table(kv[0]).publish(kv[1], allow_empty=True, reconcile=False),
                       staged.items()))
+    entries = raw.credit_rows_from_entries(wh.read("batch_entries").withColumn("load_ts", F.col("loaded_at")))
+    problems = key_problems(entries, ["loaded_at", "credit_id"]).filter(
+        F.col("loaded_at").isNotNull()).select("loaded_at", "credit_id", "problem", "rows")
+    wh.table("credit_key_problems").publish(problems, allow_empty=True, reconcile=False)
 
 
 def chosen_entries(credits: DataFrame) -> DataFrame:
@@ -109,8 +114,23 @@ def _entries(wh: Warehouse, at) -> DataFrame:
     return wh.read("batch_entries").filter(at).withColumn("load_ts", F.col("loaded_at"))
 
 
-def applied_loads(wh: Warehouse) -> DataFrame:
-    return wh.read("refresh_log")
+APPLIED = "_applied"
+
+
+def _applied_marker(wh: Warehouse, load_ts) -> str:
+    return f"{APPLIED}/{load_ts.strftime('%Y%m%dT%H%M%S%f')}"
+
+
+def applied_loads(wh: Warehouse) -> list:
+    """Loads already applied, from their marker files."""
+    from datetime import datetime
+
+    fs = VersionedTable(wh.spark, f"{wh.root}/{APPLIED}", schemas.REFRESH_LOG)._fs
+    root = fs.root
+    if not fs.exists(root):
+        return []
+    return sorted(datetime.strptime(st.getPath().getName(), "%Y%m%dT%H%M%S%f")
+                  for st in fs.fs.listStatus(root))
 
 
 def _step(wh: Warehouse, name: str, load_ts) -> None:
@@ -130,10 +150,6 @@ def _step(wh: Warehouse, name: str, load_ts) -> None:
                      ["movie_id", "genre_id"])
     elif name == "bridge_movie_credits":
         batch = raw.credit_rows_from_entries(_entries(wh, at))
-        problems = key_problems(batch, ["credit_id"]).select(
-            F.lit(load_ts).cast("timestamp_ntz").alias("loaded_at"), "credit_id", "problem", "rows")
-        wh.table("credit_key_problems").publish(
-            wh.read("credit_key_problems").unionByName(problems), allow_empty=True, reconcile=False)
         latest = keep_last(batch.filter(F.col("credit_id").isNotNull()), ["credit_id"],
                            raw.CREDIT_ORDER, cols=[c for c in marts.BRIDGE_MOVIE_CREDITS_COLUMNS
                                                    if c != "credit_id"])
@@ -148,9 +164,8 @@ def apply_load(wh: Warehouse, load_ts, tables: list[str], parallelism: int = 6)
     concurrent Spark jobs."""
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(lambda n: _step(wh, n, load_ts), tables))
-    log = wh.read("refresh_log").unionByName(
-        wh.spark.createDataFrame([(load_ts,)], schemas.REFRESH_LOG))
-    wh.table("refresh_log").publish(log, reconcile=False)
+    marker = VersionedTable(wh.spark, wh.root, schemas.REFRESH_LOG)._fs
+    marker.touch(marker.path(_applied_marker(wh, load_ts)))
 
 
 def rebuild_marts(wh: Warehouse, tables: list[str]) -> None:
@@ -192,8 +207,8 @@ def refresh(spark: SparkSession, root: str, ld: Landings, loads: list,
     tables = list(tables or REPORTED_TABLES)
     wh = mart_warehouse(spark, root)
     stage_batches(wh, ld)
-    done = {r.loaded_at for r in applied_loads(wh).collect()}
-    last = max(done) if done else None
+    done = applied_loads(wh)
+    last = done[-1] if done else None
     per_load = _needs(tables)
     for load_ts in sorted(loads):
         if last is not None and load_ts <= last:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,21 +36,21 @@ def build_session(master: str = "local[8]", app_name: str = "reeltrack",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or ``setCheckpointDir``).
 
-    Written tables and checkpoints must live where every executor can reach them, so
-    the library never invents a machine-local folder: an unset directory is an error.
+    Written tables and checkpoints must live where every executor can reach them. On a
+    cluster an unset directory is an error; only a local-mode session, whose executors
+    share the driver's disk, gets a fresh folder of its own when none is set.
     """
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get()
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
-        try:
-            conf_dir = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            conf_dir = None
-    if not conf_dir:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return conf_dir
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        conf_dir = tempfile.mkdtemp(prefix="reeltrack-")
+    sc.setCheckpointDir(conf_dir)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def new_state_dir(spark: SparkSession, purpose: str) -> str:

@@ -111,32 +111,53 @@ class VersionedTable:
             raise PublishError(f"{self.name}: unknown columns {unknown}")
         return df.to(self.schema)
 
-    def publish(self, df: DataFrame, allow_empty: bool = False,
-                reconcile: bool = True) -> PublishResult:
-        """Write ``df`` as the next version and publish it after the audit.
-
-        ``reconcile=False`` skips reading the written files back, for derived tables
-        that can be rebuilt from their inputs."""
+    def next_version(self) -> int:
+        """The first version number not used by any folder, published or not."""
+        used = [int(c[1:]) for c in self._fs.children() if c.startswith("v") and c[1:].isdigit()]
+        return max(used, default=0) + 1
+
+    def write_version(self, df: DataFrame, version: int) -> int:
+        """Write ``df`` (conformed) as unpublished ``version``; returns the rows sent,
+        counted while writing. Several versions may be written concurrently."""
         batch = self.conform(df)
-        current = self.current_version() or 0
-        existing = [int(c[1:]) for c in self._fs.children() if c.startswith("v") and c[1:].isdigit()]
-        version = max([current] + existing) + 1
-        target = self._dir(version)
         obs = Observation(f"publish_{self.name}_{version}")
         writer = batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(target)
-        sent = int(obs.get["rows"])
+        writer.parquet(self._dir(version))
+        return int(obs.get["rows"])
+
+    def count_written(self, version: int) -> int:
+        """Rows read back from a written version's files."""
+        return self.spark.read.schema(self.schema).parquet(self._dir(version)).count()
+
+    def commit(self, version: int, sent: int, allow_empty: bool = False,
+               reconcile: bool = True, read_back: int | None = None) -> PublishResult:
+        """Audit a written version and publish it: refuse an empty batch, reconcile the
+        rows read back with the rows sent, then create the marker (the one-step
+        switch). On refusal the unpublished folder, made by this run, is removed.
+        ``read_back`` passes a count already taken with :meth:`count_written`."""
         if sent == 0 and not allow_empty:
             self._fs.delete(self._fs.path(f"v{version:06d}"))
             raise PublishError(f"{self.name}: refusing to publish an empty batch")
-        read_back = self.spark.read.schema(self.schema).parquet(target).count() if reconcile else sent
-        if read_back != sent:
-            raise PublishError(f"{self.name}: wrote {sent} rows but read back {read_back}")
+        if reconcile:
+            if read_back is None:
+                read_back = self.count_written(version)
+            if read_back != sent:
+                raise PublishError(f"{self.name}: wrote {sent} rows but read back {read_back}")
         self._fs.touch(self._fs.path(f"v{version:06d}", MARKER))
         return PublishResult(self.name, version, sent)
 
+    def publish(self, df: DataFrame, allow_empty: bool = False,
+                reconcile: bool = True) -> PublishResult:
+        """Write ``df`` as the next version and publish it after the audit.
+
+        ``reconcile=False`` skips reading the written files back, for derived tables
+        that can be rebuilt from their inputs."""
+        version = self.next_version()
+        sent = self.write_version(df, version)
+        return self.commit(version, sent, allow_empty=allow_empty, reconcile=reconcile)
+
 
 class Warehouse:
     """A folder of versioned tables with fixed schemas."""
