@@ -52,7 +52,8 @@ MART_SCHEMAS = {
     "batch_genres": schemas.RAW_GENRES,
 }
 BATCH_PARTITIONS = {name: ["loaded_at"] for name in
-                    ("batch_movies", "batch_entries", "batch_movie_genres", "batch_genres")}
+                    ("batch_movies", "batch_entries", "batch_movie_genres", "batch_genres",
+                     "credit_key_problems")}
 
 REPORTED_TABLES = ["stg_movies", "stg_people", "movies_snapshot", "people_snapshot", "dim_movies",
                    "dim_people", "ref_genres", "bridge_movie_genres", "bridge_movie_credits"]
@@ -86,23 +87,36 @@ def mart_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root, MART_SCHEMAS, BATCH_PARTITIONS)
 
 
-def stage_batches(wh: Warehouse, ld: Landings) -> None:
-    """Write every load's batches once, partitioned by ``loaded_at``, as concurrent
-    jobs. Credits bodies are parsed once; people and credit rows derive from the
-    staged entries."""
-    staged = {
+def staged_batches(ld: Landings) -> dict[str, DataFrame]:
+    """The per-load batches the refresh applies, for the loads present in ``ld``."""
+    return {
         "batch_movies": raw.listed_movies(ld.listing).select(*marts.STG_MOVIES_COLUMNS),
         "batch_entries": chosen_entries(ld.credits),
         "batch_movie_genres": raw.raw_movie_genres(ld.listing),
         "batch_genres": raw.raw_genres(ld.genre_lists),
     }
+
+
+def stage_batches(wh: Warehouse, ld: Landings) -> None:
+    """Write the loads' batches, replacing only their own ``loaded_at`` partitions, as
+    concurrent jobs. Credits bodies are parsed once; people and credit rows derive
+    from the staged entries. The credit-id problems of the staged batches are reported
+    before any of them reaches the upsert."""
+    staged = staged_batches(ld)
     with ThreadPoolExecutor(max_workers=len(staged)) as pool:
-        list(pool.map(lambda kv: wh.table(kv[0]).publish(kv[1], allow_empty=True, reconcile=False),
-                      staged.items()))
-    entries = raw.credit_rows_from_entries(wh.read("batch_entries").withColumn("load_ts", F.col("loaded_at")))
-    problems = key_problems(entries, ["loaded_at", "credit_id"]).filter(
+        list(pool.map(lambda kv: wh.partitioned(kv[0]).overwrite_partitions(kv[1]), staged.items()))
+    report_credit_key_problems(wh, ld.credits.select("load_ts").distinct())
+
+
+def report_credit_key_problems(wh: Warehouse, loads: DataFrame) -> None:
+    """Null and repeated credit ids of the staged batches of ``loads`` (a frame of
+    ``load_ts``), replacing those loads' rows of ``credit_key_problems``."""
+    entries = (wh.read("batch_entries")
+               .join(F.broadcast(loads.select(F.col("load_ts").alias("loaded_at"))), "loaded_at", "left_semi")
+               .withColumn("load_ts", F.col("loaded_at")))
+    problems = key_problems(raw.credit_rows_from_entries(entries), ["loaded_at", "credit_id"]).filter(
         F.col("loaded_at").isNotNull()).select("loaded_at", "credit_id", "problem", "rows")
-    wh.table("credit_key_problems").publish(problems, allow_empty=True, reconcile=False)
+    wh.partitioned("credit_key_problems").overwrite_partitions(problems)
 
 
 def chosen_entries(credits: DataFrame) -> DataFrame:
@@ -168,6 +182,20 @@ def apply_load(wh: Warehouse, load_ts, tables: list[str], parallelism: int = 6)
     marker.touch(marker.path(_applied_marker(wh, load_ts)))
 
 
+def last_applied(wh: Warehouse):
+    done = applied_loads(wh)
+    return done[-1] if done else None
+
+
+def apply_new_loads(wh: Warehouse, loads: list, tables: list[str] = PER_LOAD_TABLES) -> list:
+    """Apply, in order, the loads newer than the last applied one; returns them."""
+    last = last_applied(wh)
+    todo = [x for x in sorted(loads) if last is None or x > last]
+    for load_ts in todo:
+        apply_load(wh, load_ts, tables)
+    return todo
+
+
 def rebuild_marts(wh: Warehouse, tables: list[str]) -> None:
     """Rebuild the dimensions and the genre lookup from the stored tables."""
     jobs = {
@@ -207,13 +235,7 @@ def refresh(spark: SparkSession, root: str, ld: Landings, loads: list,
     tables = list(tables or REPORTED_TABLES)
     wh = mart_warehouse(spark, root)
     stage_batches(wh, ld)
-    done = applied_loads(wh)
-    last = done[-1] if done else None
-    per_load = _needs(tables)
-    for load_ts in sorted(loads):
-        if last is not None and load_ts <= last:
-            continue
-        apply_load(wh, load_ts, per_load)
+    apply_new_loads(wh, loads, _needs(tables))
     rebuild_marts(wh, tables)
     if checks and set(REPORTED_TABLES) <= set(tables):
         run_declared_checks(wh)

@@ -159,8 +159,37 @@ class VersionedTable:
         return self.commit(version, sent, allow_empty=allow_empty, reconcile=reconcile)
 
 
+class PartitionedTable:
+    """A table of independent partitions (one per load) replaced partition by partition.
+
+    Writing a DataFrame replaces exactly the partitions it holds rows for (dynamic
+    partition overwrite); other partitions are untouched. Suited to per-load batches
+    that a late landing revises one load at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_by = list(partition_by)
+        self._fs = _FS(spark, self.path)
+
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
+
+    def overwrite_partitions(self, df: DataFrame) -> None:
+        (df.to(self.schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partition_by).parquet(self.path))
+
+    def read(self) -> DataFrame:
+        if not self._fs.exists(self._fs.root):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+
 class Warehouse:
-    """A folder of versioned tables with fixed schemas."""
+    """A folder of versioned tables, and of load-partitioned tables, with fixed schemas."""
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
                  partitions: dict[str, list[str]] | None = None):
@@ -170,8 +199,13 @@ class Warehouse:
         self.partitions = partitions or {}
 
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", self.schemas[name],
-                              self.partitions.get(name))
+        return VersionedTable(self.spark, f"{self.root}/{name}", self.schemas[name])
+
+    def partitioned(self, name: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.root}/{name}", self.schemas[name],
+                                self.partitions[name])
 
     def read(self, name: str) -> DataFrame:
+        if name in self.partitions:
+            return self.partitioned(name).read()
         return self.table(name).read()
