@@ -84,4 +84,4 @@ def scd2_apply(history: DataFrame, batch: DataFrame, key: str, ts: str,
     """The history after one load's batch (one row per key)."""
     opened, closed = scd2_changes(history, batch, key, ts, check_cols, valid_from, valid_to)
     untouched = history.join(closed.select(key, valid_from), on=[key, valid_from], how="left_anti")
-    return untouched.unionByName(closed).unionByName(opened)
+    return untouched.unionByName(closed).unionByName(opened).select(*history.columns)

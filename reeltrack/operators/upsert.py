@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     batch = batch.select(*target.columns)
-    kept = target.join(batch.select(*keys), on=keys, how="left_anti")
+    kept = target.join(batch.select(*keys), on=keys, how="left_anti").select(*target.columns)
     return kept.unionByName(batch)
 
 
