@@ -71,8 +71,9 @@ def test_load_by_load_trends(spark):
     snap = spark.createDataFrame([], schemas.MOVIES_SNAPSHOT)
     for ts in (L1, L2, L3):
         batch = rows.filter(rows.loaded_at == ts)
-        stg = upsert(stg, batch, ["movie_id"])
-        snap = scd2_apply(snap, batch, "movie_id", "loaded_at", marts.MOVIE_METRICS)
+        # Each applied load is materialized, as the stored refresh reads it back.
+        stg = upsert(stg, batch, ["movie_id"]).checkpoint()
+        snap = scd2_apply(snap, batch, "movie_id", "loaded_at", marts.MOVIE_METRICS).checkpoint()
     versions = {r.movie_id: r.n for r in snap.groupBy("movie_id").count().withColumnRenamed("count", "n").collect()}
     _check(marts.dim_movies_stored(stg, snap), versions)
     one_pass = scd2_backfill(rows, "movie_id", "loaded_at", marts.MOVIE_METRICS).select(*snap.columns)

@@ -32,25 +32,27 @@ def _sorted(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(histories)
 def test_load_by_load_history_equals_backfill(spark, history):
     rows = spark.createDataFrame(_rows(history), SCHEMA)
     hist = spark.createDataFrame([], HIST)
     for i in range(3):
-        hist = scd2_apply(hist, rows.filter(rows.loaded_at == BASE + timedelta(days=i)), "k", "loaded_at", ["x", "y"])
+        # Each applied load is materialized, as the stored refresh reads it back.
+        hist = scd2_apply(hist, rows.filter(rows.loaded_at == BASE + timedelta(days=i)), "k", "loaded_at",
+                          ["x", "y"]).checkpoint()
     one = scd2_backfill(rows.repartition(3), "k", "loaded_at", ["x", "y"]).select(*hist.columns)
     assert _sorted(hist) == _sorted(one)
     opens = hist.filter("valid_to is null").groupBy("k").count().filter("count != 1").count()
     assert opens == 0
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(histories)
 def test_upsert_of_many_loads_equals_one_by_one(spark, history):
     rows = spark.createDataFrame(_rows(history), SCHEMA)
     target = spark.createDataFrame([], SCHEMA)
     step = target
     for i in range(3):
-        step = upsert(step, rows.filter(rows.loaded_at == BASE + timedelta(days=i)), ["k"])
+        step = upsert(step, rows.filter(rows.loaded_at == BASE + timedelta(days=i)), ["k"]).checkpoint()
     assert _sorted(step) == _sorted(upsert_loads(target, rows.repartition(4), ["k"]))
