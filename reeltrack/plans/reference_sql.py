@@ -204,3 +204,106 @@ FROM ({_chosen('detail_responses')})
 UNION ALL
 SELECT 'credits', load_ts, movie_id, request_id, attempt, fetched_at, body
 FROM ({_chosen('credit_responses')})"""
+
+
+# Reports over the marts -----------------------------------------------------------------
+
+CHECK_NOT_NULL = f"WITH {DIM_MOVIES_CTES} SELECT movie_id, title, loaded_at FROM dim_movies WHERE popularity IS NULL"
+
+CHECK_UNIQUE = f"""WITH {ENTRIES_CTE}, {RAW_CREDITS_CTE}
+SELECT loaded_at, credit_id, count(*) AS occurrences,
+       count(DISTINCT {{'c': credit_id, 'm': movie_id, 'p': person_id, 't': credit_type, 'ch': character_name,
+                        'd': department, 'j': job, 'o': cast_order, 'l': loaded_at}}) AS distinct_rows
+FROM credit_rows WHERE credit_id IS NOT NULL GROUP BY loaded_at, credit_id HAVING count(*) > 1"""
+
+CHECK_RELATIONSHIP = f"""WITH {BRIDGE_MOVIE_GENRES_CTES}, {REF_GENRES_CTES}
+SELECT * FROM bridge_movie_genres
+WHERE genre_id IS NOT NULL AND genre_id NOT IN (SELECT genre_id FROM ref_genres WHERE genre_id IS NOT NULL)"""
+
+DEFAULT_SUMS = f"""WITH {DIM_MOVIES_CTES}
+SELECT original_language, adult, count(*) AS movies, sum(popularity) AS sum_popularity,
+       sum(average_rating) AS sum_average_rating, sum(rating_count) AS sum_rating_count,
+       sum(popularity_change_since_first) AS sum_popularity_change_since_first,
+       sum(popularity_change_since_last) AS sum_popularity_change_since_last,
+       sum(rating_count_change_since_last) AS sum_rating_count_change_since_last
+FROM dim_movies GROUP BY original_language, adult"""
+
+DEFAULT_COUNTS = f"""WITH {BRIDGE_MOVIE_CREDITS_CTES}
+SELECT credit_type, count(credit_id) AS credit_ids, count(movie_id) AS movie_ids, count(person_id) AS person_ids
+FROM bridge_movie_credits GROUP BY credit_type"""
+
+BRIDGE_JOIN = f"""WITH {BRIDGE_MOVIE_GENRES_CTES}, {DIM_MOVIES_CTES}, {REF_GENRES_CTES}
+SELECT b.movie_id, b.genre_id, d.title, r.genre_name, d.popularity
+FROM bridge_movie_genres b JOIN dim_movies d ON d.movie_id = b.movie_id JOIN ref_genres r ON r.genre_id = b.genre_id"""
+
+CREDIT_BRIDGE_JOIN = f"""WITH {BRIDGE_MOVIE_CREDITS_CTES}, {DIM_MOVIES_CTES},
+{DIM_PEOPLE_CTES.replace(ENTRIES_CTE + ', ', '')}
+SELECT b.credit_id, b.movie_id, d.title, b.person_id, p.person_name, b.credit_type, b.character_name, b.job
+FROM bridge_movie_credits b JOIN dim_movies d ON d.movie_id = b.movie_id JOIN dim_people p ON p.person_id = b.person_id"""
+
+_REF_WITH_ORDINAL = """ref_ordinal AS (
+  SELECT g.id AS genre_id, g.name AS genre_name, ord FROM (
+    SELECT load_ts, unnest(genres) AS g, unnest(range(len(genres))) AS ord FROM genre_lists
+    QUALIFY row_number() OVER (PARTITION BY load_ts ORDER BY fetched_at DESC) = 1)
+  WHERE load_ts = (SELECT max(load_ts) FROM genre_lists))"""
+
+GENRE_POPULARITY_SUMMARY = f"""WITH {BRIDGE_MOVIE_GENRES_CTES}, {DIM_MOVIES_CTES}, {_REF_WITH_ORDINAL}
+SELECT b.genre_id, (SELECT r.genre_name FROM ref_ordinal r WHERE r.genre_id = b.genre_id ORDER BY r.ord LIMIT 1) AS genre_name,
+       count(DISTINCT b.movie_id) AS movies, sum(d.popularity) AS sum_popularity,
+       sum(d.popularity_change_since_last) AS sum_popularity_change_since_last,
+       avg(d.average_rating) AS mean_average_rating
+FROM bridge_movie_genres b LEFT JOIN dim_movies d ON d.movie_id = b.movie_id
+GROUP BY b.genre_id"""
+
+PERSON_FILMOGRAPHY = f"""WITH {BRIDGE_MOVIE_CREDITS_CTES}, {DIM_MOVIES_CTES},
+{DIM_PEOPLE_CTES.replace(ENTRIES_CTE + ', ', '')},
+films AS (
+  SELECT p.person_id, count(*) AS movies, sum(d.popularity) AS sum_movie_popularity
+  FROM (SELECT DISTINCT person_id, movie_id FROM bridge_movie_credits
+        WHERE person_id IS NOT NULL AND movie_id IS NOT NULL) p
+  LEFT JOIN dim_movies d ON d.movie_id = p.movie_id GROUP BY p.person_id)
+SELECT c.person_id, dp.person_name, c.cast_credits, c.crew_credits, coalesce(f.movies, 0) AS movies,
+       f.sum_movie_popularity
+FROM (SELECT person_id, count(*) FILTER (WHERE credit_type = 'CAST') AS cast_credits,
+             count(*) FILTER (WHERE credit_type = 'CREW') AS crew_credits
+      FROM bridge_movie_credits WHERE person_id IS NOT NULL GROUP BY person_id) c
+LEFT JOIN films f USING (person_id) LEFT JOIN dim_people dp USING (person_id)"""
+
+DEPARTMENT_JOB_COUNTS = f"""WITH {BRIDGE_MOVIE_CREDITS_CTES}
+SELECT department, job, count(*) AS credits, count(DISTINCT person_id) AS people, count(DISTINCT movie_id) AS movies
+FROM bridge_movie_credits WHERE credit_type = 'CREW' GROUP BY department, job"""
+
+TOP_POPULARITY_MOVERS = f"""WITH {DIM_MOVIES_CTES}
+SELECT CAST(row_number() OVER (ORDER BY popularity_change_since_last DESC, movie_id) AS INTEGER) AS rank,
+       movie_id, title, popularity, previous_popularity, popularity_change_since_last
+FROM dim_movies WHERE popularity_change_since_last IS NOT NULL
+ORDER BY popularity_change_since_last DESC, movie_id LIMIT 20"""
+
+TOP_PEOPLE_MOVERS = f"""WITH {DIM_PEOPLE_CTES}
+SELECT CAST(row_number() OVER (ORDER BY popularity_change_since_last DESC, person_id) AS INTEGER) AS rank,
+       person_id, person_name, popularity, previous_popularity, popularity_change_since_last
+FROM dim_people WHERE popularity_change_since_last IS NOT NULL
+ORDER BY popularity_change_since_last DESC, person_id LIMIT 20"""
+
+LANGUAGE_SUMMARY = f"""WITH {DIM_MOVIES_CTES}
+SELECT nullif(lower(regexp_replace(original_language, '^\\s+|\\s+$', '', 'g')), '') AS language,
+       count(*) AS movies, count(*) FILTER (WHERE popularity IS NULL) AS null_popularity,
+       sum(popularity) AS sum_popularity, avg(average_rating) AS mean_average_rating
+FROM dim_movies GROUP BY 1"""
+
+MOVIE_CAST_SIZE = f"""WITH {DIM_MOVIES_CTES}, {BRIDGE_MOVIE_CREDITS_CTES}
+SELECT d.movie_id, count(b.credit_id) FILTER (WHERE b.credit_type = 'CAST') AS cast_credits,
+       count(b.credit_id) FILTER (WHERE b.credit_type = 'CREW') AS crew_credits,
+       count(DISTINCT b.person_id) AS people
+FROM dim_movies d LEFT JOIN bridge_movie_credits b ON b.movie_id = d.movie_id GROUP BY d.movie_id"""
+
+RELEASE_YEAR_SUMMARY = f"""WITH {DIM_MOVIES_CTES}
+SELECT CAST(year(release_date) AS INTEGER) AS release_year, count(*) AS movies, avg(popularity) AS mean_popularity,
+       avg(average_rating) AS mean_average_rating, sum(rating_count) AS sum_rating_count
+FROM dim_movies GROUP BY 1"""
+
+MOVIE_PERSON_PAIRS = f"""WITH {BRIDGE_MOVIE_CREDITS_CTES}
+SELECT movie_id, person_id, count(*) AS credits, bool_or(credit_type = 'CAST') AS in_cast,
+       bool_or(credit_type = 'CREW') AS in_crew,
+       coalesce(list_sort(list(DISTINCT job) FILTER (WHERE credit_type = 'CREW' AND job IS NOT NULL)), []) AS jobs
+FROM bridge_movie_credits WHERE movie_id IS NOT NULL AND person_id IS NOT NULL GROUP BY movie_id, person_id"""
