@@ -8,7 +8,7 @@ extraction instead of aggregates over parsed structs) and serve as test oracles.
 
 from __future__ import annotations
 
-_USABLE = "status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'"
+_USABLE = ("status = 200 AND coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false)")
 
 
 def _int(doc: str, path: str) -> str:
@@ -307,3 +307,238 @@ SELECT movie_id, person_id, count(*) AS credits, bool_or(credit_type = 'CAST') A
        bool_or(credit_type = 'CREW') AS in_crew,
        coalesce(list_sort(list(DISTINCT job) FILTER (WHERE credit_type = 'CREW' AND job IS NOT NULL)), []) AS jobs
 FROM bridge_movie_credits WHERE movie_id IS NOT NULL AND person_id IS NOT NULL GROUP BY movie_id, person_id"""
+
+
+# Responses -------------------------------------------------------------------------------
+
+def _distinct_requests(table: str) -> str:
+    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at) = 1)"
+
+
+_OK = f"({_USABLE})"
+
+FETCH_REJECTS = f"""WITH per_key AS (
+  SELECT endpoint, load_ts, movie_id, count(DISTINCT request_id) AS attempts,
+         bool_or(coalesce({_OK}, false)) AS ok, bool_or(status = 200) AS any_200,
+         arg_max(status, (fetched_at, request_id)) AS last_status
+  FROM (SELECT 'details' AS endpoint, * FROM detail_responses UNION ALL
+        SELECT 'credits', * FROM credit_responses)
+  GROUP BY endpoint, load_ts, movie_id),
+rejects AS (SELECT * FROM per_key WHERE NOT ok)
+SELECT endpoint, load_ts, movie_id, attempts, last_status,
+       CASE WHEN any_200 THEN 'unparseable' ELSE 'http_error' END AS reason,
+       count(*) OVER (PARTITION BY endpoint, load_ts) > 10 AS over_budget
+FROM rejects"""
+
+FETCH_RUN_STATS = f"""WITH r AS (
+  SELECT 'details' AS endpoint, * FROM detail_responses UNION ALL SELECT 'credits', * FROM credit_responses),
+keys AS (
+  SELECT endpoint, load_ts, count(*) AS keys, count(*) FILTER (WHERE ok) AS succeeded FROM (
+    SELECT endpoint, load_ts, movie_id, bool_or(coalesce({_OK}, false)) AS ok FROM r GROUP BY ALL) GROUP BY ALL),
+reqs AS (
+  SELECT endpoint, load_ts, count(DISTINCT request_id) AS requests,
+         count(DISTINCT request_id) FILTER (WHERE attempt > 1) AS retries,
+         count(DISTINCT request_id) FILTER (WHERE status = 429) AS status_429,
+         count(DISTINCT request_id) FILTER (WHERE status BETWEEN 500 AND 599) AS status_5xx,
+         min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+  FROM r GROUP BY ALL)
+SELECT endpoint, load_ts, keys, requests, retries, succeeded, keys - succeeded AS rejected, status_429, status_5xx,
+       first_fetched_at, last_fetched_at
+FROM keys JOIN reqs USING (endpoint, load_ts)"""
+
+LATE_LANDINGS = """SELECT DISTINCT table_name, item_id, load_ts, fetched_at,
+       epoch_us(fetched_at) / 3600000000.0 - epoch_us(load_ts) / 3600000000.0 AS hours_late
+FROM (SELECT 'listing_records' AS table_name, fetch_id AS item_id, load_ts, fetched_at FROM listing_records
+      UNION ALL SELECT 'detail_responses', request_id, load_ts, fetched_at FROM detail_responses
+      UNION ALL SELECT 'credit_responses', request_id, load_ts, fetched_at FROM credit_responses)
+WHERE epoch_us(fetched_at) - epoch_us(load_ts) >= 24 * 3600000000"""
+
+PARSE_DETAIL_BODIES = f"""SELECT request_id, load_ts, movie_id, attempt, fetched_at, {_int('body', '$.id')} AS body_id,
+       {_int('body', '$.budget')} AS budget, {_int('body', '$.revenue')} AS revenue, {_int('body', '$.runtime')} AS runtime
+FROM {_distinct_requests('detail_responses')} WHERE {_USABLE}"""
+
+PARSE_CREDIT_BODIES = f"""WITH usable AS (SELECT * FROM {_distinct_requests('credit_responses')} WHERE {_USABLE})
+SELECT request_id, load_ts, movie_id, section, CAST(entry_pos AS INTEGER) AS entry_pos, person_id, name,
+       known_for_department, gender, popularity, profile_path, credit_id, character, cast_order, department, job
+FROM {_entries_from('usable')}"""
+
+RESPONSE_QUARANTINE = f"""WITH r AS (
+  SELECT 'detail_responses' AS table_name, * FROM {_distinct_requests('detail_responses')} WHERE status = 200
+  UNION ALL
+  SELECT 'credit_responses', * FROM {_distinct_requests('credit_responses')} WHERE status = 200),
+flagged AS (
+  SELECT *, coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS ok FROM r)
+SELECT table_name, request_id, load_ts, movie_id, 'unparseable' AS reason, body FROM flagged WHERE NOT ok
+UNION ALL
+SELECT table_name, request_id, load_ts, movie_id, 'missing_cast', body FROM flagged
+WHERE ok AND table_name = 'credit_responses' AND coalesce(json_type(body, '$.cast'), 'NULL') = 'NULL'
+UNION ALL
+SELECT table_name, request_id, load_ts, movie_id, 'missing_crew', body FROM flagged
+WHERE ok AND table_name = 'credit_responses' AND coalesce(json_type(body, '$.crew'), 'NULL') = 'NULL'"""
+
+DETAIL_ID_MISMATCHES = f"""WITH {DETAILS_CTE}
+SELECT load_ts, movie_id, request_id, body_id FROM chosen_details WHERE body_id IS NULL OR body_id <> movie_id"""
+
+
+# Diagnostics of the landings ----------------------------------------------------------------
+
+_LANDED = """landed AS (SELECT * FROM listing_records
+  QUALIFY row_number() OVER (PARTITION BY fetch_id, position ORDER BY fetched_at) = 1)"""
+
+MOVIE_RANK_HISTORY = f"""WITH {_LANDED}, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY load_ts ORDER BY page, position, fetched_at, fetch_id) AS rnk FROM landed)
+SELECT load_ts, id AS movie_id, min(rnk) AS best_rank, count(*) AS appearances, count(DISTINCT page) AS pages
+FROM ranked GROUP BY load_ts, id"""
+
+LISTING_PREVIEW = f"""WITH {_LANDED}
+SELECT load_ts, CAST(ord AS INTEGER) AS ord, page, position, fetch_id, id, title, popularity FROM (
+  SELECT *, row_number() OVER (PARTITION BY load_ts ORDER BY page, position, fetched_at, fetch_id) AS ord FROM landed)
+WHERE ord <= 5"""
+
+LISTING_CONFLICTS = f"""WITH {_LANDED}
+SELECT load_ts, id AS movie_id, count(*) AS records,
+       count(DISTINCT {{'a': title, 'b': original_title, 'c': release_date, 'd': original_language, 'e': vote_average,
+                        'f': vote_count, 'g': popularity, 'h': adult, 'i': genre_ids}}) AS versions,
+       arg_max(fetch_id, (page, position, fetched_at, fetch_id)) AS kept_fetch_id,
+       arg_max(position, (page, position, fetched_at, fetch_id)) AS kept_position
+FROM landed GROUP BY load_ts, id HAVING versions > 1"""
+
+PERSON_CONFLICTS = f"""WITH {ENTRIES_CTE}
+SELECT load_ts, person_id, count(*) AS entries,
+       count(DISTINCT {{'a': name, 'b': known_for_department, 'c': gender, 'd': popularity, 'e': profile_path}}) AS versions
+FROM entries WHERE person_id IS NOT NULL GROUP BY load_ts, person_id HAVING versions > 1"""
+
+RELEASE_DATE_REJECTS = f"""WITH {_LANDED}
+SELECT release_date, count(*) AS records, count(DISTINCT id) AS movies FROM landed
+WHERE release_date IS NOT NULL AND ({_RELEASE_DATE}) IS NULL GROUP BY release_date"""
+
+DROPPED_MOVIES = f"""WITH {LISTED_CTE}, {_STG_MOVIES_CTE}, loads AS (SELECT DISTINCT load_ts FROM listing_records)
+SELECT movie_id, title, loaded_at AS last_loaded_at,
+       (SELECT count(*) FROM loads WHERE load_ts > s.loaded_at) AS loads_missed
+FROM stg_movies s WHERE loaded_at < (SELECT max(load_ts) FROM listing_records)"""
+
+FETCH_PLAN = """SELECT DISTINCT load_ts, e.endpoint, id AS movie_id,
+       CASE WHEN e.endpoint = 'details' THEN 'movie/' || id ELSE 'movie/' || id || '/credits' END AS path
+FROM listing_records, (VALUES ('details'), ('credits')) e(endpoint) WHERE id IS NOT NULL"""
+
+CREDIT_CHANGES = f"""WITH {ENTRIES_CTE}, {RAW_CREDITS_CTE}
+SELECT credit_id, count(DISTINCT loaded_at) AS loads,
+       count(DISTINCT {{'a': movie_id, 'b': person_id, 'c': credit_type, 'd': character_name, 'e': department,
+                        'f': job, 'g': cast_order}}) AS versions,
+       min(loaded_at) AS first_seen, max(loaded_at) AS last_seen
+FROM credit_rows WHERE credit_id IS NOT NULL GROUP BY credit_id HAVING versions > 1"""
+
+LOOKUP_SCAN = """SELECT load_ts, fetched_at, CAST(ordinal AS INTEGER) AS ordinal, g.id AS genre_id, g.name AS genre_name FROM (
+  SELECT load_ts, fetched_at, unnest(genres) AS g, unnest(range(len(genres))) AS ordinal FROM genre_lists)"""
+
+PAGED_SCAN = f"""WITH {_LANDED}
+SELECT row_number() OVER (ORDER BY page, position, fetched_at, fetch_id) AS ord, fetch_id, page, position, fetched_at,
+       id, title, original_title, release_date, original_language, vote_average, vote_count, popularity, adult, genre_ids
+FROM landed WHERE load_ts = (SELECT max(load_ts) FROM listing_records) AND page BETWEEN 1 AND 25"""
+
+
+# Series ---------------------------------------------------------------------------------------
+
+MOVIE_METRIC_SERIES = f"""WITH {LISTED_CTE}
+SELECT loaded_at, movie_id, popularity, average_rating, rating_count,
+       lag(loaded_at) OVER w AS prev_loaded_at, popularity - lag(popularity) OVER w AS popularity_delta
+FROM listed WINDOW w AS (PARTITION BY movie_id ORDER BY loaded_at)"""
+
+_LOADS = """loads AS (SELECT load_ts, lag(load_ts) OVER (ORDER BY load_ts) AS prev_ts
+  FROM (SELECT DISTINCT load_ts FROM listing_records))"""
+
+GENRE_PAIR_CHURN = f"""WITH {RAW_MOVIE_GENRES_CTE}, {_LOADS}
+SELECT l.load_ts,
+  (SELECT count(*) FROM raw_movie_genres p WHERE p.loaded_at = l.load_ts) AS pairs,
+  (SELECT count(*) FROM raw_movie_genres p WHERE p.loaded_at = l.load_ts AND NOT EXISTS (
+     SELECT 1 FROM raw_movie_genres q WHERE q.loaded_at = l.prev_ts AND q.movie_id = p.movie_id AND q.genre_id = p.genre_id)) AS added,
+  (SELECT count(*) FROM raw_movie_genres q WHERE q.loaded_at = l.prev_ts AND NOT EXISTS (
+     SELECT 1 FROM raw_movie_genres p WHERE p.loaded_at = l.load_ts AND q.movie_id = p.movie_id AND q.genre_id = p.genre_id)) AS removed
+FROM loads l"""
+
+GENRE_LOAD_SERIES = f"""WITH {RAW_MOVIE_GENRES_CTE}, {LISTED_CTE}
+SELECT g.loaded_at, g.genre_id, count(*) AS movies, sum(l.popularity) AS sum_popularity
+FROM raw_movie_genres g LEFT JOIN listed l ON l.loaded_at = g.loaded_at AND l.movie_id = g.movie_id
+GROUP BY g.loaded_at, g.genre_id"""
+
+_MOVIES_SNAPSHOT_CTES = f"{LISTED_CTE}, {_snapshot_cte('movies_snapshot', 'listed', 'movie_id', _MOVIE_METRICS)}"
+
+LISTING_CHURN = f"""WITH {_MOVIES_SNAPSHOT_CTES}, {_LOADS}, per AS (
+  SELECT l.load_ts,
+    (SELECT count(*) FROM listed m WHERE m.loaded_at = l.load_ts) AS listed,
+    (SELECT count(*) FROM listed m WHERE m.loaded_at = l.load_ts AND NOT EXISTS (
+       SELECT 1 FROM listed e WHERE e.movie_id = m.movie_id AND e.loaded_at < l.load_ts)) AS new_movies,
+    (SELECT count(*) FROM listed m WHERE m.loaded_at = l.load_ts
+       AND EXISTS (SELECT 1 FROM listed e WHERE e.movie_id = m.movie_id AND e.loaded_at < l.load_ts)
+       AND NOT EXISTS (SELECT 1 FROM listed e WHERE e.movie_id = m.movie_id AND e.loaded_at = l.prev_ts)) AS "returning",
+    (SELECT count(*) FROM listed e WHERE e.loaded_at = l.prev_ts AND NOT EXISTS (
+       SELECT 1 FROM listed m WHERE m.movie_id = e.movie_id AND m.loaded_at = l.load_ts)) AS dropped,
+    (SELECT count(*) FROM movies_snapshot v WHERE v.valid_from = l.load_ts AND EXISTS (
+       SELECT 1 FROM listed e WHERE e.movie_id = v.movie_id AND e.loaded_at < l.load_ts)) AS changed
+  FROM loads l)
+SELECT load_ts, listed, new_movies, "returning", dropped, changed, listed - new_movies - changed AS unchanged FROM per"""
+
+VERSION_STATS = f"""WITH {_MOVIES_SNAPSHOT_CTES}
+SELECT l.movie_id, count(*) AS loads_listed,
+       (SELECT count(*) FROM movies_snapshot v WHERE v.movie_id = l.movie_id) AS versions,
+       min(loaded_at) AS first_seen, max(loaded_at) AS last_seen,
+       (SELECT valid_from FROM movies_snapshot v WHERE v.movie_id = l.movie_id AND v.valid_to IS NULL) AS current_since
+FROM listed l GROUP BY l.movie_id"""
+
+GENRE_LIST_HISTORY = """WITH latest AS (
+  SELECT load_ts, genres FROM genre_lists
+  QUALIFY row_number() OVER (PARTITION BY load_ts ORDER BY fetched_at DESC) = 1),
+lists AS (SELECT load_ts, genres, row_number() OVER (ORDER BY load_ts) AS idx FROM latest),
+elems AS (
+  SELECT load_ts, idx, g.id AS genre_id, g.name AS genre_name, ord FROM (
+    SELECT load_ts, idx, unnest(genres) AS g, unnest(range(len(genres))) AS ord FROM lists) WHERE g.id IS NOT NULL),
+firsts AS (SELECT * FROM elems QUALIFY row_number() OVER (PARTITION BY load_ts, genre_id ORDER BY ord) = 1),
+marked AS (
+  SELECT *, CASE WHEN lag(idx) OVER w IS NULL OR lag(idx) OVER w <> idx - 1
+                   OR genre_name IS DISTINCT FROM lag(genre_name) OVER w THEN 1 ELSE 0 END AS opens
+  FROM firsts WINDOW w AS (PARTITION BY genre_id ORDER BY idx)),
+versions AS (
+  SELECT *, sum(opens) OVER (PARTITION BY genre_id ORDER BY idx ROWS UNBOUNDED PRECEDING) AS v FROM marked)
+SELECT genre_id, arg_min(genre_name, idx) AS genre_name, min(load_ts) AS valid_from,
+       (SELECT load_ts FROM lists n WHERE n.idx = max(versions.idx) + 1) AS valid_to
+FROM versions GROUP BY genre_id, v"""
+
+SNAPSHOT_DELTA = f"""WITH {LISTED_CTE}, newest AS (SELECT max(load_ts) AS n FROM listing_records),
+prior_rows AS (SELECT * FROM listed WHERE loaded_at < (SELECT n FROM newest)),
+{_snapshot_cte('prior', 'prior_rows', 'movie_id', _MOVIE_METRICS)},
+batch AS (SELECT * FROM listed WHERE loaded_at = (SELECT n FROM newest)),
+open_v AS (SELECT * FROM prior WHERE valid_to IS NULL),
+changed AS (
+  SELECT b.*, o.valid_from AS open_from, o.popularity AS op, o.average_rating AS oa, o.rating_count AS oc
+  FROM batch b LEFT JOIN open_v o USING (movie_id)
+  WHERE o.movie_id IS NULL OR b.popularity IS DISTINCT FROM o.popularity
+     OR b.average_rating IS DISTINCT FROM o.average_rating OR b.rating_count IS DISTINCT FROM o.rating_count)
+SELECT movie_id, 'close' AS action, open_from AS valid_from, loaded_at AS valid_to, op AS popularity,
+       oa AS average_rating, oc AS rating_count FROM changed WHERE open_from IS NOT NULL
+UNION ALL
+SELECT movie_id, 'open', loaded_at, CAST(NULL AS TIMESTAMP), popularity, average_rating, rating_count FROM changed"""
+
+
+def _as_of(table: str) -> str:
+    return f"(SELECT load_ts FROM (SELECT DISTINCT load_ts FROM {table}) ORDER BY load_ts LIMIT 1 OFFSET 7)"
+
+
+DIM_MOVIES_AS_OF = ("WITH " + DIM_MOVIES_CTES.replace(
+    "FROM listing_records\n", f"FROM listing_records WHERE load_ts <= {_as_of('listing_records')}\n", 1) + """
+SELECT movie_id, title, popularity, average_rating, rating_count, first_popularity, first_average_rating,
+       first_rating_count, previous_popularity, previous_average_rating, previous_rating_count,
+       popularity_change_since_first, popularity_change_since_last, rating_count_change_since_last, loaded_at
+FROM dim_movies""")
+
+DIM_PEOPLE_AS_OF = ("WITH " + DIM_PEOPLE_CTES.replace(
+    "SELECT * FROM credit_responses WHERE",
+    f"SELECT * FROM credit_responses WHERE load_ts <= {_as_of('credit_responses')} AND", 1)
+    + " SELECT * FROM dim_people")
+
+BATCH_PROFILE = f"""WITH {RAW_MOVIE_GENRES_CTE}, {RAW_GENRES_CTE}, {ENTRIES_CTE}, {RAW_PEOPLE_CTE}, {RAW_CREDITS_CTE},
+rm AS ({RAW_MOVIES})
+SELECT loaded_at, 'raw_movies' AS table_name, count(*) AS row_count, 13 AS column_count, count(DISTINCT movie_id) AS distinct_keys FROM rm GROUP BY 1
+UNION ALL SELECT loaded_at, 'raw_people', count(*), 7, count(DISTINCT person_id) FROM raw_people GROUP BY 1
+UNION ALL SELECT loaded_at, 'raw_movie_credits', count(*), 9, count(DISTINCT credit_id) FROM credit_rows GROUP BY 1
+UNION ALL SELECT loaded_at, 'raw_movie_genres', count(*), 3, count(DISTINCT movie_id) FROM raw_movie_genres GROUP BY 1
+UNION ALL SELECT loaded_at, 'raw_genres', count(*), 3, count(DISTINCT genre_id) FROM raw_genres GROUP BY 1"""

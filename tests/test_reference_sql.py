@@ -63,3 +63,23 @@ def test_declared_checks_stored(stored):
     assert len(checks) == 17
     assert checks[("dim_movies", "movie_id", "unique")] == 0
     assert checks[("bridge_movie_credits", "credit_id", "unique")] == 0
+
+
+REPORTS = ["check_not_null", "check_unique", "check_relationship", "default_sums", "default_counts",
+           "bridge_join", "credit_bridge_join", "genre_popularity_summary", "person_filmography",
+           "department_job_counts", "top_popularity_movers", "top_people_movers", "language_summary",
+           "movie_cast_size", "release_year_summary", "movie_person_pairs", "fetch_rejects", "fetch_run_stats",
+           "late_landings", "parse_detail_bodies", "parse_credit_bodies", "response_quarantine",
+           "detail_id_mismatches", "movie_rank_history", "listing_preview", "listing_conflicts",
+           "person_conflicts", "release_date_rejects", "dropped_movies", "fetch_plan", "credit_changes",
+           "lookup_scan", "paged_scan", "movie_metric_series", "genre_pair_churn", "genre_load_series",
+           "listing_churn", "version_stats", "genre_list_history", "snapshot_delta", "dim_movies_as_of",
+           "dim_people_as_of", "batch_profile"]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_equal_reference(spark, odd, name):
+    got = getattr(jobs, name)(spark, odd)
+    rel = duck(odd).sql(getattr(sql, name.upper()))
+    assert got.columns == list(rel.columns)
+    assert rows_of(got) == sql_rows(duck(odd), getattr(sql, name.upper()))
