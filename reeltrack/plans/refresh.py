@@ -97,15 +97,26 @@ def staged_batches(ld: Landings) -> dict[str, DataFrame]:
     }
 
 
-def stage_batches(wh: Warehouse, ld: Landings) -> None:
-    """Write the loads' batches, replacing only their own ``loaded_at`` partitions, as
-    concurrent jobs. Credits bodies are parsed once; people and credit rows derive
-    from the staged entries. The credit-id problems of the staged batches are reported
-    before any of them reaches the upsert."""
-    staged = staged_batches(ld)
+# Staged batches each stored table is built from.
+BATCHES_FOR = {
+    "stg_movies": {"batch_movies"}, "movies_snapshot": {"batch_movies"},
+    "stg_people": {"batch_entries"}, "people_snapshot": {"batch_entries"},
+    "bridge_movie_genres": {"batch_movie_genres"}, "bridge_movie_credits": {"batch_entries"},
+    "dim_movies": {"batch_movies"}, "dim_people": {"batch_entries"}, "ref_genres": {"batch_genres"},
+}
+
+
+def stage_batches(wh: Warehouse, ld: Landings, tables: list[str] | None = None) -> None:
+    """Write the loads' batches that ``tables`` need (all by default), replacing only
+    their own ``loaded_at`` partitions, as concurrent jobs. Credits bodies are parsed
+    once; people and credit rows derive from the staged entries. The credit-id
+    problems of the staged batches are reported before any reaches the upsert."""
+    needed = set().union(*(BATCHES_FOR[t] for t in (tables or REPORTED_TABLES)))
+    staged = {k: v for k, v in staged_batches(ld).items() if k in needed}
     with ThreadPoolExecutor(max_workers=len(staged)) as pool:
         list(pool.map(lambda kv: wh.partitioned(kv[0]).overwrite_partitions(kv[1]), staged.items()))
-    report_credit_key_problems(wh, ld.credits.select("load_ts").distinct())
+    if "bridge_movie_credits" in (tables or REPORTED_TABLES):
+        report_credit_key_problems(wh, ld.credits.select("load_ts").distinct())
 
 
 def report_credit_key_problems(wh: Warehouse, loads: DataFrame) -> None:
@@ -234,8 +245,9 @@ def refresh(spark: SparkSession, root: str, ld: Landings, loads: list,
     """
     tables = list(tables or REPORTED_TABLES)
     wh = mart_warehouse(spark, root)
-    stage_batches(wh, ld)
-    apply_new_loads(wh, loads, _needs(tables))
+    per_load = _needs(tables)
+    stage_batches(wh, ld, sorted(set(tables) | set(per_load)))
+    apply_new_loads(wh, loads, per_load)
     rebuild_marts(wh, tables)
     if checks and set(REPORTED_TABLES) <= set(tables):
         run_declared_checks(wh)
