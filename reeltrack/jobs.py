@@ -77,13 +77,14 @@ def stg_people(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movies_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history of movie metrics, extended load by load."""
-    return _refreshed(spark, root, ["movies_snapshot"]).read("movies_snapshot")
+    """Type-2 history of movie metrics over all loads, built in one pass (equal to
+    extending it load by load, as the stored refresh does)."""
+    return marts.movies_snapshot(_l(spark, root).listing)
 
 
 def people_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history of person popularity, extended load by load."""
-    return _refreshed(spark, root, ["people_snapshot"]).read("people_snapshot")
+    """Type-2 history of person popularity over all loads, built in one pass."""
+    return marts.people_snapshot(_l(spark, root).credits)
 
 
 def bridge_movie_genres(spark: SparkSession, root: str) -> DataFrame:
@@ -124,9 +125,21 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, root: str) -> DataFrame:
-    """The 17 declared checks over the five marts after every load."""
-    wh = _refreshed(spark, root, refresh.REPORTED_TABLES, checks=True)
-    return wh.read("check_results")
+    """The 17 declared checks over the five marts after every load. The marts are
+    built in one pass and written once, so the checks read each mart once."""
+    ld = _l(spark, root)
+    wh = refresh.mart_warehouse(spark, new_state_dir(spark, "check_suite"))
+    built = {
+        "dim_movies": marts.dim_movies(ld.listing),
+        "dim_people": marts.dim_people(ld.credits),
+        "ref_genres": marts.ref_genres(ld.genre_lists),
+        "bridge_movie_genres": marts.bridge_movie_genres(ld.listing),
+        "bridge_movie_credits": marts.bridge_movie_credits(ld.credits),
+    }
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        list(pool.map(lambda kv: wh.table(kv[0]).publish(kv[1], allow_empty=True, reconcile=False),
+                      built.items()))
+    return refresh.run_declared_checks(wh)
 
 
 # Checks and reports over the marts --------------------------------------------------------
@@ -326,6 +339,11 @@ def movie_metric_series(spark: SparkSession, root: str) -> DataFrame:
     return series.movie_metric_series(_l(spark, root).listing)
 
 
+def person_metric_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per person and load: popularity and its change since the person's previous load."""
+    return series.person_metric_series(_l(spark, root).credits)
+
+
 def genre_pair_churn(spark: SparkSession, root: str) -> DataFrame:
     """Per load: movie-genre pairs listed, added and removed."""
     return series.genre_pair_churn(_l(spark, root).listing)

@@ -444,6 +444,11 @@ SELECT loaded_at, movie_id, popularity, average_rating, rating_count,
        lag(loaded_at) OVER w AS prev_loaded_at, popularity - lag(popularity) OVER w AS popularity_delta
 FROM listed WINDOW w AS (PARTITION BY movie_id ORDER BY loaded_at)"""
 
+PERSON_METRIC_SERIES = f"""WITH {ENTRIES_CTE}, {RAW_PEOPLE_CTE}
+SELECT loaded_at, person_id, popularity, lag(loaded_at) OVER w AS prev_loaded_at,
+       popularity - lag(popularity) OVER w AS popularity_delta
+FROM raw_people WINDOW w AS (PARTITION BY person_id ORDER BY loaded_at)"""
+
 _LOADS = """loads AS (SELECT load_ts, lag(load_ts) OVER (ORDER BY load_ts) AS prev_ts
   FROM (SELECT DISTINCT load_ts FROM listing_records))"""
 

@@ -25,6 +25,17 @@ def movie_metric_series(listing: DataFrame) -> DataFrame:
         (F.col("popularity") - F.lag("popularity").over(w)).alias("popularity_delta"))
 
 
+def person_metric_series(credits: DataFrame) -> DataFrame:
+    """Per person and load that credited them: popularity as loaded and its change
+    since the previous load that credited them (loads without the person skipped)."""
+    rows = raw.raw_people(credits)
+    w = Window.partitionBy("person_id").orderBy("loaded_at")
+    return rows.select(
+        "loaded_at", "person_id", "popularity",
+        F.lag("loaded_at").over(w).alias("prev_loaded_at"),
+        (F.col("popularity") - F.lag("popularity").over(w)).alias("popularity_delta"))
+
+
 def _presence(rows: DataFrame, loads: DataFrame, keys: list[str]) -> DataFrame:
     """Rows ``keys, load_idx`` with ``_prev_idx`` and ``_next_idx`` of the same key."""
     r = rows.join(F.broadcast(loads), rows["loaded_at"] == loads["load_ts"]).drop("load_ts")

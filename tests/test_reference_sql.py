@@ -72,7 +72,7 @@ REPORTS = ["check_not_null", "check_unique", "check_relationship", "default_sums
            "late_landings", "parse_detail_bodies", "parse_credit_bodies", "response_quarantine",
            "detail_id_mismatches", "movie_rank_history", "listing_preview", "listing_conflicts",
            "person_conflicts", "release_date_rejects", "dropped_movies", "fetch_plan", "credit_changes",
-           "lookup_scan", "paged_scan", "movie_metric_series", "genre_pair_churn", "genre_load_series",
+           "lookup_scan", "paged_scan", "movie_metric_series", "person_metric_series", "genre_pair_churn", "genre_load_series",
            "listing_churn", "version_stats", "genre_list_history", "snapshot_delta", "dim_movies_as_of",
            "dim_people_as_of", "batch_profile"]
 
@@ -83,3 +83,7 @@ def test_reports_equal_reference(spark, odd, name):
     rel = duck(odd).sql(getattr(sql, name.upper()))
     assert got.columns == list(rel.columns)
     assert rows_of(got) == sql_rows(duck(odd), getattr(sql, name.upper()))
+
+
+def test_check_suite_one_pass_equals_stored(spark, stored, odd):
+    assert rows_of(jobs.check_suite(spark, odd)) == rows_of(stored.read("check_results"))
