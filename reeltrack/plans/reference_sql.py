@@ -547,3 +547,80 @@ UNION ALL SELECT loaded_at, 'raw_people', count(*), 7, count(DISTINCT person_id)
 UNION ALL SELECT loaded_at, 'raw_movie_credits', count(*), 9, count(DISTINCT credit_id) FROM credit_rows GROUP BY 1
 UNION ALL SELECT loaded_at, 'raw_movie_genres', count(*), 3, count(DISTINCT movie_id) FROM raw_movie_genres GROUP BY 1
 UNION ALL SELECT loaded_at, 'raw_genres', count(*), 3, count(DISTINCT genre_id) FROM raw_genres GROUP BY 1"""
+
+
+# Runs and streams: what their final tables hold -------------------------------------------------
+
+_ALL_MARTS_CTES = (f"{DIM_MOVIES_CTES}, {DIM_PEOPLE_CTES.replace(ENTRIES_CTE + ', ', '')}, "
+                   f"{REF_GENRES_CTES}, {BRIDGE_MOVIE_GENRES_CTES}, "
+                   f"{BRIDGE_MOVIE_CREDITS_CTES.replace(ENTRIES_CTE + ', ', '')}")
+_ALL_MARTS_CTES = _ALL_MARTS_CTES.replace(LISTED_CTE + ",", LISTED_CTE + ", " + ENTRIES_CTE + ",", 1)
+
+REFRESH_MARTS = f"""WITH {_ALL_MARTS_CTES}
+SELECT 'stg_movies' AS table_name, (SELECT count(*) FROM stg_movies) AS row_count
+UNION ALL SELECT 'stg_people', (SELECT count(*) FROM stg_people)
+UNION ALL SELECT 'movies_snapshot', (SELECT count(*) FROM movies_snapshot)
+UNION ALL SELECT 'people_snapshot', (SELECT count(*) FROM people_snapshot)
+UNION ALL SELECT 'dim_movies', (SELECT count(*) FROM dim_movies)
+UNION ALL SELECT 'dim_people', (SELECT count(*) FROM dim_people)
+UNION ALL SELECT 'ref_genres', (SELECT count(*) FROM ref_genres)
+UNION ALL SELECT 'bridge_movie_genres', (SELECT count(*) FROM bridge_movie_genres)
+UNION ALL SELECT 'bridge_movie_credits', (SELECT count(*) FROM bridge_movie_credits)"""
+
+
+def _nn(t: str, c: str) -> str:
+    return f"SELECT '{t}', '{c}', 'not_null', (SELECT count(*) FROM {t} WHERE {c} IS NULL)"
+
+
+def _uq(t: str, c: str) -> str:
+    return (f"SELECT '{t}', '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
+            f"GROUP BY {c} HAVING count(*) > 1))")
+
+
+def _rel(t: str, c: str, p: str, pc: str) -> str:
+    return (f"SELECT '{t}', '{c}', 'relationships', (SELECT count(*) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN "
+            f"(SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL))")
+
+
+CHECK_SUITE = f"""WITH {_ALL_MARTS_CTES}, checks(table_name, column_name, check_name, failures) AS (
+{_nn('dim_movies', 'movie_id')} UNION ALL {_uq('dim_movies', 'movie_id')} UNION ALL {_nn('dim_movies', 'popularity')}
+UNION ALL {_nn('dim_people', 'person_id')} UNION ALL {_uq('dim_people', 'person_id')}
+UNION ALL {_nn('ref_genres', 'genre_id')} UNION ALL {_uq('ref_genres', 'genre_id')}
+UNION ALL {_nn('bridge_movie_genres', 'movie_id')} UNION ALL {_nn('bridge_movie_genres', 'genre_id')}
+UNION ALL {_rel('bridge_movie_genres', 'movie_id', 'dim_movies', 'movie_id')}
+UNION ALL {_rel('bridge_movie_genres', 'genre_id', 'ref_genres', 'genre_id')}
+UNION ALL {_nn('bridge_movie_credits', 'credit_id')} UNION ALL {_uq('bridge_movie_credits', 'credit_id')}
+UNION ALL {_nn('bridge_movie_credits', 'movie_id')} UNION ALL {_nn('bridge_movie_credits', 'person_id')}
+UNION ALL {_rel('bridge_movie_credits', 'movie_id', 'dim_movies', 'movie_id')}
+UNION ALL {_rel('bridge_movie_credits', 'person_id', 'dim_people', 'person_id')})
+SELECT table_name, column_name, check_name, failures, failures = 0 AS passed FROM checks"""
+
+INGEST_LOAD = f"""WITH {RAW_MOVIE_GENRES_CTE}, {RAW_GENRES_CTE}, {ENTRIES_CTE}, {RAW_PEOPLE_CTE}, {RAW_CREDITS_CTE},
+rm AS ({RAW_MOVIES}),
+loads AS (SELECT DISTINCT load_ts AS loaded_at FROM (
+  SELECT load_ts FROM listing_records UNION ALL SELECT load_ts FROM detail_responses
+  UNION ALL SELECT load_ts FROM credit_responses UNION ALL SELECT load_ts FROM genre_lists)),
+counts AS (
+  SELECT loaded_at, 'raw_movies' AS table_name, count(*) AS n FROM rm GROUP BY 1
+  UNION ALL SELECT loaded_at, 'raw_people', count(*) FROM raw_people GROUP BY 1
+  UNION ALL SELECT loaded_at, 'raw_movie_credits', count(*) FROM credit_rows GROUP BY 1
+  UNION ALL SELECT loaded_at, 'raw_movie_genres', count(*) FROM raw_movie_genres GROUP BY 1
+  UNION ALL SELECT loaded_at, 'raw_genres', count(*) FROM raw_genres GROUP BY 1),
+grid AS (SELECT loaded_at, t.table_name FROM loads, (VALUES ('raw_movies'), ('raw_people'), ('raw_movie_credits'),
+         ('raw_movie_genres'), ('raw_genres')) t(table_name))
+SELECT g.loaded_at, g.table_name, coalesce(c.n, 0) AS row_count,
+       CASE WHEN coalesce(c.n, 0) > 0 THEN 'updated' ELSE 'failed' END AS status
+FROM grid g LEFT JOIN counts c USING (loaded_at, table_name)"""
+
+GUARDED_REPLACE = f"""WITH rm AS ({RAW_MOVIES}) SELECT * FROM rm WHERE loaded_at = (SELECT max(loaded_at) FROM rm)"""
+
+STREAM_RAW_MOVIES = f"""WITH rm AS ({RAW_MOVIES})
+SELECT movie_id, title, release_date, original_language, average_rating, rating_count, popularity, adult, budget,
+       revenue, runtime, loaded_at FROM rm"""
+
+STREAM_BRIDGE_MOVIE_CREDITS = BRIDGE_MOVIE_CREDITS
+
+REFRESH_ON_ARRIVAL = f"""WITH {DIM_MOVIES_CTES}
+SELECT movie_id, title, popularity, average_rating, rating_count, first_popularity, previous_popularity,
+       popularity_change_since_first, popularity_change_since_last, average_rating_change_since_last,
+       rating_count_change_since_last, loaded_at FROM dim_movies"""
