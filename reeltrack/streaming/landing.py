@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,23 @@ def merged_stream(streams: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def in_parallel(tasks: list[Callable[[], object]]) -> list:
+    """Run independent Spark actions as concurrent jobs and wait for all of them."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def land_epoch(batch: DataFrame, bronze_root: str, epoch_id: int, names: list[str]) -> None:
     """Write a micro-batch's rows of each landing to ``{bronze_root}/{name}/epoch={id}``.
     A replayed epoch overwrites its own folder, so landing is idempotent."""
-    for name in names:
+    def land(name: str):
         cols = [f.name for f in SCHEMAS[name].fields]
         rows = batch.filter(F.col(KIND) == name).select(*cols)
-        rows.write.mode("overwrite").parquet(f"{bronze_root}/{name}/epoch={epoch_id}")
+        return lambda: rows.write.mode("overwrite").parquet(f"{bronze_root}/{name}/epoch={epoch_id}")
+
+    in_parallel([land(n) for n in names])
 
 
 def read_bronze(spark: SparkSession, bronze_root: str, name: str) -> DataFrame:

@@ -27,7 +27,8 @@ from reeltrack.operators.scd2 import scd2_backfill
 from reeltrack.plans import marts, raw, refresh
 from reeltrack.sinks.versioned import Warehouse, _FS
 from reeltrack.sources.landings import Landings
-from reeltrack.streaming.landing import land_epoch, landing_stream, merged_stream, read_bronze, run_stream, touched_loads
+from reeltrack.streaming.landing import (in_parallel, land_epoch, landing_stream, merged_stream, read_bronze,
+                                         run_stream, touched_loads)
 
 NAMES = ["listing_records", "detail_responses", "credit_responses", "genre_lists"]
 OUTPUT_COLUMNS = ["movie_id", "title", "popularity", "average_rating", "rating_count", "first_popularity",
@@ -61,9 +62,11 @@ def _key_sets(wh: Warehouse, loads: DataFrame) -> dict[str, DataFrame]:
 def save_keys(wh: Warehouse, loads: DataFrame, folder: str, which: str) -> None:
     """Write the keys of ``loads`` once (kept on replay) as ``{folder}/{family}/{which}``."""
     fs = _FS(wh.spark, folder)
-    for family, keys in _key_sets(wh, loads).items():
-        if not fs.exists(fs.path(family, which)):
-            keys.distinct().write.mode("overwrite").parquet(f"{folder}/{family}/{which}")
+
+    def save(family: str, keys: DataFrame):
+        return lambda: keys.distinct().write.mode("overwrite").parquet(f"{folder}/{family}/{which}")
+
+    in_parallel([save(f, k) for f, k in _key_sets(wh, loads).items() if not fs.exists(fs.path(f, which))])
 
 
 def _affected(spark: SparkSession, folder: str, family: str) -> DataFrame:
@@ -100,9 +103,12 @@ def rebuild_keys(wh: Warehouse, folder: str, upto) -> None:
                                 pairs, ["movie_id", "genre_id"]),
         "bridge_movie_credits": (marts.bridge_from_credit_rows(credit_rows), credits, ["credit_id"]),
     }
-    for name, (rows, keys, on) in rebuilt.items():
+    def replace(name: str, rows: DataFrame, keys: DataFrame, on: list[str]):
         kept = wh.read(name).join(keys, on, "left_anti")
-        wh.table(name).publish(kept.unionByName(rows.select(*kept.columns)), allow_empty=True, reconcile=False)
+        new = kept.unionByName(rows.select(*kept.columns))
+        return lambda: wh.table(name).publish(new, allow_empty=True, reconcile=False)
+
+    in_parallel([replace(n, r, k, on) for n, (r, k, on) in rebuilt.items()])
 
 
 def refresh_batch(spark: SparkSession, wh: Warehouse, bronze: str, state: str, loads: list, epoch_id: int) -> None:
@@ -114,8 +120,8 @@ def refresh_batch(spark: SparkSession, wh: Warehouse, bronze: str, state: str, l
         save_keys(wh, _loads_frame(spark, revised), folder, "old")
     cond = F.col("load_ts").isin([F.lit(x).cast("timestamp_ntz") for x in loads])
     ld = Landings(*[read_bronze(spark, bronze, n).filter(cond) for n in NAMES])
-    for name, df in refresh.staged_batches(ld).items():
-        wh.partitioned(name).overwrite_partitions(df)
+    in_parallel([(lambda n=n, df=df: wh.partitioned(n).overwrite_partitions(df))
+                 for n, df in refresh.staged_batches(ld).items()])
     refresh.report_credit_key_problems(wh, _loads_frame(spark, loads).withColumnRenamed("loaded_at", "load_ts"))
     if revised:
         save_keys(wh, _loads_frame(spark, revised), folder, "new")
