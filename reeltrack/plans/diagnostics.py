@@ -2,8 +2,10 @@
 the fetch plan.
 
 Numbering records in arrival order inside a load is done without a window over the
-whole load: records are counted per page, pages get running offsets (a small table
-of one row per page), and records are numbered inside their page.
+whole load: records are counted per page, pages get running offsets from a two-level
+prefix sum (within blocks of pages, then over block totals), and records are
+numbered inside their page. No window partition holds more than one block of pages,
+one load's block totals, or one page's records.
 """
 
 from __future__ import annotations
@@ -18,12 +20,31 @@ from reeltrack.plans import raw
 from reeltrack.plans.responses import chosen_credit_entries
 
 
+PAGE_BLOCK = 1024
+
+
+def page_offsets(records: DataFrame, group: str = "load_ts", block: int = PAGE_BLOCK) -> DataFrame:
+    """``(group, page, _offset)``: records of the group on earlier pages."""
+    before = Window.unboundedPreceding
+    per_page = (records.groupBy(group, "page").agg(F.count(F.lit(1)).alias("_n"))
+                .withColumn("_block", F.floor(F.col("page") / block)))
+    in_block = per_page.select(
+        group, "page", "_block",
+        F.coalesce(F.sum("_n").over(Window.partitionBy(group, "_block").orderBy("page").rowsBetween(before, -1)),
+                   F.lit(0)).alias("_in_block"))
+    totals = per_page.groupBy(group, "_block").agg(F.sum("_n").alias("_t"))
+    block_start = totals.select(
+        group, "_block",
+        F.coalesce(F.sum("_t").over(Window.partitionBy(group).orderBy("_block").rowsBetween(before, -1)),
+                   F.lit(0)).alias("_block_start"))
+    return (in_block.join(block_start, [group, "_block"])
+            .select(group, "page", (F.col("_block_start") + F.col("_in_block")).alias("_offset")))
+
+
 def number_in_arrival_order(records: DataFrame, group: str = "load_ts") -> DataFrame:
     """Add ``ord``: 1, 2, ... per ``group`` in order of page, position, fetched_at,
     fetch_id. ``records`` must hold no copies."""
-    per_page = records.groupBy(group, "page").agg(F.count(F.lit(1)).alias("_n"))
-    w_pages = Window.partitionBy(group).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_page.select(group, "page", F.coalesce(F.sum("_n").over(w_pages), F.lit(0)).alias("_offset"))
+    offsets = page_offsets(records, group)
     w_in_page = Window.partitionBy(group, "page").orderBy("position", "fetched_at", "fetch_id")
     numbered = records.withColumn("_in_page", F.row_number().over(w_in_page))
     return (numbered.join(offsets, [group, "page"])

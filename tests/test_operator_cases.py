@@ -157,3 +157,14 @@ def test_top_movers_ranks(spark, k):
                                 "popularity_change_since_last double")
     got = [(r.rank, r.movie_id) for r in top_movers(dim, "movie_id", "title", k).collect()]
     assert got == [(1, 2), (2, 5), (3, 1)][:k]
+
+
+def test_arrival_numbering_across_page_blocks(spark):
+    from reeltrack.plans.diagnostics import page_offsets
+
+    rows = [listing_row(p, p, pos, p * 10 + pos) for p in range(1, 40) for pos in range(p % 3 + 1)]
+    listing = spark.createDataFrame(rows, LISTING_SCHEMA)
+    got = {r.page: r._offset for r in page_offsets(listing, block=4).collect()}
+    counts = {p: p % 3 + 1 for p in range(1, 40)}
+    want = {p: sum(counts[q] for q in range(1, p)) for p in counts}
+    assert got == want
