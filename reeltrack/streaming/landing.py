@@ -41,19 +41,22 @@ def in_parallel(tasks: list[Callable[[], object]]) -> list:
 
 
 def land_epoch(batch: DataFrame, bronze_root: str, epoch_id: int, names: list[str]) -> None:
-    """Write a micro-batch's rows of each landing to ``{bronze_root}/{name}/epoch={id}``.
-    A replayed epoch overwrites its own folder, so landing is idempotent."""
+    """Write a micro-batch's rows of each landing to ``{bronze_root}/{name}/epoch={id}``,
+    partitioned by ``load_ts`` so that recomputing a load reads only its own files. A
+    replayed epoch overwrites its own folder, so landing is idempotent."""
     def land(name: str):
         cols = [f.name for f in SCHEMAS[name].fields]
         rows = batch.filter(F.col(KIND) == name).select(*cols)
-        return lambda: rows.write.mode("overwrite").parquet(f"{bronze_root}/{name}/epoch={epoch_id}")
+        return lambda: (rows.write.mode("overwrite").partitionBy("load_ts")
+                        .parquet(f"{bronze_root}/{name}/epoch={epoch_id}"))
 
     in_parallel([land(n) for n in names])
 
 
 def read_bronze(spark: SparkSession, bronze_root: str, name: str) -> DataFrame:
     """Every landed row of one landing, copies and replays included (the per-load
-    plans remove copies by their identity columns)."""
+    plans remove copies by their identity columns). A filter on ``load_ts`` prunes
+    partitions."""
     schema = SCHEMAS[name]
     path = f"{bronze_root}/{name}"
     jvm = spark.sparkContext._jvm
