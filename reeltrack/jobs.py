@@ -237,9 +237,14 @@ def movie_person_pairs(spark: SparkSession, root: str) -> DataFrame:
 # Keyed responses -------------------------------------------------------------------------
 
 def fetch_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Keys that never yielded a usable response, with the per-run error budget."""
+    """Keys that never yielded a usable response, with the per-run error budget. The
+    rejects are written once; the run fails when an endpoint and load exceed the
+    budget."""
     ld = _l(spark, root)
-    return responses.fetch_rejects(ld.details, ld.credits)
+    table = _overwrite(spark, "fetch_rejects", responses.fetch_rejects(ld.details, ld.credits),
+                       warehouse=ingest.raw_warehouse)
+    responses.assert_within_budget(table)
+    return table
 
 
 def fetch_run_stats(spark: SparkSession, root: str) -> DataFrame:
