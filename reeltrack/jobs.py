@@ -259,14 +259,25 @@ def late_landings(spark: SparkSession, root: str, threshold_hours: float = 24.0)
     return responses.late_landings(ld.listing, ld.details, ld.credits, threshold_hours)
 
 
+def _quarantine(spark: SparkSession, details: DataFrame, credits: DataFrame) -> None:
+    _overwrite(spark, "response_quarantine", responses.response_quarantine(details, credits),
+               warehouse=ingest.raw_warehouse)
+
+
 def parse_detail_bodies(spark: SparkSession, root: str) -> DataFrame:
-    """Typed fields of every usable details response."""
-    return responses.parse_detail_bodies(_l(spark, root).details)
+    """Typed fields of every usable details response; unparseable bodies are written
+    to the quarantine table."""
+    details = _l(spark, root).details
+    _quarantine(spark, details, spark.createDataFrame([], details.schema))
+    return responses.parse_detail_bodies(details)
 
 
 def parse_credit_bodies(spark: SparkSession, root: str) -> DataFrame:
-    """Every cast and crew entry of every usable credits response."""
-    return responses.parse_credit_bodies(_l(spark, root).credits)
+    """Every cast and crew entry of every usable credits response; unusable bodies
+    are written to the quarantine table."""
+    credits = _l(spark, root).credits
+    _quarantine(spark, spark.createDataFrame([], credits.schema), credits)
+    return responses.parse_credit_bodies(credits)
 
 
 def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
