@@ -1,0 +1,22 @@
+"""Column shaping: rename by mapping, upper-case names, keep a fixed column list."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename the mapped columns; other columns pass through unchanged."""
+    return df.withColumnsRenamed(dict(mapping))
+
+
+def upper_case_columns(df: DataFrame) -> DataFrame:
+    """Upper-case every column name, as warehouses that fold unquoted names expect."""
+    return df.toDF(*[c.upper() for c in df.columns])
+
+
+def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep exactly ``columns``, in that order (the rest are dropped)."""
+    return df.select(*columns)

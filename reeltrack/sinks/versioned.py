@@ -209,3 +209,12 @@ class Warehouse:
         if name in self.partitions:
             return self.partitioned(name).read()
         return self.table(name).read()
+
+    def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
+        """Name each table's current version as a temporary view (``prefix + name``),
+        so SQL can read it by name; re-registering after a publish repoints the view."""
+        registered = []
+        for name in names or list(self.schemas):
+            self.read(name).createOrReplaceTempView(prefix + name)
+            registered.append(prefix + name)
+        return registered

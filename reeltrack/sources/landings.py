@@ -70,6 +70,12 @@ def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_records_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON records (one object per line) with an explicit schema: a missing field is
+    null and extra fields are ignored, and an empty folder keeps its types."""
+    return spark.read.schema(schema).json(path)
+
+
 @dataclass(frozen=True)
 class Landings:
     """The four landed tables of a tracker, as lazy DataFrames."""
