@@ -22,6 +22,7 @@ before any of them reaches the upsert.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from reeltrack.operators.quality import Check, run_checks
 from reeltrack.operators.scd2 import scd2_apply
 from reeltrack.operators.upsert import key_problems, upsert
 from reeltrack.plans import marts, raw, responses, schemas
-from reeltrack.sinks.versioned import VersionedTable, Warehouse
+from reeltrack.sinks.versioned import Markers, Warehouse
 from reeltrack.sources.landings import Landings
 
 MART_SCHEMAS = {
@@ -142,20 +143,16 @@ def _entries(wh: Warehouse, at) -> DataFrame:
 APPLIED = "_applied"
 
 
-def _applied_marker(wh: Warehouse, load_ts) -> str:
-    return f"{APPLIED}/{load_ts.strftime('%Y%m%dT%H%M%S%f')}"
+MARKER_FORMAT = "%Y%m%dT%H%M%S%f"
+
+
+def _markers(wh: Warehouse) -> Markers:
+    return Markers(wh.spark, f"{wh.root}/{APPLIED}")
 
 
 def applied_loads(wh: Warehouse) -> list:
     """Loads already applied, from their marker files."""
-    from datetime import datetime
-
-    fs = VersionedTable(wh.spark, f"{wh.root}/{APPLIED}", schemas.REFRESH_LOG)._fs
-    root = fs.root
-    if not fs.exists(root):
-        return []
-    return sorted(datetime.strptime(st.getPath().getName(), "%Y%m%dT%H%M%S%f")
-                  for st in fs.fs.listStatus(root))
+    return sorted(datetime.strptime(n, MARKER_FORMAT) for n in _markers(wh).names())
 
 
 def _step(wh: Warehouse, name: str, load_ts) -> None:
@@ -189,8 +186,7 @@ def apply_load(wh: Warehouse, load_ts, tables: list[str], parallelism: int = 6)
     concurrent Spark jobs."""
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(lambda n: _step(wh, n, load_ts), tables))
-    marker = VersionedTable(wh.spark, wh.root, schemas.REFRESH_LOG)._fs
-    marker.touch(marker.path(_applied_marker(wh, load_ts)))
+    _markers(wh).add(load_ts.strftime(MARKER_FORMAT))
 
 
 def last_applied(wh: Warehouse):

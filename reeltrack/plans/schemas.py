@@ -71,7 +71,6 @@ BRIDGE_MOVIE_CREDITS = RAW_MOVIE_CREDITS
 CHECK_RESULTS = ddl("table_name string, column_name string, check_name string, failures bigint, "
                     "passed boolean")
 CREDIT_KEY_PROBLEMS = ddl("loaded_at timestamp_ntz, credit_id string, problem string, rows bigint")
-REFRESH_LOG = ddl("loaded_at timestamp_ntz")
 QUARANTINE = ddl("table_name string, request_id bigint, load_ts timestamp_ntz, movie_id bigint, "
                  "reason string, body string")
 REJECTS = ddl("endpoint string, load_ts timestamp_ntz, movie_id bigint, attempts bigint, "

@@ -34,7 +34,10 @@ class PublishResult:
     rows: int
 
 
-class _FS:
+class HadoopFS:
+    """File-system calls on a folder through Hadoop's ``FileSystem`` (local disk, HDFS
+    or an object store alike)."""
+
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
@@ -62,6 +65,31 @@ class _FS:
     def delete(self, p) -> None:
         self.fs.delete(p, True)
 
+    def exists_here(self) -> bool:
+        return self.exists(self.root)
+
+    def names(self) -> list[str]:
+        """Names of the entries directly in the folder (files and folders)."""
+        if not self.fs.exists(self.root):
+            return []
+        return [s.getPath().getName() for s in self.fs.listStatus(self.root)]
+
+
+class Markers:
+    """A folder of empty marker files, one per name: creating one is atomic, so a
+    marker records that a step finished."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._fs = HadoopFS(spark, path)
+
+    def add(self, name: str) -> None:
+        p = self._fs.path(name)
+        if not self._fs.exists(p):
+            self._fs.touch(p)
+
+    def names(self) -> list[str]:
+        return sorted(self._fs.names())
+
 
 class VersionedTable:
     """A named table stored as published Parquet versions under ``path``."""
@@ -72,7 +100,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by or [])
-        self._fs = _FS(spark, self.path)
+        self._fs = HadoopFS(spark, self.path)
 
     @property
     def name(self) -> str:
@@ -172,7 +200,7 @@ class PartitionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
-        self._fs = _FS(spark, self.path)
+        self._fs = HadoopFS(spark, self.path)
 
     @property
     def name(self) -> str:

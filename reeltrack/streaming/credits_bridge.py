@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reeltrack.plans import raw, schemas
 from reeltrack.plans.marts import bridge_from_credit_rows
-from reeltrack.sinks.versioned import VersionedTable, _FS
+from reeltrack.sinks.versioned import HadoopFS, VersionedTable
 from reeltrack.streaming.landing import land_epoch, landing_stream, read_bronze, run_stream, touched_loads
 
 NAMES = ["credit_responses"]
@@ -26,7 +26,7 @@ def _in_loads(df: DataFrame, column: str, loads: list) -> DataFrame:
 
 
 def read_credit_rows(spark: SparkSession, silver: str) -> DataFrame:
-    if not _FS(spark, silver).exists(_FS(spark, silver).root):
+    if not HadoopFS(spark, silver).exists_here():
         return spark.createDataFrame([], schemas.CREDIT_ROWS)
     return spark.read.schema(schemas.CREDIT_ROWS).parquet(silver)
 
@@ -34,7 +34,7 @@ def read_credit_rows(spark: SparkSession, silver: str) -> DataFrame:
 def revise_loads(spark: SparkSession, bronze: str, silver: str, affected_path: str,
                  loads: list) -> DataFrame:
     """Recompute the credit rows of ``loads``; returns the affected credit ids."""
-    fs = _FS(spark, affected_path)
+    fs = HadoopFS(spark, affected_path)
     if not fs.exists(fs.path("old")):
         old = _in_loads(read_credit_rows(spark, silver), "loaded_at", loads).select("credit_id")
         old.filter(F.col("credit_id").isNotNull()).distinct().write.mode("overwrite").parquet(f"{affected_path}/old")

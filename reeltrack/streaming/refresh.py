@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from reeltrack.operators.dedup import keep_last
 from reeltrack.operators.scd2 import scd2_backfill
 from reeltrack.plans import marts, raw, refresh
-from reeltrack.sinks.versioned import Warehouse, _FS
+from reeltrack.sinks.versioned import HadoopFS, Warehouse
 from reeltrack.sources.landings import Landings
 from reeltrack.streaming.landing import (in_parallel, land_epoch, landing_stream, merged_stream, read_bronze,
                                          run_stream, touched_loads)
@@ -61,7 +61,7 @@ def _key_sets(wh: Warehouse, loads: DataFrame) -> dict[str, DataFrame]:
 
 def save_keys(wh: Warehouse, loads: DataFrame, folder: str, which: str) -> None:
     """Write the keys of ``loads`` once (kept on replay) as ``{folder}/{family}/{which}``."""
-    fs = _FS(wh.spark, folder)
+    fs = HadoopFS(wh.spark, folder)
 
     def save(family: str, keys: DataFrame):
         return lambda: keys.distinct().write.mode("overwrite").parquet(f"{folder}/{family}/{which}")
