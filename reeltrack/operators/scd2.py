@@ -81,7 +81,27 @@ def scd2_changes(history: DataFrame, batch: DataFrame, key: str, ts: str,
 def scd2_apply(history: DataFrame, batch: DataFrame, key: str, ts: str,
                check_cols: Sequence[str], valid_from: str = "valid_from",
                valid_to: str = "valid_to") -> DataFrame:
-    """The history after one load's batch (one row per key)."""
-    opened, closed = scd2_changes(history, batch, key, ts, check_cols, valid_from, valid_to)
-    untouched = history.join(closed.select(key, valid_from), on=[key, valid_from], how="left_anti")
-    return untouched.unionByName(closed).unionByName(opened).select(*history.columns)
+    """The history after one load's batch (one row per key).
+
+    Closed versions pass through untouched. Only the open versions meet the batch, in
+    one full outer join on the key; each joined row yields the open version (closed at
+    the batch's ``ts`` when a checked column changed) and, on a change or a new key, the
+    version the batch row opens. Batch rows no newer than the open version change
+    nothing, so replaying a load is a no-op.
+    """
+    cols = history.columns
+    closed_part = history.filter(F.col(valid_to).isNotNull())
+    o = history.filter(F.col(valid_to).isNull()).select(F.col(key).alias("_k"), F.struct(*cols).alias("_o"))
+    b = batch.select(F.col(key).alias("_k"), F.struct(*batch.columns).alias("_b"))
+    j = o.join(b, "_k", "full_outer")
+    has_o, has_b = F.col("_o").isNotNull(), F.col("_b").isNotNull()
+    newer = ~has_o | (F.col("_b")[ts] > F.col("_o")[valid_from])
+    change = has_b & newer & (~has_o | differs([F.col("_b")[c] for c in check_cols],
+                                               [F.col("_o")[c] for c in check_cols]))
+    kept = F.struct(*[(F.when(change, F.col("_b")[ts]).otherwise(F.col("_o")[valid_to]) if c == valid_to
+                       else F.col("_o")[c]).alias(c) for c in cols])
+    opened = F.struct(*[(F.col("_b")[ts] if c == valid_from
+                         else F.lit(None).cast(history.schema[valid_to].dataType) if c == valid_to
+                         else F.col("_b")[c]).alias(c) for c in cols])
+    rows = j.select(F.explode(F.array(F.when(has_o, kept), F.when(change, opened))).alias("_r"))
+    return closed_part.unionByName(rows.filter(F.col("_r").isNotNull()).select("_r.*")).select(*cols)
