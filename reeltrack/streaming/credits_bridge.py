@@ -1,11 +1,14 @@
 """Streaming upsert of credits responses into the credits bridge.
 
 Per micro-batch: land the rows, recompute the credit rows of the loads it touched
-(replacing those load partitions), then rebuild the bridge rows of the affected
-credit ids, namely those in the touched loads before and after the revision, from
-the credit rows of every load. Other bridge rows are kept. The affected ids of an
-epoch are written before the load partitions change, so a replayed epoch still sees
-them; the bridge is published as a new version, so readers never see half a batch.
+(replacing those load partitions), then rebuild the bridge rows of the credit ids in
+those loads. A credit id present in a touched load takes the latest of its current
+bridge row (when that row came from an untouched load) and its rows in the touched
+loads, so no history is read. Only a credit id whose bridge row came from a touched
+load that no longer holds it is rebuilt from the stored credit rows of every load,
+and only when there is one. Because the comparison is between the published bridge
+and the recomputed loads, a replayed epoch finds the same ids; the bridge is published
+as a new version, so readers never see half a batch.
 """
 
 from __future__ import annotations
@@ -31,26 +34,31 @@ def read_credit_rows(spark: SparkSession, silver: str) -> DataFrame:
     return spark.read.schema(schemas.CREDIT_ROWS).parquet(silver)
 
 
-def revise_loads(spark: SparkSession, bronze: str, silver: str, affected_path: str,
-                 loads: list) -> DataFrame:
-    """Recompute the credit rows of ``loads``; returns the affected credit ids."""
-    fs = HadoopFS(spark, affected_path)
-    if not fs.exists(fs.path("old")):
-        old = _in_loads(read_credit_rows(spark, silver), "loaded_at", loads).select("credit_id")
-        old.filter(F.col("credit_id").isNotNull()).distinct().write.mode("overwrite").parquet(f"{affected_path}/old")
+def revise_loads(spark: SparkSession, bronze: str, silver: str, loads: list) -> None:
+    """Recompute the credit rows of ``loads`` from every landed row of those loads."""
     credits = _in_loads(read_bronze(spark, bronze, "credit_responses"), "load_ts", loads)
     rows = raw.credit_rows(credits)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("loaded_at").parquet(silver))
-    new = _in_loads(read_credit_rows(spark, silver), "loaded_at", loads).select("credit_id")
-    old = spark.read.schema("credit_id string").parquet(f"{affected_path}/old")
-    return old.unionByName(new).filter(F.col("credit_id").isNotNull()).distinct()
 
 
-def update_bridge(spark: SparkSession, bridge: VersionedTable, silver: str, affected: DataFrame) -> None:
-    rows = read_credit_rows(spark, silver).join(affected, "credit_id", "left_semi")
-    rebuilt = bridge_from_credit_rows(rows)
-    kept = bridge.read().join(affected, "credit_id", "left_anti")
+def update_bridge(spark: SparkSession, bridge: VersionedTable, silver: str, loads: list) -> None:
+    current = bridge.read()
+    touched = F.col("loaded_at").isin([F.lit(x).cast("timestamp_ntz") for x in loads])
+    revised = _in_loads(read_credit_rows(spark, silver), "loaded_at", loads).filter(F.col("credit_id").isNotNull())
+    ids = revised.select("credit_id").distinct()
+    stale = (current.filter(touched).select("credit_id", "loaded_at")
+             .join(revised.select("credit_id", "loaded_at").distinct(), ["credit_id", "loaded_at"], "left_anti")
+             .select("credit_id").distinct())
+    outside = current.join(ids, "credit_id", "left_semi").filter(~touched)
+    candidates = revised.unionByName(
+        outside.withColumn("section_order", F.lit(None).cast("int")).withColumn("entry_pos", F.lit(None).cast("int")))
+    rebuilt = bridge_from_credit_rows(candidates)
+    if not stale.isEmpty():
+        history = read_credit_rows(spark, silver).join(stale, "credit_id", "left_semi")
+        rebuilt = rebuilt.join(stale, "credit_id", "left_anti").unionByName(bridge_from_credit_rows(history))
+        ids = ids.unionByName(stale)
+    kept = current.join(ids, "credit_id", "left_anti")
     bridge.publish(kept.unionByName(rebuilt), allow_empty=True, reconcile=False)
 
 
@@ -66,8 +74,8 @@ def stream_bridge_movie_credits(spark: SparkSession, credits_folder: str, state:
             land_epoch(batch, bronze, epoch_id, NAMES)
             loads = touched_loads(batch)
             if loads:
-                affected = revise_loads(spark, bronze, silver, f"{state}/affected/epoch={epoch_id}", loads)
-                update_bridge(spark, bridge, silver, affected)
+                revise_loads(spark, bronze, silver, loads)
+                update_bridge(spark, bridge, silver, loads)
         finally:
             batch.unpersist()
 
