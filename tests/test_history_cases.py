@@ -101,3 +101,20 @@ def test_other_metric_resets_change(spark):
     dim = {r.movie_id: r for r in marts.dim_movies_from_rows(_rows(spark)).collect()}
     assert dim[8].popularity_change_since_last == 0
     assert dim[8].rating_count_change_since_last == 1
+
+
+def test_prior_history_plus_newest_load_equals_full_history(spark, odd):
+    from pyspark.sql import functions as F
+
+    from reeltrack.plans import raw, series
+    from reeltrack.sources.landings import load_landings
+
+    listing = load_landings(spark, odd).listing
+    newest = listing.agg(F.max("load_ts")).first()[0]
+    prior, delta = series.snapshot_delta(listing, newest)
+    batch = raw.listed_movies(listing).filter(F.col("loaded_at") == F.lit(newest))
+    applied = scd2_apply(prior.checkpoint(), batch, "movie_id", "loaded_at", marts.MOVIE_METRICS)
+    full = marts.movies_snapshot(listing)
+    assert sorted(map(tuple, applied.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+    opened = {(r.movie_id, r.valid_from) for r in delta.filter("action = 'open'").collect()}
+    assert opened == {(r.movie_id, r.valid_from) for r in full.filter(F.col("valid_from") == F.lit(newest)).collect()}
