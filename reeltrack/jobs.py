@@ -98,7 +98,11 @@ def bridge_movie_credits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _overwrite(spark: SparkSession, name: str, df: DataFrame, warehouse=None) -> DataFrame:
+    """Write ``df`` as a fresh table ``name`` and read it back."""
     wh = (warehouse or refresh.mart_warehouse)(spark, new_state_dir(spark, name))
+    if name in wh.partitions:
+        wh.partitioned(name).overwrite_partitions(df)
+        return wh.read(name)
     wh.table(name).publish(df, allow_empty=True)
     return wh.read(name)
 

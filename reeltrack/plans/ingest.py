@@ -13,6 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltrack.plans import raw, responses, schemas
 from reeltrack.sinks.versioned import PublishError, Warehouse
@@ -50,7 +51,8 @@ def raw_batches(ld: Landings) -> dict[str, DataFrame]:
 
 
 def raw_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root, RAW_SCHEMAS)
+    """Raw tables are versioned; quarantine and rejects are kept per load."""
+    return Warehouse(spark, root, RAW_SCHEMAS, {"response_quarantine": ["load_ts"], "fetch_rejects": ["load_ts"]})
 
 
 def _report(load_ts, name: str, rows: int, status: str) -> dict:
@@ -71,19 +73,26 @@ def ingest_loads(spark: SparkSession, root: str, ld: Landings, loads: list,
                  parallelism: int = 8, strict: bool = True) -> list[dict]:
     """Ingest several loads. Every load's batches are written concurrently as
     unpublished versions; then, in load order, each version is audited and published,
-    so the live tables move forward exactly as one run per load would move them."""
+    so the live tables move forward exactly as one run per load would move them. The
+    loads' quarantined bodies and rejected keys replace those loads' partitions of
+    their own tables."""
     wh = raw_warehouse(spark, root)
-    names = RAW_TABLES + ["response_quarantine", "fetch_rejects"]
+    names = RAW_TABLES
     tables = {n: wh.table(n) for n in names}
     first = {n: t.next_version() for n, t in tables.items()}
     work = []
     for i, load_ts in enumerate(loads):
-        one = ld.only(load_ts)
-        batches = raw_batches(one)
-        batches["response_quarantine"] = responses.response_quarantine(one.details, one.credits)
-        batches["fetch_rejects"] = responses.fetch_rejects(one.details, one.credits)
+        batches = raw_batches(ld.only(load_ts))
         for n in names:
             work.append((load_ts, n, first[n] + i, batches[n]))
+    side = ld.until(max(loads)) if loads else ld
+    in_runs = F.col("load_ts").isin([F.lit(x).cast("timestamp_ntz") for x in loads])
+    work_side = [
+        lambda: wh.partitioned("response_quarantine").overwrite_partitions(
+            responses.response_quarantine(side.details.filter(in_runs), side.credits.filter(in_runs))),
+        lambda: wh.partitioned("fetch_rejects").overwrite_partitions(
+            responses.fetch_rejects(side.details.filter(in_runs), side.credits.filter(in_runs))),
+    ]
 
     def write_and_count(w):
         load_ts, name, version, df = w
@@ -92,13 +101,13 @@ def ingest_loads(spark: SparkSession, root: str, ld: Landings, loads: list,
         return rows, back
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        side_done = [pool.submit(task) for task in work_side]
         counted = list(pool.map(write_and_count, work))
+        for done in side_done:
+            done.result()
 
     report, failed_loads = [], []
     for (load_ts, name, version, _), (rows, back) in zip(work, counted):
-        if name not in RAW_TABLES:
-            tables[name].commit(version, rows, allow_empty=True, reconcile=False)
-            continue
         try:
             tables[name].commit(version, rows, read_back=back)
             report.append(_report(load_ts, name, rows, "updated"))

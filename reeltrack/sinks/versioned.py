@@ -213,7 +213,7 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         if not self._fs.exists(self._fs.root):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
 
 class Warehouse:
