@@ -67,9 +67,3 @@ def run_checks(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("passed", F.col("failures") == 0)
-
-
-def require_not_empty(rows: int, what: str) -> None:
-    """Refuse to publish an empty batch."""
-    if rows == 0:
-        raise ValueError(f"refusing to publish an empty batch for {what}")

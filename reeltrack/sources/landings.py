@@ -108,12 +108,6 @@ def load_landings(spark: SparkSession, root: str) -> Landings:
     )
 
 
-def distinct_loads(listing: DataFrame) -> list:
-    """The sorted distinct ``load_ts`` of a listing: one value per tracker run."""
-    rows = listing.select("load_ts").distinct().orderBy("load_ts").collect()
-    return [r.load_ts for r in rows]
-
-
 def all_loads(ld: Landings) -> list:
     """Sorted distinct ``load_ts`` over the four landed tables."""
     parts = [df.select("load_ts") for df in (ld.listing, ld.details, ld.credits, ld.genre_lists)]
