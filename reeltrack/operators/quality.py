@@ -60,9 +60,25 @@ def _failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
                           F.col("failures").cast("bigint").alias("failures"))
 
 
+def _not_null_failures(table: str, columns: list[str], df: DataFrame) -> DataFrame:
+    """All not-null checks of one table in a single scan, one row per column."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(columns)])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").cast("bigint").alias("failures"))
+                     for i, c in enumerate(columns)])
+    return counts.select(F.explode(rows).alias("r")).select(
+        F.lit(table).alias("table_name"), F.col("r.column_name").alias("column_name"),
+        F.lit("not_null").alias("check_name"), F.col("r.failures").alias("failures"))
+
+
 def run_checks(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
-    """``(table_name, column_name, check_name, failures, passed)``, one row per check."""
-    parts = [_failures(c, tables) for c in checks]
+    """``(table_name, column_name, check_name, failures, passed)``, one row per check.
+    Not-null checks of one table share a scan; the others are one aggregate each."""
+    not_null: dict[str, list[str]] = {}
+    for c in checks:
+        if c.kind == "not_null":
+            not_null.setdefault(c.table, []).append(c.column)
+    parts = [_not_null_failures(t, cols, tables[t]) for t, cols in not_null.items()]
+    parts += [_failures(c, tables) for c in checks if c.kind != "not_null"]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
