@@ -13,7 +13,10 @@ others are settled at once. So a passage that very many documents share costs on
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -45,15 +48,21 @@ def _cells(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
     return [(h >> np.uint64(64 - bits)).astype(np.int64) for h in (mixed, mixed * np.uint64(0x94D049BB133111EB))]
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Sorted numbers as differences, byte plane by byte plane, which compresses well."""
-    gaps = np.diff(values, prepend=0).astype("<u4")
-    return np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, 4).T).tobytes()
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as differences, byte plane by byte plane: Spark's compression then leaves little
+    of sorted numbers. Differences wrap round, so any order can be read back."""
+    gaps = np.diff(values, prepend=values.dtype.type(0))
+    return np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, gaps.itemsize).T).tobytes()
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.int64)
+def _unpack(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(dtype).ravel(), dtype=dtype)
+
+
+@lru_cache(maxsize=1)
+def _bitmap(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(ROWS, -1)
 
 
 def repeated_cells(docs: DataFrame, width: int, bits: int) -> np.ndarray:
@@ -68,7 +77,7 @@ def repeated_cells(docs: DataFrame, width: int, bits: int) -> np.ndarray:
                 cells.sort()
                 cells = cells[np.r_[True, True, cells[2:] != cells[:-2]][: len(cells)]]  # two of a kind tell enough
                 cuts = np.searchsorted(cells, np.arange(0, (1 << bits) + 1, size))
-                parts = [(row << (bits - SEGMENT_BITS) | i, _planes(cells[a:b] - i * size))
+                parts = [(row << (bits - SEGMENT_BITS) | i, _pack((cells[a:b] - i * size).astype(np.uint32)))
                          for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
                 if parts:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int32(), pa.binary()))], ["segment", "cells"])
@@ -84,7 +93,7 @@ def repeated_cells(docs: DataFrame, width: int, bits: int) -> np.ndarray:
                         yield done()
                     segment = key
                     once[:], twice[:] = False, False
-                cells = _from_planes(data)
+                cells = _unpack(data, np.uint32)
                 twice[cells[once[cells]]] = True
                 twice[cells[1:][cells[1:] == cells[:-1]]] = True
                 once[cells] = True
@@ -109,15 +118,26 @@ def _leaders(h1: np.ndarray, h2: np.ndarray, docs: np.ndarray) -> tuple[np.ndarr
     return order, docs[new][np.cumsum(new) - 1] if len(order) else docs
 
 
-def repeated_windows(docs: DataFrame, width: int, bits: int, buckets: int, cells: np.ndarray) -> DataFrame:
+def _cuts(keys: np.ndarray) -> list[tuple[int, int]]:
+    """Begin and end of each run of equal keys."""
+    edges = [0, *(np.nonzero(np.diff(keys))[0] + 1).tolist(), len(keys)]
+    return [(a, b) for a, b in zip(edges, edges[1:]) if b > a]
+
+
+def _batch(rows: list[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Rows of a whole number and packed arrays."""
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*rows))], names)
+
+
+def repeated_windows(docs: DataFrame, width: int, buckets: int, cells: np.ndarray) -> DataFrame:
     """``doc_id`` and ``places`` (packed numbers): where windows start that also start in a
-    document with a smaller doc_id. A document can have several rows."""
-    sketch = docs.sparkSession.sparkContext.broadcast(cells)
-    packed = "bucket int, docs binary, h1 binary, h2 binary, places binary"
-    names = ["bucket", "docs", "h1", "h2", "places"]
+    document with a smaller doc_id. One row per document that has any."""
+    sketch = docs.sparkSession.sparkContext.broadcast(zlib.compress(cells.tobytes(), 1))
+    bits = (cells.shape[1] * 8).bit_length() - 1
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, known = word_hashes(), sketch.value
+        memo, known = word_hashes(), _bitmap(sketch.value)
         for ids, texts in text_groups(batches):
             values, at, text, place, h1 = _hashed(texts, memo, width)
             twice = np.ones(len(h1), bool)
@@ -128,48 +148,46 @@ def repeated_windows(docs: DataFrame, width: int, bits: int, buckets: int, cells
             order, least = _leaders(h1, h2, doc)
             h1, h2, doc, place = h1[order], h2[order], doc[order], place[order]
             settled = doc > least
-            # What is settled goes along without hashes, spread over the buckets.
-            for rows, hashed in ((np.nonzero(~settled)[0], True), (np.nonzero(settled)[0], False)):
-                bucket = (h1[rows] % np.uint64(buckets)).astype(np.int64) if hashed else doc[rows] % buckets
-                by = np.lexsort((place[rows], doc[rows], bucket))
-                rows, bucket = rows[by], bucket[by]
-                cuts = np.r_[0, np.nonzero(np.diff(bucket))[0] + 1, len(rows)]
-                parts = [(int(bucket[a]), doc[r := rows[a:b]].tobytes(), h1[r].tobytes() if hashed else b"",
-                          h2[r].tobytes() if hashed else b"", place[r].tobytes()) for a, b in zip(cuts, cuts[1:]) if b > a]
-                if parts:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*parts))], names)
-
-    def by_document(doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort((place, doc))
-        doc, place = doc[order], place[order]
-        cuts = np.r_[0, np.nonzero(np.diff(doc))[0] + 1, len(doc)][: len(doc) + 1]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc[cuts[:-1]], pa.int64()), pa.array([place[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["doc_id", "places"])
-
-    def settle(bucket: list[tuple]) -> Iterator[pa.RecordBatch]:
-        doc, h1, h2, place = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*bucket), (np.int64, np.uint64, np.uint32, np.uint32)))
-        order, least = _leaders(h1, h2, doc)
-        later = order[doc[order] > least]
-        if len(later):
-            yield by_document(doc[later], place[later])
+            # What is settled goes along without hashes, in the bucket of its document.
+            bucket = np.where(settled, doc % buckets, (h1 % np.uint64(buckets)).astype(np.int64))
+            by = np.lexsort((place, doc, settled, bucket))
+            h1, h2, doc, place, settled, bucket = (x[by] for x in (h1, h2, doc, place, settled, bucket))
+            rows = [(int(bucket[a]), _pack(doc[a:b]), b"" if settled[a] else h1[a:b].tobytes(), b"" if settled[a] else h2[a:b].tobytes(),
+                     _pack(place[a:b])) for a, b in _cuts(2 * bucket + settled)]
+            yield from _batch(rows, ["bucket", "docs", "h1", "h2", "places"])
+
+    def in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
+        """The rows of each bucket; buckets come one after another."""
+        rows = ((key, row) for batch in batches for key, *row in zip(*(c.to_pylist() for c in batch.columns)))
+        for key, run in groupby(rows, key=lambda r: r[0]):
+            yield key, [row for _, row in run]
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, held = None, []
-        for batch in batches:
-            for key, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if not row[1]:
-                    yield by_document(np.frombuffer(row[0], np.int64), np.frombuffer(row[3], np.uint32))
-                    continue
-                if key != now and held:
-                    yield from settle(held)
-                    held = []
-                now = key
-                held.append(row)
-        if held:
-            yield from settle(held)
-
-    return (docs.mapInArrow(suspects, packed).repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(group, "doc_id long, places binary"))
+        """Settle each bucket's windows, and sort what is to go by the bucket of its document."""
+        for key, run in in_runs(batches):
+            rows = [(key, docs_, places) for docs_, h1, _, places in run if not h1]
+            if open_ := [r for r in run if r[1]]:
+                doc, place = (np.concatenate([_unpack(r[i], t) for r in open_]) for i, t in ((0, np.int64), (3, np.uint32)))
+                h1, h2 = (np.frombuffer(b"".join(r[i] for r in open_), t) for i, t in ((1, np.uint64), (2, np.uint32)))
+                order, least = _leaders(h1, h2, doc)
+                later = order[doc[order] > least]
+                doc, place = doc[later], place[later]
+                by = np.lexsort((place, doc, doc % buckets))
+                doc, place = doc[by], place[by]
+                rows += [(int(doc[a] % buckets), _pack(doc[a:b]), _pack(place[a:b])) for a, b in _cuts(doc % buckets)]
+            yield from _batch(rows, ["bucket", "docs", "places"])
+
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, run in in_runs(batches):
+            doc, place = (np.concatenate([_unpack(r[i], t) for r in run]) for i, t in enumerate((np.int64, np.uint32)))
+            by = np.lexsort((place, doc))
+            doc, place = doc[by], place[by]
+            yield from _batch([(int(doc[a]), _pack(place[a:b])) for a, b in _cuts(doc)], ["doc_id", "places"])
+
+    gathered = lambda df: df.repartition("bucket").sortWithinPartitions("bucket")
+    sent = gathered(docs.mapInArrow(suspects, "bucket long, docs binary, h1 binary, h2 binary, places binary"))
+    return (gathered(sent.mapInArrow(group, "bucket long, docs binary, places binary"))
+            .mapInArrow(by_document, "doc_id long, places binary"))
 
 
 def drop_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
@@ -183,12 +201,11 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = docs.where(F.col("doc_id").isNotNull())
-    # White space and words of one letter or more: at least two bytes a word, about six in prose.
+    # About six bytes a word, as in prose. The estimate sets sizes only, not results.
     n_windows = (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
     bits = min(max(int(4 * n_windows).bit_length(), LEAST_BITS), MOST_BITS)
     cells = repeated_cells(known, width, bits)
-    found = repeated_windows(known, width, bits, n_windows // WINDOWS_PER_BUCKET + 12, cells)
-    marks = found.groupBy("doc_id").agg(F.collect_list("places").alias("places")).withColumnRenamed("doc_id", "marked")
+    marks = repeated_windows(known, width, n_windows // WINDOWS_PER_BUCKET + 12, cells).withColumnRenamed("doc_id", "marked")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +214,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
                 words = (text.as_py() or b"").split()
                 gone = np.zeros(len(words) + width + 1, np.int32)
                 if places.is_valid:
-                    start = np.unique(np.frombuffer(b"".join(places.as_py()), np.uint32))
+                    start = np.unique(_unpack(places.as_py(), np.uint32))
                     start = start[start < len(words)]
                     gone[start] += 1
                     gone[start + width] -= 1
