@@ -18,24 +18,25 @@ DETAIL_BODY_SCHEMA = T.StructType([
     T.StructField("runtime", T.LongType()),
 ])
 
+# Text fields are read as variants, which keep the type that was sent.
 _PERSON_FIELDS = [
     T.StructField("id", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("known_for_department", T.StringType()),
+    T.StructField("name", T.VariantType()),
+    T.StructField("known_for_department", T.VariantType()),
     T.StructField("gender", T.LongType()),
     T.StructField("popularity", T.DoubleType()),
-    T.StructField("profile_path", T.StringType()),
-    T.StructField("credit_id", T.StringType()),
+    T.StructField("profile_path", T.VariantType()),
+    T.StructField("credit_id", T.VariantType()),
 ]
 
 CAST_ENTRY = T.StructType(_PERSON_FIELDS + [
-    T.StructField("character", T.StringType()),
+    T.StructField("character", T.VariantType()),
     T.StructField("order", T.LongType()),
 ])
 
 CREW_ENTRY = T.StructType(_PERSON_FIELDS + [
-    T.StructField("department", T.StringType()),
-    T.StructField("job", T.StringType()),
+    T.StructField("department", T.VariantType()),
+    T.StructField("job", T.VariantType()),
 ])
 
 CREDIT_BODY_SCHEMA = T.StructType([
@@ -46,9 +47,15 @@ CREDIT_BODY_SCHEMA = T.StructType([
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object; false for null, empty, truncated
-    text, HTML, arrays and scalars."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the text is exactly one JSON object; false for null, empty, truncated
+    text, HTML, arrays, scalars, single quotes and anything after the object."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & F.try_parse_json(body).isNotNull(), F.lit(False))
+
+
+def _text(value: Column) -> Column:
+    """The value if it was sent as text, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
 def parse_detail_body(body: Column) -> Column:
@@ -68,16 +75,16 @@ def _entry(section: str, order: int, e: Column, i: Column) -> Column:
         F.lit(order).alias("section_order"),
         i.cast("int").alias("entry_pos"),
         e["id"].alias("person_id"),
-        e["name"].alias("name"),
-        e["known_for_department"].alias("known_for_department"),
+        _text(e["name"]).alias("name"),
+        _text(e["known_for_department"]).alias("known_for_department"),
         e["gender"].alias("gender"),
         e["popularity"].alias("popularity"),
-        e["profile_path"].alias("profile_path"),
-        e["credit_id"].alias("credit_id"),
-        (e["character"] if is_cast else F.lit(None).cast("string")).alias("character"),
+        _text(e["profile_path"]).alias("profile_path"),
+        _text(e["credit_id"]).alias("credit_id"),
+        (_text(e["character"]) if is_cast else F.lit(None).cast("string")).alias("character"),
         (e["order"] if is_cast else F.lit(None).cast("bigint")).alias("cast_order"),
-        (F.lit(None).cast("string") if is_cast else e["department"]).alias("department"),
-        (F.lit(None).cast("string") if is_cast else e["job"]).alias("job"),
+        (F.lit(None).cast("string") if is_cast else _text(e["department"])).alias("department"),
+        (F.lit(None).cast("string") if is_cast else _text(e["job"])).alias("job"),
     )
 
 

@@ -23,11 +23,12 @@ RAW_TABLES = ["raw_movies", "raw_people", "raw_movie_credits", "raw_movie_genres
 RAW_SCHEMAS = {
     "raw_movies": schemas.RAW_MOVIES,
     "raw_people": schemas.RAW_PEOPLE,
-    "raw_movie_credits": schemas.CREDIT_ROWS,
+    "raw_movie_credits": schemas.RAW_MOVIE_CREDITS,
     "raw_movie_genres": schemas.RAW_MOVIE_GENRES,
     "raw_genres": schemas.RAW_GENRES,
     "response_quarantine": schemas.QUARANTINE,
     "fetch_rejects": schemas.REJECTS,
+    "ingest_report": schemas.INGEST_REPORT,
 }
 
 
@@ -44,7 +45,7 @@ def raw_batches(ld: Landings) -> dict[str, DataFrame]:
     return {
         "raw_movies": raw.raw_movies(ld.listing, ld.details),
         "raw_people": raw.raw_people(ld.credits),
-        "raw_movie_credits": raw.credit_rows(ld.credits),
+        "raw_movie_credits": raw.raw_movie_credits(ld.credits),
         "raw_movie_genres": raw.raw_movie_genres(ld.listing),
         "raw_genres": raw.raw_genres(ld.genre_lists),
     }
@@ -120,13 +121,16 @@ def ingest_loads(spark: SparkSession, root: str, ld: Landings, loads: list,
 
 
 def ingest_all(spark: SparkSession, root: str, ld: Landings, loads: list) -> DataFrame:
-    """Ingest every load in order and return the joint report; a load whose tables
-    were not all updated is reported as failed, and the run fails only after all
-    loads are handled (here the report is returned instead)."""
+    """Ingest every load in order and return the joint report, which is also stored as
+    ``ingest_report``. Fails after all loads are handled and the report is stored if any
+    table was not updated."""
+    failed = None
     try:
         rows = ingest_loads(spark, root, ld, loads)
-    except IngestFailed as failed:
-        rows = failed.report
-    return spark.createDataFrame(
-        [(r["loaded_at"], r["table_name"], r["row_count"], r["status"]) for r in rows],
-        "loaded_at timestamp_ntz, table_name string, row_count bigint, status string")
+    except IngestFailed as raised:
+        rows, failed = raised.report, raised
+    table = raw_warehouse(spark, root).table("ingest_report")
+    table.publish(spark.createDataFrame([tuple(r[c] for c in table.schema.names) for r in rows], table.schema))
+    if failed:
+        raise failed
+    return table.read()

@@ -99,25 +99,21 @@ def dim_people_stored(stg: DataFrame, snapshot: DataFrame) -> DataFrame:
                                _PERSON_CURRENT).select(*DIM_PEOPLE_COLUMNS)
 
 
-def latest_load_rows(rows: DataFrame, ts: str = "loaded_at") -> DataFrame:
-    """Rows of the greatest ``ts``. The one-row maximum is joined back (a broadcast of
-    a single row), so no window gathers the table into one partition."""
-    top = rows.agg(F.max(ts).alias(ts))
-    return rows.join(F.broadcast(top), on=ts, how="inner")
-
-
-def ref_genres_from_raw(raw: DataFrame) -> DataFrame:
-    return latest_load_rows(raw).select(*RAW_GENRES_COLUMNS)
+def ref_genres_from_raw(raw: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Genres of the latest load in ``fetched`` (``loaded_at`` of every load with a fetch)."""
+    latest = fetched.agg(F.max("loaded_at").alias("loaded_at"))
+    return raw.join(F.broadcast(latest), "loaded_at").select(*RAW_GENRES_COLUMNS)
 
 
 def ref_genres(genre_lists: DataFrame) -> DataFrame:
-    """The genre list of the latest load that fetched one."""
-    return ref_genres_from_raw(raw_genres(genre_lists))
+    """The genre list of the latest load that fetched one; empty if that fetch was."""
+    return ref_genres_from_raw(raw_genres(genre_lists), genre_lists.select(F.col("load_ts").alias("loaded_at")))
 
 
 def ref_genres_with_ordinal(genre_lists: DataFrame) -> DataFrame:
     """:func:`ref_genres` plus each element's position in the list."""
-    return latest_load_rows(raw_genres_with_ordinal(genre_lists))
+    latest = genre_lists.agg(F.max("load_ts").alias("loaded_at"))
+    return raw_genres_with_ordinal(genre_lists).join(F.broadcast(latest), "loaded_at")
 
 
 def bridge_movie_genres(listing: DataFrame) -> DataFrame:

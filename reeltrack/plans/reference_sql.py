@@ -111,25 +111,14 @@ def _snapshot_cte(name: str, rows: str, key: str, metrics: list[str]) -> str:
 
 
 def _dim_select(stg: str, snap: str, key: str, metrics: list[str], current: list[str]) -> str:
-    hist_cols = ", ".join(
-        f"first_value({m}) OVER (PARTITION BY {key} ORDER BY valid_from ROWS BETWEEN UNBOUNDED PRECEDING "
-        f"AND UNBOUNDED FOLLOWING) AS first_{m}, lag({m}) OVER (PARTITION BY {key} ORDER BY valid_from) AS prev_{m}"
-        for m in metrics)
-    out = []
-    for m in metrics:
-        out.append(f"h.first_{m}")
-    for m in metrics:
-        out.append(f"coalesce(h.prev_{m}, s.{m}) AS previous_{m}")
-    for m in metrics:
-        out.append(f"s.{m} - h.first_{m} AS {m}_change_since_first")
-    for m in metrics:
-        out.append(f"s.{m} - coalesce(h.prev_{m}, s.{m}) AS {m}_change_since_last")
-    cur = ", ".join(f"s.{c}" for c in current)
-    return f"""SELECT s.{key}, {cur}, {', '.join(out)}, s.loaded_at
-FROM {stg} s LEFT JOIN (
-  SELECT * FROM (SELECT {key}, valid_from, {hist_cols},
-                        row_number() OVER (PARTITION BY {key} ORDER BY valid_from DESC) AS version_rank
-                 FROM {snap}) WHERE version_rank = 1) h USING ({key})"""
+    """Current values from staging; the first and the last but one of each metric's versions
+    from a list of them in order of time."""
+    seen = ", ".join(f"list({m} ORDER BY valid_from) AS {m}_seen" for m in metrics)
+    before = {m: f"ifnull({m}_seen[-2], {m})" for m in metrics}
+    columns = [key, *current, *(f"{m}_seen[1] AS first_{m}" for m in metrics), *(f"{before[m]} AS previous_{m}" for m in metrics),
+               *(f"{m} - {m}_seen[1] AS {m}_change_since_first" for m in metrics),
+               *(f"{m} - {before[m]} AS {m}_change_since_last" for m in metrics), "loaded_at"]
+    return f"SELECT {', '.join(columns)} FROM {stg} LEFT JOIN (SELECT {key}, {seen} FROM {snap} GROUP BY {key}) USING ({key})"
 
 
 _MOVIE_METRICS = ["popularity", "average_rating", "rating_count"]
@@ -182,7 +171,7 @@ DIM_PEOPLE_CTES = (f"{ENTRIES_CTE}, {RAW_PEOPLE_CTE}, {_STG_PEOPLE_CTE}, "
 DIM_PEOPLE = f"WITH {DIM_PEOPLE_CTES} SELECT * FROM dim_people"
 
 REF_GENRES_CTES = f"""{RAW_GENRES_CTE}, ref_genres AS (
-  SELECT * FROM raw_genres WHERE loaded_at = (SELECT max(loaded_at) FROM raw_genres))"""
+  SELECT * FROM raw_genres WHERE loaded_at = (SELECT max(load_ts) FROM genre_lists))"""
 
 REF_GENRES = f"WITH {REF_GENRES_CTES} SELECT * FROM ref_genres"
 

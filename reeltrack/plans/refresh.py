@@ -12,11 +12,12 @@ Per load:
 - ``bridge_movie_credits``: null and repeated credit ids of the batch are reported to
   ``credit_key_problems``; a repeated id resolves to its last entry; then upsert.
 
-Each applied load leaves a marker file; a load at or before the last applied one is
-skipped, so running the refresh again changes nothing. The per-load batches are
-staged once, partitioned by ``loaded_at``, and each load reads only its own
-partition; the credit-id problems of every staged batch are reported at staging,
-before any of them reaches the upsert.
+Every table keeps a marker file for each load it has applied, with a digest of the
+load's landings. So a table left out of an earlier run catches up, a load that gained or
+lost landings since is revised (see :mod:`reeltrack.plans.revise`), and running the refresh
+again changes nothing. The per-load batches are staged once, partitioned by ``loaded_at``,
+and each load reads only its own partition; the credit-id problems of every staged batch
+are reported at staging, before any of them reaches the upsert.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from reeltrack.operators.quality import Check, run_checks
 from reeltrack.operators.scd2 import scd2_apply
 from reeltrack.operators.upsert import key_problems, upsert
 from reeltrack.plans import marts, raw, responses, schemas
+from reeltrack.session import new_state_dir
 from reeltrack.sinks.versioned import Markers, Warehouse
 from reeltrack.sources.landings import Landings
 
@@ -107,17 +109,25 @@ BATCHES_FOR = {
 }
 
 
-def stage_batches(wh: Warehouse, ld: Landings, tables: list[str] | None = None) -> None:
-    """Write the loads' batches that ``tables`` need (all by default), replacing only
-    their own ``loaded_at`` partitions, as concurrent jobs. Credits bodies are parsed
-    once; people and credit rows derive from the staged entries. The credit-id
-    problems of the staged batches are reported before any reaches the upsert."""
+def stage_batches(wh: Warehouse, ld: Landings, tables: list[str] | None = None, loads: list | None = None) -> None:
+    """Write the batches that ``tables`` need (all by default) for ``loads`` (by default those
+    with rows in ``ld``), replacing their ``loaded_at`` partitions, as concurrent jobs.
+    Credits bodies are parsed once; people and credit rows derive from the staged entries. The
+    credit-id problems of the staged batches are reported before any reaches the upsert."""
     needed = set().union(*(BATCHES_FOR[t] for t in (tables or REPORTED_TABLES)))
     staged = {k: v for k, v in staged_batches(ld).items() if k in needed}
+
+    def replaced(name: str) -> DataFrame:
+        """Loads whose partition to replace. Only a load that fetched genres has a list of them."""
+        source = {"batch_entries": ld.credits, "batch_genres": ld.genre_lists}.get(name, ld.listing)
+        if loads is None or name == "batch_genres":
+            return source.select(F.col("load_ts").alias("loaded_at"))
+        return wh.spark.createDataFrame([(x,) for x in loads], "loaded_at timestamp_ntz")
+
     with ThreadPoolExecutor(max_workers=len(staged)) as pool:
-        list(pool.map(lambda kv: wh.partitioned(kv[0]).overwrite_partitions(kv[1]), staged.items()))
+        list(pool.map(lambda kv: wh.partitioned(kv[0]).overwrite_partitions(kv[1], replaced(kv[0])), staged.items()))
     if "bridge_movie_credits" in (tables or REPORTED_TABLES):
-        report_credit_key_problems(wh, ld.credits.select("load_ts").distinct())
+        report_credit_key_problems(wh, replaced("batch_entries").select(F.col("loaded_at").alias("load_ts")).distinct())
 
 
 def report_credit_key_problems(wh: Warehouse, loads: DataFrame) -> None:
@@ -128,7 +138,7 @@ def report_credit_key_problems(wh: Warehouse, loads: DataFrame) -> None:
                .withColumn("load_ts", F.col("loaded_at")))
     problems = key_problems(raw.credit_rows_from_entries(entries), ["loaded_at", "credit_id"]).filter(
         F.col("loaded_at").isNotNull()).select("loaded_at", "credit_id", "problem", "rows")
-    wh.partitioned("credit_key_problems").overwrite_partitions(problems)
+    wh.partitioned("credit_key_problems").overwrite_partitions(problems, loads.select(F.col("load_ts").alias("loaded_at")))
 
 
 def chosen_entries(credits: DataFrame) -> DataFrame:
@@ -146,13 +156,26 @@ APPLIED = "_applied"
 MARKER_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
-def _markers(wh: Warehouse) -> Markers:
-    return Markers(wh.spark, f"{wh.root}/{APPLIED}")
+def _markers(wh: Warehouse, table: str) -> Markers:
+    return Markers(wh.spark, f"{wh.root}/{APPLIED}/{table}")
+
+
+def applied_loads(wh: Warehouse, table: str) -> dict:
+    """Loads that ``table`` has applied, each with the digests of the landings it has seen."""
+    seen: dict = {}
+    for name in _markers(wh, table).names():
+        at, _, digest = name.partition("-")
+        seen.setdefault(datetime.strptime(at, MARKER_FORMAT), set()).add(digest)
+    return seen
 
 
-def applied_loads(wh: Warehouse) -> list:
-    """Loads already applied, from their marker files."""
-    return sorted(datetime.strptime(n, MARKER_FORMAT) for n in _markers(wh).names())
+def landing_digests(ld: Landings) -> dict:
+    """Per load, a digest of which landings it has. Rows never change once landed, so their ids
+    tell. One number per load comes to the driver."""
+    ids = [df.select("load_ts", F.xxhash64(F.lit(i), *keys).cast("decimal(20,0)").alias("h")) for i, (df, keys) in enumerate((
+        (ld.listing, ["fetch_id", "position"]), (ld.credits, ["request_id"]), (ld.genre_lists, ["fetched_at"])))]
+    both = ids[0].unionByName(ids[1]).unionByName(ids[2]).groupBy("load_ts").agg(F.sum("h").alias("h"), F.count("*").alias("n"))
+    return {r.load_ts: r.digest for r in both.select("load_ts", F.hex(F.xxhash64("h", "n")).alias("digest")).collect()}
 
 
 def _step(wh: Warehouse, name: str, load_ts) -> None:
@@ -181,26 +204,36 @@ def _step(wh: Warehouse, name: str, load_ts) -> None:
     wh.table(name).publish(new, allow_empty=True, reconcile=False)
 
 
-def apply_load(wh: Warehouse, load_ts, tables: list[str], parallelism: int = 6) -> None:
+def _mark(wh: Warehouse, table: str, load_ts, digests: dict) -> None:
+    _markers(wh, table).add(f"{load_ts.strftime(MARKER_FORMAT)}-{digests.get(load_ts, '')}")
+
+
+def apply_load(wh: Warehouse, load_ts, tables: list[str], digests: dict | None = None, parallelism: int = 6) -> None:
     """Apply one staged load to the per-load tables; independent tables run as
-    concurrent Spark jobs."""
+    concurrent Spark jobs, and each is marked when it is done."""
+    def one(table: str) -> None:
+        _step(wh, table, load_ts)
+        _mark(wh, table, load_ts, digests or {})
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(lambda n: _step(wh, n, load_ts), tables))
-    _markers(wh).add(load_ts.strftime(MARKER_FORMAT))
+        list(pool.map(one, tables))
 
 
-def last_applied(wh: Warehouse):
-    done = applied_loads(wh)
-    return done[-1] if done else None
+def last_applied(wh: Warehouse, table: str):
+    return max(applied_loads(wh, table), default=None)
 
 
-def apply_new_loads(wh: Warehouse, loads: list, tables: list[str] = PER_LOAD_TABLES) -> list:
-    """Apply, in order, the loads newer than the last applied one; returns them."""
-    last = last_applied(wh)
-    todo = [x for x in sorted(loads) if last is None or x > last]
-    for load_ts in todo:
-        apply_load(wh, load_ts, tables)
-    return todo
+def apply_new_loads(wh: Warehouse, loads: list, tables: list[str] = PER_LOAD_TABLES, digests: dict | None = None) -> list:
+    """Apply to each table, in order, the loads newer than its last applied one; returns the
+    loads that any table took."""
+    last = {t: last_applied(wh, t) for t in tables}
+    done = []
+    for load_ts in sorted(loads):
+        due = [t for t in tables if last[t] is None or load_ts > last[t]]
+        if due:
+            apply_load(wh, load_ts, due, digests)
+            done.append(load_ts)
+    return done
 
 
 def rebuild_marts(wh: Warehouse, tables: list[str]) -> None:
@@ -208,7 +241,7 @@ def rebuild_marts(wh: Warehouse, tables: list[str]) -> None:
     jobs = {
         "dim_movies": lambda: marts.dim_movies_stored(wh.read("stg_movies"), wh.read("movies_snapshot")),
         "dim_people": lambda: marts.dim_people_stored(wh.read("stg_people"), wh.read("people_snapshot")),
-        "ref_genres": lambda: marts.ref_genres_from_raw(wh.read("batch_genres")),
+        "ref_genres": lambda: marts.ref_genres_from_raw(wh.read("batch_genres"), wh.partitioned("batch_genres").partitions()),
     }
     todo = [t for t in ("dim_movies", "dim_people", "ref_genres") if t in tables]
     with ThreadPoolExecutor(max_workers=3) as pool:
@@ -234,7 +267,8 @@ def _needs(tables: list[str]) -> list[str]:
 
 def refresh(spark: SparkSession, root: str, ld: Landings, loads: list,
             tables: list[str] | None = None, checks: bool = True) -> Warehouse:
-    """Apply every load not yet applied, in order, then rebuild marts and check them.
+    """Revise applied loads whose landings changed, apply every load not yet applied, in
+    order, then rebuild marts and check them.
 
     ``tables`` limits the run to some tables (and what they depend on); by default
     everything is refreshed.
@@ -242,8 +276,21 @@ def refresh(spark: SparkSession, root: str, ld: Landings, loads: list,
     tables = list(tables or REPORTED_TABLES)
     wh = mart_warehouse(spark, root)
     per_load = _needs(tables)
-    stage_batches(wh, ld, sorted(set(tables) | set(per_load)))
-    apply_new_loads(wh, loads, per_load)
+    digests = landing_digests(ld)
+    revised = {}
+    for table in per_load:
+        seen = applied_loads(wh, table)
+        revised[table] = [x for x in loads if seen and x <= max(seen) and digests.get(x, "") not in seen.get(x, ())]
+    if any(revised.values()):
+        from reeltrack.plans import revise
+
+        revise.stage_and_revise(wh, ld, loads, revised, new_state_dir(spark, "revised-keys"))
+        for table, changed in revised.items():
+            for load_ts in changed:
+                _mark(wh, table, load_ts, digests)
+    else:
+        stage_batches(wh, ld, sorted(set(tables) | set(per_load)))
+    apply_new_loads(wh, loads, per_load, digests)
     rebuild_marts(wh, tables)
     if checks and set(REPORTED_TABLES) <= set(tables):
         run_declared_checks(wh)

@@ -53,12 +53,17 @@ ENTRY_COLUMNS = ["section", "section_order", "entry_pos", "person_id", "name",
                  "credit_id", "character", "cast_order", "department", "job"]
 
 
+def _parsed_credits(responses: DataFrame) -> DataFrame:
+    """Responses with their credits body ``parsed``. Behind a generator the parser runs once
+    for cast and crew together; as a plain column it would run for each use."""
+    return responses.withColumn("parsed", F.explode(F.array(parse_credit_body(F.col("body"))))).drop("body")
+
+
 def chosen_credit_entries(credits: DataFrame) -> DataFrame:
     """One row per cast or crew entry of each chosen credits body, with
     ``load_ts, movie_id, request_id`` and the entry's section and position."""
-    return (chosen_bodies(credits)
-            .select("load_ts", "movie_id", "request_id",
-                    F.inline(credit_entries(parse_credit_body(F.col("body"))))))
+    return (_parsed_credits(chosen_bodies(credits))
+            .select("load_ts", "movie_id", "request_id", F.inline(credit_entries(F.col("parsed")))))
 
 
 def distinct_requests(responses: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def distinct_requests(responses: DataFrame) -> DataFrame:
 
 def parse_detail_bodies(details: DataFrame) -> DataFrame:
     p = parse_detail_body(F.col("body"))
-    return (usable(distinct_requests(details))
+    return (distinct_requests(usable(details))
             .select("request_id", "load_ts", "movie_id", "attempt", "fetched_at", p.alias("p"))
             .select("request_id", "load_ts", "movie_id", "attempt", "fetched_at",
                     F.col("p.id").alias("body_id"), F.col("p.budget").alias("budget"),
@@ -76,9 +81,8 @@ def parse_detail_bodies(details: DataFrame) -> DataFrame:
 
 
 def parse_credit_bodies(credits: DataFrame) -> DataFrame:
-    return (usable(distinct_requests(credits))
-            .select("request_id", "load_ts", "movie_id",
-                    F.inline(credit_entries(parse_credit_body(F.col("body")))))
+    return (_parsed_credits(distinct_requests(usable(credits)))
+            .select("request_id", "load_ts", "movie_id", F.inline(credit_entries(F.col("parsed"))))
             .select("request_id", "load_ts", "movie_id", "section", "entry_pos", "person_id",
                     "name", "known_for_department", "gender", "popularity", "profile_path",
                     "credit_id", "character", "cast_order", "department", "job"))
@@ -88,7 +92,7 @@ def response_quarantine(details: DataFrame, credits: DataFrame) -> DataFrame:
     """Status-200 responses whose bodies are unusable: ``unparseable`` bodies, and
     credits bodies without a ``cast`` or ``crew`` array."""
     def base(df, name):
-        return (distinct_requests(df).filter(F.col("status") == 200)
+        return (distinct_requests(df.filter(F.col("status") == 200))
                 .select(F.lit(name).alias("table_name"), "request_id", "load_ts", "movie_id", "body",
                         is_json_object(F.col("body")).alias("ok")))
 
@@ -145,10 +149,10 @@ def fetch_rejects(details: DataFrame, credits: DataFrame, budget: int = REJECT_B
 
 def assert_within_budget(rejects: DataFrame) -> None:
     """Fail the run when some endpoint and load exceed the reject budget."""
-    over = rejects.filter("over_budget").select("endpoint", "load_ts").distinct().limit(20).collect()
-    if over:
-        runs = ", ".join(f"{r.endpoint}@{r.load_ts}" for r in over)
-        raise RuntimeError(f"more than {REJECT_BUDGET} keys were never fetched for: {runs}")
+    over = rejects.filter("over_budget").select("endpoint", "load_ts").distinct()
+    if n := over.count():
+        runs = ", ".join(f"{r.endpoint}@{r.load_ts}" for r in over.orderBy("load_ts", "endpoint").limit(20).collect())
+        raise RuntimeError(f"more than {REJECT_BUDGET} keys were never fetched for {n} endpoints and loads, the first being: {runs}")
 
 
 def fetch_run_stats(details: DataFrame, credits: DataFrame) -> DataFrame:

@@ -75,3 +75,4 @@ QUARANTINE = ddl("table_name string, request_id bigint, load_ts timestamp_ntz, m
                  "reason string, body string")
 REJECTS = ddl("endpoint string, load_ts timestamp_ntz, movie_id bigint, attempts bigint, "
               "last_status int, reason string, over_budget boolean")
+INGEST_REPORT = ddl("loaded_at timestamp_ntz, table_name string, row_count bigint, status string")

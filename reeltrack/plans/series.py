@@ -46,14 +46,13 @@ def _presence(rows: DataFrame, loads: DataFrame, keys: list[str]) -> DataFrame:
 
 def genre_pair_churn(listing: DataFrame) -> DataFrame:
     loads = indexed_loads(listing)
-    n_loads = F.count(F.lit(1)).over(Window.partitionBy())
     p = _presence(raw.raw_movie_genres(listing), loads, ["movie_id", "genre_id"])
     here = p.groupBy("load_idx").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_if(F.col("_prev_idx").isNull() | (F.col("_prev_idx") != F.col("load_idx") - 1)).alias("added"))
     gone = (p.filter(F.col("_next_idx").isNull() | (F.col("_next_idx") != F.col("load_idx") + 1))
             .groupBy((F.col("load_idx") + 1).alias("load_idx")).agg(F.count(F.lit(1)).alias("removed")))
-    out = (loads.withColumn("_n", n_loads).join(here, "load_idx", "left").join(gone, "load_idx", "left"))
+    out = (loads.join(here, "load_idx", "left").join(gone, "load_idx", "left"))
     return out.select("load_ts", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
                       F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
                       F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"))

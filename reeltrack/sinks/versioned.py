@@ -15,12 +15,15 @@ local disk, HDFS or an object store.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER = "_PUBLISHED"
+#: Files that one write adds to a partition at most.
+FILES_PER_PARTITION = 8
 
 
 class PublishError(RuntimeError):
@@ -91,6 +94,16 @@ class Markers:
         return sorted(self._fs.names())
 
 
+def conform(table: str, df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Shape a batch like its table: reject unknown columns, then order, cast and
+    null-fill by name (``DataFrame.to`` alone would drop unknown columns silently)."""
+    known = {f.name.lower() for f in schema.fields}
+    unknown = [c for c in df.columns if c.lower() not in known]
+    if unknown:
+        raise PublishError(f"{table}: unknown columns {unknown}")
+    return df.to(schema)
+
+
 class VersionedTable:
     """A named table stored as published Parquet versions under ``path``."""
 
@@ -131,13 +144,7 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self._dir(version))
 
     def conform(self, df: DataFrame) -> DataFrame:
-        """Shape a batch like the table: reject unknown columns, then order, cast and
-        null-fill by name (``DataFrame.to`` alone would drop unknown columns silently)."""
-        known = {f.name.lower() for f in self.schema.fields}
-        unknown = [c for c in df.columns if c.lower() not in known]
-        if unknown:
-            raise PublishError(f"{self.name}: unknown columns {unknown}")
-        return df.to(self.schema)
+        return conform(self.name, df, self.schema)
 
     def next_version(self) -> int:
         """The first version number not used by any folder, published or not."""
@@ -190,9 +197,11 @@ class VersionedTable:
 class PartitionedTable:
     """A table of independent partitions (one per load) replaced partition by partition.
 
-    Writing a DataFrame replaces exactly the partitions it holds rows for (dynamic
-    partition overwrite); other partitions are untouched. Suited to per-load batches
-    that a late landing revises one load at a time.
+    Writing a DataFrame replaces the partitions it holds rows for, and those named in
+    ``replaced`` (dynamic partition overwrite); other partitions are untouched. Suited to
+    per-load batches that a late landing revises one load at a time. A named partition that
+    is left without rows holds one row of nulls, which readers never see; so no table may
+    have a row of its own that is null in every data column.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str]):
@@ -206,15 +215,27 @@ class PartitionedTable:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
-    def overwrite_partitions(self, df: DataFrame) -> None:
-        (df.to(self.schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def overwrite_partitions(self, df: DataFrame, replaced: DataFrame | None = None) -> None:
+        rows = conform(self.name, df, self.schema)
+        if replaced is not None:
+            rows = rows.unionByName(replaced.select(*self.partition_by).distinct().to(self.schema))
+        (rows.repartition(*self.partition_by, F.pmod(F.xxhash64(*self.schema.names), F.lit(FILES_PER_PARTITION)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by).parquet(self.path))
 
-    def read(self) -> DataFrame:
+    def _stored(self) -> DataFrame:
         if not self._fs.exists(self._fs.root):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
+    def read(self) -> DataFrame:
+        data = [F.col(c).isNotNull() for c in self.schema.names if c not in self.partition_by]
+        return self._stored().where(reduce(Column.__or__, data))
+
+    def partitions(self) -> DataFrame:
+        """The partitions written so far, those without rows included."""
+        return self._stored().select(*self.partition_by).distinct()
+
 
 class Warehouse:
     """A folder of versioned tables, and of load-partitioned tables, with fixed schemas."""

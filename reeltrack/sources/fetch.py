@@ -12,10 +12,14 @@ endpoint and load fails the run.
 Paged scan: the same rounds over page numbers. A failed page never stops the scan:
 the remaining pages are fetched, the failed one is retried in the next round, and
 pages that fail every round are reported against an error budget.
+
+Before a further round both wait ``wait_seconds`` times the rounds done, so a service that
+answers with "too many requests" gets more time after each failure.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -53,7 +57,8 @@ def _usable(df: DataFrame) -> F.Column:
 
 
 def fetch_keys(spark: SparkSession, plan: DataFrame, call: Caller, out: str,
-               max_rounds: int = 3, max_failed: int = 10, strict: bool = True) -> FetchResult:
+               max_rounds: int = 3, max_failed: int = 10, strict: bool = True,
+               wait_seconds: float = 0.0) -> FetchResult:
     """Fetch every ``(load_ts, endpoint, movie_id, path)`` of ``plan``.
 
     Landed responses have the landing schema plus ``endpoint``; ``request_id`` is a
@@ -62,6 +67,8 @@ def fetch_keys(spark: SparkSession, plan: DataFrame, call: Caller, out: str,
     pending = plan.select("load_ts", "endpoint", "movie_id", "path").withColumn("attempt", F.lit(1))
     rounds = []
     for r in range(1, max_rounds + 1):
+        if r > 1:
+            time.sleep(wait_seconds * (r - 1))
         answered = call(pending)
         landed = answered.select(
             _request_id("endpoint", "load_ts", "movie_id", "attempt").alias("request_id"),
@@ -84,10 +91,10 @@ def fetch_keys(spark: SparkSession, plan: DataFrame, call: Caller, out: str,
     return FetchResult(all_landed, rejects)
 
 
-def _rejects(landed: DataFrame, key: list[str], budget: int) -> DataFrame:
+def _rejects(landed: DataFrame, key: list[str], budget: int, ok: F.Column | None = None) -> DataFrame:
     per_key = landed.groupBy(*key).agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.max(_usable(landed).cast("int")).alias("_ok"),
+        F.max((_usable(landed) if ok is None else ok).cast("int")).alias("_ok"),
         F.max_by("status", F.struct("fetched_at", "request_id")).alias("last_status"))
     failed = per_key.filter(F.col("_ok") == 0).drop("_ok")
     group = key[:-1]
@@ -96,13 +103,15 @@ def _rejects(landed: DataFrame, key: list[str], budget: int) -> DataFrame:
 
 
 def _check_budget(rejects: DataFrame, group: list[str], budget: int) -> None:
-    over = rejects.filter("over_budget").select(*group).distinct().limit(10).collect()
-    if over:
-        raise FetchBudgetExceeded(f"more than {budget} requests never succeeded for {over}")
+    over = rejects.filter("over_budget").select(*group).distinct()
+    if n := over.count():
+        raise FetchBudgetExceeded(f"more than {budget} requests never succeeded for {n} endpoints and loads, "
+                                  f"the first being {over.orderBy(*group).limit(10).collect()}")
 
 
-def scan_pages(spark: SparkSession, load_ts, call: Caller, out: str, first: int = 1, last: int = 25,
-               max_rounds: int = 5, max_failed_pages: int = 5, strict: bool = True) -> FetchResult:
+def scan_pages(spark: SparkSession, load_ts, call: Caller, out: str, first: int, last: int,
+               max_rounds: int = 5, max_failed_pages: int = 5, strict: bool = True,
+               wait_seconds: float = 0.0) -> FetchResult:
     """Fetch pages ``first..last`` (inclusive; one page is a valid range) of the ranked
     listing for one load and land their records with fetch metadata."""
     pages = (spark.range(first, last + 1).select(F.col("id").alias("page"))
@@ -113,6 +122,8 @@ def scan_pages(spark: SparkSession, load_ts, call: Caller, out: str, first: int
     rounds = []
     pending = pages
     for r in range(1, max_rounds + 1):
+        if r > 1:
+            time.sleep(wait_seconds * (r - 1))
         answered = call(pending)
         landed = answered.select(
             _request_id("endpoint", "load_ts", "page", "attempt").alias("request_id"),
@@ -128,7 +139,7 @@ def scan_pages(spark: SparkSession, load_ts, call: Caller, out: str, first: int
     records = _page_records(landed)
     records.write.mode("overwrite").parquet(f"{out}/records")
     rejects = _rejects(landed.withColumn("endpoint", F.lit("listing")).withColumnRenamed("page", "movie_id"),
-                       ["endpoint", "load_ts", "movie_id"], max_failed_pages).withColumnRenamed("movie_id", "page")
+                       ["endpoint", "load_ts", "movie_id"], max_failed_pages, _page_ok()).withColumnRenamed("movie_id", "page")
     rejects.write.mode("overwrite").parquet(f"{out}/page_rejects")
     rejects = spark.read.parquet(f"{out}/page_rejects")
     if strict:
@@ -138,7 +149,7 @@ def scan_pages(spark: SparkSession, load_ts, call: Caller, out: str, first: int
 
 def _page_ok() -> F.Column:
     parsed = F.from_json(F.col("body"), LISTING_PAGE_SCHEMA)
-    return (F.col("status") == 200) & is_json_object(F.col("body")) & parsed["results"].isNotNull()
+    return F.coalesce((F.col("status") == 200) & is_json_object(F.col("body")) & parsed["results"].isNotNull(), F.lit(False))
 
 
 def _page_records(landed: DataFrame) -> DataFrame:

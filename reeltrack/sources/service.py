@@ -50,6 +50,10 @@ class UrlTransport:
             return 599, str(err)
 
 
+#: Answers that a task holds before it hands them on.
+SLICE = 100
+
+
 def http_caller(transport_factory: Callable[[], object], tasks: int = 8,
                 max_requests_per_second: float = 40.0, key: str = "movie_id") -> Callable[[DataFrame], DataFrame]:
     """A caller issuing one GET per request row from ``tasks`` concurrent tasks."""
@@ -63,7 +67,8 @@ def http_caller(transport_factory: Callable[[], object], tasks: int = 8,
 
             transport = transport_factory()
             last = 0.0
-            for pdf in batches:
+            slices = (pdf.iloc[i : i + SLICE] for pdf in batches for i in range(0, len(pdf), SLICE))
+            for pdf in slices:
                 statuses, bodies, stamps = [], [], []
                 for path in pdf["path"]:
                     wait = last + interval - time.monotonic()

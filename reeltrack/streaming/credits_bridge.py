@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reeltrack.plans import raw, schemas
 from reeltrack.plans.marts import bridge_from_credit_rows
-from reeltrack.sinks.versioned import HadoopFS, VersionedTable
+from reeltrack.sinks.versioned import PartitionedTable, VersionedTable
 from reeltrack.streaming.landing import land_epoch, landing_stream, read_bronze, run_stream, touched_loads
 
 NAMES = ["credit_responses"]
@@ -28,18 +28,20 @@ def _in_loads(df: DataFrame, column: str, loads: list) -> DataFrame:
     return df.filter(F.col(column).isin([F.lit(x).cast("timestamp_ntz") for x in loads]))
 
 
+def _silver(spark: SparkSession, silver: str) -> PartitionedTable:
+    return PartitionedTable(spark, silver, schemas.CREDIT_ROWS, ["loaded_at"])
+
+
 def read_credit_rows(spark: SparkSession, silver: str) -> DataFrame:
-    if not HadoopFS(spark, silver).exists_here():
-        return spark.createDataFrame([], schemas.CREDIT_ROWS)
-    return spark.read.schema(schemas.CREDIT_ROWS).parquet(silver)
+    return _silver(spark, silver).read()
 
 
 def revise_loads(spark: SparkSession, bronze: str, silver: str, loads: list) -> None:
-    """Recompute the credit rows of ``loads`` from every landed row of those loads."""
+    """Recompute the credit rows of ``loads`` from every landed row of those loads. A load whose
+    latest responses hold no credits is left with none."""
     credits = _in_loads(read_bronze(spark, bronze, "credit_responses"), "load_ts", loads)
-    rows = raw.credit_rows(credits)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("loaded_at").parquet(silver))
+    _silver(spark, silver).overwrite_partitions(raw.credit_rows(credits),
+                                                spark.createDataFrame([(x,) for x in loads], "loaded_at timestamp_ntz"))
 
 
 def update_bridge(spark: SparkSession, bridge: VersionedTable, silver: str, loads: list) -> None:

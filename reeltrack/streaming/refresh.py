@@ -22,12 +22,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrack.operators.dedup import keep_last
-from reeltrack.operators.scd2 import scd2_backfill
-from reeltrack.plans import marts, raw, refresh
-from reeltrack.sinks.versioned import HadoopFS, Warehouse
+from reeltrack.plans import refresh, revise
+from reeltrack.sinks.versioned import Warehouse
 from reeltrack.sources.landings import Landings
-from reeltrack.streaming.landing import (in_parallel, land_epoch, landing_stream, merged_stream, read_bronze,
+from reeltrack.streaming.landing import (land_epoch, landing_stream, merged_stream, read_bronze,
                                          run_stream, touched_loads)
 
 NAMES = ["listing_records", "detail_responses", "credit_responses", "genre_lists"]
@@ -36,96 +34,12 @@ OUTPUT_COLUMNS = ["movie_id", "title", "popularity", "average_rating", "rating_c
                   "average_rating_change_since_last", "rating_count_change_since_last", "loaded_at"]
 
 
-def _loads_frame(spark: SparkSession, loads: list) -> DataFrame:
-    return spark.createDataFrame([(x,) for x in loads], "loaded_at timestamp_ntz")
-
-
-def _semi(df: DataFrame, loads: DataFrame) -> DataFrame:
-    return df.join(F.broadcast(loads), "loaded_at", "left_semi")
-
-
-def _entries(wh: Warehouse) -> DataFrame:
-    return wh.read("batch_entries").withColumn("load_ts", F.col("loaded_at"))
-
-
-def _key_sets(wh: Warehouse, loads: DataFrame) -> dict[str, DataFrame]:
-    """Keys the staged batches of ``loads`` hold, per rebuilt table family."""
-    entries = _semi(_entries(wh), loads)
-    return {
-        "movies": _semi(wh.read("batch_movies"), loads).select("movie_id"),
-        "people": entries.filter(F.col("person_id").isNotNull()).select("person_id"),
-        "credits": entries.filter(F.col("credit_id").isNotNull()).select("credit_id"),
-        "pairs": _semi(wh.read("batch_movie_genres"), loads).select("movie_id", "genre_id"),
-    }
-
-
-def save_keys(wh: Warehouse, loads: DataFrame, folder: str, which: str) -> None:
-    """Write the keys of ``loads`` once (kept on replay) as ``{folder}/{family}/{which}``."""
-    fs = HadoopFS(wh.spark, folder)
-
-    def save(family: str, keys: DataFrame):
-        return lambda: keys.distinct().write.mode("overwrite").parquet(f"{folder}/{family}/{which}")
-
-    in_parallel([save(f, k) for f, k in _key_sets(wh, loads).items() if not fs.exists(fs.path(f, which))])
-
-
-def _affected(spark: SparkSession, folder: str, family: str) -> DataFrame:
-    old = spark.read.parquet(f"{folder}/{family}/old")
-    new = spark.read.parquet(f"{folder}/{family}/new")
-    return old.unionByName(new).distinct()
-
-
-def rebuild_keys(wh: Warehouse, folder: str, upto) -> None:
-    """Rebuild staging, history and bridge rows of the affected keys from the batches
-    of loads up to ``upto`` (the last applied load)."""
-    spark = wh.spark
-    upto_c = F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz")
-    movies = _affected(spark, folder, "movies")
-    people = _affected(spark, folder, "people")
-    credits = _affected(spark, folder, "credits")
-    pairs = _affected(spark, folder, "pairs")
-
-    movie_rows = wh.read("batch_movies").filter(upto_c).join(movies, "movie_id", "left_semi")
-    people_rows = raw.people_from_entries(_entries(wh).filter(upto_c).join(people, "person_id", "left_semi"))
-    credit_rows = raw.credit_rows_from_entries(_entries(wh).filter(upto_c).join(credits, "credit_id", "left_semi"))
-    pair_rows = wh.read("batch_movie_genres").filter(upto_c).join(pairs, ["movie_id", "genre_id"], "left_semi")
-
-    rebuilt = {
-        "stg_movies": (keep_last(movie_rows, ["movie_id"], ["loaded_at"]).select(*marts.STG_MOVIES_COLUMNS),
-                       movies, ["movie_id"]),
-        "movies_snapshot": (scd2_backfill(movie_rows, "movie_id", "loaded_at", marts.MOVIE_METRICS)
-                            .select(*marts.MOVIES_SNAPSHOT_COLUMNS), movies, ["movie_id"]),
-        "stg_people": (keep_last(people_rows, ["person_id"], ["loaded_at"]).select(*marts.STG_PEOPLE_COLUMNS),
-                       people, ["person_id"]),
-        "people_snapshot": (scd2_backfill(people_rows, "person_id", "loaded_at", marts.PERSON_METRICS)
-                            .select(*marts.PEOPLE_SNAPSHOT_COLUMNS), people, ["person_id"]),
-        "bridge_movie_genres": (pair_rows.groupBy("movie_id", "genre_id").agg(F.max("loaded_at").alias("loaded_at")),
-                                pairs, ["movie_id", "genre_id"]),
-        "bridge_movie_credits": (marts.bridge_from_credit_rows(credit_rows), credits, ["credit_id"]),
-    }
-    def replace(name: str, rows: DataFrame, keys: DataFrame, on: list[str]):
-        kept = wh.read(name).join(keys, on, "left_anti")
-        new = kept.unionByName(rows.select(*kept.columns))
-        return lambda: wh.table(name).publish(new, allow_empty=True, reconcile=False)
-
-    in_parallel([replace(n, r, k, on) for n, (r, k, on) in rebuilt.items()])
-
-
 def refresh_batch(spark: SparkSession, wh: Warehouse, bronze: str, state: str, loads: list, epoch_id: int) -> None:
     """Steps 2 to 5 for the loads one micro-batch touched."""
-    last = refresh.last_applied(wh)
-    revised = [x for x in loads if last is not None and x <= last]
-    folder = f"{state}/affected/epoch={epoch_id}"
-    if revised:
-        save_keys(wh, _loads_frame(spark, revised), folder, "old")
     cond = F.col("load_ts").isin([F.lit(x).cast("timestamp_ntz") for x in loads])
     ld = Landings(*[read_bronze(spark, bronze, n).filter(cond) for n in NAMES])
-    in_parallel([(lambda n=n, df=df: wh.partitioned(n).overwrite_partitions(df))
-                 for n, df in refresh.staged_batches(ld).items()])
-    refresh.report_credit_key_problems(wh, _loads_frame(spark, loads).withColumnRenamed("loaded_at", "load_ts"))
-    if revised:
-        save_keys(wh, _loads_frame(spark, revised), folder, "new")
-        rebuild_keys(wh, folder, last)
+    revised = {t: [x for x in loads if x <= last] for t in refresh.PER_LOAD_TABLES if (last := refresh.last_applied(wh, t))}
+    revise.stage_and_revise(wh, ld, loads, revised, f"{state}/affected/epoch={epoch_id}")
     refresh.apply_new_loads(wh, loads)
     refresh.rebuild_marts(wh, refresh.REPORTED_TABLES)
     refresh.run_declared_checks(wh)
