@@ -38,7 +38,7 @@ def share_out(sizes: list[int], weights: list[float], most: float) -> list[float
                 targets[i] = left * weights[i] / total
             break
         for i in full:
-            targets[i] = most * sizes[i]
+            targets[i] = float(most * sizes[i])
         left -= sum(targets[i] for i in full)
         open_ -= full
     return targets
