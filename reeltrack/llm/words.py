@@ -14,9 +14,9 @@ import pyarrow as pa
 import xxhash
 
 #: Texts are handled in groups of about this many bytes, so arrays stay small.
-GROUP_BYTES = 6 << 20
+GROUP_BYTES = 3 << 20
 #: Distinct words that one task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 120_000
 
 
 class Memo(dict):
