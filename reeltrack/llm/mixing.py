@@ -68,9 +68,11 @@ def permuted(place: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
 
 @dataclass
 class Mixture:
-    """``sources``: sid, source, source_size, target. ``rows``: id, the columns of the input,
-    sid, size, start (in its source's words). ``slots``: shard, slot, sid, block, passes."""
+    """``docs``: id, size and the input's columns as ``row``. ``sources``: sid, source,
+    source_size, target. ``rows``: id, sid, size, start (in its source's words). ``slots``: shard,
+    slot, sid, block, pass. Only ``docs`` holds texts, so they move once, to meet their parts."""
 
+    docs: DataFrame
     sources: DataFrame
     rows: DataFrame
     slots: DataFrame
@@ -90,14 +92,14 @@ class Mixture:
 def _running_start(rows: DataFrame) -> DataFrame:
     """Adds ``start``: the words of the same source before each row. Sums run within chunks
     of rows and then over the chunks, so a large source is summed by many tasks."""
-    rows = rows.withColumn("chunk", F.shiftright("id", 12))
-    inside = Window.partitionBy("sid", "chunk").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("chunk", F.shiftright("nth", 12))
+    inside = Window.partitionBy("sid", "chunk").orderBy("nth").rowsBetween(Window.unboundedPreceding, -1)
     across = Window.partitionBy("sid").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = (rows.groupBy("sid", "chunk").agg(F.sum("size").alias("words"))
               .select("sid", "chunk", F.coalesce(F.sum("words").over(across), F.lit(0)).alias("before")))
     return (rows.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
             .join(chunks, ["sid", "chunk"]).withColumn("start", F.col("before") + F.col("within"))
-            .drop("chunk", "within", "before"))
+            .select("id", "sid", "size", "start"))
 
 
 def mix_sources(docs: DataFrame, order: str = "doc_id", size: Column | None = None, weights: tuple[float, ...] = (1, 2, 3), most: float = 3,
@@ -113,7 +115,9 @@ def mix_sources(docs: DataFrame, order: str = "doc_id", size: Column | None = No
     """
     spark = docs.sparkSession
     counted = docs.select(F.struct("*").alias("row"), F.col("source"), (word_count(F.col("text")) if size is None else size).alias("size"))
-    rows = stage(counted.orderBy(F.col("row")[order]).withColumn("id", F.monotonically_increasing_id()), "mixed-documents")
+    whole = stage(counted.withColumn("id", F.monotonically_increasing_id()), "mixed-documents")
+    rows = stage(whole.select("id", "source", "size", F.col("row")[order].alias("key")).orderBy("key")
+                 .select("id", "source", "size", F.monotonically_increasing_id().alias("nth")), "mixing-order")
     totals = sorted(rows.groupBy("source").agg(F.sum("size")).collect(), key=lambda r: (r[0] is None, (r[0] or "").encode()))
     sizes = [int(r[1] or 0) for r in totals]
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(sizes))], most)
@@ -145,14 +149,14 @@ def mix_sources(docs: DataFrame, order: str = "doc_id", size: Column | None = No
                           F.floor(nth / F.col("blocks")).cast("int").alias("pass"),
                           block_of(nth, F.col("blocks"), F.col("sid")).alias("block"))
     known = rows.join(sources.select("sid", F.col("source").alias("s")), F.col("source").eqNullSafe(F.col("s")))
-    return Mixture(sources, _running_start(known.select("id", "sid", "row", "size")), slots, block_words)
+    return Mixture(whole.select("id", "row", "size"), sources, _running_start(known.select("id", "sid", "size", "nth")), slots, block_words)
 
 
 def words_taken(mixture: Mixture) -> DataFrame:
     """Per input row: its columns as ``row``, size, its source's source_size and target, and
     ``taken``: the words that the mixture takes of it, repeats counted."""
     taken = mixture.pieces().groupBy("id").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
-    return (mixture.rows.join(taken, "id", "left").join(mixture.sources, "sid")
+    return (mixture.rows.join(taken, "id", "left").join(mixture.sources, "sid").join(mixture.docs.select("id", "row"), "id")
             .select("row", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
@@ -163,7 +167,7 @@ def mixed_documents(mixture: Mixture) -> DataFrame:
     parts = (mixture.pieces().groupBy("id", "pass")
              .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("parts"), F.sum(F.col("last") - F.col("first")).alias("words"))
              .groupBy("id").agg(F.collect_list(F.struct("pass", "parts", "words")).alias("passes")))
-    met = mixture.rows.select("id", "row", "size").join(parts, "id").select("row", "size", F.explode("passes").alias("p"))
+    met = mixture.docs.join(parts, "id").select("row", "size", F.explode("passes").alias("p"))
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     part = lambda p: F.array_join(F.slice("words", p["first"].cast("int") + 1, (p["last"] - p["first"]).cast("int")), " ")
     whole = met.where("p.words = size").select("row.*")
