@@ -84,7 +84,9 @@ class Mixture:
         b = self.block_words
         held = self.rows.where("size > 0").select("id", "sid", "start", "size", F.explode(F.sequence(
             F.floor(F.col("start") / b), F.floor((F.col("start") + F.col("size") - 1) / b))).alias("block"))
-        return held.join(self.slots, ["sid", "block"]).select(
+        # A few rows are listed as very many slots, which Spark's size estimate doesn't see: without
+        # the hint it would broadcast them.
+        return held.join(self.slots.hint("merge"), ["sid", "block"]).select(
             "id", "pass", F.greatest(F.lit(0), F.col("block") * b - F.col("start")).alias("first"),
             F.least("size", (F.col("block") + 1) * b - F.col("start")).alias("last"), "shard", "slot")
 
