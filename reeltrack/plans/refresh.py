@@ -1,9 +1,10 @@
 """Transformation run: apply loads to staging, history and bridges, then rebuild the
 dimensions and the genre lookup and run the declared checks.
 
-Each load is applied in ``loaded_at`` order and every table it touches is published
+Each load is applied in ``loaded_at`` order and its changes to every table are published
 as a new version (see :mod:`reeltrack.sinks.versioned`), so readers always see a
-complete table and the previous version stays readable while the next is written.
+complete table and the previous version stays readable while the next is written. What a
+load writes follows the size of the load, not that of the tables.
 Per load:
 
 - ``stg_movies``, ``stg_people``: keyed upsert of the load's rows;
@@ -28,10 +29,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrack.operators.dedup import keep_last
 from reeltrack.operators.quality import Check, run_checks
-from reeltrack.operators.scd2 import scd2_apply
-from reeltrack.operators.upsert import key_problems, upsert
+from reeltrack.operators.scd2 import scd2_delta
+from reeltrack.operators.upsert import key_problems
 from reeltrack.plans import marts, raw, responses, schemas
 from reeltrack.session import new_state_dir
 from reeltrack.sinks.versioned import Markers, Warehouse
@@ -57,6 +57,12 @@ MART_SCHEMAS = {
 BATCH_PARTITIONS = {name: ["loaded_at"] for name in
                     ("batch_movies", "batch_entries", "batch_movie_genres", "batch_genres",
                      "credit_key_problems")}
+#: Columns that tell the rows of the tables kept load by load apart.
+MART_KEYS = {
+    "stg_movies": ["movie_id"], "stg_people": ["person_id"],
+    "movies_snapshot": ["movie_id", "valid_from"], "people_snapshot": ["person_id", "valid_from"],
+    "bridge_movie_genres": ["movie_id", "genre_id"], "bridge_movie_credits": ["credit_id"],
+}
 
 REPORTED_TABLES = ["stg_movies", "stg_people", "movies_snapshot", "people_snapshot", "dim_movies",
                    "dim_people", "ref_genres", "bridge_movie_genres", "bridge_movie_credits"]
@@ -87,7 +93,7 @@ PER_LOAD_TABLES = ["stg_movies", "movies_snapshot", "stg_people", "people_snapsh
 
 
 def mart_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root, MART_SCHEMAS, BATCH_PARTITIONS)
+    return Warehouse(spark, root, MART_SCHEMAS, BATCH_PARTITIONS, MART_KEYS)
 
 
 def staged_batches(ld: Landings) -> dict[str, DataFrame]:
@@ -181,27 +187,22 @@ def landing_digests(ld: Landings) -> dict:
 def _step(wh: Warehouse, name: str, load_ts) -> None:
     at = F.col("loaded_at") == F.lit(load_ts).cast("timestamp_ntz")
     if name == "stg_movies":
-        new = upsert(wh.read("stg_movies"), wh.read("batch_movies").filter(at), ["movie_id"])
+        changes = wh.read("batch_movies").filter(at)
     elif name == "movies_snapshot":
-        new = scd2_apply(wh.read("movies_snapshot"), wh.read("batch_movies").filter(at),
-                         "movie_id", "loaded_at", marts.MOVIE_METRICS)
+        changes = scd2_delta(wh.read("movies_snapshot"), wh.read("batch_movies").filter(at),
+                             "movie_id", "loaded_at", marts.MOVIE_METRICS)
     elif name == "stg_people":
-        new = upsert(wh.read("stg_people"), raw.people_from_entries(_entries(wh, at)), ["person_id"])
+        changes = raw.people_from_entries(_entries(wh, at))
     elif name == "people_snapshot":
-        new = scd2_apply(wh.read("people_snapshot"), raw.people_from_entries(_entries(wh, at)),
-                         "person_id", "loaded_at", marts.PERSON_METRICS)
+        changes = scd2_delta(wh.read("people_snapshot"), raw.people_from_entries(_entries(wh, at)),
+                             "person_id", "loaded_at", marts.PERSON_METRICS)
     elif name == "bridge_movie_genres":
-        new = upsert(wh.read("bridge_movie_genres"), wh.read("batch_movie_genres").filter(at),
-                     ["movie_id", "genre_id"])
+        changes = wh.read("batch_movie_genres").filter(at)
     elif name == "bridge_movie_credits":
-        batch = raw.credit_rows_from_entries(_entries(wh, at))
-        latest = keep_last(batch.filter(F.col("credit_id").isNotNull()), ["credit_id"],
-                           raw.CREDIT_ORDER, cols=[c for c in marts.BRIDGE_MOVIE_CREDITS_COLUMNS
-                                                   if c != "credit_id"])
-        new = upsert(wh.read("bridge_movie_credits"), latest, ["credit_id"])
+        changes = marts.bridge_from_credit_rows(raw.credit_rows_from_entries(_entries(wh, at)))
     else:
         raise ValueError(name)
-    wh.table(name).publish(new, allow_empty=True, reconcile=False)
+    wh.table(name).publish_changes(changes)
 
 
 def _mark(wh: Warehouse, table: str, load_ts, digests: dict) -> None:

@@ -39,10 +39,11 @@ def keyed_fetch_results(details: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def chosen_details(details: DataFrame) -> DataFrame:
-    """Typed fields of the chosen details body per ``(load_ts, movie_id)``."""
-    p = parse_detail_body(F.col("body"))
-    return (chosen_bodies(details)
-            .select("load_ts", "movie_id", "request_id", p.alias("p"))
+    """Typed fields of the chosen details body per ``(load_ts, movie_id)``. Bodies are parsed
+    before the choice, so four integers are shuffled instead of the texts."""
+    fields = F.explode(F.array(parse_detail_body(F.col("body")))).alias("p")
+    parsed = usable(details).select("load_ts", "movie_id", "request_id", "fetched_at", fields)
+    return (keep_last(parsed, ["load_ts", "movie_id"], CHOICE_ORDER, cols=["request_id", "p"])
             .select("load_ts", "movie_id", "request_id", F.col("p.id").alias("body_id"),
                     F.col("p.budget").alias("budget"), F.col("p.revenue").alias("revenue"),
                     F.col("p.runtime").alias("runtime")))

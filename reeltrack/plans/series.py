@@ -120,6 +120,25 @@ def genre_list_history(genre_lists: DataFrame) -> DataFrame:
             .select("genre_id", "genre_name", "valid_from", "valid_to"))
 
 
+def genre_rename_impact(listing: DataFrame, genre_lists: DataFrame) -> DataFrame:
+    """Movie-genre pairs whose genre has another name in a load's list than in the list fetched
+    before, for pairs that both loads listed. Both lists must hold the genre's id."""
+    lists = raw.latest_genre_fetch(genre_lists)
+    # One row per load that fetched a list, so the window is small.
+    fetched = lists.select("load_ts", F.lag("load_ts").over(Window.orderBy("load_ts")).alias("before"))
+    names = (raw.raw_genres_with_ordinal(genre_lists).filter(F.col("genre_id").isNotNull())
+             .groupBy("loaded_at", "genre_id").agg(F.min_by(F.struct("genre_name"), "ordinal").alias("g"))
+             .select("loaded_at", "genre_id", F.col("g.genre_name").alias("name")))
+    new = names.join(fetched, names["loaded_at"] == fetched["load_ts"]).select("loaded_at", "before", "genre_id", F.col("name").alias("new_name"))
+    old = names.select(F.col("loaded_at").alias("before"), "genre_id", F.col("name").alias("old_name"))
+    renamed = (new.join(old, ["before", "genre_id"]).filter(~F.col("old_name").eqNullSafe(F.col("new_name")))
+               .select(F.col("loaded_at").alias("renamed_at"), "before", "genre_id", "old_name", "new_name"))
+    # A renamed genre looks for its pairs in two loads; a pair found in both was listed throughout.
+    wanted = renamed.select("*", F.explode(F.array("before", "renamed_at")).alias("loaded_at"))
+    return (raw.raw_movie_genres(listing).join(wanted, ["loaded_at", "genre_id"])
+            .groupBy("renamed_at", "genre_id", "movie_id", "old_name", "new_name").count().filter("count = 2").drop("count"))
+
+
 def snapshot_delta(listing: DataFrame, newest) -> tuple[DataFrame, DataFrame]:
     """``(prior, delta)``: the movie history built from loads before ``newest`` and the
     ``close``/``open`` rows that applying ``newest`` adds to it."""

@@ -8,6 +8,10 @@ that one file is the switch: readers take the newest published version, so a fai
 at any earlier point leaves the live version untouched, and running readers keep
 reading the previous version, which is never removed by a publish.
 
+A table with a key can also publish *changes*: a version that holds new and replaced rows
+alone, so that a small batch costs a small write. Readers lay the changes over the last full
+version. Once the changes outweigh it, the next publish writes the table in full again.
+
 File-system calls go through Hadoop's ``FileSystem`` so that the same code works on a
 local disk, HDFS or an object store.
 """
@@ -21,7 +25,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reeltrack.operators.dedup import keep_last
+from reeltrack.operators.upsert import upsert
+
 MARKER = "_PUBLISHED"
+#: Marks a version that holds changes to the versions before it.
+CHANGES = "_CHANGES"
+#: So many changes in a row are laid over a full version at most.
+MOST_CHANGES = 64
 #: Files that one write adds to a partition at most.
 FILES_PER_PARTITION = 8
 
@@ -68,6 +79,10 @@ class HadoopFS:
     def delete(self, p) -> None:
         self.fs.delete(p, True)
 
+    def size(self, p) -> int:
+        """Bytes of the files in a folder."""
+        return int(self.fs.getContentSummary(p).getLength())
+
     def exists_here(self) -> bool:
         return self.exists(self.root)
 
@@ -105,14 +120,16 @@ def conform(table: str, df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 class VersionedTable:
-    """A named table stored as published Parquet versions under ``path``."""
+    """A named table stored as published Parquet versions under ``path``. ``key`` names the
+    columns that tell its rows apart; only a table with a key takes changes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: list[str] | None = None):
+                 partition_by: list[str] | None = None, key: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by or [])
+        self.key = list(key or [])
         self._fs = HadoopFS(spark, self.path)
 
     @property
@@ -141,7 +158,24 @@ class VersionedTable:
         version = self.current_version() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._dir(version))
+        full, *changes = self._layers(version)
+        rows = self.spark.read.schema(self.schema).parquet(self._dir(full))
+        if not changes:
+            return rows
+        layer = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]*$", 1).cast("int")
+        changed = (self.spark.read.schema(self.schema).parquet(*map(self._dir, changes))
+                   .select(*self.schema.names, layer.alias("_layer")))
+        others = [c for c in self.schema.names if c not in self.key]
+        return upsert(rows, keep_last(changed, self.key, ["_layer"], cols=others), self.key)
+
+    def _layers(self, version: int) -> list[int]:
+        """The last full version up to ``version``, then the changes published since."""
+        layers: list[int] = []
+        for v in reversed([v for v in self.versions() if v <= version]):
+            layers.insert(0, v)
+            if not self._fs.exists(self._fs.path(f"v{v:06d}", CHANGES)):
+                break
+        return layers
 
     def conform(self, df: DataFrame) -> DataFrame:
         return conform(self.name, df, self.schema)
@@ -193,6 +227,22 @@ class VersionedTable:
         sent = self.write_version(df, version)
         return self.commit(version, sent, allow_empty=allow_empty, reconcile=reconcile)
 
+    def publish_changes(self, df: DataFrame) -> PublishResult:
+        """Publish the rows of ``df`` (one per key, none null) over those that have their keys.
+
+        What is written follows the size of the changes: the table is written in full only
+        when the changes since the last full version have grown larger than that."""
+        current = self.current_version()
+        if current is None:
+            return self.publish(df, allow_empty=True, reconcile=False)
+        full, *changes = [self._fs.size(self._fs.path(f"v{v:06d}")) for v in self._layers(current)]
+        if sum(changes) > full or len(changes) >= MOST_CHANGES:
+            return self.publish(upsert(self.read(current), self.conform(df), self.key), allow_empty=True, reconcile=False)
+        version = self.next_version()
+        sent = self.write_version(df, version)
+        self._fs.touch(self._fs.path(f"v{version:06d}", CHANGES))
+        return self.commit(version, sent, allow_empty=True, reconcile=False)
+
 
 class PartitionedTable:
     """A table of independent partitions (one per load) replaced partition by partition.
@@ -241,14 +291,15 @@ class Warehouse:
     """A folder of versioned tables, and of load-partitioned tables, with fixed schemas."""
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
-                 partitions: dict[str, list[str]] | None = None):
+                 partitions: dict[str, list[str]] | None = None, keys: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
         self.partitions = partitions or {}
+        self.keys = keys or {}
 
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", self.schemas[name])
+        return VersionedTable(self.spark, f"{self.root}/{name}", self.schemas[name], key=self.keys.get(name))
 
     def partitioned(self, name: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/{name}", self.schemas[name],

@@ -55,3 +55,18 @@ def test_missing_columns_are_null_filled(spark, table):
 def test_read_before_first_publish_is_empty(table):
     assert table.read().count() == 0
     assert table.read().schema == SCHEMA
+
+
+def test_changes_are_laid_over_the_last_full_version(spark):
+    table = VersionedTable(spark, new_state_dir(spark, "test-sink") + "/t", SCHEMA, key=["k"])
+    many = [(k, "old") for k in range(20_000)]
+    table.publish_changes(spark.createDataFrame(many, SCHEMA))
+    table.publish_changes(spark.createDataFrame([(1, "a"), (-1, "new")], SCHEMA))
+    last = table.publish_changes(spark.createDataFrame([(1, None)], SCHEMA))
+    assert rows(table.read()) == [(-1, "new"), (0, "old"), (1, None), *many[2:]]
+    assert rows(table.read(2).where("k = 1")) == [(1, "a")]
+    assert table.count_written(last.version) == 1
+    table.publish_changes(spark.createDataFrame([(k, "newer") for k in range(20_000)], SCHEMA))
+    full = table.publish_changes(spark.createDataFrame([(2, "b")], SCHEMA))  # the changes outweigh the rest
+    assert table.count_written(full.version) == 20_001
+    assert rows(table.read().where("k < 4")) == [(-1, "new"), (0, "newer"), (1, "newer"), (2, "b"), (3, "newer")]
