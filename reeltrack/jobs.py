@@ -389,6 +389,12 @@ def genre_list_history(spark: SparkSession, root: str) -> DataFrame:
     return series.genre_list_history(_l(spark, root).genre_lists)
 
 
+def genre_rename_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Movie-genre pairs whose genre was renamed while they stayed listed."""
+    ld = _l(spark, root)
+    return series.genre_rename_impact(ld.listing, ld.genre_lists)
+
+
 def snapshot_delta(spark: SparkSession, root: str) -> DataFrame:
     """Versions the newest load closes and opens; the updated history is written."""
     ld = _l(spark, root)
@@ -446,6 +452,11 @@ def popularity_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return profiles.popularity_quantiles_approx(_l(spark, root).listing)
 
 
+def movie_popularity_percentiles_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Per load: exact median, 90th and 99th percentile of popularity."""
+    return profiles.popularity_percentiles_exact(_l(spark, root).listing)
+
+
 # Publishing runs ---------------------------------------------------------------------------
 
 def guarded_replace(spark: SparkSession, root: str) -> DataFrame:

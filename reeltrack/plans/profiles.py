@@ -7,7 +7,7 @@ tasks, so their cost stays flat per load however large the load grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltrack.plans import raw
@@ -61,3 +61,36 @@ def popularity_quantiles_approx(listing: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("movies"), q.alias("_q"))
             .select("load_ts", "movies", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
+
+
+#: Ranges that a load's values are dealt into to find exact ranks.
+RANGES = 200
+
+
+def popularity_percentiles_exact(listing: DataFrame) -> DataFrame:
+    """Per load, the popularity at rank ``ceil(q * movies)`` for q = 0.5, 0.9 and 0.99.
+
+    Equal values are counted first and dealt into ranges. The ranges' counts tell where each rank
+    lies, so only the values of those few ranges are put in order. The cuts between ranges are
+    approximate, which affects how even the ranges are and not the result.
+    """
+    values = (raw.listed_movies(listing).filter(F.col("popularity").isNotNull())
+              .groupBy(F.col("loaded_at").alias("load_ts"), "popularity").agg(F.count(F.lit(1)).alias("n")))
+    loads = values.groupBy("load_ts").agg(
+        F.sum("n").alias("movies"),
+        F.percentile_approx("popularity", [i / RANGES for i in range(1, RANGES)], 10 * RANGES).alias("cuts"))
+    dealt = (values.join(F.broadcast(loads), "load_ts")  # one row per load
+             .withColumn("range", F.size(F.filter("cuts", lambda cut: cut <= F.col("popularity")))).drop("cuts"))
+    up_to = lambda *keys: F.sum("n").over(Window.partitionBy("load_ts", *keys[:-1]).orderBy(keys[-1])
+                                          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranges = (dealt.groupBy("load_ts", "movies", "range").agg(F.sum("n").alias("n"))
+              .withColumn("before", up_to("range") - F.col("n")))
+    ranks = {name: F.expr(f"(movies * {part} + {whole - 1}) div {whole}") for name, part, whole in
+             (("p50", 1, 2), ("p90", 9, 10), ("p99", 99, 100))}
+    asked = (ranges.select("load_ts", "range", "before", "n", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("name"), rank.alias("rank")) for name, rank in ranks.items()))).alias("q"))
+        .filter("q.rank > before and q.rank <= before + n").select("load_ts", "range", "before", "q.name", "q.rank"))
+    reached = (dealt.join(F.broadcast(asked), ["load_ts", "range"])  # three rows per load
+               .withColumn("reached", F.col("before") + up_to("name", "popularity")).filter("reached >= rank"))
+    at = lambda name: F.min(F.when(F.col("name") == name, F.col("popularity"))).alias(name)
+    return reached.groupBy("load_ts", "movies").agg(*map(at, ranks))

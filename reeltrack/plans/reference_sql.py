@@ -497,6 +497,27 @@ SELECT genre_id, arg_min(genre_name, idx) AS genre_name, min(load_ts) AS valid_f
        (SELECT load_ts FROM lists n WHERE n.idx = max(versions.idx) + 1) AS valid_to
 FROM versions GROUP BY genre_id, v"""
 
+GENRE_RENAME_IMPACT = f"""WITH {RAW_MOVIE_GENRES_CTE}, latest AS (
+  SELECT load_ts, genres, lag(load_ts) OVER (ORDER BY load_ts) AS before FROM (
+    SELECT * FROM genre_lists QUALIFY row_number() OVER (PARTITION BY load_ts ORDER BY fetched_at DESC) = 1)),
+names AS (
+  SELECT load_ts, before, g.id AS genre_id, g.name AS name FROM (
+    SELECT load_ts, before, unnest(genres) AS g, unnest(range(len(genres))) AS ord FROM latest)
+  WHERE g.id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY load_ts, g.id ORDER BY ord) = 1)
+SELECT n.load_ts AS renamed_at, n.genre_id, p.movie_id, o.name AS old_name, n.name AS new_name
+FROM names n JOIN names o ON o.load_ts = n.before AND o.genre_id = n.genre_id AND o.name IS DISTINCT FROM n.name
+JOIN raw_movie_genres p ON p.loaded_at = n.load_ts AND p.genre_id = n.genre_id
+JOIN raw_movie_genres q ON q.loaded_at = n.before AND q.genre_id = n.genre_id AND q.movie_id = p.movie_id"""
+
+MOVIE_POPULARITY_PERCENTILES_EXACT = f"""WITH {LISTED_CTE}, ranked AS (
+  SELECT loaded_at AS load_ts, popularity, row_number() OVER (PARTITION BY loaded_at ORDER BY popularity) AS r,
+         count(*) OVER (PARTITION BY loaded_at) AS movies
+  FROM listed WHERE popularity IS NOT NULL)
+SELECT load_ts, movies, max(popularity) FILTER (WHERE r = (movies + 1) // 2) AS p50,
+       max(popularity) FILTER (WHERE r = (9 * movies + 9) // 10) AS p90,
+       max(popularity) FILTER (WHERE r = (99 * movies + 99) // 100) AS p99
+FROM ranked GROUP BY load_ts, movies"""
+
 SNAPSHOT_DELTA = f"""WITH {LISTED_CTE}, newest AS (SELECT max(load_ts) AS n FROM listing_records),
 prior_rows AS (SELECT * FROM listed WHERE loaded_at < (SELECT n FROM newest)),
 {_snapshot_cte('prior', 'prior_rows', 'movie_id', _MOVIE_METRICS)},

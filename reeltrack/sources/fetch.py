@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reeltrack.functions.json_bodies import is_json_object
-from reeltrack.sources.landings import LISTING_SCHEMA, RESPONSE_SCHEMA
+from reeltrack.sources.landings import GENRE_LIST_SCHEMA, LISTING_SCHEMA
 
 Caller = Callable[[DataFrame], DataFrame]
 
@@ -91,6 +91,18 @@ def fetch_keys(spark: SparkSession, plan: DataFrame, call: Caller, out: str,
     return FetchResult(all_landed, rejects)
 
 
+def fetch_genres(spark: SparkSession, load_ts, call: Caller, out: str, max_rounds: int = 3,
+                 wait_seconds: float = 0.0) -> DataFrame:
+    """Fetch the genre list for one load, as rows of ``genre_lists``. Fails if no round got one.
+    The request has no movie, so its key is 0."""
+    plan = (spark.range(1).select(F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"), F.lit("genres").alias("endpoint"),
+                                  F.col("id").alias("movie_id"), F.lit("genre/movie/list").alias("path")))
+    answers = fetch_keys(spark, plan, call, out, max_rounds, max_failed=0, wait_seconds=wait_seconds).landed
+    body = F.from_json(F.col("body"), T.StructType([GENRE_LIST_SCHEMA["genres"]]))
+    return (answers.filter(_usable(answers)).select("load_ts", "fetched_at", body["genres"].alias("genres"))
+            .filter(F.col("genres").isNotNull()))
+
+
 def _rejects(landed: DataFrame, key: list[str], budget: int, ok: F.Column | None = None) -> DataFrame:
     per_key = landed.groupBy(*key).agg(
         F.count(F.lit(1)).alias("attempts"),

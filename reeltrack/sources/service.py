@@ -55,7 +55,7 @@ SLICE = 100
 
 
 def http_caller(transport_factory: Callable[[], object], tasks: int = 8,
-                max_requests_per_second: float = 40.0, key: str = "movie_id") -> Callable[[DataFrame], DataFrame]:
+                max_requests_per_second: float = 40.0, key: str = "path") -> Callable[[DataFrame], DataFrame]:
     """A caller issuing one GET per request row from ``tasks`` concurrent tasks."""
     interval = tasks / max_requests_per_second if max_requests_per_second > 0 else 0.0
 

@@ -7,6 +7,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from reeltrack.plans.ingest import ingest_loads, raw_warehouse
+from reeltrack.plans.live_load import fetch_load
 from reeltrack.session import new_state_dir
 from reeltrack.sources import fetch
 from reeltrack.sources.service import http_caller
@@ -89,3 +91,30 @@ def test_http_caller_paces_and_returns_statuses(spark):
     call = http_caller(ScriptedTransport, tasks=2, max_requests_per_second=1000)
     got = sorted((r.movie_id, r.status) for r in call(plan).collect())
     assert got == [(1, 200), (3, 503)]
+
+
+class Catalogue:
+    """Two pages of one movie each, with details, credits and a genre list."""
+
+    def get(self, path):
+        if path == "genre/movie/list":
+            return 200, json.dumps({"genres": [{"id": 5, "name": "Drama"}]})
+        if path.startswith("movie/popular"):
+            page = int(path.split("=")[1])
+            return 200, json.dumps({"results": [{"id": page, "title": f"m{page}", "genre_ids": [5]}]})
+        movie = int(path.split("/")[1])
+        if path.endswith("credits"):
+            return 200, json.dumps({"id": movie, "cast": [{"id": 9, "name": "P", "credit_id": f"c{movie}"}], "crew": []})
+        return 200, json.dumps({"id": movie, "runtime": 90 + movie})
+
+
+def test_a_live_load_reaches_the_raw_tables(spark):
+    call = http_caller(Catalogue, tasks=2, max_requests_per_second=1000)
+    landed = fetch_load(spark, T0, call, new_state_dir(spark, "test-live"), last_page=2, wait_seconds=0)
+    root = new_state_dir(spark, "test-live-raw")
+    report = ingest_loads(spark, root, landed, [T0])
+    assert {r["table_name"]: r["row_count"] for r in report} == {
+        "raw_movies": 2, "raw_people": 1, "raw_movie_credits": 2, "raw_movie_genres": 2, "raw_genres": 1}
+    wh = raw_warehouse(spark, root)
+    assert sorted((r.movie_id, r.title, r.runtime) for r in wh.read("raw_movies").collect()) == [(1, "m1", 91), (2, "m2", 92)]
+    assert [(r.genre_id, r.genre_name) for r in wh.read("raw_genres").collect()] == [(5, "Drama")]
