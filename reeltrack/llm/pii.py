@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from reeltrack.llm.staging import stage
 from reeltrack.llm.words import text_groups
 
+# The first part of an e-mail or IP address matches alone too, and is then no find: so a long run
+# of such characters is passed over once, and not tried again from each of its characters.
 BASE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?"),
+    "ip": re.compile(r"[0-9]++((\.[0-9]+)(\.[0-9]+)(\.[0-9]+))?"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -36,7 +38,7 @@ PROPOSED = {
     "national_phone": re.compile(r"(?<![\w+.-])\(?0?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])"),
     "identity": re.compile(r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     "account": re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
-    "spelled_email": re.compile(r"[A-Za-z0-9._-]+ ?[(\[] ?at ?[)\]] ?[A-Za-z0-9-]+(?: ?(?:[(\[] ?dot ?[)\]]|\.) ?[A-Za-z]+)+"),
+    "spelled_email": re.compile(r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++ ?[(\[] ?at ?[)\]] ?[A-Za-z0-9-]+(?: ?(?:[(\[] ?dot ?[)\]]|\.) ?[A-Za-z]+)+"),
     "person": re.compile(r"(?<!\w)(?:Mr|Mrs|Ms|Dr|Prof)\. [A-Z][a-z]+(?: [A-Z][a-z]+)?"),
 }
 KINDS = [*BASE, *PROPOSED]
@@ -57,9 +59,9 @@ def _luhn(digits: str) -> bool:
 def _holds(kind: str, span: str) -> bool:
     """Whether a match of a trusted pattern is of its kind."""
     if kind == "email":
-        return True
+        return "@" in span
     if kind == "ip":
-        return all(int(part) <= 255 if len(part) < 9 else int(part.lstrip("0")[:9] or 0) <= 255 for part in span.split("."))
+        return "." in span and all(int(part) <= 255 if len(part) < 9 else int(part.lstrip("0")[:9] or 0) <= 255 for part in span.split("."))
     digits = re.sub("[^0-9]", "", span)
     return 10 <= len(digits) <= 15 if kind == "phone" else 14 <= len(digits) <= 19 and _luhn(digits)
 
@@ -85,11 +87,13 @@ def find_spans(text: str) -> list[tuple[int, int, int, int]]:
         if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
             continue
         found += [(m.start(), m.end(), k, 0) for m in pattern.finditer(text) if _holds(kind, m.group())]
-    taken = sorted(f[:2] for f in found)
+    taken = bytearray(len(text))
+    for start, end, *_ in found:
+        taken[start:end] = b"\1" * (end - start)
     for k, (kind, pattern) in enumerate(PROPOSED.items(), len(BASE)):
         for m in pattern.finditer(text):
-            if all(m.end() <= a or b <= m.start() for a, b in taken):
-                taken.append(m.span())
+            if 1 not in taken[m.start() : m.end()]:
+                taken[m.start() : m.end()] = b"\1" * (m.end() - m.start())
                 code = 0
                 for vote in _votes(kind, text, *m.span()):
                     code = 3 * code + vote

@@ -218,3 +218,17 @@ def test_personal_data(spark, nothing):
     assert ("secret", "0f3ac91be77d20446a8ec5b1f09d37e2c4b85a16") in got[0]
     assert got[30] == got[31] == got[32] == []
     assert pii.personal_data(nothing).count() == 0
+
+
+PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+
+
+def test_address_patterns_pass_over_long_runs_once():
+    rng = random.Random(5)
+    for _ in range(30_000):  # made-up scraps of addresses
+        text = "".join(rng.choice("ab1..2@@- ") for _ in range(rng.randrange(30)))
+        for kind, plain in PLAIN.items():
+            found = [(m.start(), m.end()) for m in pii.BASE[kind].finditer(text) if ("@" if kind == "email" else ".") in m.group()]
+            assert found == [m.span() for m in re.finditer(plain, text)], text
+    # Tried from every character, each of these would take hours.
+    assert pii.find_spans("a" * 1_000_000 + " @ " + "1" * 1_000_000) == []
