@@ -209,32 +209,24 @@ def _mark(wh: Warehouse, table: str, load_ts, digests: dict) -> None:
     _markers(wh, table).add(f"{load_ts.strftime(MARKER_FORMAT)}-{digests.get(load_ts, '')}")
 
 
-def apply_load(wh: Warehouse, load_ts, tables: list[str], digests: dict | None = None, parallelism: int = 6) -> None:
-    """Apply one staged load to the per-load tables; independent tables run as
-    concurrent Spark jobs, and each is marked when it is done."""
-    def one(table: str) -> None:
-        _step(wh, table, load_ts)
-        _mark(wh, table, load_ts, digests or {})
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(one, tables))
-
-
 def last_applied(wh: Warehouse, table: str):
     return max(applied_loads(wh, table), default=None)
 
 
 def apply_new_loads(wh: Warehouse, loads: list, tables: list[str] = PER_LOAD_TABLES, digests: dict | None = None) -> list:
-    """Apply to each table, in order, the loads newer than its last applied one; returns the
-    loads that any table took."""
-    last = {t: last_applied(wh, t) for t in tables}
-    done = []
-    for load_ts in sorted(loads):
-        due = [t for t in tables if last[t] is None or load_ts > last[t]]
-        if due:
-            apply_load(wh, load_ts, due, digests)
-            done.append(load_ts)
-    return done
+    """Apply to each table, in order, the staged loads newer than its last applied one; returns
+    the loads that any table took. No table waits for another: each goes through its loads in a
+    thread of its own, and marks every load when it is done."""
+    def catch_up(table: str) -> list:
+        last = last_applied(wh, table)
+        due = [x for x in sorted(loads) if last is None or x > last]
+        for load_ts in due:
+            _step(wh, table, load_ts)
+            _mark(wh, table, load_ts, digests or {})
+        return due
+
+    with ThreadPoolExecutor(max_workers=len(PER_LOAD_TABLES)) as pool:
+        return sorted(set().union(*pool.map(catch_up, tables)))
 
 
 def rebuild_marts(wh: Warehouse, tables: list[str]) -> None:

@@ -53,15 +53,14 @@ class HadoopFS:
     or an object store alike)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self.root = jvm.org.apache.hadoop.fs.Path(path)
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.root = self._path(path)
         self.fs = self.root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def path(self, *parts: str):
         p = self.root
         for part in parts:
-            p = self._jvm.org.apache.hadoop.fs.Path(p, part)
+            p = self._path(p, part)
         return p
 
     def exists(self, p) -> bool:
@@ -131,6 +130,8 @@ class VersionedTable:
         self.partition_by = list(partition_by or [])
         self.key = list(key or [])
         self._fs = HadoopFS(spark, self.path)
+        #: Published versions found so far, each with whether it holds changes. They never alter.
+        self._known: dict[int, bool] = {}
 
     @property
     def name(self) -> str:
@@ -138,12 +139,11 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Published versions, oldest first."""
-        out = []
-        for child in self._fs.children():
-            if child.startswith("v") and child[1:].isdigit():
-                if self._fs.exists(self._fs.path(child, MARKER)):
-                    out.append(int(child[1:]))
-        return sorted(out)
+        for name in self._fs.names():
+            if name.startswith("v") and name[1:].isdigit() and int(name[1:]) not in self._known:
+                if self._fs.exists(self._fs.path(name, MARKER)):
+                    self._known[int(name[1:])] = self._fs.exists(self._fs.path(name, CHANGES))
+        return sorted(self._known)
 
     def current_version(self) -> int | None:
         v = self.versions()
@@ -173,7 +173,7 @@ class VersionedTable:
         layers: list[int] = []
         for v in reversed([v for v in self.versions() if v <= version]):
             layers.insert(0, v)
-            if not self._fs.exists(self._fs.path(f"v{v:06d}", CHANGES)):
+            if not self._known[v]:
                 break
         return layers
 
@@ -297,9 +297,12 @@ class Warehouse:
         self.schemas = schemas
         self.partitions = partitions or {}
         self.keys = keys or {}
+        self._tables: dict[str, VersionedTable] = {}
 
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", self.schemas[name], key=self.keys.get(name))
+        if name not in self._tables:
+            self._tables[name] = VersionedTable(self.spark, f"{self.root}/{name}", self.schemas[name], key=self.keys.get(name))
+        return self._tables[name]
 
     def partitioned(self, name: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/{name}", self.schemas[name],
