@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrack.operators.scd2 import scd2_apply
-from reeltrack.plans import diagnostics, ingest, marts, profiles, raw, refresh, reports, responses, series
+from reeltrack.plans import diagnostics, forecast, ingest, marts, profiles, raw, refresh, reports, responses, series
 from reeltrack.session import new_state_dir
 from reeltrack.sinks.versioned import PublishError
-from reeltrack.sources.landings import all_loads, load_landings
+from reeltrack.sources.landings import all_loads, load_landings, read_records_json
 
 
 def _l(spark: SparkSession, root: str):
@@ -238,6 +238,40 @@ def movie_person_pairs(spark: SparkSession, root: str) -> DataFrame:
     return reports.movie_person_pairs(marts.bridge_movie_credits(_l(spark, root).credits))
 
 
+def movie_financials(spark: SparkSession, root: str) -> DataFrame:
+    """Per movie: last known budget, revenue and runtime, profit, return and growth."""
+    ld = _l(spark, root)
+    return reports.movie_financials(raw.raw_movies(ld.listing, ld.details))
+
+
+def collaborations(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of people credited on the same movie, with the movies they share."""
+    credits = _l(spark, root).credits
+    return reports.collaborations(marts.bridge_movie_credits(credits), marts.dim_people(credits))
+
+
+def movie_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One nested document per movie, written as JSON lines and read back."""
+    ld = _l(spark, root)
+    profiled = reports.movie_profiles(
+        marts.dim_movies(ld.listing), marts.bridge_movie_genres(ld.listing), marts.ref_genres_with_ordinal(ld.genre_lists),
+        marts.bridge_movie_credits(ld.credits), marts.dim_people(ld.credits))
+    path = new_state_dir(spark, "movie_profiles")
+    profiled.write.json(path, ignoreNullFields=False)
+    return read_records_json(spark, path, profiled.schema)
+
+
+def popularity_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed movie's popularity at the next load, with a backtest on the latest one. The
+    backtest's error is written beside the forecasts."""
+    path = new_state_dir(spark, "popularity_forecast")
+    forecasts = forecast.popularity_forecast(raw.listed_movies(_l(spark, root).listing))
+    forecasts.write.parquet(f"{path}/forecasts")
+    written = spark.read.schema(forecasts.schema).parquet(f"{path}/forecasts")
+    forecast.forecast_errors(written).write.json(f"{path}/errors")
+    return written
+
+
 # Keyed responses -------------------------------------------------------------------------
 
 def fetch_rejects(spark: SparkSession, root: str) -> DataFrame:

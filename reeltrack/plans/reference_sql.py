@@ -300,6 +300,38 @@ FROM bridge_movie_credits WHERE movie_id IS NOT NULL AND person_id IS NOT NULL G
 
 # Responses -------------------------------------------------------------------------------
 
+MOVIE_FINANCIALS = f"""WITH rm AS ({RAW_MOVIES}), known AS (
+  SELECT movie_id,
+         list(title ORDER BY loaded_at)[-1] AS title,
+         (list(budget ORDER BY loaded_at) FILTER (WHERE budget > 0))[-1] AS budget,
+         (list(revenue ORDER BY loaded_at) FILTER (WHERE revenue > 0))[-1] AS revenue,
+         (list(runtime ORDER BY loaded_at) FILTER (WHERE runtime > 0))[-1] AS runtime,
+         (list(revenue ORDER BY loaded_at) FILTER (WHERE revenue > 0))[1] AS first_revenue
+  FROM rm GROUP BY movie_id)
+SELECT *, revenue - first_revenue AS revenue_growth, revenue - budget AS profit, revenue / budget AS return_ratio FROM known"""
+
+COLLABORATIONS = f"""WITH {BRIDGE_MOVIE_CREDITS_CTES}, {DIM_PEOPLE_CTES.replace(ENTRIES_CTE + ', ', '')}
+SELECT a.person_id AS person_a, b.person_id AS person_b,
+       (SELECT person_name FROM dim_people d WHERE d.person_id = a.person_id) AS name_a,
+       (SELECT person_name FROM dim_people d WHERE d.person_id = b.person_id) AS name_b,
+       count(DISTINCT a.movie_id) AS movies
+FROM bridge_movie_credits a JOIN bridge_movie_credits b ON a.movie_id = b.movie_id AND a.person_id < b.person_id
+GROUP BY a.person_id, b.person_id"""
+
+MOVIE_PROFILES = f"""WITH {DIM_MOVIES_CTES}, {BRIDGE_MOVIE_GENRES_CTES}, {_REF_WITH_ORDINAL}, {BRIDGE_MOVIE_CREDITS_CTES},
+{DIM_PEOPLE_CTES.replace(ENTRIES_CTE + ', ', '')},
+names AS (SELECT * FROM ref_ordinal QUALIFY row_number() OVER (PARTITION BY genre_id ORDER BY ord) = 1),
+credits AS (SELECT c.*, p.person_name FROM bridge_movie_credits c LEFT JOIN dim_people p USING (person_id))
+SELECT movie_id, title, release_date, popularity, popularity_change_since_last,
+       ifnull((SELECT list(n.genre_name ORDER BY n.genre_id) FROM bridge_movie_genres b JOIN names n USING (genre_id)
+               WHERE b.movie_id = d.movie_id AND n.genre_name IS NOT NULL), []) AS genres,
+       ifnull((SELECT list(row(person_id, person_name, character_name) ORDER BY cast_order NULLS LAST, credit_id)
+               FROM credits c WHERE c.movie_id = d.movie_id AND credit_type = 'CAST'), []) AS cast_members,
+       ifnull((SELECT list(row(person_id, person_name, department, job) ORDER BY credit_id)
+               FROM credits c WHERE c.movie_id = d.movie_id AND credit_type = 'CREW'), []) AS crew_members
+FROM dim_movies d"""
+
+
 def _distinct_requests(table: str) -> str:
     return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at) = 1)"
 

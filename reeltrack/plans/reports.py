@@ -155,3 +155,61 @@ def movie_person_pairs(bridge: DataFrame) -> DataFrame:
                  F.max(F.coalesce(F.col("credit_type") == "CAST", F.lit(False))).alias("in_cast"),
                  F.max(F.coalesce(F.col("credit_type") == "CREW", F.lit(False))).alias("in_crew"),
                  F.array_sort(F.collect_set(F.when(F.col("credit_type") == "CREW", F.col("job")))).alias("jobs")))
+
+
+def movie_financials(raw_movies: DataFrame) -> DataFrame:
+    """Per movie, budget, revenue and runtime from the latest load that knew each of them, with
+    profit, return and revenue growth. Values of 0 or less are unknown, as null is."""
+    at = lambda c: F.when(F.col(c) > 0, F.col("loaded_at"))
+    last = raw_movies.groupBy("movie_id").agg(
+        F.max_by("title", "loaded_at").alias("title"),
+        *(F.max_by(c, at(c)).cast("bigint").alias(c) for c in ("budget", "revenue", "runtime")),
+        F.min_by("revenue", at("revenue")).cast("bigint").alias("first_revenue"))
+    return last.select("*", (F.col("revenue") - F.col("first_revenue")).alias("revenue_growth"),
+                       (F.col("revenue") - F.col("budget")).alias("profit"),
+                       (F.col("revenue") / F.col("budget")).alias("return_ratio"))
+
+
+#: People of one movie that a task pairs with all others of that movie.
+PAIRED_PEOPLE = 500
+
+
+def collaborations(bridge: DataFrame, dim_people: DataFrame) -> DataFrame:
+    """Every pair of people credited on the same movie, with the number of movies they share.
+
+    A movie's people are dealt into parts of about ``PAIRED_PEOPLE``, and each part meets all
+    people of the movie, so a movie with very many credits is paired by many tasks. Names travel with the
+    ids: the pairs far outnumber the people, and need no join of their own.
+    """
+    credited = bridge.where("movie_id is not null and person_id is not null").select("movie_id", "person_id").distinct()
+    parts = credited.groupBy("movie_id").agg(F.ceil(F.count("*") / PAIRED_PEOPLE).cast("int").alias("parts"))
+    people = (credited.join(parts, "movie_id")
+              .join(dim_people.select("person_id", F.col("person_name").alias("name")), "person_id", "left"))
+    side = lambda s, part: people.select("movie_id", part.alias("part"), F.col("person_id").alias(f"person_{s}"), F.col("name").alias(f"name_{s}"))
+    a = side("a", F.pmod(F.xxhash64("person_id"), F.col("parts")).cast("int"))
+    b = side("b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return (a.join(b, ["movie_id", "part"]).where("person_a < person_b")
+            .groupBy("person_a", "person_b", "name_a", "name_b").agg(F.count("*").alias("movies")))
+
+
+def movie_profiles(dim_movies: DataFrame, bridge_genres: DataFrame, ref_with_ordinal: DataFrame,
+                   bridge_credits: DataFrame, dim_people: DataFrame) -> DataFrame:
+    """One nested document per movie: its trend, genre names, cast and crew. Movies without any
+    of these have empty lists."""
+    names = ref_with_ordinal.groupBy("genre_id").agg(F.min_by("genre_name", "ordinal").alias("genre_name")).where("genre_name is not null")
+    genres = (bridge_genres.join(names, "genre_id").groupBy("movie_id")
+              .agg(F.sort_array(F.collect_list(F.struct("genre_id", "genre_name"))).alias("g")))
+    # Sorted by the leading fields, which the documents leave out.
+    cast = F.struct(F.col("cast_order").isNull().alias("unplaced"), "cast_order", "credit_id", "person_id", "person_name", "character_name")
+    crew = F.struct("credit_id", "person_id", "person_name", "department", "job")
+    entries = lambda kind, entry: F.sort_array(F.collect_list(F.when(F.col("credit_type") == kind, entry)))
+    credits = (bridge_credits.join(dim_people.select("person_id", "person_name"), "person_id", "left")
+               .groupBy("movie_id").agg(entries("CAST", cast).alias("cast"), entries("CREW", crew).alias("crew")))
+    fields = lambda column, *names: F.coalesce(
+        F.transform(column, lambda e: F.struct(*(e[n].alias(n) for n in names))), F.array())
+    return (dim_movies.select("movie_id", "title", "release_date", "popularity", "popularity_change_since_last")
+            .join(genres, "movie_id", "left").join(credits, "movie_id", "left")
+            .select("movie_id", "title", "release_date", "popularity", "popularity_change_since_last",
+                    F.coalesce(F.col("g.genre_name"), F.array().cast("array<string>")).alias("genres"),
+                    fields("cast", "person_id", "person_name", "character_name").alias("cast_members"),
+                    fields("crew", "person_id", "person_name", "department", "job").alias("crew_members")))

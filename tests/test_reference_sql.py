@@ -74,10 +74,12 @@ REPORTS = ["check_not_null", "check_unique", "check_relationship", "default_sums
            "person_conflicts", "release_date_rejects", "dropped_movies", "fetch_plan", "credit_changes",
            "lookup_scan", "paged_scan", "movie_metric_series", "person_metric_series", "genre_pair_churn", "genre_load_series",
            "listing_churn", "version_stats", "genre_list_history", "snapshot_delta", "dim_movies_as_of",
-           "dim_people_as_of", "batch_profile", "genre_rename_impact", "movie_popularity_percentiles_exact"]
+           "dim_people_as_of", "batch_profile", "genre_rename_impact", "movie_popularity_percentiles_exact",
+           "movie_financials", "collaborations", "movie_profiles"]
 
 
-@pytest.mark.parametrize("name", ["genre_rename_impact", "movie_popularity_percentiles_exact"])
+@pytest.mark.parametrize("name", ["genre_rename_impact", "movie_popularity_percentiles_exact", "movie_financials",
+                                  "collaborations", "movie_profiles"])
 def test_newer_reports_on_clean_landings(spark, sf001, name):
     got = rows_of(getattr(jobs, name)(spark, sf001))
     assert got and got == sql_rows(duck(sf001), getattr(sql, name.upper()))
