@@ -29,6 +29,8 @@ RAW_SCHEMAS = {
     "response_quarantine": schemas.QUARANTINE,
     "fetch_rejects": schemas.REJECTS,
     "ingest_report": schemas.INGEST_REPORT,
+    "live_report": schemas.LIVE_REPORT,
+    "live_runs": schemas.LIVE_RUNS,
 }
 
 

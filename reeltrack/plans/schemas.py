@@ -76,3 +76,5 @@ QUARANTINE = ddl("table_name string, request_id bigint, load_ts timestamp_ntz, m
 REJECTS = ddl("endpoint string, load_ts timestamp_ntz, movie_id bigint, attempts bigint, "
               "last_status int, reason string, over_budget boolean")
 INGEST_REPORT = ddl("loaded_at timestamp_ntz, table_name string, row_count bigint, status string")
+LIVE_REPORT = ddl("loaded_at timestamp_ntz, table_name string, row_count bigint, rejects bigint, status string")
+LIVE_RUNS = ddl("loaded_at timestamp_ntz, status string")

@@ -13,7 +13,7 @@ Paged scan: the same rounds over page numbers. A failed page never stops the sca
 the remaining pages are fetched, the failed one is retried in the next round, and
 pages that fail every round are reported against an error budget.
 
-Before a further round both wait ``wait_seconds`` times the rounds done, so a service that
+Rounds end early when nothing is left to request. Before a further round both wait ``wait_seconds`` times the rounds done, so a service that
 answers with "too many requests" gets more time after each failure.
 """
 
@@ -68,6 +68,8 @@ def fetch_keys(spark: SparkSession, plan: DataFrame, call: Caller, out: str,
     rounds = []
     for r in range(1, max_rounds + 1):
         if r > 1:
+            if pending.isEmpty():
+                break
             time.sleep(wait_seconds * (r - 1))
         answered = call(pending)
         landed = answered.select(
@@ -91,13 +93,14 @@ def fetch_keys(spark: SparkSession, plan: DataFrame, call: Caller, out: str,
     return FetchResult(all_landed, rejects)
 
 
-def fetch_genres(spark: SparkSession, load_ts, call: Caller, out: str, max_rounds: int = 3,
-                 wait_seconds: float = 0.0) -> DataFrame:
-    """Fetch the genre list for one load, as rows of ``genre_lists``. Fails if no round got one.
-    The request has no movie, so its key is 0."""
-    plan = (spark.range(1).select(F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"), F.lit("genres").alias("endpoint"),
-                                  F.col("id").alias("movie_id"), F.lit("genre/movie/list").alias("path")))
-    answers = fetch_keys(spark, plan, call, out, max_rounds, max_failed=0, wait_seconds=wait_seconds).landed
+def fetch_genres(spark: SparkSession, loads: list, call: Caller, out: str, max_rounds: int = 3,
+                 wait_seconds: float = 0.0, strict: bool = True) -> DataFrame:
+    """Fetch the genre list for each of ``loads``, as rows of ``genre_lists``. If no round got one,
+    it fails, or gives no rows for that load where it isn't ``strict``. The request has no movie,
+    so its key is 0."""
+    plan = (spark.createDataFrame([(at,) for at in loads], "load_ts timestamp_ntz")
+            .select("load_ts", F.lit("genres").alias("endpoint"), F.lit(0).cast("long").alias("movie_id"), F.lit("genre/movie/list").alias("path")))
+    answers = fetch_keys(spark, plan, call, out, max_rounds, max_failed=0, strict=strict, wait_seconds=wait_seconds).landed
     body = F.from_json(F.col("body"), T.StructType([GENRE_LIST_SCHEMA["genres"]]))
     return (answers.filter(_usable(answers)).select("load_ts", "fetched_at", body["genres"].alias("genres"))
             .filter(F.col("genres").isNotNull()))
@@ -121,20 +124,26 @@ def _check_budget(rejects: DataFrame, group: list[str], budget: int) -> None:
                                   f"the first being {over.orderBy(*group).limit(10).collect()}")
 
 
-def scan_pages(spark: SparkSession, load_ts, call: Caller, out: str, first: int, last: int,
-               max_rounds: int = 5, max_failed_pages: int = 5, strict: bool = True,
-               wait_seconds: float = 0.0) -> FetchResult:
+def scan_pages(spark: SparkSession, load_ts, call: Caller, out: str, first: int, last: int, **how) -> FetchResult:
     """Fetch pages ``first..last`` (inclusive; one page is a valid range) of the ranked
-    listing for one load and land their records with fetch metadata."""
-    pages = (spark.range(first, last + 1).select(F.col("id").alias("page"))
-             .withColumn("load_ts", F.lit(load_ts).cast("timestamp_ntz"))
-             .withColumn("endpoint", F.lit("listing"))
+    listing for one load. ``how`` goes to :func:`fetch_pages`."""
+    pages = spark.range(first, last + 1).select(F.lit(load_ts).cast("timestamp_ntz").alias("load_ts"), F.col("id").alias("page"))
+    return fetch_pages(spark, pages, call, out, **how)
+
+
+def fetch_pages(spark: SparkSession, pages: DataFrame, call: Caller, out: str,
+                max_rounds: int = 5, max_failed_pages: int = 5, strict: bool = True,
+                wait_seconds: float = 0.0) -> FetchResult:
+    """Fetch listing ``pages`` (load_ts, page) and land their records with fetch metadata."""
+    pages = (pages.withColumn("endpoint", F.lit("listing"))
              .withColumn("path", F.concat(F.lit("movie/popular?page="), F.col("page").cast("string")))
              .withColumn("attempt", F.lit(1)))
     rounds = []
     pending = pages
     for r in range(1, max_rounds + 1):
         if r > 1:
+            if pending.isEmpty():
+                break
             time.sleep(wait_seconds * (r - 1))
         answered = call(pending)
         landed = answered.select(
@@ -143,8 +152,8 @@ def scan_pages(spark: SparkSession, load_ts, call: Caller, out: str, first: int,
         landed.write.mode("overwrite").parquet(f"{out}/pages/round={r}")
         this = spark.read.schema(landed.schema).parquet(f"{out}/pages/round={r}")
         rounds.append(this)
-        ok = this.filter(_page_ok()).select("page")
-        pending = pending.join(ok, "page", "left_anti").withColumn("attempt", F.lit(r + 1))
+        ok = this.filter(_page_ok()).select("load_ts", "page")
+        pending = pending.join(ok, ["load_ts", "page"], "left_anti").withColumn("attempt", F.lit(r + 1))
     landed = rounds[0]
     for df in rounds[1:]:
         landed = landed.unionByName(df)

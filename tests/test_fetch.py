@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltrack.plans.ingest import ingest_loads, raw_warehouse
-from reeltrack.plans.live_load import fetch_load
+from reeltrack.plans.live_load import fetch_loads
 from reeltrack.session import new_state_dir
 from reeltrack.sources import fetch
 from reeltrack.sources.service import http_caller
@@ -110,7 +110,7 @@ class Catalogue:
 
 def test_a_live_load_reaches_the_raw_tables(spark):
     call = http_caller(Catalogue, tasks=2, max_requests_per_second=1000)
-    landed = fetch_load(spark, T0, call, new_state_dir(spark, "test-live"), last_page=2, wait_seconds=0)
+    landed = fetch_loads(spark, [(T0, 2)], call, new_state_dir(spark, "test-live"), wait_seconds=0)
     root = new_state_dir(spark, "test-live-raw")
     report = ingest_loads(spark, root, landed, [T0])
     assert {r["table_name"]: r["row_count"] for r in report} == {
