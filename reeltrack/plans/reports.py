@@ -79,18 +79,15 @@ def genre_popularity_summary(bridge: DataFrame, dim_movies: DataFrame, ref_with_
 def person_filmography(bridge: DataFrame, dim_movies: DataFrame, dim_people: DataFrame) -> DataFrame:
     """Per credited person: credits by type, distinct movies and the summed current
     popularity of those movies, each movie once however many credits it holds."""
-    credits = bridge.filter(F.col("person_id").isNotNull())
-    counts = credits.groupBy("person_id").agg(
-        F.count_if(F.col("credit_type") == "CAST").alias("cast_credits"),
-        F.count_if(F.col("credit_type") == "CREW").alias("crew_credits"))
-    pairs = credits.filter(F.col("movie_id").isNotNull()).select("person_id", "movie_id").distinct()
-    films = (pairs.join(dim_movies.select("movie_id", "popularity"), "movie_id", "left")
-             .groupBy("person_id").agg(F.count(F.lit(1)).alias("movies"),
-                                       F.sum("popularity").alias("sum_movie_popularity")))
-    return (counts.join(films, "person_id", "left")
-            .join(dim_people.select("person_id", "person_name"), "person_id", "left")
-            .select("person_id", "person_name", "cast_credits", "crew_credits",
-                    F.coalesce(F.col("movies"), F.lit(0)).alias("movies"), "sum_movie_popularity"))
+    of_type = lambda kind: F.count_if(F.col("credit_type") == kind)
+    films = (bridge.filter(F.col("person_id").isNotNull()).groupBy("person_id", "movie_id")
+             .agg(of_type("CAST").alias("cast_credits"), of_type("CREW").alias("crew_credits"))
+             .join(dim_movies.select("movie_id", "popularity"), "movie_id", "left"))
+    people = films.groupBy("person_id").agg(
+        F.sum("cast_credits").alias("cast_credits"), F.sum("crew_credits").alias("crew_credits"),
+        F.count("movie_id").alias("movies"), F.sum("popularity").alias("sum_movie_popularity"))
+    return (people.join(dim_people.select("person_id", "person_name"), "person_id", "left")
+            .select("person_id", "person_name", "cast_credits", "crew_credits", "movies", "sum_movie_popularity"))
 
 
 def department_job_counts(bridge: DataFrame) -> DataFrame:

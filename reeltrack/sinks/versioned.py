@@ -313,11 +313,15 @@ class Warehouse:
             return self.partitioned(name).read()
         return self.table(name).read()
 
-    def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
+    def register_views(self, names: list[str] | None = None, prefix: str = "", upper_case: bool = False) -> list[str]:
         """Name each table's current version as a temporary view (``prefix + name``),
-        so SQL can read it by name; re-registering after a publish repoints the view."""
+        so SQL can read it by name; re-registering after a publish repoints the view.
+        ``upper_case`` names the columns as tools that fold unquoted names expect them."""
         registered = []
         for name in names or list(self.schemas):
-            self.read(name).createOrReplaceTempView(prefix + name)
+            table = self.read(name)
+            if upper_case:
+                table = table.toDF(*map(str.upper, table.columns))
+            table.createOrReplaceTempView(prefix + name)
             registered.append(prefix + name)
         return registered

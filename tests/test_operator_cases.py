@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltrack.functions.dates import lenient_date
 from reeltrack.operators.quality import check_relationship, check_unique
 from reeltrack.operators.upsert import key_problems, upsert
-from reeltrack.plans import diagnostics, marts, raw, responses
+from reeltrack.plans import diagnostics, marts, raw, reports, responses
 from reeltrack.sources.landings import GENRE_LIST_SCHEMA, LISTING_SCHEMA, RESPONSE_SCHEMA
 
 T0 = datetime(2026, 1, 5, 6, 0)
@@ -168,3 +168,32 @@ def test_arrival_numbering_across_page_blocks(spark):
     counts = {p: p % 3 + 1 for p in range(1, 40)}
     want = {p: sum(counts[q] for q in range(1, p)) for p in counts}
     assert got == want
+
+
+def test_filmography_counts_each_movie_once(spark):
+    bridge = spark.createDataFrame(
+        [(1, 10, "CAST"), (1, 10, "CREW"), (1, 10, "CREW"), (1, 20, "CAST"), (2, None, "CREW"), (2, 30, "CAST"), (None, 10, "CAST")],
+        "person_id long, movie_id long, credit_type string")
+    movies = spark.createDataFrame([(10, 5.0), (20, 2.5)], "movie_id long, popularity double")
+    people = spark.createDataFrame([(1, "Ann")], "person_id long, person_name string")
+    got = sorted(tuple(r) for r in reports.person_filmography(bridge, movies, people).collect())
+    assert got == [(1, "Ann", 2, 2, 2, 7.5), (2, None, 1, 1, 1, None)]
+
+
+def test_collaborations_of_a_large_movie_are_whole(spark):
+    # More people than one part holds, so several parts meet the whole movie.
+    n = 2 * reports.PAIRED_PEOPLE + 3
+    bridge = spark.range(n).selectExpr("id AS person_id", "7L AS movie_id").unionByName(
+        spark.createDataFrame([(0, 8), (1, 8), (1, 8), (None, 8), (2, None)], "person_id long, movie_id long"))
+    people = spark.createDataFrame([(0, "Ann"), (1, "Ann")], "person_id long, person_name string")
+    got = reports.collaborations(bridge, people)
+    assert got.count() == n * (n - 1) // 2
+    assert [tuple(r) for r in got.where("movies > 1").collect()] == [(0, 1, "Ann", "Ann", 2)]
+
+
+def test_financials_outlast_a_failed_request(spark):
+    rows = [(1, "a", 0, 50, 90, "2026-01-01"), (1, "b", 100, 150, None, "2026-01-08"), (1, None, None, None, None, "2026-01-15"),
+            (2, "c", 10, -1, 0, "2026-01-01")]
+    raw_movies = spark.createDataFrame(rows, "movie_id long, title string, budget long, revenue long, runtime long, loaded_at string")
+    got = sorted(tuple(r) for r in reports.movie_financials(raw_movies).collect())
+    assert got == [(1, None, 100, 150, 90, 50, 100, 50, 1.5), (2, "c", 10, None, None, None, None, None, None)]

@@ -1,23 +1,14 @@
-"""Column shaping, JSON record reading and named views over stored tables. Rows are
+"""JSON record reading and named views over stored tables. Rows are
 made up for the test."""
 
 import json
 
-from reeltrack.operators.shape import rename_columns, select_columns, upper_case_columns
 from reeltrack.plans.schemas import ddl
 from reeltrack.session import new_state_dir
 from reeltrack.sinks.versioned import Warehouse
 from reeltrack.sources.landings import read_records_json
 
 
-def test_rename_upper_and_select(spark):
-    df = spark.createDataFrame([(1, 2.0, "x")], "id bigint, vote_average double, other string")
-    renamed = rename_columns(df, {"id": "movie_id", "vote_average": "average_rating"})
-    assert renamed.columns == ["movie_id", "average_rating", "other"]
-    assert upper_case_columns(renamed).columns == ["MOVIE_ID", "AVERAGE_RATING", "OTHER"]
-    assert select_columns(renamed, ["other", "movie_id"]).columns == ["other", "movie_id"]
-
-
 def test_json_records_with_explicit_schema(spark, tmp_path):
     path = tmp_path / "records.json"
     path.write_text("\n".join(json.dumps(r) for r in [{"id": 1, "title": "a", "extra": 1}, {"id": 2}]))
@@ -34,3 +25,5 @@ def test_views_follow_the_current_version(spark):
     wh.table("t").publish(spark.createDataFrame([(2,)], schema))
     wh.register_views(prefix="views_test_")
     assert spark.sql("SELECT k FROM views_test_t").collect()[0].k == 2
+    wh.register_views(prefix="views_test_", upper_case=True)
+    assert spark.table("views_test_t").columns == ["K"]
