@@ -4,7 +4,8 @@ Texts are turned into templates: numbers, units of measure and names become plac
 their type, other words lose case and outer punctuation. Windows of consecutive template words
 are joined by hash between documents and benchmark items. A match counts if its slots are
 consistent: two slots filled alike in the question are filled alike in the document, and two
-filled differently differ there too.
+filled differently differ there too. Windows of the words themselves are joined beside the
+templates, so a verbatim copy is found however many numbers, names and units it holds.
 """
 
 from __future__ import annotations
@@ -62,44 +63,60 @@ def _pattern(own: np.ndarray, slot: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(bytes(filled.index(v) for v in filled)) >> 1 if filled else 0
 
 
-def _template_windows(df: DataFrame, key: str, widths: list[int], least_plain: int, cells=None) -> DataFrame:
-    """key, hash and pattern of the template windows, of those alone whose cell is marked."""
-    names = [key, "window", "pattern"]
+def _readings(template: np.ndarray, slot: np.ndarray, own: np.ndarray, at: np.ndarray, width: int,
+              least_plain: int) -> Iterator[tuple[np.ndarray, np.ndarray, int | None]]:
+    """The ways to read the windows at ``at``: their hashes, which of them count, and how many words
+    lie before the first that may be a slot (None if none may)."""
+    total = np.r_[0, np.cumsum(~slot)]
+    plain = total[at + width] - total[at]
+    yield windows(own, width, _BASE)[at], np.ones(len(at), bool), None
+    typed = windows(template, width, _BASE)[at]
+    yield typed, plain >= least_plain, 0
+    # After a heading or a list mark, a question's first word looks like a name. So it also counts as itself.
+    yield typed + own[at] - template[at], (template[at] == NAME) & (plain + 1 >= least_plain), 1
+
+
+def _windows(df: DataFrame, key: str, widths: list[int], least_plain: int, cells=None) -> DataFrame:
+    """key, place, hash and pattern of the windows in all readings, of those alone whose cell is
+    marked. The pattern of a window of exact words is -1."""
+    names = [key, "place", "window", "pattern"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, marked = Memo(_word), cells.value if cells else None
         for keys, texts in text_groups(batches, key):
             template, slot, own, counts = _templates(texts, memo)
-            plain = np.r_[0, np.cumsum(~slot)]
             for width in widths:
-                at, text, _ = window_places(counts, width)
+                at, text, place = window_places(counts, width)
                 if width != widths[0] and marked is None:  # short texts count as one window
-                    at, text = at[counts[text] == width], text[counts[text] == width]
-                hashes = windows(template, width, _BASE)[at] + np.uint64(width)
-                hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-                keep = plain[at + width] - plain[at] >= min(least_plain, width)
-                if marked is not None:
-                    cell = (hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
-                    keep &= (marked[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
-                at, text, hashes = at[keep], text[keep], hashes[keep]
-                patterns = [_pattern(own[a : a + width], slot[a : a + width]) for a in at.tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array([keys[t] for t in text.tolist()], pa.int64()), pa.array(hashes.view(np.int64)),
-                                                  pa.array(patterns, pa.int64())], names)
+                    whole = counts[text] == width
+                    at, text, place = at[whole], text[whole], place[whole]
+                for hashes, keep, first in _readings(template, slot, own, at, width, least_plain):
+                    hashes = hashes + np.uint64(width)
+                    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+                    if marked is not None:
+                        cell = (hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+                        keep = keep & (marked[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
+                    patterns = [-1 if first is None else _pattern(own[a + first : a + width], slot[a + first : a + width]) for a in at[keep].tolist()]
+                    yield pa.RecordBatch.from_arrays([pa.array([keys[t] for t in text[keep].tolist()], pa.int64()), pa.array(place[keep], pa.int64()),
+                                                      pa.array(hashes[keep].view(np.int64)), pa.array(patterns, pa.int64())], names)
 
-    return df.select(F.col(key).cast("long").alias(key), "text").mapInArrow(each, f"{key} long, window long, pattern long")
+    return df.select(F.col(key).cast("long").alias(key), "text").mapInArrow(each, f"{key} long, place long, window long, pattern long")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 13, least_plain: int = 8) -> DataFrame:
     """doc_id, item_id and n_windows for every document (``doc_id``, ``text``) that holds part of
     a benchmark item (``item_id``, ``text``): at least one window of ``width`` words that agrees.
+    ``n_windows`` counts the item's windows that do.
 
-    A window needs ``least_plain`` words that are no placeholders. An item shorter than ``width``
-    is one window of its own; with fewer than ``least_plain`` words it can't be told from chance
-    and is left out. Null and empty texts match nothing, and rows without an id are left out.
+    A window agrees if its words do, apart from case and outer punctuation, or if its template
+    does; a template needs ``least_plain`` words that are no placeholders, as fewer can't be told
+    from chance. An item shorter than ``width`` is one window of its own, whatever its length: an
+    item of one word is found wherever that word stands. Null and empty texts match nothing, and
+    rows without an id are left out.
     """
     sc = docs.sparkSession.sparkContext
-    widths = [width, *range(width - 1, least_plain - 1, -1)]
-    asked = stage(_template_windows(benchmark.where("item_id is not null"), "item_id", widths, least_plain).distinct(), "benchmark-windows")
+    widths = [*range(width, 0, -1)]
+    asked = stage(_windows(benchmark.where("item_id is not null"), "item_id", widths, least_plain).distinct(), "benchmark-windows")
     cell = F.shiftrightunsigned("window", 64 - _FILTER_BITS)
     marked = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
     bytes_ = asked.groupBy(F.shiftright(cell, 3).alias("byte")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), cell.bitwiseAND(F.lit(7)).cast("int"))).alias("bits"))
@@ -107,8 +124,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 13, le
         marked[row.byte] = row.bits
     # Documents are asked for the lengths that occur. The filter's size is fixed, so it may be broadcast.
     short = benchmark.select(F.size(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))).alias("n"))
-    used = [width, *sorted(r.n for r in short.where((F.col("n") >= least_plain) & (F.col("n") < width)).distinct().collect())]
-    found = _template_windows(docs.where("doc_id is not null"), "doc_id", used, least_plain, sc.broadcast(marked))
-    # One document's repeats of a window are one row, so a window counts once a document and item.
-    return (found.distinct().join(asked, ["window", "pattern"]).groupBy("doc_id", "item_id")
-            .agg(F.count("*").alias("n_windows")))
+    used = [width, *sorted(r.n for r in short.where((F.col("n") > 0) & (F.col("n") < width)).distinct().collect())]
+    found = _windows(docs.where("doc_id is not null"), "doc_id", used, least_plain, sc.broadcast(marked))
+    # An item's window counts once a document, however often and in whichever reading it is found.
+    return (found.select("doc_id", "window", "pattern").distinct().join(asked, ["window", "pattern"])
+            .select("doc_id", "item_id", "place").distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("n_windows")))

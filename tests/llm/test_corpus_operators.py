@@ -165,6 +165,24 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark, nothing):
     assert decontamination.benchmark_matches(nothing, bench).count() == 0
 
 
+def test_verbatim_benchmark_items_are_found_whatever_their_words(spark):
+    items = ["Who wrote the novel Pride and Prejudice, first published in London in 1813?",
+             "Find the mean of 12, 15, 18, 21, 24, 27, 30, 33 and 36.", "Name the capital of Peru.",
+             "Which green river walks slowly under old stone bridges?"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{_prose(i, 20)} {before}{item} {_prose(i + 9, 20)}" for i, item in enumerate(items) for before in ("", "end. ", "A Heading\n", "3) ")]
+    changed = "A Heading\nWhich green river walks slowly under old stone bridges in 1900?"
+    docs = spark.createDataFrame(list(enumerate([*texts, _prose(50, 60), changed])), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.n_windows for r in decontamination.benchmark_matches(docs, bench).collect()}
+    assert got == {(i, i // 4): max(1, len(items[i // 4].split()) - 12) for i in range(16)} | {(17, 3): 1}
+
+
+def test_template_of_an_item_is_found_below_a_heading(spark):
+    bench = spark.createDataFrame([(1, "Which old farmer sold 12 ripe apples at the green market?")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "A Heading\nWhich old farmer sold 15 ripe apples at the green market?")], "doc_id long, text string")
+    assert decontamination.benchmark_matches(docs, bench).count() == 1
+
+
 def test_rules_tell_junk_without_labels(spark, nothing):
     junk = [" ".join(w + "***" for w in _letters(i, 80)) for i in range(20)]
     rows = list(enumerate([" ".join(_letters(100 + i, 90)) + "." for i in range(80)] + junk + [None, ""]))
