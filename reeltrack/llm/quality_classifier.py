@@ -1,8 +1,9 @@
 """A text-quality classifier: a linear support vector machine on naive Bayes features.
 
-A text is described by which n-grams occur in it, up to three words long. Words enter by their
-shape (runs of small letters, capitals, digits and each other sign) and by whether they repeat
-the word before, so that the features speak of form in any language. Each n-gram's indicator
+A text is described by which n-grams occur in it, up to three words long, in two readings. One
+takes the words themselves, without case and outer punctuation, and speaks of content. The other
+takes their shape (runs of small letters, capitals, digits and each other sign) and whether they
+repeat the word before, and speaks of form in any language. Each n-gram's indicator
 is scaled by its log-count ratio between good and bad training texts, and a hinge-loss model is
 fitted to the scaled indicators by dual coordinate descent. A logistic curve, fitted on
 training rows that the model has not seen, turns its margin into a probability.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from reeltrack.llm.words import Memo, look_up, text_groups, window_places, windows
 
 #: N-grams are numbered by a hash of so many bits.
-BITS = 18
+BITS = 22
 LONGEST = 3
 _BASE = 0x9E3779B97F4A7C15
 _CLASSES = bytes(ord("a") if 97 <= c < 123 or c > 127 else ord("A") if 65 <= c < 91 else ord("0") if 48 <= c < 58 else c
@@ -31,10 +32,12 @@ _CLASSES = bytes(ord("a") if 97 <= c < 123 or c > 127 else ord("A") if 65 <= c <
 
 
 def _form(word: bytes) -> int:
-    """The word's shape in the upper half of the number, the word itself in the lower."""
+    """The word's shape in the upper half of the number, its letters in the lower."""
     kinds = word.translate(_CLASSES)
     shape = bytes(c for c, before in zip(kinds, b"\n" + kinds) if c != before)
-    return (xxhash.xxh3_64_intdigest(shape) >> 32 << 32) | (xxhash.xxh3_64_intdigest(word) & 0xFFFFFFFF)
+    text = word.decode().lower()
+    bare = text.strip(".,;:!?\"'`()[]{}<>|*#&%$") or text
+    return (xxhash.xxh3_64_intdigest(shape) >> 32 << 32) | (xxhash.xxh3_64_intdigest(bare) & 0xFFFFFFFF)
 
 
 def ngrams(texts: list[bytes], memo: Memo) -> tuple[np.ndarray, np.ndarray]:
@@ -43,13 +46,15 @@ def ngrams(texts: list[bytes], memo: Memo) -> tuple[np.ndarray, np.ndarray]:
     repeats = np.zeros(len(forms), np.uint64)
     repeats[1:] = forms[1:] == forms[:-1]
     repeats[(np.cumsum(counts) - counts)[counts > 0]] = 0
-    values = (forms >> np.uint64(32)) * np.uint64(2) + repeats + np.uint64(1)
+    shapes = (forms >> np.uint64(32)) * np.uint64(2) + repeats + np.uint64(1)
+    words = (forms & np.uint64(0xFFFFFFFF)) + np.uint64(1 << 34)  # larger than any shape's number
     found = []
     for n in range(1, LONGEST + 1):
         at, text, _ = window_places(counts, n)
-        mixed = (windows(values, n, _BASE)[at] + np.uint64(n)) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
-        found.append(text.astype(np.int64) << BITS | (mixed >> np.uint64(64 - BITS)).astype(np.int64))
+        for values in (shapes, words):
+            mixed = (windows(values, n, _BASE)[at] + np.uint64(n)) * np.uint64(0xBF58476D1CE4E5B9)
+            mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+            found.append(text.astype(np.int64) << BITS | (mixed >> np.uint64(64 - BITS)).astype(np.int64))
     both = np.unique(np.concatenate(found))
     return both >> BITS, both & ((1 << BITS) - 1)
 
@@ -131,8 +136,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, c
     if good.all() or not good.any():
         share = (good.sum() + 0.5) / (len(good) + 1)
         return QualityModel(np.zeros(size), 0.0, 1.0, float(np.log(share / (1 - share))))
-    count = lambda kind: 1 + np.bincount(np.concatenate([r for r, g in zip(rows, good) if g == kind]), minlength=size)
-    with_, without = count(True), count(False)
+    with_, without = np.ones(size), np.ones(size)
+    for row, kind in zip(rows, good):
+        (with_ if kind else without)[row] += 1  # a row holds each number once
     ratio = np.log(with_ / with_.sum()) - np.log(without / without.sum())
     ratio[(with_ == 1) & (without == 1)] = 0
     held = np.arange(len(rows)) % 5 == 0
