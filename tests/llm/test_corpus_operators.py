@@ -248,6 +248,24 @@ def test_personal_data(spark, nothing):
     assert pii.personal_data(nothing).count() == 0
 
 
+def test_names_without_title_and_long_secrets_are_found(spark):
+    # Invented people and an invented key of 300 signs.
+    key = "".join(random.Random(4).choices("abcdefghijkLMNOPQRSTUV0123456789", k=300))
+    text = f'Yesterday Alice Johnson met Pedro de la Cruz and Dr. Quill at the River Bank. Mail a.b@mail.example.com, token = "{key}"'
+    rows = spark.createDataFrame([(i, text) for i in range(30)], "doc_id long, text string")
+    got = {(s.kind, text[s.start : s.end]) for r in pii.personal_data(rows).collect() for s in r.spans}
+    assert got == {("person", "Alice Johnson"), ("person", "Pedro de la Cruz"), ("person", "Dr. Quill"), ("email", "a.b@mail.example.com"), ("secret", key)}
+
+
+def test_trusted_spans_show_which_labelers_are_reliable():
+    secret, yes = pii.KINDS.index("secret"), pii.YES
+    code = lambda *labelers: pii._code([yes if j in labelers else pii.ABSTAIN for j in range(pii.N_LABELERS)])
+    announced = (secret, code(2))
+    proposals = {announced: 20, (secret, code(0)): 80}
+    assert pii.accepted_patterns(proposals) == set()
+    assert pii.accepted_patterns(proposals | {(0, -code(0, 2)): 100}) == {announced}
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
 
 
