@@ -83,7 +83,7 @@ def _windows(df: DataFrame, key: str, widths: list[int], least_plain: int, cells
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, marked = Memo(_word), cells.value if cells else None
-        for keys, texts in text_groups(batches, key):
+        for keys, texts in text_groups(batches, key, group_bytes=1 << 20):
             template, slot, own, counts = _templates(texts, memo)
             for width in widths:
                 at, text, place = window_places(counts, width)

@@ -26,6 +26,8 @@ from reeltrack.llm.words import Memo, look_up, text_groups, window_places, windo
 #: N-grams are numbered by a hash of so many bits.
 BITS = 22
 LONGEST = 3
+# Each word is part of six n-grams, so the groups of texts are small.
+_GROUP_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _CLASSES = bytes(ord("a") if 97 <= c < 123 or c > 127 else ord("A") if 65 <= c < 91 else ord("0") if 48 <= c < 58 else c
                  for c in range(256))
@@ -120,7 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, c
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = Memo(_form)
-        for quality, texts in text_groups(batches, "quality"):
+        for quality, texts in text_groups(batches, "quality", group_bytes=_GROUP_BYTES):
             text, gram = ngrams(texts, memo)
             cuts = np.searchsorted(text, np.arange(1, len(texts)))
             yield pa.RecordBatch.from_arrays(
@@ -158,6 +160,6 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         memo = Memo(_form)
         for column in texts:
             batch = pa.RecordBatch.from_arrays([pa.array(np.arange(len(column))), pa.array(column, pa.string())], ["doc_id", "text"])
-            yield pd.Series(np.concatenate([model.scores(group, memo) for _, group in text_groups([batch])] or [np.empty(0)]))
+            yield pd.Series(np.concatenate([model.scores(group, memo) for _, group in text_groups([batch], group_bytes=_GROUP_BYTES)] or [np.empty(0)]))
 
     return docs.withColumn("score", score(F.col("text")))

@@ -38,7 +38,7 @@ def word_hashes() -> Memo:
 
 
 def text_groups(batches: Iterator[pa.RecordBatch], ids: str = "doc_id",
-                text: str = "text") -> Iterator[tuple[list, list[bytes]]]:
+                text: str = "text", group_bytes: int = GROUP_BYTES) -> Iterator[tuple[list, list[bytes]]]:
     """The ids and UTF-8 texts of the rows, in groups of bounded size. A null text is empty."""
     for batch in batches:
         keys, texts, size = [], [], 0
@@ -48,7 +48,7 @@ def text_groups(batches: Iterator[pa.RecordBatch], ids: str = "doc_id",
             keys.append(key.as_py())
             texts.append(value)
             size += len(value)
-            if size >= GROUP_BYTES:
+            if size >= group_bytes:
                 yield keys, texts
                 keys, texts, size = [], [], 0
         if keys:
