@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrack.llm import (decontamination, line_dedup, mixing, pii, quality_classifier, quality_rules, sharding,
-                           simhash, substring_dedup)
-from reeltrack.llm.text_columns import text_of, word_count
+from reeltrack.llm import (decontamination, line_dedup, merkle, mixing, pii, quality_classifier, quality_rules, sharding,
+                           simhash, substring_dedup, suffix_dedup, token_alignment)
+from reeltrack.llm.text_columns import ascii_lower, text_of, word_count
 
 #: A document scoring at least this much is taken as good.
 GOOD_SCORE = 0.3
@@ -87,3 +89,37 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *map(count, pii.BASE), F.sha2(listed(F.filter("spans", lambda s: s["trusted"])), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many bytes it has and loses to strings of earlier documents, and what stays."""
+    out = suffix_dedup.drop_repeated_strings(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return out.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle tree over all documents, and what its proof gives once
+    the letter case of a third of the texts has been tampered with."""
+    row = lambda text: merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = table(spark, folder, "documents").select(
+        "doc_id", "lang", row(F.col("text")).alias("leaf"), F.when(tampered, row(ascii_lower(F.col("text")))).alias("now"))
+    proven = merkle.manifest(leaves, "lang", ["doc_id"])
+    siblings = F.array_join(F.transform("proof", lambda run: F.concat(run["before"], run["after"])), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         merkle.folded(F.coalesce("now", "leaf"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, how a byte-level and a sentence-piece tokenizer cut it alike, and how usual
+    its links between their tokens are. ``tokenizers`` holds both vocabularies (default: the
+    folder that TOKENIZER_DIR names)."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    pieces = f"{tokenizers}/piece_bpe_32k.model"
+    aligned = token_alignment.align_tokens(table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json", pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    weighed = token_alignment.weigh_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), pieces)
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
