@@ -31,13 +31,13 @@ _BASE = 0x9E3779B97F4A7C15
 #: Anchors keep so many bits. Two that are equal by chance only cost a comparison more.
 ANCHOR_BITS = 48
 #: Bytes of text for each part of the anchors, and of the suffixes.
-ANCHOR_PART, SUFFIX_PART = 20 << 20, 2 << 20
+ANCHOR_PART, SUFFIX_PART = 20 << 20, 4 << 20
 _GROUP_BYTES = 2 << 20
 
 
 def _segments(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows of ``length`` bytes with one anchor: anchor, text, first window, windows."""
-    gram = (length + 1) // 2
+    gram = max(length * 2 // 5, 1)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     hashes = windows(np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64), gram, _BASE)
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -54,14 +54,28 @@ def _segments(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
     return anchors[first], text[first], place[first], np.diff(first, append=len(at))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit numbers byte plane by byte plane: Spark's compression then leaves little of the
+    planes that small numbers don't use."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes, dtype: type = np.int64) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(dtype).ravel()
+
+
 def _packed(values: np.ndarray) -> bytes:
-    """Ascending numbers as differences, byte plane by byte plane, which compresses well."""
-    gaps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
-    return gaps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Ascending numbers as differences."""
+    return _planes(np.diff(values.astype(np.uint64), prepend=np.uint64(0)))
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_from_planes(data, np.uint64), dtype=np.uint64)
+
+
+def _part_of(anchors: np.ndarray, parts: int) -> np.ndarray:
+    """Parts are ranges of anchors, so a part's anchors lie close together."""
+    return (anchors // np.uint64((1 << ANCHOR_BITS) // parts + 1)).astype(np.int64)
 
 
 def _parted(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
@@ -94,7 +108,7 @@ def _gathered(df: DataFrame) -> DataFrame:
 def _to_documents(docs: np.ndarray, values: np.ndarray, parts: int) -> list[tuple]:
     """What documents are to be told, in the parts that the documents belong to."""
     order = np.lexsort((values, docs))
-    return [(part, d.tobytes(), _packed(v)) for part, d, v in _parted(docs[order] % parts, docs[order], values[order])]
+    return [(part, _planes(d), _packed(v)) for part, d, v in _parted(docs[order] % parts, docs[order], values[order])]
 
 
 def _by_document(told: DataFrame) -> DataFrame:
@@ -102,12 +116,12 @@ def _by_document(told: DataFrame) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _runs(batches):
-            docs = np.concatenate([np.frombuffer(r[0], np.int64) for r in rows])
+            docs = np.concatenate([_from_planes(r[0]) for r in rows])
             values = np.concatenate([_unpacked(r[1]) for r in rows])
             order = np.lexsort((values, docs))
             docs, values = docs[order], values[order]
             edges = np.r_[0, np.flatnonzero(np.diff(docs)) + 1, len(docs)].tolist()
-            yield from _batch([(int(docs[a]), values[a:b].tobytes()) for a, b in zip(edges, edges[1:])], ["told", "values"])
+            yield from _batch([(int(docs[a]), _packed(values[a:b])) for a, b in zip(edges, edges[1:])], ["told", "values"])
 
     return _gathered(told).mapInArrow(collect, "told long, values binary")
 
@@ -128,14 +142,14 @@ def shared_anchors(docs: DataFrame, length: int, parts: int) -> DataFrame:
             group = np.cumsum(new) - 1
             known = np.bincount(group)[group] > 1 if len(group) else new
             yield from _batch([(p, d, v, b"") for p, d, v in _to_documents(docs[known], anchors[known], parts)]
-                              + [(p, d.tobytes(), _packed(a), b"?") for p, d, a in _parted((anchors[new] % np.uint64(parts)).astype(np.int64), docs[new], anchors[new])],
+                              + [(p, _planes(d), _packed(a), b"?") for p, d, a in _parted(_part_of(anchors[new], parts), docs[new], anchors[new])],
                               ["part", "docs", "anchors", "open"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, rows in _runs(batches):
             out = [(part, d, a) for d, a, open_ in rows if not open_]
             if asked := [r for r in rows if r[2]]:
-                docs = np.concatenate([np.frombuffer(r[0], np.int64) for r in asked])
+                docs = np.concatenate([_from_planes(r[0]) for r in asked])
                 anchors = np.concatenate([_unpacked(r[1]) for r in asked])
                 order = np.argsort(anchors)
                 docs, anchors = docs[order], anchors[order]
@@ -184,7 +198,7 @@ def repeated_spans(docs: DataFrame, anchors: DataFrame, length: int, parts: int)
             shared = dict(zip(batch.column("doc_id").to_pylist(), batch.column("values").to_pylist()))
             for ids, texts in text_groups(iter([batch]), group_bytes=_GROUP_BYTES):
                 anchor, text, first, n = _segments(texts, length)
-                wanted = np.isin(anchor, np.frombuffer(b"".join({i: shared[i] for i in ids}.values()), np.uint64))
+                wanted = np.isin(anchor, np.concatenate([_unpacked(shared[i]) for i in set(ids)]))
                 doc = np.array(ids, np.int64)[text]
                 order = np.flatnonzero(wanted)[np.argsort(doc[wanted], kind="stable")]
                 anchor, text, doc, first, n = (x[order] for x in (anchor, text, doc, first, n))
@@ -193,19 +207,21 @@ def repeated_spans(docs: DataFrame, anchors: DataFrame, length: int, parts: int)
                 later = np.fromiter((earliest.setdefault(s, d) < d for s, d in zip(cut, doc.tolist())), bool, len(cut))
                 out = [(p, d, v, b"", b"") for p, d, v in _to_documents(*_edges(doc[later], first[later], (first + n + length - 1)[later]), parts)]
                 rest = np.flatnonzero(~later)
-                for part, i in _parted((anchor[rest] % np.uint64(parts)).astype(np.int64), rest):
-                    out.append((part, doc[i].tobytes(), first[i].tobytes(), n[i].tobytes(), b"".join([cut[k] for k in i.tolist()])))
+                for part, i in _parted(_part_of(anchor[rest], parts), rest):
+                    strings = b"".join([cut[k] for k in i.tolist()])
+                    out.append((part, _planes(doc[i]), _planes(first[i]), _planes(n[i]), pa.compress(strings, "zstd", asbytes=True)))
                 yield from _batch(out, ["part", "docs", "first", "n", "data"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, rows in _runs(batches):
             out = [(part, d, v) for d, v, n, _ in rows if not n]
             if sent := [r for r in rows if r[2]]:
-                doc, first, n = (np.concatenate([np.frombuffer(r[i], np.int64) for r in sent]) for i in range(3))
+                doc, first, n = (np.concatenate([_from_planes(r[i]) for r in sent]) for i in range(3))
                 sizes = n + length - 1
+                strings = b"".join(pa.decompress(r[3], int((_from_planes(r[2]) + length - 1).sum()), "zstd", asbytes=True) for r in sent)
                 segment = np.repeat(np.arange(len(n)), n)
                 inside = np.arange(len(segment)) - (np.cumsum(n) - n)[segment]
-                found = has_earlier_match(b"".join(r[3] for r in sent), (np.cumsum(sizes) - sizes)[segment] + inside, doc[segment], length)
+                found = has_earlier_match(strings, (np.cumsum(sizes) - sizes)[segment] + inside, doc[segment], length)
                 doc, place = doc[segment[found]], (first[segment] + inside)[found]
                 # Windows that follow each other make one span.
                 breaks = np.flatnonzero((np.diff(doc) != 0) | (np.diff(place) != 1))
@@ -240,7 +256,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
             for text, edges in zip(batch.column("text").cast(pa.large_binary()), batch.column("values")):
                 text, spans, done, parts = text.as_py() or b"", [], 0, []
                 if edges.is_valid:
-                    edges = np.frombuffer(edges.as_py(), np.uint64).astype(np.int64)
+                    edges = _unpacked(edges.as_py()).astype(np.int64)
                     depth = np.cumsum(1 - 2 * (edges & 1))
                     ends = np.flatnonzero(depth == 0)
                     places = np.minimum(edges >> 1, len(text))
