@@ -60,10 +60,15 @@ def keyed_fetch_results(spark: SparkSession, root: str) -> DataFrame:
 
 # Stored staging, history, marts and bridges ---------------------------------------------
 
-def _refreshed(spark: SparkSession, root: str, tables: list[str], checks: bool = False):
+def _refreshed(spark: SparkSession, root: str, tables: list[str], checks: bool = False, database: str | None = None):
+    """Build the tables from the loads there were before the newest one, then apply that load, as
+    a run after each load does."""
     ld = _l(spark, root)
     state = new_state_dir(spark, "refresh")
-    return refresh.refresh(spark, state, ld, all_loads(ld), tables=tables, checks=checks)
+    *earlier, newest = all_loads(ld) or [None]
+    if earlier:
+        refresh.refresh(spark, state, ld, earlier, tables, checks=False, database=database)
+    return refresh.refresh(spark, state, ld, [newest] if newest else [], tables, checks, database)
 
 
 def stg_movies(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +109,7 @@ def _overwrite(spark: SparkSession, name: str, df: DataFrame, warehouse=None) ->
         wh.partitioned(name).overwrite_partitions(df)
         return wh.read(name)
     wh.table(name).publish(df, allow_empty=True)
-    return wh.read(name)
+    return wh.table(name).read()
 
 
 def dim_movies(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +148,7 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=len(built)) as pool:
         list(pool.map(lambda kv: wh.table(kv[0]).publish(kv[1], allow_empty=True, reconcile=False),
                       built.items()))
-    return refresh.run_declared_checks(wh)
+    return refresh.run_declared_checks(wh, {name: wh.table(name).read() for name in built})
 
 
 # Checks and reports over the marts --------------------------------------------------------
@@ -275,14 +280,12 @@ def popularity_forecast(spark: SparkSession, root: str) -> DataFrame:
 # Keyed responses -------------------------------------------------------------------------
 
 def fetch_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Keys that never yielded a usable response, with the per-run error budget. The
-    rejects are written once; the run fails when an endpoint and load exceed the
-    budget."""
+    """Keys that never yielded a usable response, written to a table of their own, with whether
+    their endpoint and load exceed the budget. :func:`reeltrack.plans.responses.assert_within_budget`
+    fails a run on that table."""
     ld = _l(spark, root)
-    table = _overwrite(spark, "fetch_rejects", responses.fetch_rejects(ld.details, ld.credits),
-                       warehouse=ingest.raw_warehouse)
-    responses.assert_within_budget(table)
-    return table
+    return _overwrite(spark, "fetch_rejects", responses.fetch_rejects(ld.details, ld.credits),
+                      warehouse=ingest.raw_warehouse)
 
 
 def fetch_run_stats(spark: SparkSession, root: str) -> DataFrame:

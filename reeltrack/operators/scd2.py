@@ -90,29 +90,17 @@ def scd2_apply(history: DataFrame, batch: DataFrame, key: str, ts: str,
     nothing, so replaying a load is a no-op.
     """
     closed_part = history.filter(F.col(valid_to).isNotNull())
-    met = _meet(history, batch, key, ts, check_cols, valid_from, valid_to, changes_only=False)
-    return closed_part.unionByName(met).select(*history.columns)
-
-
-def scd2_delta(history: DataFrame, batch: DataFrame, key: str, ts: str,
-               check_cols: Sequence[str], valid_from: str = "valid_from",
-               valid_to: str = "valid_to") -> DataFrame:
-    """The rows that :func:`scd2_apply` would add or alter: versions that the batch opens, and
-    those it closes with ``valid_to`` set. ``(key, valid_from)`` tells which rows they replace."""
-    return _meet(history, batch, key, ts, check_cols, valid_from, valid_to, changes_only=True)
+    return closed_part.unionByName(_meet(history, batch, key, ts, check_cols, valid_from, valid_to)).select(*history.columns)
 
 
 def _meet(history: DataFrame, batch: DataFrame, key: str, ts: str, check_cols: Sequence[str],
-          valid_from: str, valid_to: str, changes_only: bool) -> DataFrame:
+          valid_from: str, valid_to: str) -> DataFrame:
     """Join the open versions with the batch; give each open version, closed where the batch
-    changes it, and each version that opens. Or leave out the open versions that stay as they are."""
+    changes it, and each version that opens."""
     cols = history.columns
     o = history.filter(F.col(valid_to).isNull()).select(F.col(key).alias("_k"), F.struct(*cols).alias("_o"))
     b = batch.select(F.col(key).alias("_k"), F.struct(*batch.columns).alias("_b"))
-    if changes_only:  # a small batch is broadcast here, and few open versions go on
-        j = b.join(o.join(b.select("_k"), "_k", "left_semi"), "_k", "left")
-    else:
-        j = o.join(b, "_k", "full_outer")
+    j = o.join(b, "_k", "full_outer")
     has_o, has_b = F.col("_o").isNotNull(), F.col("_b").isNotNull()
     newer = ~has_o | (F.col("_b")[ts] > F.col("_o")[valid_from])
     change = has_b & newer & (~has_o | differs([F.col("_b")[c] for c in check_cols],
@@ -122,5 +110,5 @@ def _meet(history: DataFrame, batch: DataFrame, key: str, ts: str, check_cols: S
     opened = F.struct(*[(F.col("_b")[ts] if c == valid_from
                          else F.lit(None).cast(history.schema[valid_to].dataType) if c == valid_to
                          else F.col("_b")[c]).alias(c) for c in cols])
-    rows = j.select(F.explode(F.array(F.when(has_o & change if changes_only else has_o, kept), F.when(change, opened))).alias("_r"))
+    rows = j.select(F.explode(F.array(F.when(has_o, kept), F.when(change, opened))).alias("_r"))
     return rows.filter(F.col("_r").isNotNull()).select("_r.*")

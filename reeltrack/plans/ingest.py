@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrack.plans import raw, responses, schemas
-from reeltrack.sinks.versioned import PublishError, Warehouse
+from reeltrack.sinks.versioned import PublishError
+from reeltrack.sinks.warehouse import Warehouse
 from reeltrack.sources.landings import Landings
 
 RAW_TABLES = ["raw_movies", "raw_people", "raw_movie_credits", "raw_movie_genres", "raw_genres"]

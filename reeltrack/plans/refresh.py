@@ -1,40 +1,40 @@
-"""Transformation run: apply loads to staging, history and bridges, then rebuild the
+"""Transformation run: apply loads to staging, history and bridges, then update the
 dimensions and the genre lookup and run the declared checks.
 
-Each load is applied in ``loaded_at`` order and its changes to every table are published
-as a new version (see :mod:`reeltrack.sinks.versioned`), so readers always see a
-complete table and the previous version stays readable while the next is written. What a
-load writes follows the size of the load, not that of the tables.
-Per load:
+Loads are applied in ``loaded_at`` order. Every table is kept by key (see
+:mod:`reeltrack.sinks.bucketed`), so a load rewrites only the buckets of its keys, and readers
+always see a complete table. Per load:
 
 - ``stg_movies``, ``stg_people``: keyed upsert of the load's rows;
-- ``movies_snapshot``, ``people_snapshot``: the load's rows extend the type-2 history;
+- ``movies_snapshot``, ``people_snapshot``: the load's rows extend the type-2 history, of which
+  only the open versions are read;
 - ``bridge_movie_genres``: upsert on ``(movie_id, genre_id)``;
 - ``bridge_movie_credits``: null and repeated credit ids of the batch are reported to
   ``credit_key_problems``; a repeated id resolves to its last entry; then upsert.
 
-Every table keeps a marker file for each load it has applied, with a digest of the
-load's landings. So a table left out of an earlier run catches up, a load that gained or
-lost landings since is revised (see :mod:`reeltrack.plans.revise`), and running the refresh
-again changes nothing. The per-load batches are staged once, partitioned by ``loaded_at``,
-and each load reads only its own partition; the credit-id problems of every staged batch
-are reported at staging, before any of them reaches the upsert.
+The dimensions then take the keys that the loads touched from staging and history.
+
+Every table notes the loads that it has taken in, each with a digest of its landings. Only loads
+whose digest differs from the noted one are staged and applied. So a table left out of an earlier
+run catches up, a load that gained or lost landings since is revised (see
+:mod:`reeltrack.plans.revise`), one whose landings are gone is withdrawn, and running the refresh
+again changes nothing.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltrack.operators.dedup import keep_last
 from reeltrack.operators.quality import Check, run_checks
-from reeltrack.operators.scd2 import scd2_delta
-from reeltrack.operators.upsert import key_problems
+from reeltrack.operators.scd2 import scd2_apply, scd2_backfill
+from reeltrack.operators.upsert import key_problems, upsert
 from reeltrack.plans import marts, raw, responses, schemas
-from reeltrack.session import new_state_dir
-from reeltrack.sinks.versioned import Markers, Warehouse
+from reeltrack.sinks.versioned import inline
+from reeltrack.sinks.warehouse import Warehouse
 from reeltrack.sources.landings import Landings
 
 MART_SCHEMAS = {
@@ -57,12 +57,15 @@ MART_SCHEMAS = {
 BATCH_PARTITIONS = {name: ["loaded_at"] for name in
                     ("batch_movies", "batch_entries", "batch_movie_genres", "batch_genres",
                      "credit_key_problems")}
-#: Columns that tell the rows of the tables kept load by load apart.
+#: Columns by which tables are kept up to date.
 MART_KEYS = {
     "stg_movies": ["movie_id"], "stg_people": ["person_id"],
-    "movies_snapshot": ["movie_id", "valid_from"], "people_snapshot": ["person_id", "valid_from"],
+    "movies_snapshot": ["movie_id"], "people_snapshot": ["person_id"],
     "bridge_movie_genres": ["movie_id", "genre_id"], "bridge_movie_credits": ["credit_id"],
+    "dim_movies": ["movie_id"], "dim_people": ["person_id"],
 }
+HISTORIES = {"movies_snapshot": marts.MOVIE_METRICS, "people_snapshot": marts.PERSON_METRICS}
+MARTS = ["dim_movies", "dim_people", "ref_genres", "bridge_movie_genres", "bridge_movie_credits"]
 
 REPORTED_TABLES = ["stg_movies", "stg_people", "movies_snapshot", "people_snapshot", "dim_movies",
                    "dim_people", "ref_genres", "bridge_movie_genres", "bridge_movie_credits"]
@@ -92,8 +95,12 @@ PER_LOAD_TABLES = ["stg_movies", "movies_snapshot", "stg_people", "people_snapsh
                    "bridge_movie_genres", "bridge_movie_credits"]
 
 
-def mart_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root, MART_SCHEMAS, BATCH_PARTITIONS, MART_KEYS)
+def mart_warehouse(spark: SparkSession, root: str, database: str | None = None, buckets: int = 4) -> Warehouse:
+    """The stored tables below ``root``. With ``database``, the five marts can be read as
+    ``database.name`` from Spark's catalog. Choose ``buckets`` once, so that one holds about a
+    gigabyte."""
+    views = {name: f"{database}.{name}" for name in MARTS} if database else {}
+    return Warehouse(spark, root, MART_SCHEMAS, BATCH_PARTITIONS, MART_KEYS, dict.fromkeys(HISTORIES, "valid_to"), buckets, views)
 
 
 def staged_batches(ld: Landings) -> dict[str, DataFrame]:
@@ -106,34 +113,30 @@ def staged_batches(ld: Landings) -> dict[str, DataFrame]:
     }
 
 
-# Staged batches each stored table is built from.
-BATCHES_FOR = {
-    "stg_movies": {"batch_movies"}, "movies_snapshot": {"batch_movies"},
-    "stg_people": {"batch_entries"}, "people_snapshot": {"batch_entries"},
-    "bridge_movie_genres": {"batch_movie_genres"}, "bridge_movie_credits": {"batch_entries"},
-    "dim_movies": {"batch_movies"}, "dim_people": {"batch_entries"}, "ref_genres": {"batch_genres"},
+#: The staged batch that each stored table is built from.
+BATCH_OF = {
+    "stg_movies": "batch_movies", "movies_snapshot": "batch_movies", "dim_movies": "batch_movies",
+    "stg_people": "batch_entries", "people_snapshot": "batch_entries", "dim_people": "batch_entries",
+    "bridge_movie_genres": "batch_movie_genres", "bridge_movie_credits": "batch_entries", "ref_genres": "batch_genres",
 }
 
 
-def stage_batches(wh: Warehouse, ld: Landings, tables: list[str] | None = None, loads: list | None = None) -> None:
-    """Write the batches that ``tables`` need (all by default) for ``loads`` (by default those
-    with rows in ``ld``), replacing their ``loaded_at`` partitions, as concurrent jobs.
+def stage_batches(wh: Warehouse, ld: Landings, loads: dict[str, list]) -> None:
+    """Write each batch for its ``loads``, replacing their partitions, as concurrent jobs.
     Credits bodies are parsed once; people and credit rows derive from the staged entries. The
     credit-id problems of the staged batches are reported before any reaches the upsert."""
-    needed = set().union(*(BATCHES_FOR[t] for t in (tables or REPORTED_TABLES)))
-    staged = {k: v for k, v in staged_batches(ld).items() if k in needed}
-
-    def replaced(name: str) -> DataFrame:
-        """Loads whose partition to replace. Only a load that fetched genres has a list of them."""
-        source = {"batch_entries": ld.credits, "batch_genres": ld.genre_lists}.get(name, ld.listing)
-        if loads is None or name == "batch_genres":
-            return source.select(F.col("load_ts").alias("loaded_at"))
-        return wh.spark.createDataFrame([(x,) for x in loads], "loaded_at timestamp_ntz")
+    def write(name: str) -> None:
+        staged = inline(wh.spark, "loaded_at", "timestamp_ntz", loads[name])
+        fetched = staged
+        if name == "batch_genres":  # only a load that fetched genres has a list of them
+            fetched = ld.genre_lists.select(F.col("load_ts").alias("loaded_at")).join(F.broadcast(staged), "loaded_at", "left_semi")
+        wh.partitioned(name).overwrite_partitions(staged_batches(ld.among(loads[name]))[name], fetched, staged)
+        if name == "batch_entries":
+            report_credit_key_problems(wh, staged.withColumnRenamed("loaded_at", "load_ts"))
 
-    with ThreadPoolExecutor(max_workers=len(staged)) as pool:
-        list(pool.map(lambda kv: wh.partitioned(kv[0]).overwrite_partitions(kv[1], replaced(kv[0])), staged.items()))
-    if "bridge_movie_credits" in (tables or REPORTED_TABLES):
-        report_credit_key_problems(wh, replaced("batch_entries").select(F.col("loaded_at").alias("load_ts")).distinct())
+    due = [name for name in loads if loads[name]]
+    with ThreadPoolExecutor(max_workers=len(due) or 1) as pool:
+        list(pool.map(write, due))
 
 
 def report_credit_key_problems(wh: Warehouse, loads: DataFrame) -> None:
@@ -152,27 +155,18 @@ def chosen_entries(credits: DataFrame) -> DataFrame:
             .withColumn("loaded_at", F.col("load_ts")).drop("load_ts", "request_id"))
 
 
-def _entries(wh: Warehouse, at) -> DataFrame:
-    return wh.read("batch_entries").filter(at).withColumn("load_ts", F.col("loaded_at"))
-
-
-APPLIED = "_applied"
-
-
-MARKER_FORMAT = "%Y%m%dT%H%M%S%f"
-
+def staged_rows(wh: Warehouse, table: str) -> DataFrame:
+    """The rows that all staged loads have for a table, before one is chosen per credit id."""
+    batch = wh.read(BATCH_OF[table])
+    if BATCH_OF[table] != "batch_entries":
+        return batch
+    entries = batch.withColumn("load_ts", F.col("loaded_at"))
+    return raw.credit_rows_from_entries(entries) if table == "bridge_movie_credits" else raw.people_from_entries(entries)
 
-def _markers(wh: Warehouse, table: str) -> Markers:
-    return Markers(wh.spark, f"{wh.root}/{APPLIED}/{table}")
 
-
-def applied_loads(wh: Warehouse, table: str) -> dict:
-    """Loads that ``table`` has applied, each with the digests of the landings it has seen."""
-    seen: dict = {}
-    for name in _markers(wh, table).names():
-        at, _, digest = name.partition("-")
-        seen.setdefault(datetime.strptime(at, MARKER_FORMAT), set()).add(digest)
-    return seen
+def among(df: DataFrame, loads: list) -> DataFrame:
+    """Rows of ``loads``; other loads' partitions aren't read."""
+    return df.where(F.col("loaded_at").isin([F.lit(x).cast("timestamp_ntz") for x in loads]))
 
 
 def landing_digests(ld: Landings) -> dict:
@@ -184,67 +178,56 @@ def landing_digests(ld: Landings) -> dict:
     return {r.load_ts: r.digest for r in both.select("load_ts", F.hex(F.xxhash64("h", "n")).alias("digest")).collect()}
 
 
-def _step(wh: Warehouse, name: str, load_ts) -> None:
-    at = F.col("loaded_at") == F.lit(load_ts).cast("timestamp_ntz")
-    if name == "stg_movies":
-        changes = wh.read("batch_movies").filter(at)
-    elif name == "movies_snapshot":
-        changes = scd2_delta(wh.read("movies_snapshot"), wh.read("batch_movies").filter(at),
-                             "movie_id", "loaded_at", marts.MOVIE_METRICS)
-    elif name == "stg_people":
-        changes = raw.people_from_entries(_entries(wh, at))
-    elif name == "people_snapshot":
-        changes = scd2_delta(wh.read("people_snapshot"), raw.people_from_entries(_entries(wh, at)),
-                             "person_id", "loaded_at", marts.PERSON_METRICS)
-    elif name == "bridge_movie_genres":
-        changes = wh.read("batch_movie_genres").filter(at)
-    elif name == "bridge_movie_credits":
-        changes = marts.bridge_from_credit_rows(raw.credit_rows_from_entries(_entries(wh, at)))
+def after_all_loads(wh: Warehouse, name: str, upto, keys: DataFrame | None = None) -> DataFrame:
+    """A table, or its rows for some keys, as the staged loads up to ``upto`` leave it when they are
+    applied one after another."""
+    on = MART_KEYS[name]
+    rows = staged_rows(wh, name).where(F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz"))
+    rows = rows if keys is None else rows.join(keys, on, "left_semi")
+    if name in HISTORIES:
+        rows = scd2_backfill(rows, on[0], "loaded_at", HISTORIES[name])
     else:
-        raise ValueError(name)
-    wh.table(name).publish_changes(changes)
-
-
-def _mark(wh: Warehouse, table: str, load_ts, digests: dict) -> None:
-    _markers(wh, table).add(f"{load_ts.strftime(MARKER_FORMAT)}-{digests.get(load_ts, '')}")
-
-
-def last_applied(wh: Warehouse, table: str):
-    return max(applied_loads(wh, table), default=None)
-
-
-def apply_new_loads(wh: Warehouse, loads: list, tables: list[str] = PER_LOAD_TABLES, digests: dict | None = None) -> list:
-    """Apply to each table, in order, the staged loads newer than its last applied one; returns
-    the loads that any table took. No table waits for another: each goes through its loads in a
-    thread of its own, and marks every load when it is done."""
-    def catch_up(table: str) -> list:
-        last = last_applied(wh, table)
-        due = [x for x in sorted(loads) if last is None or x > last]
-        for load_ts in due:
-            _step(wh, table, load_ts)
-            _mark(wh, table, load_ts, digests or {})
-        return due
-
-    with ThreadPoolExecutor(max_workers=len(PER_LOAD_TABLES)) as pool:
-        return sorted(set().union(*pool.map(catch_up, tables)))
-
-
-def rebuild_marts(wh: Warehouse, tables: list[str]) -> None:
-    """Rebuild the dimensions and the genre lookup from the stored tables."""
-    jobs = {
-        "dim_movies": lambda: marts.dim_movies_stored(wh.read("stg_movies"), wh.read("movies_snapshot")),
-        "dim_people": lambda: marts.dim_people_stored(wh.read("stg_people"), wh.read("people_snapshot")),
-        "ref_genres": lambda: marts.ref_genres_from_raw(wh.read("batch_genres"), wh.partitioned("batch_genres").partitions()),
-    }
-    todo = [t for t in ("dim_movies", "dim_people", "ref_genres") if t in tables]
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        list(pool.map(lambda n: wh.table(n).publish(jobs[n](), allow_empty=True, reconcile=False), todo))
-
-
-def run_declared_checks(wh: Warehouse) -> DataFrame:
-    """Run the 17 declared checks over the stored marts and store the results."""
-    tables = {n: wh.read(n) for n in ("dim_movies", "dim_people", "ref_genres",
-                                      "bridge_movie_genres", "bridge_movie_credits")}
+        rows = marts.bridge_from_credit_rows(rows) if name == "bridge_movie_credits" else keep_last(rows, on, ["loaded_at"])
+    return rows.select(*wh.schemas[name].names)
+
+
+def apply_loads(wh: Warehouse, name: str, digests: dict) -> None:
+    """Apply staged loads to a table one after another, noting each with its digest. A new table
+    takes all loads that are there in one pass, which writes it once and gives the same rows."""
+    table, keys = wh.keyed(name), MART_KEYS[name]
+    if digests and not table.live().number:
+        return table.replace(after_all_loads(wh, name, max(digests)), loads=digests)
+    touched: dict = {load_ts: [] for load_ts in digests}
+    held = among(wh.read(BATCH_OF[name]), list(digests)).where(F.col(keys[0]).isNotNull())
+    for load_ts, bucket in held.select("loaded_at", table.bucket()).distinct().collect():
+        touched[load_ts].append(bucket)
+    for load_ts, buckets in sorted(touched.items()):
+        batch = among(staged_rows(wh, name), [load_ts])
+        if name in HISTORIES:
+            rows = scd2_apply(table.read(buckets, open_only=True), batch, keys[0], "loaded_at", HISTORIES[name])
+        else:
+            batch = marts.bridge_from_credit_rows(batch) if name == "bridge_movie_credits" else batch
+            rows = upsert(table.read(buckets), batch, keys)
+        table.replace(rows, buckets, load_ts if name in HISTORIES else None, {load_ts: digests[load_ts]})
+
+
+def update_dimension(wh: Warehouse, name: str, keys: DataFrame | None, digests: dict) -> None:
+    """Take the rows of ``keys`` (of all, if None) anew from staging and history."""
+    table, (key,) = wh.keyed(name), MART_KEYS[name]
+    kind = name.removeprefix("dim_")
+    build = marts.dim_movies_stored if kind == "movies" else marts.dim_people_stored
+    staging, history = wh.keyed(f"stg_{kind}"), wh.keyed(f"{kind}_snapshot")
+    if keys is None:
+        return table.replace(build(staging.read(), history.read()), loads=digests)
+    buckets = table.buckets_of(keys)
+    current, past = (t.read(buckets).join(keys, key, "left_semi") for t in (staging, history))
+    kept = table.read(buckets).join(keys, key, "left_anti")
+    return table.replace(kept.unionByName(build(current, past)), buckets, loads=digests)
+
+
+def run_declared_checks(wh: Warehouse, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Run the 17 declared checks over the marts (by default the stored ones) and store the results."""
+    tables = tables or {n: wh.read(n) for n in MARTS}
     wh.table("check_results").publish(run_checks(DECLARED_CHECKS, tables))
     return wh.read("check_results")
 
@@ -258,33 +241,57 @@ def _needs(tables: list[str]) -> list[str]:
     return [t for t in PER_LOAD_TABLES if t in need]
 
 
-def refresh(spark: SparkSession, root: str, ld: Landings, loads: list,
-            tables: list[str] | None = None, checks: bool = True) -> Warehouse:
-    """Revise applied loads whose landings changed, apply every load not yet applied, in
-    order, then rebuild marts and check them.
+def refresh(spark: SparkSession, root: str, ld: Landings, loads: list, tables: list[str] | None = None,
+            checks: bool = True, database: str | None = None) -> Warehouse:
+    """Bring the tables below ``root`` in line with ``loads`` of ``ld``: revise applied loads whose
+    landings changed, apply new ones in order, update the marts and check them. A load without
+    landings leaves the tables as if it had never run. Other loads stay as they are.
 
     ``tables`` limits the run to some tables (and what they depend on); by default
-    everything is refreshed.
+    everything is refreshed. ``database`` lets all sessions read the marts by name.
     """
+    from reeltrack.plans import revise
+
     tables = list(tables or REPORTED_TABLES)
-    wh = mart_warehouse(spark, root)
+    wh = mart_warehouse(spark, root, database)
     per_load = _needs(tables)
-    digests = landing_digests(ld)
-    revised = {}
-    for table in per_load:
-        seen = applied_loads(wh, table)
-        revised[table] = [x for x in loads if seen and x <= max(seen) and digests.get(x, "") not in seen.get(x, ())]
-    if any(revised.values()):
-        from reeltrack.plans import revise
-
-        revise.stage_and_revise(wh, ld, loads, revised, new_state_dir(spark, "revised-keys"))
-        for table, changed in revised.items():
-            for load_ts in changed:
-                _mark(wh, table, load_ts, digests)
-    else:
-        stage_batches(wh, ld, sorted(set(tables) | set(per_load)))
-    apply_new_loads(wh, loads, per_load, digests)
-    rebuild_marts(wh, tables)
+    found = landing_digests(ld)
+    digests = {x: found.get(x, "") for x in loads}
+    kept_by_key = [*per_load, *(t for t in tables if t.startswith("dim_"))]
+    known = {t: wh.keyed(t).live().loads for t in kept_by_key}
+    changed = {t: {x: d for x, d in digests.items() if known[t].get(x, "") != d} for t in kept_by_key}
+    late = {t: {x: d for x, d in changed[t].items() if known[t] and x <= max(known[t])} for t in per_load}
+
+    batches: dict[str, set] = {"batch_genres": set(loads)} if "ref_genres" in tables else {}
+    for t in per_load:
+        batches.setdefault(BATCH_OF[t], set()).update(changed[t])
+    stage = lambda: stage_batches(wh, ld, {name: sorted(due) for name, due in batches.items()})
+    before = revise.stage_and_revise(wh, stage, late, known)
+
+    def catch_up(name: str) -> None:
+        apply_loads(wh, name, {x: d for x, d in changed[name].items() if x not in late[name]})
+
+    def dimension(name: str) -> None:
+        source = f"stg_{name.removeprefix('dim_')}"
+        if not changed[name]:
+            return
+        keys = None
+        if known[name] and known[name] == known[source]:  # else it missed changes of an earlier run
+            key = MART_KEYS[name][0]
+            keys = among(wh.read(BATCH_OF[name]), list(changed[name])).select(key)
+            if late[source]:
+                keys = keys.unionByName(before(BATCH_OF[name]).select(key))
+            keys = keys.where(F.col(key).isNotNull()).distinct()
+        update_dimension(wh, name, keys, changed[name])
+
+    with ThreadPoolExecutor(max_workers=len(PER_LOAD_TABLES)) as pool:
+        list(pool.map(catch_up, per_load))
+        jobs = [pool.submit(dimension, t) for t in tables if t.startswith("dim_")]
+        if "ref_genres" in tables:
+            genres = marts.ref_genres_from_raw(wh.read("batch_genres"), wh.partitioned("batch_genres").partitions())
+            jobs.append(pool.submit(wh.table("ref_genres").publish, genres, allow_empty=True, reconcile=False))
+        for job in jobs:
+            job.result()
     if checks and set(REPORTED_TABLES) <= set(tables):
         run_declared_checks(wh)
     return wh

@@ -1,107 +1,63 @@
 """Revision of stored tables when loads that they have applied gain or lose rows.
 
 The keys that a revised load held before and holds now are rebuilt, in every table concerned,
-from the staged batches of all applied loads; other keys keep their rows.
+from the staged batches of all applied loads. Other keys keep their rows, and buckets without
+such keys aren't rewritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltrack.operators.dedup import keep_last
-from reeltrack.operators.scd2 import scd2_backfill
-from reeltrack.plans import marts, raw, refresh
-from reeltrack.sinks.versioned import HadoopFS, Warehouse
-from reeltrack.sources.landings import Landings
+from reeltrack.plans import refresh
+from reeltrack.sinks.versioned import HadoopFS
+from reeltrack.sinks.warehouse import Warehouse
 from reeltrack.streaming.landing import in_parallel
 
+#: Key columns that the staged batches hold.
+BATCH_KEYS = {"batch_movies": ["movie_id"], "batch_movie_genres": ["movie_id", "genre_id"], "batch_entries": ["person_id", "credit_id"]}
 
-def _loads_frame(spark: SparkSession, loads: list) -> DataFrame:
-    return spark.createDataFrame([(x,) for x in loads], "loaded_at timestamp_ntz")
-
-
-def _semi(df: DataFrame, loads: DataFrame) -> DataFrame:
-    return df.join(F.broadcast(loads), "loaded_at", "left_semi")
-
-
-def _entries(wh: Warehouse) -> DataFrame:
-    return wh.read("batch_entries").withColumn("load_ts", F.col("loaded_at"))
-
-
-def _key_sets(wh: Warehouse, loads: DataFrame) -> dict[str, DataFrame]:
-    """Keys the staged batches of ``loads`` hold, per rebuilt table family."""
-    entries = _semi(_entries(wh), loads)
-    return {
-        "movies": _semi(wh.read("batch_movies"), loads).select("movie_id"),
-        "people": entries.filter(F.col("person_id").isNotNull()).select("person_id"),
-        "credits": entries.filter(F.col("credit_id").isNotNull()).select("credit_id"),
-        "pairs": _semi(wh.read("batch_movie_genres"), loads).select("movie_id", "genre_id"),
-    }
 
+def stage_and_revise(wh: Warehouse, stage: Callable[[], None], late: dict[str, dict], known: dict[str, dict]) -> Callable[[str], DataFrame]:
+    """Stage batches and bring tables that applied some of their loads before up to date.
 
-def save_keys(wh: Warehouse, loads: DataFrame, folder: str, which: str) -> None:
-    """Write the keys of ``loads`` once as ``{folder}/{family}/{which}``. A finished write is
-    kept on replay; one that was stopped halfway is done again."""
+    ``late`` has those loads by table, with their new digests; ``known`` the digests each table has
+    noted. The keys that the loads held so far are written down first, in a folder named after
+    the change, so a run that stops halfway can be repeated. Returns what reads those keys.
+    """
+    changes = sorted((x.isoformat(), known[t].get(x, ""), d) for t, due in late.items() for x, d in due.items())
+    if not changes:
+        stage()
+        return lambda batch: wh.read(batch).limit(0)
+    folder = f"{wh.root}/revised/{hashlib.sha256(repr(changes).encode()).hexdigest()[:16]}"
     fs = HadoopFS(wh.spark, folder)
+    loads = {b: sorted(set().union(*(late[t] for t in late if refresh.BATCH_OF[t] == b))) for b in BATCH_KEYS}
+    loads = {b: due for b, due in loads.items() if due}
 
-    def save(family: str, keys: DataFrame):
-        return lambda: keys.distinct().write.mode("overwrite").parquet(f"{folder}/{family}/{which}")
-
-    in_parallel([save(f, k) for f, k in _key_sets(wh, loads).items() if not fs.exists(fs.path(f, which, "_SUCCESS"))])
-
-
-def _affected(spark: SparkSession, folder: str, family: str) -> DataFrame:
-    old = spark.read.parquet(f"{folder}/{family}/old")
-    new = spark.read.parquet(f"{folder}/{family}/new")
-    return old.unionByName(new).distinct()
-
-
-def rebuild_keys(wh: Warehouse, folder: str, upto: dict) -> None:
-    """Rebuild the rows of the affected keys in each table of ``upto`` from the batches of loads
-    up to the one named there, the table's last applied load."""
-    spark = wh.spark
-    until = lambda df, table: df.filter(F.col("loaded_at") <= F.lit(upto.get(table)).cast("timestamp_ntz"))
-    movies = _affected(spark, folder, "movies")
-    people = _affected(spark, folder, "people")
-    credits = _affected(spark, folder, "credits")
-    pairs = _affected(spark, folder, "pairs")
-
-    movie_rows = wh.read("batch_movies").join(movies, "movie_id", "left_semi")
-    people_rows = raw.people_from_entries(_entries(wh).join(people, "person_id", "left_semi"))
-    credit_rows = raw.credit_rows_from_entries(_entries(wh).join(credits, "credit_id", "left_semi"))
-    pair_rows = wh.read("batch_movie_genres").join(pairs, ["movie_id", "genre_id"], "left_semi")
+    def save(batch: str) -> Callable[[], None]:
+        held = refresh.among(wh.read(batch), loads[batch]).select(*BATCH_KEYS[batch])
+        return lambda: held.distinct().write.mode("overwrite").parquet(f"{folder}/{batch}")
 
-    rebuilt = {
-        "stg_movies": (keep_last(until(movie_rows, "stg_movies"), ["movie_id"], ["loaded_at"]).select(*marts.STG_MOVIES_COLUMNS),
-                       movies, ["movie_id"]),
-        "movies_snapshot": (scd2_backfill(until(movie_rows, "movies_snapshot"), "movie_id", "loaded_at", marts.MOVIE_METRICS)
-                            .select(*marts.MOVIES_SNAPSHOT_COLUMNS), movies, ["movie_id"]),
-        "stg_people": (keep_last(until(people_rows, "stg_people"), ["person_id"], ["loaded_at"]).select(*marts.STG_PEOPLE_COLUMNS),
-                       people, ["person_id"]),
-        "people_snapshot": (scd2_backfill(until(people_rows, "people_snapshot"), "person_id", "loaded_at", marts.PERSON_METRICS)
-                            .select(*marts.PEOPLE_SNAPSHOT_COLUMNS), people, ["person_id"]),
-        "bridge_movie_genres": (until(pair_rows, "bridge_movie_genres").groupBy("movie_id", "genre_id").agg(F.max("loaded_at").alias("loaded_at")),
-                                pairs, ["movie_id", "genre_id"]),
-        "bridge_movie_credits": (marts.bridge_from_credit_rows(until(credit_rows, "bridge_movie_credits")), credits, ["credit_id"]),
-    }
+    in_parallel([save(b) for b in loads if not fs.exists(fs.path(b, "_SUCCESS"))])
+    before = lambda batch: wh.spark.read.parquet(f"{folder}/{batch}")
+    stage()
 
-    def replace(name: str, rows: DataFrame, keys: DataFrame, on: list[str]):
-        kept = wh.read(name).join(keys, on, "left_anti")
-        new = kept.unionByName(rows.select(*kept.columns))
-        return lambda: wh.table(name).publish(new, allow_empty=True, reconcile=False)
+    def revise(name: str) -> Callable[[], None]:
+        table, on, batch = wh.keyed(name), refresh.MART_KEYS[name], refresh.BATCH_OF[name]
+        now = refresh.among(wh.read(batch), list(late[name])).select(*on)
+        keys = before(batch).select(*on).unionByName(now).where(F.col(on[0]).isNotNull()).distinct()
 
-    in_parallel([replace(n, r, k, on) for n, (r, k, on) in rebuilt.items() if n in upto])
+        def run() -> None:
+            buckets = table.buckets_of(keys)
+            kept = table.read(buckets).join(keys, on, "left_anti")
+            rows = refresh.after_all_loads(wh, name, max(known[name]), keys)
+            table.replace(kept.select(*rows.columns).unionByName(rows), buckets, loads=late[name])
 
+        return run
 
-def stage_and_revise(wh: Warehouse, ld: Landings, loads: list, revised: dict[str, list], folder: str) -> None:
-    """Stage the batches of ``loads`` and bring tables that applied some of them before up to
-    date. ``revised`` has those loads by table. ``folder`` keeps the keys that the loads held
-    before and after, so the step can be repeated after a stop."""
-    changed = sorted(set().union(*revised.values()))
-    if changed:
-        save_keys(wh, _loads_frame(wh.spark, changed), folder, "old")
-    refresh.stage_batches(wh, ld, loads=loads)
-    if changed:
-        save_keys(wh, _loads_frame(wh.spark, changed), folder, "new")
-        rebuild_keys(wh, folder, {t: refresh.last_applied(wh, t) for t, x in revised.items() if x})
+    in_parallel([revise(t) for t, due in late.items() if due])
+    return before

@@ -8,9 +8,7 @@ that one file is the switch: readers take the newest published version, so a fai
 at any earlier point leaves the live version untouched, and running readers keep
 reading the previous version, which is never removed by a publish.
 
-A table with a key can also publish *changes*: a version that holds new and replaced rows
-alone, so that a small batch costs a small write. Readers lay the changes over the last full
-version. Once the changes outweigh it, the next publish writes the table in full again.
+Tables that are updated by key are in :mod:`reeltrack.sinks.bucketed`.
 
 File-system calls go through Hadoop's ``FileSystem`` so that the same code works on a
 local disk, HDFS or an object store.
@@ -19,20 +17,14 @@ local disk, HDFS or an object store.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reeltrack.operators.dedup import keep_last
-from reeltrack.operators.upsert import upsert
-
 MARKER = "_PUBLISHED"
-#: Marks a version that holds changes to the versions before it.
-CHANGES = "_CHANGES"
-#: So many changes in a row are laid over a full version at most.
-MOST_CHANGES = 64
+#: Tells a table's rows from those that only keep a partition in place.
+PRESENT = "_present"
 #: Files that one write adds to a partition at most.
 FILES_PER_PARTITION = 8
 
@@ -78,12 +70,21 @@ class HadoopFS:
     def delete(self, p) -> None:
         self.fs.delete(p, True)
 
-    def size(self, p) -> int:
-        """Bytes of the files in a folder."""
-        return int(self.fs.getContentSummary(p).getLength())
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file. It gets its name when it is whole."""
+        part = self.path(f"_{name}")
+        out = self.fs.create(part, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+        if not self.fs.rename(part, self.path(name)):
+            raise PublishError(f"{self.path(name)} exists: another run has changed the table")
 
-    def exists_here(self) -> bool:
-        return self.exists(self.root)
+    def read_text(self, name: str) -> str:
+        stream = self.fs.open(self.path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def names(self) -> list[str]:
         """Names of the entries directly in the folder (files and folders)."""
@@ -92,20 +93,18 @@ class HadoopFS:
         return [s.getPath().getName() for s in self.fs.listStatus(self.root)]
 
 
-class Markers:
-    """A folder of empty marker files, one per name: creating one is atomic, so a
-    marker records that a step finished."""
+def inline(spark: SparkSession, name: str, kind: str, values: list) -> DataFrame:
+    """A column of a few values that the plan holds itself, so no task has to fetch them."""
+    listed = F.array(*[F.lit(v).cast(kind) for v in values]).cast(f"array<{kind}>")
+    return spark.range(0, 1, 1, 1).select(F.explode(listed).alias(name))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._fs = HadoopFS(spark, path)
 
-    def add(self, name: str) -> None:
-        p = self._fs.path(name)
-        if not self._fs.exists(p):
-            self._fs.touch(p)
-
-    def names(self) -> list[str]:
-        return sorted(self._fs.names())
+def show_as_view(spark: SparkSession, view: str, folder: str, schema: T.StructType, where: str = "true") -> None:
+    """Let ``view`` (``database.name``) in Spark's catalog show the Parquet files in ``folder``. Every
+    session that shares the catalog can then read them by that name."""
+    columns = ", ".join(f"`{c}`" for c in schema.names)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{view.split('.')[0]}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{folder}` WHERE {where}")
 
 
 def conform(table: str, df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -119,19 +118,19 @@ def conform(table: str, df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 class VersionedTable:
-    """A named table stored as published Parquet versions under ``path``. ``key`` names the
-    columns that tell its rows apart; only a table with a key takes changes."""
+    """A named table stored as published Parquet versions under ``path``. ``view`` names a view
+    of the current version in Spark's catalog."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: list[str] | None = None, key: list[str] | None = None):
+                 partition_by: list[str] | None = None, view: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by or [])
-        self.key = list(key or [])
+        self.view = view
         self._fs = HadoopFS(spark, self.path)
-        #: Published versions found so far, each with whether it holds changes. They never alter.
-        self._known: dict[int, bool] = {}
+        #: Published versions found so far. They never alter.
+        self._known: set[int] = set()
 
     @property
     def name(self) -> str:
@@ -142,7 +141,7 @@ class VersionedTable:
         for name in self._fs.names():
             if name.startswith("v") and name[1:].isdigit() and int(name[1:]) not in self._known:
                 if self._fs.exists(self._fs.path(name, MARKER)):
-                    self._known[int(name[1:])] = self._fs.exists(self._fs.path(name, CHANGES))
+                    self._known.add(int(name[1:]))
         return sorted(self._known)
 
     def current_version(self) -> int | None:
@@ -158,24 +157,7 @@ class VersionedTable:
         version = self.current_version() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        full, *changes = self._layers(version)
-        rows = self.spark.read.schema(self.schema).parquet(self._dir(full))
-        if not changes:
-            return rows
-        layer = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]*$", 1).cast("int")
-        changed = (self.spark.read.schema(self.schema).parquet(*map(self._dir, changes))
-                   .select(*self.schema.names, layer.alias("_layer")))
-        others = [c for c in self.schema.names if c not in self.key]
-        return upsert(rows, keep_last(changed, self.key, ["_layer"], cols=others), self.key)
-
-    def _layers(self, version: int) -> list[int]:
-        """The last full version up to ``version``, then the changes published since."""
-        layers: list[int] = []
-        for v in reversed([v for v in self.versions() if v <= version]):
-            layers.insert(0, v)
-            if not self._known[v]:
-                break
-        return layers
+        return self.spark.read.schema(self.schema).parquet(self._dir(version))
 
     def conform(self, df: DataFrame) -> DataFrame:
         return conform(self.name, df, self.schema)
@@ -215,6 +197,8 @@ class VersionedTable:
             if read_back != sent:
                 raise PublishError(f"{self.name}: wrote {sent} rows but read back {read_back}")
         self._fs.touch(self._fs.path(f"v{version:06d}", MARKER))
+        if self.view:
+            show_as_view(self.spark, self.view, self._dir(version), self.schema)
         return PublishResult(self.name, version, sent)
 
     def publish(self, df: DataFrame, allow_empty: bool = False,
@@ -227,31 +211,14 @@ class VersionedTable:
         sent = self.write_version(df, version)
         return self.commit(version, sent, allow_empty=allow_empty, reconcile=reconcile)
 
-    def publish_changes(self, df: DataFrame) -> PublishResult:
-        """Publish the rows of ``df`` (one per key, none null) over those that have their keys.
-
-        What is written follows the size of the changes: the table is written in full only
-        when the changes since the last full version have grown larger than that."""
-        current = self.current_version()
-        if current is None:
-            return self.publish(df, allow_empty=True, reconcile=False)
-        full, *changes = [self._fs.size(self._fs.path(f"v{v:06d}")) for v in self._layers(current)]
-        if sum(changes) > full or len(changes) >= MOST_CHANGES:
-            return self.publish(upsert(self.read(current), self.conform(df), self.key), allow_empty=True, reconcile=False)
-        version = self.next_version()
-        sent = self.write_version(df, version)
-        self._fs.touch(self._fs.path(f"v{version:06d}", CHANGES))
-        return self.commit(version, sent, allow_empty=True, reconcile=False)
-
 
 class PartitionedTable:
     """A table of independent partitions (one per load) replaced partition by partition.
 
     Writing a DataFrame replaces the partitions it holds rows for, and those named in
-    ``replaced`` (dynamic partition overwrite); other partitions are untouched. Suited to
-    per-load batches that a late landing revises one load at a time. A named partition that
-    is left without rows holds one row of nulls, which readers never see; so no table may
-    have a row of its own that is null in every data column.
+    ``replaced`` or ``removed`` (dynamic partition overwrite); other partitions are untouched.
+    Suited to per-load batches that a late landing revises one load at a time. A named partition
+    holds a row that readers never see, which a column of its own tells apart.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str]):
@@ -265,63 +232,26 @@ class PartitionedTable:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
-    def overwrite_partitions(self, df: DataFrame, replaced: DataFrame | None = None) -> None:
-        rows = conform(self.name, df, self.schema)
-        if replaced is not None:
-            rows = rows.unionByName(replaced.select(*self.partition_by).distinct().to(self.schema))
+    def overwrite_partitions(self, df: DataFrame, replaced: DataFrame | None = None, removed: DataFrame | None = None) -> None:
+        """Write ``df``. Partitions in ``replaced`` exist afterwards even without rows; those in
+        ``removed`` only if ``df`` or ``replaced`` has them."""
+        rows = conform(self.name, df, self.schema).withColumn(PRESENT, F.lit(True))
+        for named, present in ((replaced, F.lit(False)), (removed, F.lit(None).cast("boolean"))):
+            if named is not None:
+                rows = rows.unionByName(named.select(*self.partition_by).distinct().withColumn(PRESENT, present), allowMissingColumns=True)
         (rows.repartition(*self.partition_by, F.pmod(F.xxhash64(*self.schema.names), F.lit(FILES_PER_PARTITION)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by).parquet(self.path))
 
     def _stored(self) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField(PRESENT, T.BooleanType())])
         if not self._fs.exists(self._fs.root):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def read(self) -> DataFrame:
-        data = [F.col(c).isNotNull() for c in self.schema.names if c not in self.partition_by]
-        return self._stored().where(reduce(Column.__or__, data))
+        return self._stored().where(PRESENT).select(*self.schema.names)
 
     def partitions(self) -> DataFrame:
-        """The partitions written so far, those without rows included."""
-        return self._stored().select(*self.partition_by).distinct()
-
-
-class Warehouse:
-    """A folder of versioned tables, and of load-partitioned tables, with fixed schemas."""
-
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
-                 partitions: dict[str, list[str]] | None = None, keys: dict[str, list[str]] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schemas = schemas
-        self.partitions = partitions or {}
-        self.keys = keys or {}
-        self._tables: dict[str, VersionedTable] = {}
-
-    def table(self, name: str) -> VersionedTable:
-        if name not in self._tables:
-            self._tables[name] = VersionedTable(self.spark, f"{self.root}/{name}", self.schemas[name], key=self.keys.get(name))
-        return self._tables[name]
-
-    def partitioned(self, name: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/{name}", self.schemas[name],
-                                self.partitions[name])
-
-    def read(self, name: str) -> DataFrame:
-        if name in self.partitions:
-            return self.partitioned(name).read()
-        return self.table(name).read()
-
-    def register_views(self, names: list[str] | None = None, prefix: str = "", upper_case: bool = False) -> list[str]:
-        """Name each table's current version as a temporary view (``prefix + name``),
-        so SQL can read it by name; re-registering after a publish repoints the view.
-        ``upper_case`` names the columns as tools that fold unquoted names expect them."""
-        registered = []
-        for name in names or list(self.schemas):
-            table = self.read(name)
-            if upper_case:
-                table = table.toDF(*map(str.upper, table.columns))
-            table.createOrReplaceTempView(prefix + name)
-            registered.append(prefix + name)
-        return registered
+        """The partitions there are, those without rows included."""
+        return self._stored().where(F.col(PRESENT).isNotNull()).select(*self.partition_by).distinct()

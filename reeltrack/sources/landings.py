@@ -93,7 +93,11 @@ class Landings:
 
     def only(self, load_ts) -> "Landings":
         """Only rows of one load."""
-        cond = F.col("load_ts") == F.lit(load_ts).cast("timestamp_ntz")
+        return self.among([load_ts])
+
+    def among(self, loads: list) -> "Landings":
+        """Only rows of some loads."""
+        cond = F.col("load_ts").isin([F.lit(x).cast("timestamp_ntz") for x in loads])
         return Landings(self.listing.filter(cond), self.details.filter(cond),
                         self.credits.filter(cond), self.genre_lists.filter(cond))
 

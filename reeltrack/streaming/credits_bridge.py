@@ -6,9 +6,9 @@ those loads. A credit id present in a touched load takes the latest of its curre
 bridge row (when that row came from an untouched load) and its rows in the touched
 loads, so no history is read. Only a credit id whose bridge row came from a touched
 load that no longer holds it is rebuilt from the stored credit rows of every load,
-and only when there is one. Because the comparison is between the published bridge
-and the recomputed loads, a replayed epoch finds the same ids; the bridge is published
-as a new version, so readers never see half a batch.
+and only when there is one. Because the comparison is between the stored bridge
+and the recomputed loads, a replayed epoch finds the same ids. Only the buckets of
+these ids are written, and readers never see half a batch.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from reeltrack.plans import raw, schemas
 from reeltrack.plans.marts import bridge_from_credit_rows
-from reeltrack.sinks.versioned import PartitionedTable, VersionedTable
+from reeltrack.sinks.bucketed import BucketedTable
+from reeltrack.sinks.versioned import PartitionedTable
 from reeltrack.streaming.landing import land_epoch, landing_stream, read_bronze, run_stream, touched_loads
 
 NAMES = ["credit_responses"]
@@ -44,7 +45,11 @@ def revise_loads(spark: SparkSession, bronze: str, silver: str, loads: list) ->
                                                 spark.createDataFrame([(x,) for x in loads], "loaded_at timestamp_ntz"))
 
 
-def update_bridge(spark: SparkSession, bridge: VersionedTable, silver: str, loads: list) -> None:
+def bridge_table(spark: SparkSession, path: str) -> BucketedTable:
+    return BucketedTable(spark, path, schemas.BRIDGE_MOVIE_CREDITS, ["credit_id"])
+
+
+def update_bridge(spark: SparkSession, bridge: BucketedTable, silver: str, loads: list) -> None:
     current = bridge.read()
     touched = F.col("loaded_at").isin([F.lit(x).cast("timestamp_ntz") for x in loads])
     revised = _in_loads(read_credit_rows(spark, silver), "loaded_at", loads).filter(F.col("credit_id").isNotNull())
@@ -60,15 +65,15 @@ def update_bridge(spark: SparkSession, bridge: VersionedTable, silver: str, load
         history = read_credit_rows(spark, silver).join(stale, "credit_id", "left_semi")
         rebuilt = rebuilt.join(stale, "credit_id", "left_anti").unionByName(bridge_from_credit_rows(history))
         ids = ids.unionByName(stale)
-    kept = current.join(ids, "credit_id", "left_anti")
-    bridge.publish(kept.unionByName(rebuilt), allow_empty=True, reconcile=False)
+    buckets = bridge.buckets_of(ids)
+    bridge.replace(bridge.read(buckets).join(ids, "credit_id", "left_anti").unionByName(rebuilt), buckets)
 
 
 def stream_bridge_movie_credits(spark: SparkSession, credits_folder: str, state: str,
                                 max_files_per_trigger: int = 1, available_now: bool = True):
-    """Start the stream; the bridge is the versioned table ``{state}/bridge_movie_credits``."""
+    """Start the stream; the bridge is the table ``{state}/bridge_movie_credits``."""
     bronze, silver = f"{state}/bronze", f"{state}/credit_rows"
-    bridge = VersionedTable(spark, f"{state}/bridge_movie_credits", schemas.BRIDGE_MOVIE_CREDITS)
+    bridge = bridge_table(spark, f"{state}/bridge_movie_credits")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
@@ -86,4 +91,4 @@ def stream_bridge_movie_credits(spark: SparkSession, credits_folder: str, state:
 
 
 def read_bridge(spark: SparkSession, state: str) -> DataFrame:
-    return VersionedTable(spark, f"{state}/bridge_movie_credits", schemas.BRIDGE_MOVIE_CREDITS).read()
+    return bridge_table(spark, f"{state}/bridge_movie_credits").read()

@@ -1,29 +1,21 @@
 """Streaming refresh: as landings arrive, apply each load to staging, history, bridges
 and marts, and run the declared checks after each refresh.
 
-The four landings stream in fetch order. Per micro-batch:
-
-1. land the rows (bronze, one folder per epoch);
-2. recompute the per-load batches of every load the micro-batch touched, replacing
-   only those load partitions;
-3. for touched loads that were already applied (late rows), rebuild the staging,
-   history and bridge rows of the keys those loads hold, before or after the revision,
-   from the batches of every applied load, as if the load had been complete when
-   applied;
-4. apply the loads newer than the last applied one, in load order, one at a time;
-5. rebuild the dimensions and the genre lookup and run the checks.
-
-All state is in tables and marker files, so stopping at any point and restarting from
-the checkpoint, or replaying an epoch, gives the same final tables.
+The four landings stream in fetch order. Per micro-batch, the rows are landed (bronze, one folder per epoch), and the loads that it
+touched are refreshed from all their landed rows (see :mod:`reeltrack.plans.refresh`): their
+batches are staged again; late rows rebuild the keys that those loads hold, before or after the
+revision, as if the load had been complete when applied; newer loads are applied in order; the
+dimensions take the touched keys anew; and the checks run.
+
+All state is in tables that note the loads they have taken in, so stopping at any point and
+restarting from the checkpoint, or replaying an epoch, gives the same final tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reeltrack.plans import refresh, revise
-from reeltrack.sinks.versioned import Warehouse
+from reeltrack.plans import refresh
 from reeltrack.sources.landings import Landings
 from reeltrack.streaming.landing import (land_epoch, landing_stream, merged_stream, read_bronze,
                                          run_stream, touched_loads)
@@ -34,23 +26,11 @@ OUTPUT_COLUMNS = ["movie_id", "title", "popularity", "average_rating", "rating_c
                   "average_rating_change_since_last", "rating_count_change_since_last", "loaded_at"]
 
 
-def refresh_batch(spark: SparkSession, wh: Warehouse, bronze: str, state: str, loads: list, epoch_id: int) -> None:
-    """Steps 2 to 5 for the loads one micro-batch touched."""
-    cond = F.col("load_ts").isin([F.lit(x).cast("timestamp_ntz") for x in loads])
-    ld = Landings(*[read_bronze(spark, bronze, n).filter(cond) for n in NAMES])
-    revised = {t: [x for x in loads if x <= last] for t in refresh.PER_LOAD_TABLES if (last := refresh.last_applied(wh, t))}
-    revise.stage_and_revise(wh, ld, loads, revised, f"{state}/affected/epoch={epoch_id}")
-    refresh.apply_new_loads(wh, loads)
-    refresh.rebuild_marts(wh, refresh.REPORTED_TABLES)
-    refresh.run_declared_checks(wh)
-
-
 def refresh_on_arrival(spark: SparkSession, folders: dict[str, str], state: str,
                        max_files_per_trigger: int = 1, available_now: bool = True):
     """Start the streaming refresh over one arrival folder per landing; the marts
     live in the warehouse at ``{state}/warehouse``."""
     bronze = f"{state}/bronze"
-    wh = refresh.mart_warehouse(spark, f"{state}/warehouse")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
@@ -58,7 +38,8 @@ def refresh_on_arrival(spark: SparkSession, folders: dict[str, str], state: str,
             land_epoch(batch, bronze, epoch_id, NAMES)
             loads = touched_loads(batch)
             if loads:
-                refresh_batch(spark, wh, bronze, state, loads, epoch_id)
+                landed = Landings(*[read_bronze(spark, bronze, n) for n in NAMES]).among(loads)
+                refresh.refresh(spark, f"{state}/warehouse", landed, loads)
         finally:
             batch.unpersist()
 

@@ -5,7 +5,7 @@ import json
 
 from reeltrack.plans.schemas import ddl
 from reeltrack.session import new_state_dir
-from reeltrack.sinks.versioned import Warehouse
+from reeltrack.sinks.warehouse import Warehouse
 from reeltrack.sources.landings import read_records_json
 
 

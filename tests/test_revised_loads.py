@@ -4,6 +4,8 @@ it was applied, and when a revision leaves a load with none. All landings are ma
 import json
 from datetime import datetime
 
+import pytest
+
 from reeltrack.functions.json_bodies import is_json_object
 from reeltrack.plans import marts, refresh, responses
 from reeltrack.session import new_state_dir
@@ -51,6 +53,49 @@ def test_late_rows_reach_every_table_and_lost_rows_leave(spark):
     assert wh.read("stg_people").count() == 0
 
 
+def test_withdrawn_rows_and_loads_leave_and_come_back(spark):
+    root = new_state_dir(spark, "test-refresh")
+    first = _landings(spark, MOVIES, [_credits(1, T0, [PERSON])])
+    more = _landings(spark, [*MOVIES, (T1, 8, 5.0)], [_credits(1, T0, [PERSON])])
+    for ld, loads, movies in ((first, [T0, T1], [7]), (more, [T0, T1], [7, 8]), (first, [T0, T1], [7]), (more, [T0, T1], [7, 8]),
+                              (more.only(T1), [T0, T1], [7, 8]), (more, [T0, T1], [7, 8])):
+        wh = refresh.refresh(spark, root, ld, loads)
+        for table in ("stg_movies", "dim_movies"):
+            assert sorted(r.movie_id for r in wh.read(table).collect()) == movies
+        kept = ld is not None and ld.credits.count()
+        assert wh.read("stg_people").count() == wh.read("dim_people").count() == kept
+        history = wh.read("movies_snapshot").where("movie_id = 7").count()
+        assert history == 1 + kept  # without the first load, one version is left
+
+
+def test_a_genre_of_nulls_is_kept(spark):
+    ld = _landings(spark, MOVIES, [])
+    genres = spark.createDataFrame([(T1, T1, [(None, None), (3, "Drama")])], GENRE_LIST_SCHEMA)
+    wh = refresh.refresh(spark, new_state_dir(spark, "test-refresh"), Landings(ld.listing, ld.details, ld.credits, genres), [T0, T1])
+    assert sorted((r.genre_id or 0, r.genre_name) for r in wh.read("ref_genres").collect()) == [(0, None), (3, "Drama")]
+
+
+def test_a_refresh_stages_and_applies_changed_loads_only(spark, monkeypatch):
+    root = new_state_dir(spark, "test-refresh")
+    ld = _landings(spark, MOVIES, [_credits(1, T0, [PERSON])])
+    staged = []
+    monkeypatch.setattr(refresh, "stage_batches", lambda wh, ld, loads, real=refresh.stage_batches: (staged.append(loads), real(wh, ld, loads)))
+    refresh.refresh(spark, root, ld, [T0])
+    wh = refresh.refresh(spark, root, ld, [T0, T1])
+    refresh.refresh(spark, root, ld, [T0, T1])
+    assert [batches["batch_movies"] for batches in staged] == [[T0], [T1], []]
+    assert [(r.movie_id, r.first_popularity, r.popularity) for r in wh.read("dim_movies").collect()] == [(7, 1.0, 2.0)]
+
+
+def test_too_many_rejects_fail_the_budget_check_alone(spark):
+    failed = spark.createDataFrame([(i, T0, i, 1, 404, T0, None) for i in range(11)], RESPONSE_SCHEMA)
+    rejects = responses.fetch_rejects(failed, failed.limit(0))
+    assert rejects.where("over_budget").count() == 11
+    with pytest.raises(RuntimeError, match="details"):
+        responses.assert_within_budget(rejects)
+    responses.assert_within_budget(responses.fetch_rejects(failed.limit(10), failed.limit(0)))
+
+
 def test_streamed_credits_leave_with_the_response_that_empties_them(spark):
     state = new_state_dir(spark, "test-stream")
     for i, row in enumerate((_credits(1, T0, [PERSON]), _credits(2, T0, [], T1))):
@@ -65,9 +110,9 @@ def test_the_latest_genre_list_counts_even_when_empty(spark):
 
 
 def test_only_one_whole_json_object_is_a_body(spark):
-    bodies = ['{"a":1}', '{"a":1} trailing', '{"a":1}{"b":2}', "{'a':1}", "[1]", "1", "", None, '{"a":', "<html>"]
+    bodies = ['{"a":1}', '{"a":{"b":1,"b":2},"a":1}', '{"a":1} trailing', '{"a":1}]', '{"a":1}{"b":2}', "{'a':1}", "[1]", "1", "", None, '{"a":', "<html>"]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
-    assert [r.i for r in df.where(is_json_object(df.body)).collect()] == [0]
+    assert [r.i for r in df.where(is_json_object(df.body)).collect()] == [0, 1]
 
 
 def test_text_fields_of_another_type_are_null(spark):

@@ -1,10 +1,16 @@
 """Versioned publishing: refusals and audit failures leave the live version alone."""
 
+import re
+from datetime import datetime
+
 import pytest
 
-from reeltrack.session import new_state_dir
-from reeltrack.sinks.versioned import PublishError, VersionedTable
+from reeltrack.operators.scd2 import scd2_apply
+from reeltrack.operators.upsert import upsert
 from reeltrack.plans.schemas import ddl
+from reeltrack.session import new_state_dir
+from reeltrack.sinks.bucketed import BucketedTable
+from reeltrack.sinks.versioned import PartitionedTable, PublishError, VersionedTable
 
 SCHEMA = ddl("k bigint, v string")
 
@@ -57,16 +63,41 @@ def test_read_before_first_publish_is_empty(table):
     assert table.read().schema == SCHEMA
 
 
-def test_changes_are_laid_over_the_last_full_version(spark):
-    table = VersionedTable(spark, new_state_dir(spark, "test-sink") + "/t", SCHEMA, key=["k"])
-    many = [(k, "old") for k in range(20_000)]
-    table.publish_changes(spark.createDataFrame(many, SCHEMA))
-    table.publish_changes(spark.createDataFrame([(1, "a"), (-1, "new")], SCHEMA))
-    last = table.publish_changes(spark.createDataFrame([(1, None)], SCHEMA))
-    assert rows(table.read()) == [(-1, "new"), (0, "old"), (1, None), *many[2:]]
-    assert rows(table.read(2).where("k = 1")) == [(1, "a")]
-    assert table.count_written(last.version) == 1
-    table.publish_changes(spark.createDataFrame([(k, "newer") for k in range(20_000)], SCHEMA))
-    full = table.publish_changes(spark.createDataFrame([(2, "b")], SCHEMA))  # the changes outweigh the rest
-    assert table.count_written(full.version) == 20_001
-    assert rows(table.read().where("k < 4")) == [(-1, "new"), (0, "newer"), (1, "newer"), (2, "b"), (3, "newer")]
+def test_a_change_rewrites_only_its_buckets(spark):
+    table = BucketedTable(spark, new_state_dir(spark, "test-sink") + "/t", SCHEMA, ["k"], buckets=4)
+    want = {k: "old" for k in range(40)}
+    table.replace(spark.createDataFrame(list(want.items()), SCHEMA))
+    for i, keys in enumerate(([1, 99], [5], [], [7, 8, 1])):
+        changes = spark.createDataFrame([(k, f"new {i}") for k in keys], SCHEMA)
+        buckets, before = table.buckets_of(changes), table.read()
+        table.replace(upsert(table.read(buckets), changes, ["k"]), buckets, loads={datetime(2026, 1, 1 + i): "d"})
+        assert rows(before) == sorted(want.items())  # a reader of the copy before isn't disturbed
+        want |= {k: f"new {i}" for k in keys}
+        assert rows(table.read()) == sorted(want.items())
+        assert {p.split(".")[0] for p in table.live().parts} == {str(b) for b in buckets}
+    assert len(table.live().loads) == 4
+    table.replace(spark.createDataFrame([], SCHEMA), [0])  # an emptied bucket stays empty in both copies
+    table.replace(spark.createDataFrame([], SCHEMA), [1])
+    assert table.read([0, 1]).count() == 0 and table.read().count() == table.read([2, 3]).count() > 0
+
+
+def test_a_load_reads_only_open_versions(spark):
+    schema = ddl("k bigint, v double, at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    table = BucketedTable(spark, new_state_dir(spark, "test-sink") + "/h", schema, ["k"], buckets=2, closed_by="valid_to")
+    for day, v in ((1, 1.0), (2, 2.0), (3, 2.0), (4, 5.0)):
+        batch = spark.createDataFrame([(1, v, datetime(2026, 1, day)), (day + 10, v, datetime(2026, 1, day))], "k long, v double, at timestamp_ntz")
+        open_versions = table.read(open_only=True)
+        if day > 1:
+            assert "EndsWith(_part" in re.search(r"PartitionFilters: \[(.*?)\]", open_versions._jdf.queryExecution().toString()).group(1)
+        table.replace(scd2_apply(open_versions, batch, "k", "at", ["v"]), closing=datetime(2026, 1, day))
+    versions = [(r.v, r.valid_from.day, r.valid_to and r.valid_to.day) for r in table.read().where("k = 1").collect()]
+    assert sorted(versions) == [(1.0, 1, 2), (2.0, 2, 4), (5.0, 4, None)]
+    assert table.read().count() == 7
+
+
+def test_partitions_without_rows_and_rows_of_nulls_are_told_apart(spark):
+    table = PartitionedTable(spark, new_state_dir(spark, "test-sink") + "/p", ddl("k bigint, v string, day int"), ["day"])
+    days = lambda *n: spark.createDataFrame([(i,) for i in n], "day int")
+    table.overwrite_partitions(spark.createDataFrame([(None, None, 1), (4, "d", 4)], table.schema), days(1, 2), days(3))
+    assert sorted(table.read().collect(), key=repr) == [(4, "d", 4), (None, None, 1)]
+    assert sorted(r.day for r in table.partitions().collect()) == [1, 2, 4]

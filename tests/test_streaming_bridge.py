@@ -6,8 +6,8 @@ from datetime import datetime
 from reeltrack.plans import schemas
 from reeltrack.plans.marts import bridge_from_credit_rows
 from reeltrack.session import new_state_dir
-from reeltrack.sinks.versioned import PartitionedTable, VersionedTable
-from reeltrack.streaming.credits_bridge import update_bridge
+from reeltrack.sinks.versioned import PartitionedTable
+from reeltrack.streaming.credits_bridge import bridge_table, update_bridge
 
 T0, T1, T2 = datetime(2026, 1, 5), datetime(2026, 1, 12), datetime(2026, 1, 19)
 
@@ -22,8 +22,8 @@ def test_id_dropped_from_newer_touched_load_falls_back_to_untouched_load(spark):
     before = spark.createDataFrame([credit("x", 1, T0), credit("x", 2, T1), credit("x", 3, T2),
                                     credit("y", 4, T2)], schemas.CREDIT_ROWS)
     silver.overwrite_partitions(before)
-    bridge = VersionedTable(spark, f"{state}/bridge", schemas.BRIDGE_MOVIE_CREDITS)
-    bridge.publish(bridge_from_credit_rows(before))
+    bridge = bridge_table(spark, f"{state}/bridge")
+    bridge.replace(bridge_from_credit_rows(before))
 
     revised = spark.createDataFrame([credit("x", 1, T0), credit("y", 5, T2), credit("z", 6, T2)], schemas.CREDIT_ROWS)
     silver.overwrite_partitions(revised)
