@@ -133,6 +133,28 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     return refresh.table_sizes(wh)
 
 
+def published_marts(spark: SparkSession, root: str) -> DataFrame:
+    """The five marts under fixed names (``marts.dim_movies`` and so on) in Spark's catalog, and an
+    overview of their columns, read by these names in a session that didn't build them."""
+    _refreshed(spark, root, refresh.MARTS, database="marts")
+    reader = spark.newSession()
+    return reports.column_overview({name: reader.table(f"marts.{name}") for name in refresh.MARTS})
+
+
+def withdraw_load(spark: SparkSession, root: str, withdrawn=None) -> DataFrame:
+    """Take a load (default: the last but one) back out of all stored tables, and list the movies whose
+    trend changes by that."""
+    ld = _l(spark, root)
+    wh = _refreshed(spark, root, refresh.REPORTED_TABLES)
+    before = wh.read("dim_movies")
+    if withdrawn is None:
+        newest = [r[0] for r in ld.listing.select("load_ts").distinct().orderBy(F.desc("load_ts")).limit(2).collect()]
+        withdrawn = newest[1] if len(newest) > 1 else None
+    if withdrawn is not None:
+        refresh.refresh(spark, wh.root, ld.without(withdrawn), [withdrawn])
+    return reports.changed_trends(before, wh.read("dim_movies"))
+
+
 def check_suite(spark: SparkSession, root: str) -> DataFrame:
     """The 17 declared checks over the five marts after every load. The marts are
     built in one pass and written once, so the checks read each mart once."""

@@ -666,3 +666,24 @@ REFRESH_ON_ARRIVAL = f"""WITH {DIM_MOVIES_CTES}
 SELECT movie_id, title, popularity, average_rating, rating_count, first_popularity, previous_popularity,
        popularity_change_since_first, popularity_change_since_last, average_rating_change_since_last,
        rating_count_change_since_last, loaded_at FROM dim_movies"""
+
+_MART_COLUMNS = {
+    "dim_movies": ["movie_id", "title", "original_title", "release_date", "original_language", "adult", "popularity", "average_rating",
+                   "rating_count", *[f"{part}_{m}" for part in ("first", "previous") for m in _MOVIE_METRICS],
+                   *[f"{m}_change_since_{since}" for since in ("first", "last") for m in _MOVIE_METRICS], "loaded_at"],
+    "dim_people": ["person_id", "person_name", "known_for_department", "gender", "popularity", "first_popularity", "previous_popularity",
+                   "popularity_change_since_first", "popularity_change_since_last", "loaded_at"],
+    "ref_genres": ["genre_id", "genre_name", "loaded_at"],
+    "bridge_movie_genres": ["movie_id", "genre_id", "loaded_at"],
+    "bridge_movie_credits": ["credit_id", "movie_id", "person_id", "credit_type", "character_name", "department", "job", "cast_order", "loaded_at"],
+}
+PUBLISHED_MARTS = f"WITH {_ALL_MARTS_CTES} " + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {i} AS position, count(*) AS row_count, count({column}) AS filled FROM {table}"
+    for table, columns in _MART_COLUMNS.items() for i, column in enumerate(columns, 1))
+
+_LAST_BUT_ONE = "(SELECT max(load_ts) FROM listing_records WHERE load_ts < (SELECT max(load_ts) FROM listing_records))"
+WITHDRAW_LOAD = f"""WITH old AS ({DIM_MOVIES}), new AS ({DIM_MOVIES.replace(
+    "FROM listing_records", f"FROM listing_records WHERE coalesce(load_ts <> {_LAST_BUT_ONE}, true)", 1)})
+SELECT old.movie_id, CASE WHEN new.movie_id IS NULL THEN 'removed' ELSE 'changed' END AS action, new.title, new.popularity,
+       new.first_popularity, new.previous_popularity, new.popularity_change_since_last, new.loaded_at
+FROM old LEFT JOIN new ON old.movie_id = new.movie_id WHERE old IS DISTINCT FROM new"""

@@ -210,3 +210,25 @@ def movie_profiles(dim_movies: DataFrame, bridge_genres: DataFrame, ref_with_ord
                     F.coalesce(F.col("g.genre_name"), F.array().cast("array<string>")).alias("genres"),
                     fields("cast", "person_id", "person_name", "character_name").alias("cast_members"),
                     fields("crew", "person_id", "person_name", "department", "job").alias("crew_members")))
+
+
+def column_overview(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: the column's position, the table's rows, and those whose value isn't
+    null. Each table is read once."""
+    out = None
+    for name, df in tables.items():
+        counts = df.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(F.col(c)).alias(f"filled_{i}") for i, c in enumerate(df.columns)])
+        each = F.inline(F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(c.lower()).alias("column_name"), F.lit(i + 1).alias("position"),
+                                           F.col("row_count").alias("row_count"), F.col(f"filled_{i}").alias("filled")) for i, c in enumerate(df.columns)]))
+        out = counts.select(each) if out is None else out.unionByName(counts.select(each))
+    return out
+
+
+def changed_trends(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Movies whose row in the dimension ``before`` is another, or none, in ``after``, with the new values."""
+    now = after.select("movie_id", F.struct(*after.columns).alias("now"))
+    same = F.struct(*before.columns).eqNullSafe(F.col("now"))
+    return (before.join(now, "movie_id", "left").where(~same)
+            .select("movie_id", F.when(F.col("now").isNull(), "removed").otherwise("changed").alias("action"),
+                    *[F.col("now")[c].alias(c) for c in ("title", "popularity", "first_popularity", "previous_popularity",
+                                                         "popularity_change_since_last", "loaded_at")]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,9 +87,7 @@ class Landings:
 
     def until(self, as_of) -> "Landings":
         """Only rows of loads at or before ``as_of`` (late rows of later loads excluded)."""
-        cond = F.col("load_ts") <= F.lit(as_of).cast("timestamp_ntz")
-        return Landings(self.listing.filter(cond), self.details.filter(cond),
-                        self.credits.filter(cond), self.genre_lists.filter(cond))
+        return self._where(F.col("load_ts") <= F.lit(as_of).cast("timestamp_ntz"))
 
     def only(self, load_ts) -> "Landings":
         """Only rows of one load."""
@@ -97,7 +95,13 @@ class Landings:
 
     def among(self, loads: list) -> "Landings":
         """Only rows of some loads."""
-        cond = F.col("load_ts").isin([F.lit(x).cast("timestamp_ntz") for x in loads])
+        return self._where(F.col("load_ts").isin([F.lit(x).cast("timestamp_ntz") for x in loads]))
+
+    def without(self, load_ts) -> "Landings":
+        """Only rows of other loads."""
+        return self._where(F.col("load_ts") != F.lit(load_ts).cast("timestamp_ntz"))
+
+    def _where(self, cond: Column) -> "Landings":
         return Landings(self.listing.filter(cond), self.details.filter(cond),
                         self.credits.filter(cond), self.genre_lists.filter(cond))
 

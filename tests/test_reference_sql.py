@@ -42,8 +42,9 @@ def test_one_pass_marts(spark, request, name, dataset):
 @pytest.fixture(scope="module")
 def stored(spark, odd):
     ld = load_landings(spark, odd)
-    wh = refresh.refresh(spark, new_state_dir(spark, "test-refresh"), ld, all_loads(ld))
-    return wh
+    root, loads = new_state_dir(spark, "test-refresh"), all_loads(ld)
+    refresh.refresh(spark, root, ld, loads[:-4])  # a new table; the later loads are applied one by one
+    return refresh.refresh(spark, root, ld, loads)
 
 
 @pytest.mark.parametrize("name", STORED)
@@ -75,7 +76,7 @@ REPORTS = ["check_not_null", "check_unique", "check_relationship", "default_sums
            "lookup_scan", "paged_scan", "movie_metric_series", "person_metric_series", "genre_pair_churn", "genre_load_series",
            "listing_churn", "version_stats", "genre_list_history", "snapshot_delta", "dim_movies_as_of",
            "dim_people_as_of", "batch_profile", "genre_rename_impact", "movie_popularity_percentiles_exact",
-           "movie_financials", "collaborations", "movie_profiles"]
+           "movie_financials", "collaborations", "movie_profiles", "published_marts", "withdraw_load"]
 
 
 @pytest.mark.parametrize("name", ["genre_rename_impact", "movie_popularity_percentiles_exact", "movie_financials",
