@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -61,6 +60,17 @@ def ngrams(texts: list[bytes], memo: Memo) -> tuple[np.ndarray, np.ndarray]:
     return both >> BITS, both & ((1 << BITS) - 1)
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """Ascending numbers as compressed differences, with their count in front."""
+    gaps = np.diff(grams, prepend=0).astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(gaps).to_bytes(4, "little") + pa.compress(gaps, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    gaps = np.frombuffer(pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True), np.uint8)
+    return np.cumsum(gaps.reshape(4, -1).T.copy().view(np.uint32).ravel(), dtype=np.int32)
+
+
 @dataclass
 class QualityModel:
     weights: np.ndarray
@@ -126,14 +136,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, c
             text, gram = ngrams(texts, memo)
             cuts = np.searchsorted(text, np.arange(1, len(texts)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(quality, pa.int32()), pa.array([g.astype(np.int32).tobytes() for g in np.split(gram, cuts)], pa.binary())],
+                [pa.array(quality, pa.int32()), pa.array([_packed(g) for g in np.split(gram, cuts)], pa.binary())],
                 ["quality", "grams"])
 
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .select("doc_id", F.col("quality").cast("int"), "text").mapInArrow(each, "quality int, grams binary").collect())
     sample.sort(key=lambda r: (xxhash.xxh3_64_intdigest(bytes(r.grams)), r.quality))
     good = np.array([r.quality == 1 for r in sample], bool)
-    rows = [np.frombuffer(r.grams, np.int32) for r in sample]
+    rows = [_unpacked(r.grams) for r in sample]
+    del sample
     size = 1 << BITS
     if good.all() or not good.any():
         share = (good.sum() + 0.5) / (len(good) + 1)
@@ -155,11 +166,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with a column ``score``: the probability that the text is good. Null and empty
     texts are scored like any other. An input column named ``score`` is replaced."""
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memo = Memo(_form)
         for column in texts:
-            batch = pa.RecordBatch.from_arrays([pa.array(np.arange(len(column))), pa.array(column, pa.string())], ["doc_id", "text"])
-            yield pd.Series(np.concatenate([model.scores(group, memo) for _, group in text_groups([batch], group_bytes=_GROUP_BYTES)] or [np.empty(0)]))
+            batch = pa.RecordBatch.from_arrays([pa.nulls(len(column)), column], ["doc_id", "text"])
+            yield pa.array(np.concatenate([model.scores(group, memo) for _, group in text_groups([batch], group_bytes=_GROUP_BYTES)] or [np.empty(0)]))
 
     return docs.withColumn("score", score(F.col("text")))

@@ -57,7 +57,9 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, block_row
     """
     spark = rows.sparkSession
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
-    local = (rows.select(F.struct(*kept).alias("row"), F.rand(seed).alias("draw"), F.rand(seed + 1).alias("place"))
+    # Shards and slots are drawn for numbers alone. The rows themselves move once, at the end.
+    whole = stage(rows.select(F.struct(*kept).alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-rows")
+    local = (whole.select("number", F.rand(seed).alias("draw"), F.rand(seed + 1).alias("place"))
              .sortWithinPartitions("draw").withColumn("id", F.monotonically_increasing_id()).drop("draw"))
     # The id holds the partition above bit 33 and the place in the permuted partition below.
     dealt = (stage(local, "shuffled-partitions").withColumn("part", F.shiftright("id", 33))
@@ -74,11 +76,13 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, block_row
     shard = F.size(F.filter("ends", lambda end: end <= F.col("nth"))).cast("int")
     blocks = [max(1, -(-n // block_rows)) for n in shard_rows[:1]][0]
     sent = dealt.join(ends, "part").select(
-        "row", "id", "place", shard.alias("shard"), F.floor(F.col("place") * blocks).cast("int").alias("block"))
+        "number", "id", "place", shard.alias("shard"), F.floor(F.col("place") * blocks).cast("int").alias("block"))
 
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sent.groupBy("shard", "block").count()
                .select("shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")))
     nth = F.row_number().over(Window.partitionBy("shard", "block").orderBy("place", "id"))
-    return (sent.withColumn("nth", nth).join(offsets, ["shard", "block"])
-            .select("row.*", "shard", (F.col("offset") + F.col("nth") - 1).alias("slot")))
+    slots = (sent.withColumn("nth", nth).join(offsets, ["shard", "block"])
+             .select("number", "shard", (F.col("offset") + F.col("nth") - 1).alias("slot")))
+    # The numbers are the small side, so the rows needn't be sorted to meet them.
+    return whole.join(slots.hint("shuffle_hash"), "number").select("row.*", "shard", "slot")
