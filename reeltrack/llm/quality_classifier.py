@@ -152,8 +152,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, c
     with_, without = np.ones(size), np.ones(size)
     for row, kind in zip(rows, good):
         (with_ if kind else without)[row] += 1  # a row holds each number once
-    ratio = np.log(with_ / with_.sum()) - np.log(without / without.sum())
-    ratio[(with_ == 1) & (without == 1)] = 0
+    unseen = (with_ == 1) & (without == 1)
+    for counts in (with_, without):  # in place, as each array is tens of megabytes
+        counts /= counts.sum()
+        np.log(counts, out=counts)
+    ratio = np.subtract(with_, without, out=with_)
+    ratio[unseen] = 0
+    del without, unseen
     held = np.arange(len(rows)) % 5 == 0
     fit = [i for i in range(len(rows)) if not held[i]]
     weights, bias = _hinge_fit([rows[i] for i in fit], ratio, np.where(good[fit], 1.0, -1.0), cost, passes)
