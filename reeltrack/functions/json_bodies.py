@@ -70,6 +70,11 @@ def parse_credit_body(body: Column) -> Column:
     return F.from_json(body, CREDIT_BODY_SCHEMA)
 
 
+def parse_credited_ids(body: Column) -> Column:
+    """Struct ``<cast, crew>`` that has only the person ids of the entries."""
+    return F.from_json(body, "`cast` array<struct<id: bigint>>, crew array<struct<id: bigint>>")
+
+
 def _entry(section: str, order: int, e: Column, i: Column) -> Column:
     is_cast = section == "cast"
     return F.struct(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reeltrack.plans import raw
 from reeltrack.plans.responses import usable
-from reeltrack.functions.json_bodies import credit_entries, parse_credit_body
+from reeltrack.functions.json_bodies import parse_credited_ids
 from reeltrack.sources.landings import Landings
 
 # Relative standard deviation of the distinct-count sketch: 1%, so the stated 5%
@@ -46,7 +46,9 @@ def batch_profile_approx(listing: DataFrame, credits: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("records"),
                     F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("approx_movies")))
     people = (usable(credits)
-              .select("load_ts", F.inline(credit_entries(parse_credit_body(F.col("body")))))
+              .select("load_ts", F.explode(F.array(parse_credited_ids(F.col("body")))).alias("named"))  # parses once
+              .select("load_ts", F.explode(F.concat(*[F.coalesce(F.col(f"named.{section}.id"), F.array().cast("array<bigint>"))
+                                                      for section in ("cast", "crew")])).alias("person_id"))
               .groupBy("load_ts")
               .agg(F.approx_count_distinct("person_id", DISTINCT_RSD).cast("double").alias("approx_people")))
     return (records.join(people, "load_ts", "left")
