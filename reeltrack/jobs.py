@@ -433,6 +433,11 @@ def genre_load_series(spark: SparkSession, root: str) -> DataFrame:
     return series.genre_load_series(_l(spark, root).listing)
 
 
+def movie_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Edits of titles, release dates, languages and adult flags, which staging overwrites."""
+    return series.movie_edits(_l(spark, root).listing)
+
+
 def listing_churn(spark: SparkSession, root: str) -> DataFrame:
     """Per load: listed, new, returning, dropped, changed and unchanged movies."""
     return series.listing_churn(_l(spark, root).listing)

@@ -687,3 +687,11 @@ WITHDRAW_LOAD = f"""WITH old AS ({DIM_MOVIES}), new AS ({DIM_MOVIES.replace(
 SELECT old.movie_id, CASE WHEN new.movie_id IS NULL THEN 'removed' ELSE 'changed' END AS action, new.title, new.popularity,
        new.first_popularity, new.previous_popularity, new.popularity_change_since_last, new.loaded_at
 FROM old LEFT JOIN new ON old.movie_id = new.movie_id WHERE old IS DISTINCT FROM new"""
+
+_EDITED = {"title": "title", "original_title": "original_title", "release_date": "CAST(release_date AS VARCHAR)",
+           "original_language": "translate(original_language, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')",
+           "adult": "CAST(adult AS VARCHAR)"}
+MOVIE_EDITS = f"WITH {LISTED_CTE}, texts AS (" + " UNION ALL ".join(
+    f"SELECT movie_id, loaded_at, '{name}' AS field, trim({value}, ' ') AS new_value FROM listed" for name, value in _EDITED.items()) + """),
+present AS (SELECT *, lag(new_value) OVER (PARTITION BY movie_id, field ORDER BY loaded_at) AS old_value FROM texts WHERE new_value <> '')
+SELECT loaded_at AS edited_at, movie_id, field, old_value, new_value FROM present WHERE old_value <> new_value"""

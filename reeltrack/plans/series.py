@@ -8,6 +8,8 @@ holds one entity's loads.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,3 +153,16 @@ def snapshot_delta(listing: DataFrame, newest) -> tuple[DataFrame, DataFrame]:
     delta = (closed.withColumn("action", F.lit("close")).select(*cols)
              .unionByName(opened.withColumn("action", F.lit("open")).select(*cols)))
     return prior, delta
+
+
+def movie_edits(listing: DataFrame) -> DataFrame:
+    """Every change of a movie's descriptive fields between loads. Values are compared as trimmed text;
+    null and empty ones are passed over."""
+    language = F.translate("original_language", string.ascii_uppercase, string.ascii_lowercase)
+    fields = {"title": F.col("title"), "original_title": F.col("original_title"), "release_date": F.col("release_date").cast("string"),
+              "original_language": language, "adult": F.col("adult").cast("string")}
+    values = raw.listed_movies(listing).select("movie_id", "loaded_at", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("field"), F.trim(value).alias("new_value")) for name, value in fields.items()]))).where("new_value != ''")
+    before = F.lag("new_value").over(Window.partitionBy("movie_id", "field").orderBy("loaded_at"))
+    return (values.withColumn("old_value", before).where("old_value != new_value")
+            .select(F.col("loaded_at").alias("edited_at"), "movie_id", "field", "old_value", "new_value"))
