@@ -438,6 +438,11 @@ def movie_edits(spark: SparkSession, root: str) -> DataFrame:
     return series.movie_edits(_l(spark, root).listing)
 
 
+def listing_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the movies that entered the listing together each later load still lists."""
+    return series.listing_retention(_l(spark, root).listing)
+
+
 def listing_churn(spark: SparkSession, root: str) -> DataFrame:
     """Per load: listed, new, returning, dropped, changed and unchanged movies."""
     return series.listing_churn(_l(spark, root).listing)

@@ -695,3 +695,12 @@ MOVIE_EDITS = f"WITH {LISTED_CTE}, texts AS (" + " UNION ALL ".join(
     f"SELECT movie_id, loaded_at, '{name}' AS field, trim({value}, ' ') AS new_value FROM listed" for name, value in _EDITED.items()) + """),
 present AS (SELECT *, lag(new_value) OVER (PARTITION BY movie_id, field ORDER BY loaded_at) AS old_value FROM texts WHERE new_value <> '')
 SELECT loaded_at AS edited_at, movie_id, field, old_value, new_value FROM present WHERE old_value <> new_value"""
+
+LISTING_RETENTION = f"""WITH {LISTED_CTE}, loads AS (SELECT DISTINCT loaded_at FROM listed),
+entered AS (SELECT movie_id, min(loaded_at) AS cohort FROM listed GROUP BY movie_id),
+started AS (SELECT e.cohort, e.movie_id, l.popularity AS p FROM entered e JOIN listed l ON l.movie_id = e.movie_id AND l.loaded_at = e.cohort)
+SELECT s.cohort, t.loaded_at, CAST((SELECT count(*) FROM loads x WHERE x.loaded_at > s.cohort AND x.loaded_at <= t.loaded_at) AS INT) AS loads_since,
+       count(*) AS cohort_size, count(l.movie_id) AS still_listed,
+       sum(l.popularity) FILTER (s.p IS NOT NULL) / nullif(sum(s.p) FILTER (l.popularity IS NOT NULL), 0) AS popularity_ratio
+FROM started s JOIN loads t ON t.loaded_at >= s.cohort LEFT JOIN listed l ON l.movie_id = s.movie_id AND l.loaded_at = t.loaded_at
+GROUP BY s.cohort, t.loaded_at"""

@@ -166,3 +166,21 @@ def movie_edits(listing: DataFrame) -> DataFrame:
     before = F.lag("new_value").over(Window.partitionBy("movie_id", "field").orderBy("loaded_at"))
     return (values.withColumn("old_value", before).where("old_value != new_value")
             .select(F.col("loaded_at").alias("edited_at"), "movie_id", "field", "old_value", "new_value"))
+
+
+def listing_retention(listing: DataFrame) -> DataFrame:
+    """Per cohort of movies that entered the listing in the same load, and per load since: how many of
+    them it lists, and their popularity relative to that at entry."""
+    rows = raw.listed_movies(listing).select("movie_id", "loaded_at", "popularity")
+    entry = F.first(F.struct(F.col("loaded_at").alias("cohort"), F.col("popularity").alias("at_entry"))).over(
+        Window.partitionBy("movie_id").orderBy("loaded_at"))
+    both = F.col("popularity").isNotNull() & F.col("at_entry").isNotNull()
+    listed = (rows.withColumn("entry", entry).select("loaded_at", "popularity", "entry.*").groupBy("cohort", "loaded_at")
+              .agg(F.count("*").alias("listed"), F.sum(F.when(both, F.col("popularity"))).alias("now"), F.sum(F.when(both, F.col("at_entry"))).alias("then")))
+    onward = Window.orderBy("loaded_at").rowsBetween(Window.currentRow, Window.unboundedFollowing)  # one row per load
+    since = (rows.select("loaded_at").distinct().select(F.col("loaded_at").alias("cohort"), F.collect_list("loaded_at").over(onward).alias("loads"))
+             .select("cohort", F.posexplode("loads").alias("loads_since", "loaded_at")))
+    sizes = listed.where("cohort = loaded_at").select("cohort", F.col("listed").alias("cohort_size"))
+    return (since.join(sizes, "cohort").join(listed, ["cohort", "loaded_at"], "left")
+            .select("cohort", "loaded_at", "loads_since", "cohort_size", F.coalesce("listed", F.lit(0)).alias("still_listed"),
+                    F.when(F.col("then") != 0, F.col("now") / F.col("then")).alias("popularity_ratio")))

@@ -76,11 +76,11 @@ REPORTS = ["check_not_null", "check_unique", "check_relationship", "default_sums
            "lookup_scan", "paged_scan", "movie_metric_series", "person_metric_series", "genre_pair_churn", "genre_load_series",
            "listing_churn", "version_stats", "genre_list_history", "snapshot_delta", "dim_movies_as_of",
            "dim_people_as_of", "batch_profile", "genre_rename_impact", "movie_popularity_percentiles_exact",
-           "movie_financials", "collaborations", "movie_profiles", "movie_edits", "published_marts", "withdraw_load"]
+           "movie_financials", "collaborations", "movie_profiles", "movie_edits", "listing_retention", "published_marts", "withdraw_load"]
 
 
 @pytest.mark.parametrize("name", ["genre_rename_impact", "movie_popularity_percentiles_exact", "movie_financials",
-                                  "collaborations", "movie_profiles", "movie_edits"])
+                                  "collaborations", "movie_profiles", "movie_edits", "listing_retention"])
 def test_newer_reports_on_clean_landings(spark, sf001, name):
     got = rows_of(getattr(jobs, name)(spark, sf001))
     assert got and got == sql_rows(duck(sf001), getattr(sql, name.upper()))
