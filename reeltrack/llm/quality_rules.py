@@ -22,14 +22,17 @@ BAD, ABSTAIN, GOOD = 0, 1, 2
 #: name -> (bad if, good if), over the measures of ``measure_texts``. Most rules know one fault
 #: and say nothing about documents without it.
 RULES = {
-    "plain_words": ("n_plain_words < 0.7 * n_words", "n_plain_words >= 0.8 * n_words"),
+    # Only varied words speak for a text: otherwise this vote would outweigh the one against few words.
+    "plain_words": ("n_plain_words < 0.7 * n_words", "n_plain_words >= 0.8 * n_words and n_varied_words >= 0.2 * n_words"),
     "symbols": ("n_symbols > 0.1 * n_words", "false"),
     "repeated_windows": ("n_repeat_words > 0.3 * n_words", "false"),
     "repeated_lines": ("n_dup_lines > 0.5 * n_lines", "false"),
     "word_length": ("word_chars not between 2.5 * n_words and 12 * n_words", "false"),
     "capitals": ("n_capitals > 0.3 * word_chars", "false"),
-    "variety": ("n_distinct_words < 0.2 * n_words and n_words < 2000", "false"),
+    "variety": ("n_varied_words < 0.2 * n_words", "false"),
 }
+#: Words are told apart within stretches of this many, as any long text repeats its words.
+STRETCH = 500
 #: Letters with at most one mark at the end.
 PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?+(?![^\x20\x09-\x0D])"
 
@@ -37,19 +40,22 @@ PLAIN_WORD = r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?+(?![^\x20\x09-\x0D])"
 def measure_texts(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) reduced to doc_id and the counts that the rules look at.
 
-    n_repeat_words counts the words in three-word windows that the text holds more than once.
+    n_repeat_words counts the words in three-word windows that the text holds more than once,
+    n_varied_words the distinct words of each stretch of 500 words, added up.
     The windows' hashes are sorted inside each row, so nothing is shuffled. Null is an empty text.
     """
     text = text_of(F.col("text"))
     d = docs.select("doc_id", text.alias("text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"))
     lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(WORD))
     window = lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))
+    stretches = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(STRETCH))
+    varied = F.aggregate(stretches, F.lit(0), lambda n, start: n + F.size(F.array_distinct(F.slice("words", start, STRETCH))))
     d = d.select(
         "doc_id", F.size("words").cast("long").alias("n_words"), F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit("[A-Z]")).cast("long").alias("n_capitals"),
         F.regexp_count("text", F.lit(PLAIN_WORD)).cast("long").alias("n_plain_words"),
-        F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"), lines.alias("lines"),
+        varied.cast("long").alias("n_varied_words"), lines.alias("lines"),
         F.slice(F.transform("words", window), 1, F.greatest(F.size("words") - 2, F.lit(0))).alias("windows"))
     placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     d = d.withColumns({

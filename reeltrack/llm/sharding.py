@@ -15,21 +15,30 @@ from pyspark.sql import functions as F
 
 from reeltrack.llm.staging import stage
 
-#: Below this population numpy draws hypergeometric numbers exactly.
-EXACT_BELOW = 10**9
+#: From this population on, numpy refuses to draw hypergeometric numbers.
+NUMPY_BELOW = 10**9
 #: The matrix is broadcast up to this size, and joined by partition beyond it.
 BROADCAST_BYTES = 64 << 20
 
 
 def _draw(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
-    """How many of ``sample`` rows, taken without replacement, are among the ``good``. For very
-    large populations the normal law of the same mean and variance takes over, within bounds."""
+    """How many of ``sample`` rows, taken without replacement, are among the ``good``.
+
+    For large populations the law itself is summed up outwards from its peak, from the ratios
+    between neighbours, as far as a double can tell its terms from zero.
+    """
     total = good + bad
-    if total < EXACT_BELOW:
+    if total < NUMPY_BELOW:
         return int(rng.hypergeometric(good, bad, sample)) if total else 0
-    mean = sample * good / total
-    spread = (mean * (bad / total) * (total - sample) / (total - 1)) ** 0.5
-    return int(min(max(round(rng.normal(mean, spread)), 0, sample - bad), good, sample))
+    peak = (good + 1) * (sample + 1) // (total + 2)
+    spread = (sample * (good / total) * (bad / total) * (total - sample) / (total - 1)) ** 0.5
+    reach = int(12 * spread) + 40
+    low, high = max(0, sample - bad, peak - reach), min(good, sample, peak + reach)
+    k = np.arange(low, high, dtype=float)
+    ratios = np.log((good - k) * (sample - k)) - np.log((k + 1) * (bad - sample + k + 1))
+    law = np.r_[0.0, np.cumsum(ratios)]
+    below = np.cumsum(np.exp(law - law.max()))
+    return low + min(int(np.searchsorted(below, rng.random() * below[-1], "right")), high - low)
 
 
 def exchange_matrix(partition_rows: list[int], shard_rows: list[int], seed: int) -> list[list[int]]:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -88,6 +89,18 @@ def test_exchange_matrix_has_exact_sums():
     assert min(map(min, matrix)) >= 0
 
 
+def test_large_populations_follow_the_exact_law():
+    rng = np.random.default_rng(1)
+    total, good, sample = 4 * 10**9, 10**9, 3
+    drawn = Counter(sharding._draw(rng, good, total - good, sample) for _ in range(20_000))
+    for k, share in enumerate([27 / 64, 27 / 64, 9 / 64, 1 / 64]):
+        assert abs(drawn[k] / 20_000 - share) < 0.02
+    drawn = [sharding._draw(rng, good, total - good, 10**7) for _ in range(2000)]
+    spread = (10**7 * 0.25 * 0.75 * (1 - 10**7 / total)) ** 0.5
+    assert abs(np.mean(drawn) - 2.5 * 10**6) < 5 * spread / 2000**0.5 and abs(np.std(drawn) / spread - 1) < 0.1
+    assert sharding._draw(rng, good, total - good, total) == good and sharding._draw(rng, 0, total, 5) == 0
+
+
 def test_mixture_meets_targets_and_repeats_evenly(spark, nothing):
     rows = [(i, _prose(i, 40 + i % 50), None if i % 7 == 0 else "big" if i % 7 < 4 else "small", 0, "") for i in range(210)]
     docs = spark.createDataFrame(rows, SCHEMA)
@@ -191,6 +204,15 @@ def test_rules_tell_junk_without_labels(spark, nothing):
     assert quality_rules.judge_quality(nothing).count() == 0
 
 
+def test_few_words_in_any_order_are_junk_at_every_length(spark):
+    words = _letters(1, 80)
+    shuffled = lambda n: " ".join(random.Random(n).choices(words, k=n))
+    good = [" ".join(_letters(i, 3000)) for i in range(2, 8)]
+    rows = list(enumerate([shuffled(1999), shuffled(2001), shuffled(20_000), *good]))
+    got = {r.doc_id: r.p_good for r in quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert max(got[i] for i in range(3)) < 0.5 <= min(got[i] for i in range(3, 9))
+
+
 def _letters(seed, n):
     rng = random.Random(seed)
     return ["".join(rng.choice("abcdefghij") for _ in range(rng.randrange(3, 8))) for _ in range(n)]
