@@ -1,8 +1,8 @@
 """Conversations as training text, in windows of a limited number of tokens.
 
 Running sums of the turns' tokens cut a conversation into spans of whole turns. Each span
-becomes a window: the conversation's system turn, some of the turns just before as context, and
-the span's own turns. Loss falls on the text of the assistant's turns in the span, never on what
+becomes a window: the conversation's system turn, as many of the turns just before as still fit
+the limit, and the span's own turns. Loss falls on the text of the assistant's turns in the span, never on what
 is repeated, so each of them is learnt once.
 
 Turns are marked as ``<|im_start|>role``, a line break, the text and ``<|im_end|>``. Where a
@@ -28,24 +28,28 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, budget: int = 2048) -> DataFrame:
-    """Format ``turns`` (conv_id, turn, role, text) into windows of about ``budget`` tokens.
+    """Format ``turns`` (conv_id, turn, role, text) into windows of at most ``budget`` tokens.
 
     Returns conv_id, window (from 0), text, n_repeated (leading turns that earlier windows hold
     too) and loss: the spans of ``text`` to learn, as code points, the end excluded.
 
-    A span has at most half the budget plus part of its last turn, the context at most a quarter. A turn longer
-    than half the budget is a span of its own and stays whole, as does the system turn. Turns go
-    by ``turn``, then role and text; null comes first, a null role or text is empty, and repeated
-    rows are turns of their own. Rows without conv_id are one conversation.
+    A turn counts its words and signs, and four more for its marks. Turns stay whole: one longer than
+    the budget is a window alone, the only kind above the budget. A turn that fills much of a
+    window is a span of its own, and the system turn is left out beside a turn that leaves no room
+    for it. Repeated turns take a quarter of the budget at most. Turns go by ``turn``, then role
+    and text; null comes first, a null role or text is empty, and repeated rows are turns of
+    their own. Rows without conv_id are one conversation.
     """
-    most_new, most_context = budget // 2, budget // 4
     t = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     t = t.withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)) + 4)
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     t = t.select("*", F.row_number().over(order).alias("nth"), (F.sum("tokens").over(so_far) - F.col("tokens")).alias("start"),
-                 F.first(F.when(F.col("role") == "system", F.col("text"))).over(so_far).alias("system"))
-    t = t.withColumn("cell", F.floor(F.col("start") / most_new)).withColumn("long", F.col("tokens") > most_new)
+                 F.first(F.when(F.col("role") == "system", F.struct("text", "tokens"))).over(so_far).alias("system"))
+    # Beside the system turn, a span holds the turns that start within half the room, and none of
+    # them is longer than a quarter of it.
+    room = F.greatest(budget - F.coalesce("system.tokens", F.lit(0)), F.lit(budget // 2))
+    t = t.withColumn("cell", F.floor(F.col("start") / (room / 2))).withColumn("long", F.col("tokens") > room / 4)
     nth = Window.partitionBy("conv_id").orderBy("nth")
     opens = (F.lag("cell").over(nth) != F.col("cell")) | F.col("long") | F.lag("long").over(nth)
     t = t.withColumn("opens", F.coalesce(opens, F.lit(False)))
@@ -54,14 +58,18 @@ def format_conversations(turns: DataFrame, budget: int = 2048) -> DataFrame:
     # Each turn is new in its own window and may be context in the next; the first turn of a
     # window brings the system turn along.
     span = Window.partitionBy("conv_id", "window")
+    following = Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, 1)
+    t = t.withColumns({"new": F.sum("tokens").over(span), "next": F.sum("tokens").over(following)})
+    beside = lambda new: F.when(F.col(new) + F.col("system.tokens") <= budget, F.col("system.tokens"))
+    left = F.least(budget - F.col("next") - F.coalesce(beside("next"), F.lit(0)), F.lit(budget // 4))
     is_system = (F.col("nth") == 1) & (F.col("role") == "system")
-    near = (F.max(F.col("start") + F.col("tokens")).over(span) - F.col("start") <= most_context) & ~is_system
+    near = (F.max(F.col("start") + F.col("tokens")).over(span) - F.col("start") <= left) & ~is_system
     first = F.col("nth") == F.min("nth").over(span)
     place = lambda window, part, role, text: F.struct(window.alias("window"), F.lit(part).alias("part"), role.alias("role"), text.alias("text"))
     places = F.array_compact(F.array(
         place(F.col("window"), 2, F.col("role"), F.col("text")),
         F.when(near, place(F.col("window") + 1, 1, F.col("role"), F.col("text"))),
-        F.when(first & (F.col("window") > 0) & F.col("system").isNotNull(), place(F.col("window"), 0, F.lit("system"), F.col("system")))))
+        F.when(first & (F.col("window") > 0) & beside("new").isNotNull(), place(F.col("window"), 0, F.lit("system"), F.col("system.text")))))
     said = t.select("conv_id", "nth", places.alias("places")).select("conv_id", "nth", F.explode("places").alias("p")).select("conv_id", "nth", "p.*")
 
     head = F.concat(F.lit(START), F.regexp_replace(escape(F.col("role")), "\n", BREAK), F.lit("\n"))

@@ -258,6 +258,24 @@ def test_conversations_can_be_read_back(spark):
         assert r.learnt == "".join(text for role, text in want[r.conv_id] if role == "assistant")
 
 
+def test_windows_keep_to_their_budget(spark):
+    # Made-up turns of all lengths, below system turns of none, few and many words.
+    rng = random.Random(7)
+    rows = [(c, n, "system" if n == 0 and c else "user" if n % 2 else "assistant", _prose(n, (0, 9, 40, 95, 130)[c] if n == 0 else rng.choice([1, 5, 20, 40, 110, 150])))
+            for c in range(5) for n in range(80)]
+    windows = chat_format.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=120).collect()
+    size = lambda text: 4 + len(re.findall(r"\w+|[^\w\s]", text))
+    repeated = with_system = 0
+    for w in windows:
+        turns = [t.removesuffix("<|im_end|>\n").split("\n", 1) for t in w.text.split("<|im_start|>")[1:]]
+        assert len(turns) == 1 or sum(size(text) for _, text in turns) <= 120
+        repeated += w.n_repeated > (turns[0][0] == "system")
+        with_system += w.conv_id == 1 and turns[0][0] == "system"
+        if w.conv_id == 1 and turns[0][0] != "system":
+            assert size(turns[-1][1]) + size(rows[80][3]) > 120
+    assert repeated > 20 and with_system > 20
+
+
 def test_personal_data(spark, nothing):
     # Invented addresses and numbers; the card number only satisfies the check digit.
     text = ("é mail a.b@mail.example.com, host 10.20.30.40 not 300.1.1.1, card 4111 1111 1111 1111 not 4111 1111 1111 1112, "
