@@ -196,6 +196,23 @@ def test_template_of_an_item_is_found_below_a_heading(spark):
     assert decontamination.benchmark_matches(docs, bench).count() == 1
 
 
+def test_changed_questions_are_found(spark):
+    changed = {
+        "A train leaves Paris at 9 and travels 300 km in 3 hours. How fast is it?":
+            "A train leaves Berlin at 7 and travels 400 km in 5 hours. How fast is it?",
+        "How many apples does Tom have after eating 3 of 10?": "How many apples does Mary Ann have after eating twenty-two of 50?",
+        "Natalia sold clips to 48 of her friends in April, and then Natalia sold half as many clips in May.":
+            "Mary Ann sold clips to 60 of her friends in June, and then Mary Ann sold half as many clips in July.",
+        "Ein Zug fährt 300 Kilometer in drei Stunden und hält dann 20 Minuten lang an, bevor er wieder zurück fährt.":
+            "Ein Zug fährt 500 Meter in sieben Tagen und hält dann 30 Sekunden lang an, bevor er wieder zurück fährt."}
+    bench = spark.createDataFrame(list(enumerate(changed)), "item_id long, text string")
+    texts = [f"{_prose(i, 30)}{before}{text} {_prose(i + 9, 30)}" for i, text in enumerate(changed.values()) for before in (". ", "\nA Heading\n")]
+    # Made of the same placeholders, and of parts too short to tell.
+    clean = ["Tom has 3 of 10 km in Paris at 9 and 12 hours in Berlin at 7 and 8 of 20.", "How many pears did Tom eat? A train leaves.", _prose(60, 300)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *clean])), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, bench).collect()} == {(i, i // 2) for i in range(8)}
+
+
 def test_rules_tell_junk_without_labels(spark, nothing):
     junk = [" ".join(w + "***" for w in _letters(i, 80)) for i in range(20)]
     rows = list(enumerate([" ".join(_letters(100 + i, 90)) + "." for i in range(80)] + junk + [None, ""]))
