@@ -1,4 +1,5 @@
-"""Common given names and surnames of the corpus's four languages: English, German, French and Spanish."""
+"""Common given names and surnames of the corpus's four languages: English, German, French and Spanish, and
+words that make a name that of a place or body."""
 
 
 def _both_cases(names: str) -> frozenset[str]:
@@ -36,3 +37,8 @@ Robertson Robinson Rodriguez Rodríguez Rogers Romero Ross Rousseau Roux Rubio R
 Schmidt Schmitt Schmitz Schneider Scholz Schröder Schubert Schulz Schulze Schwarz Scott Serrano Shaw Silva Simmons Simon Simpson Singh Smith
 Spencer Stevens Stewart Suárez Sullivan Taylor Thomas Thompson Torres Tucker Turner Vázquez Vincent Vogel Wagner Walker Wallace Walter Wang
 Ward Washington Watson Weber Webb Weiß Werner West White Williams Williamson Wilson Winkler Wolf Wood Woods Wright Young Zimmermann""")
+PLACES = _both_cases("""Academy Airport Avenue Bank Bay Beach Boulevard Bridge Building Castle Cathedral Center Centre Church City College
+Company Corporation County Court Creek District Drive Foundation Garden Gardens Hall Harbor Harbour Hill Hills Hospital Hotel House Inc
+Institute Island Islands Lake Lane Library Mountain Museum Office Palace Park Path Place Port Post Prize River Road School Square Station
+Street Theatre Tower Town University Valley Village Wood Woods Allee Brücke Dom Gasse Haus Kirche Platz Schloss Schule Stadt Straße Turm
+Universität Château Gare Lycée Musée Place Pont Rue Université Avenida Calle Iglesia Museo Parque Plaza Puente Universidad""") - SURNAMES

@@ -7,8 +7,8 @@ and surnames proposes persons, as does a title before a name. On each
 proposal three groups of labelers vote or abstain: patterns (the span's own form), gazetteers
 (common names and domains) and context (the words before it, and how its
 digits are set). Expectation-maximisation over the counts of vote combinations estimates how
-reliable each labeler is, with the trusted spans as examples known to be right. A logistic
-classifier is then trained on the resulting probabilities, and decides which proposals are added.
+reliable each labeler is, with the trusted spans and full names as examples known to be right. A logistic
+classifier is then trained on the resulting probabilities, and decides which other proposals are added.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltrack.llm.names import GIVEN, SURNAMES
+from reeltrack.llm.names import GIVEN, PLACES, SURNAMES
 from reeltrack.llm.staging import stage
 from reeltrack.llm.words import text_groups
 
@@ -101,6 +101,9 @@ def _persons(text: str) -> Iterator[tuple[int, int]]:
                 last = next((j for j in range(i + 1, min(i + 5, len(words))) if words[j] in SURNAMES), last)
                 while last + 1 < len(words) and (words[last][0].islower() or len(words[last].rstrip(".")) == 1):
                     last += 1
+            elif words[i + 1 : i + 2] and (words[i + 1] in PLACES or i == free and words[i + 1] not in GIVEN and words[i + 1] not in SURNAMES):
+                i += 1  # as in White House or Young People
+                continue
             elif i > free and words[i - 1][0].isupper() and not (i == 1 and _opens_sentence(text, m.start())):
                 first = i - 1
             while last + 1 < len(words) and words[last + 1] in SURNAMES and words[last + 1] not in GIVEN:
@@ -121,6 +124,8 @@ def _votes(kind: str, text: str, start: int, end: int) -> list[int]:
     context = [YES if CUES.search(before) else ABSTAIN, NO if ORDINARY.search(before) else ABSTAIN,
                YES if before[-1:] in "\"'=:" and before else ABSTAIN]
     if kind == "person":
+        if not PLACES.isdisjoint([span.split(" ")[-1], *re.findall(r"^ (\w+)", text[end : end + 24])]):
+            context[1] = NO
         return [*_person_votes(text, start, end), *context]
     counts = Counter(span)
     entropy = -sum(n / len(span) * log2(n / len(span)) for n in counts.values())
@@ -159,25 +164,32 @@ def _decode(pattern: int) -> list[int]:
     return [(abs(pattern) - 1) // 3**j % 3 for j in reversed(range(N_LABELERS))]
 
 
+def _full_name(kind: int, votes: list[int]) -> bool:
+    """Whether the votes are those on a given name or title with a name after it, nothing against it."""
+    return KINDS[kind] == "person" and votes[0] == votes[1] == YES and NO not in votes
+
+
 def accepted_patterns(counts: dict[tuple[int, int], int], rounds: int = 50) -> set[tuple[int, int]]:
     """Which (kind, pattern) of proposals to accept, from how often each occurs.
 
     Labelers start out somewhat reliable, and small counts from before keep them from turning
     round. Trusted spans are examples known to be right: they show how often a labeler that votes
     on such a span says yes. They don't show how often it abstains on a proposal, and together
-    weigh no more than all proposals. The classifier sees the votes and the kind, so it can set apart what the
+    weigh no more than all proposals. Full names are accepted whatever else the corpus holds. The classifier sees the votes and the kind, so it can set apart what the
     labelers, taken as independent, can't.
     """
     keys = [k for k in counts if k[1] > 0]
     if not keys:
         return set()
     votes, n = np.array([_decode(p) for _, p in keys]), np.array([counts[k] for k in keys], float)
+    full = np.array([_full_name(k, _decode(p)) for k, p in keys])
     known = np.zeros((N_LABELERS, 3))
     for (_, pattern), count in counts.items():
         if pattern < 0:
             known[range(N_LABELERS), _decode(pattern)] += count
     known *= min(1, n.sum() / max(known[0].sum(), 1))
     right = 1 / (1 + np.exp(-((votes == YES).sum(1) - 2.0 * (votes == NO).sum(1) - 1.5) * 2))
+    right[full] = 1
     for _ in range(rounds):
         odds = np.log((n @ right + 1) / (n @ (1 - right) + 1)) * np.ones(len(n))
         for j in range(N_LABELERS):
@@ -186,7 +198,7 @@ def accepted_patterns(counts: dict[tuple[int, int], int], rounds: int = 50) -> s
             on_right[[NO, YES]] = voted / voted.sum() * on_right[[NO, YES]].sum()
             on_wrong = np.array([n @ ((1 - right) * (votes[:, j] == v)) for v in range(3)]) + [10, 5, 1]
             odds += (np.log(on_right / on_right.sum()) - np.log(on_wrong / on_wrong.sum()))[votes[:, j]]
-        right = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        right = np.where(full, 1, 1 / (1 + np.exp(-np.clip(odds, -30, 30))))
     x = np.column_stack([votes == YES, votes == NO, [[k == i for i in range(len(KINDS))] for k, _ in keys], np.ones(len(keys))]).astype(float)
     fit, weight = np.zeros(x.shape[1]), n / n.sum()
     for _ in range(50):
@@ -195,7 +207,7 @@ def accepted_patterns(counts: dict[tuple[int, int], int], rounds: int = 50) -> s
         fit += step
         if abs(step).max() < 1e-8:
             break
-    return {k for k, s in zip(keys, x @ fit) if s > 0}
+    return {k for k, s, f in zip(keys, x @ fit, full) if s > 0 or f}
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -314,6 +314,18 @@ def test_names_without_title_and_long_secrets_are_found(spark):
     assert got == {("person", "Alice Johnson"), ("person", "Pedro de la Cruz"), ("person", "Dr. Quill"), ("email", "a.b@mail.example.com"), ("secret", key)}
 
 
+def test_places_are_no_persons_and_hide_none(spark):
+    # Invented people among places that share their names.
+    name = "Then we met Alice Johnson there."
+    places = "She saw the White House, then The White House, and Long Island, Victoria Station and the Johnson Street shop; so did Young People."
+    find = lambda texts: [[t[s.start : s.end] for s in r.spans] for r, t in zip(pii.personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).orderBy("doc_id").collect(), texts)]
+    assert find([name]) == [["Alice Johnson"]]
+    assert find([name] + [places] * 50) == [["Alice Johnson"]] + [[]] * 50
+    single = "It was White and it was Long. White it was, and Young, and King, and Bell."
+    assert find([name] + [single] * 50)[0] == ["Alice Johnson"]
+
+
 def test_trusted_spans_show_which_labelers_are_reliable():
     secret, yes = pii.KINDS.index("secret"), pii.YES
     code = lambda *labelers: pii._code([yes if j in labelers else pii.ABSTAIN for j in range(pii.N_LABELERS)])
