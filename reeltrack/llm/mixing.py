@@ -174,5 +174,5 @@ def mixed_documents(mixture: Mixture) -> DataFrame:
     part = lambda p: F.array_join(F.slice("words", p["first"].cast("int") + 1, (p["last"] - p["first"]).cast("int")), " ")
     whole = met.where("p.words = size").select("row.*")
     cut = (met.where("p.words < size").select("row", "row.text", "p").select("row", "p", words.alias("words"))
-           .select("row.*", F.array_join(F.transform("p.parts", part), "\n").alias("mixed_text")))
-    return whole.unionByName(cut.withColumn("text", F.col("mixed_text")).drop("mixed_text"))
+           .select("row", F.array_join(F.transform("p.parts", part), "\n").alias("text")))
+    return whole.unionByName(cut.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in whole.columns)))

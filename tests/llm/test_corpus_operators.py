@@ -119,6 +119,8 @@ def test_mixture_meets_targets_and_repeats_evenly(spark, nothing):
         words[r.doc_id] += len(r.text.split())
     assert words == Counter({r.doc_id: r.taken for r in taken if r.taken})
     assert mixing.mixed_documents(mixing.mix_sources(nothing)).count() == 0
+    clashing = docs.withColumnsRenamed({"row": "mixed_text", "shard": "words"})
+    assert mixing.mixed_documents(mixing.mix_sources(clashing, block_words=8)).columns == clashing.columns
 
 
 def test_targets_stop_at_the_limit_and_share_the_rest():
