@@ -56,6 +56,29 @@ def _usable(df: DataFrame) -> F.Column:
     return (F.col("status") == 200) & is_json_object(F.col("body"))
 
 
+def _in_rounds(spark: SparkSession, requests: DataFrame, key: list[str], call: Caller, ok: Callable[[DataFrame], F.Column],
+               out: str, max_rounds: int, wait_seconds: float) -> tuple[DataFrame, DataFrame]:
+    """Land the responses to ``requests`` below ``out``, round by round. Returns them, and the requests
+    that no round got a usable response for. Each round writes down what it leaves to the next, so
+    its bodies are judged once."""
+    pending, landed = requests, None
+    for r in range(1, max_rounds + 1):
+        if r > 1:
+            if pending.isEmpty():
+                break
+            time.sleep(wait_seconds * (r - 1))
+        answered = call(pending.withColumn("attempt", F.lit(r))).select(
+            _request_id(*key, "attempt").alias("request_id"), *key,
+            F.col("attempt").cast("int"), F.col("status").cast("int"), "fetched_at", "body")
+        answered.write.mode("overwrite").parquet(f"{out}/round={r}")
+        this = spark.read.schema(answered.schema).parquet(f"{out}/round={r}")
+        landed = this if landed is None else landed.unionByName(this)
+        left = pending.join(this.filter(ok(this)).select(*key), key, "left_anti")
+        left.write.mode("overwrite").parquet(f"{out}_left/round={r}")
+        pending = spark.read.schema(left.schema).parquet(f"{out}_left/round={r}")
+    return landed, pending
+
+
 def fetch_keys(spark: SparkSession, plan: DataFrame, call: Caller, out: str,
                max_rounds: int = 3, max_failed: int = 10, strict: bool = True,
                wait_seconds: float = 0.0) -> FetchResult:
@@ -64,33 +87,14 @@ def fetch_keys(spark: SparkSession, plan: DataFrame, call: Caller, out: str,
     Landed responses have the landing schema plus ``endpoint``; ``request_id`` is a
     hash of the request, so a repeated round lands identical rows.
     """
-    pending = plan.select("load_ts", "endpoint", "movie_id", "path").withColumn("attempt", F.lit(1))
-    rounds = []
-    for r in range(1, max_rounds + 1):
-        if r > 1:
-            if pending.isEmpty():
-                break
-            time.sleep(wait_seconds * (r - 1))
-        answered = call(pending)
-        landed = answered.select(
-            _request_id("endpoint", "load_ts", "movie_id", "attempt").alias("request_id"),
-            "endpoint", "load_ts", "movie_id", F.col("attempt").cast("int"), F.col("status").cast("int"),
-            "fetched_at", "body")
-        landed.write.mode("overwrite").parquet(f"{out}/responses/round={r}")
-        this = spark.read.schema(landed.schema).parquet(f"{out}/responses/round={r}")
-        rounds.append(this)
-        ok = this.filter(_usable(this)).select("load_ts", "endpoint", "movie_id")
-        pending = (pending.join(ok, ["load_ts", "endpoint", "movie_id"], "left_anti")
-                   .withColumn("attempt", F.lit(r + 1)))
-    all_landed = rounds[0]
-    for df in rounds[1:]:
-        all_landed = all_landed.unionByName(df)
-    rejects = _rejects(all_landed, ["endpoint", "load_ts", "movie_id"], max_failed)
+    key = ["endpoint", "load_ts", "movie_id"]
+    landed, left = _in_rounds(spark, plan.select(*key, "path"), key, call, _usable, f"{out}/responses", max_rounds, wait_seconds)
+    rejects = _rejects(landed, left, key, max_failed)
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     rejects = spark.read.parquet(f"{out}/rejects")
     if strict:
         _check_budget(rejects, ["endpoint", "load_ts"], max_failed)
-    return FetchResult(all_landed, rejects)
+    return FetchResult(landed, rejects)
 
 
 def fetch_genres(spark: SparkSession, loads: list, call: Caller, out: str, max_rounds: int = 3,
@@ -106,12 +110,11 @@ def fetch_genres(spark: SparkSession, loads: list, call: Caller, out: str, max_r
             .filter(F.col("genres").isNotNull()))
 
 
-def _rejects(landed: DataFrame, key: list[str], budget: int, ok: F.Column | None = None) -> DataFrame:
-    per_key = landed.groupBy(*key).agg(
+def _rejects(landed: DataFrame, left: DataFrame, key: list[str], budget: int) -> DataFrame:
+    """The requests ``left`` without a usable response, with their attempts and last status."""
+    failed = landed.join(left.select(*key), key, "left_semi").groupBy(*key).agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.max((_usable(landed) if ok is None else ok).cast("int")).alias("_ok"),
         F.max_by("status", F.struct("fetched_at", "request_id")).alias("last_status"))
-    failed = per_key.filter(F.col("_ok") == 0).drop("_ok")
     group = key[:-1]
     counts = failed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     return failed.join(counts, group).withColumn("over_budget", F.col("_n") > budget).drop("_n")
@@ -135,32 +138,13 @@ def fetch_pages(spark: SparkSession, pages: DataFrame, call: Caller, out: str,
                 max_rounds: int = 5, max_failed_pages: int = 5, strict: bool = True,
                 wait_seconds: float = 0.0) -> FetchResult:
     """Fetch listing ``pages`` (load_ts, page) and land their records with fetch metadata."""
-    pages = (pages.withColumn("endpoint", F.lit("listing"))
-             .withColumn("path", F.concat(F.lit("movie/popular?page="), F.col("page").cast("string")))
-             .withColumn("attempt", F.lit(1)))
-    rounds = []
-    pending = pages
-    for r in range(1, max_rounds + 1):
-        if r > 1:
-            if pending.isEmpty():
-                break
-            time.sleep(wait_seconds * (r - 1))
-        answered = call(pending)
-        landed = answered.select(
-            _request_id("endpoint", "load_ts", "page", "attempt").alias("request_id"),
-            "load_ts", "page", F.col("attempt").cast("int"), F.col("status").cast("int"), "fetched_at", "body")
-        landed.write.mode("overwrite").parquet(f"{out}/pages/round={r}")
-        this = spark.read.schema(landed.schema).parquet(f"{out}/pages/round={r}")
-        rounds.append(this)
-        ok = this.filter(_page_ok()).select("load_ts", "page")
-        pending = pending.join(ok, ["load_ts", "page"], "left_anti").withColumn("attempt", F.lit(r + 1))
-    landed = rounds[0]
-    for df in rounds[1:]:
-        landed = landed.unionByName(df)
+    key = ["endpoint", "load_ts", "page"]
+    requests = pages.select(F.lit("listing").alias("endpoint"), "load_ts", "page",
+                            F.concat(F.lit("movie/popular?page="), F.col("page").cast("string")).alias("path"))
+    landed, left = _in_rounds(spark, requests, key, call, lambda _: _page_ok(), f"{out}/pages", max_rounds, wait_seconds)
     records = _page_records(landed)
     records.write.mode("overwrite").parquet(f"{out}/records")
-    rejects = _rejects(landed.withColumn("endpoint", F.lit("listing")).withColumnRenamed("page", "movie_id"),
-                       ["endpoint", "load_ts", "movie_id"], max_failed_pages, _page_ok()).withColumnRenamed("movie_id", "page")
+    rejects = _rejects(landed, left, key, max_failed_pages)
     rejects.write.mode("overwrite").parquet(f"{out}/page_rejects")
     rejects = spark.read.parquet(f"{out}/page_rejects")
     if strict:
