@@ -533,20 +533,9 @@ def guarded_replace(spark: SparkSession, root: str) -> DataFrame:
     after the batch is written and audited; returns the live table."""
     ld = _l(spark, root)
     table = ingest.raw_warehouse(spark, new_state_dir(spark, "guarded_replace")).table("raw_movies")
-    loads = all_loads(ld)
-    first = table.next_version()
-
-    def write(i_load):
-        i, load_ts = i_load
-        one = ld.only(load_ts)
-        rows = table.write_version(raw.raw_movies(one.listing, one.details), first + i)
-        return rows, (table.count_written(first + i) if rows else 0)
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        counted = list(pool.map(write, enumerate(loads)))
-    for i, (rows, back) in enumerate(counted):
+    for version, rows, back in table.write_versions(raw.raw_movies(ld.listing, ld.details), "loaded_at", all_loads(ld)):
         try:
-            table.commit(first + i, rows, read_back=back)
+            table.commit(version, rows, read_back=back)
         except PublishError:
             pass
     return table.read()

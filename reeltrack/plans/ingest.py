@@ -10,13 +10,13 @@ After every table is handled the run fails if any was not updated.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reeltrack.plans import raw, responses, schemas
-from reeltrack.sinks.versioned import PublishError
+from reeltrack.sinks.versioned import HadoopFS, PublishError
 from reeltrack.sinks.warehouse import Warehouse
 from reeltrack.sources.landings import Landings
 
@@ -43,17 +43,6 @@ class IngestFailed(RuntimeError):
         self.report = report
 
 
-def raw_batches(ld: Landings) -> dict[str, DataFrame]:
-    """The five raw batches of the loads present in ``ld`` (lazy)."""
-    return {
-        "raw_movies": raw.raw_movies(ld.listing, ld.details),
-        "raw_people": raw.raw_people(ld.credits),
-        "raw_movie_credits": raw.raw_movie_credits(ld.credits),
-        "raw_movie_genres": raw.raw_movie_genres(ld.listing),
-        "raw_genres": raw.raw_genres(ld.genre_lists),
-    }
-
-
 def raw_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """Raw tables are versioned; quarantine and rejects are kept per load."""
     return Warehouse(spark, root, RAW_SCHEMAS, {"response_quarantine": ["load_ts"], "fetch_rejects": ["load_ts"]})
@@ -75,49 +64,44 @@ def ingest_load(spark: SparkSession, root: str, ld: Landings, load_ts,
 
 def ingest_loads(spark: SparkSession, root: str, ld: Landings, loads: list,
                  parallelism: int = 8, strict: bool = True) -> list[dict]:
-    """Ingest several loads. Every load's batches are written concurrently as
-    unpublished versions; then, in load order, each version is audited and published,
+    """Ingest several loads. One pass over their landings writes each table's batches, every load's as
+    an unpublished version of its own; then, in load order, each version is audited and published,
     so the live tables move forward exactly as one run per load would move them. The
     loads' quarantined bodies and rejected keys replace those loads' partitions of
     their own tables."""
     wh = raw_warehouse(spark, root)
-    names = RAW_TABLES
-    tables = {n: wh.table(n) for n in names}
-    first = {n: t.next_version() for n, t in tables.items()}
-    work = []
-    for i, load_ts in enumerate(loads):
-        batches = raw_batches(ld.only(load_ts))
-        for n in names:
-            work.append((load_ts, n, first[n] + i, batches[n]))
-    side = ld.until(max(loads)) if loads else ld
-    in_runs = F.col("load_ts").isin([F.lit(x).cast("timestamp_ntz") for x in loads])
-    work_side = [
-        lambda: wh.partitioned("response_quarantine").overwrite_partitions(
-            responses.response_quarantine(side.details.filter(in_runs), side.credits.filter(in_runs))),
-        lambda: wh.partitioned("fetch_rejects").overwrite_partitions(
-            responses.fetch_rejects(side.details.filter(in_runs), side.credits.filter(in_runs))),
-    ]
-
-    def write_and_count(w):
-        load_ts, name, version, df = w
-        rows = tables[name].write_version(df, version)
-        back = tables[name].count_written(version) if (name in RAW_TABLES and rows) else rows
-        return rows, back
-
+    tables = {n: wh.table(n) for n in RAW_TABLES}
+    ld = ld.among(loads)
+    scratch = HadoopFS(spark, f"{wh.root}/_entries-{uuid.uuid4().hex[:12]}")
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        side_done = [pool.submit(task) for task in work_side]
-        counted = list(pool.map(write_and_count, work))
+        def write(batches: dict[str, DataFrame]) -> dict:
+            return {n: pool.submit(tables[n].write_versions, df, "loaded_at", loads) for n, df in batches.items()}
+
+        side_done = [pool.submit(wh.partitioned(n).overwrite_partitions, build(ld.details, ld.credits)) for n, build in (
+            ("response_quarantine", responses.response_quarantine), ("fetch_rejects", responses.fetch_rejects))]
+        written = write({"raw_movies": raw.raw_movies(ld.listing, ld.details), "raw_movie_genres": raw.raw_movie_genres(ld.listing),
+                         "raw_genres": raw.raw_genres(ld.genre_lists)})
+        # Credits bodies are parsed once, for both tables that they feed.
+        entries = responses.chosen_credit_entries(ld.credits)
+        entries.write.parquet(scratch.root.toString())
+        entries = spark.read.schema(entries.schema).parquet(scratch.root.toString())
+        written |= write({"raw_people": raw.people_from_entries(entries),
+                          "raw_movie_credits": raw.credit_rows_from_entries(entries).select(*raw.RAW_CREDITS_COLUMNS)})
+        written = {n: job.result() for n, job in written.items()}
         for done in side_done:
             done.result()
+    scratch.delete(scratch.root)
 
     report, failed_loads = [], []
-    for (load_ts, name, version, _), (rows, back) in zip(work, counted):
-        try:
-            tables[name].commit(version, rows, read_back=back)
-            report.append(_report(load_ts, name, rows, "updated"))
-        except PublishError:
-            report.append(_report(load_ts, name, rows, "failed"))
-            failed_loads.append(load_ts)
+    for i, load_ts in enumerate(loads):
+        for name, table in tables.items():
+            version, rows, back = written[name][i]
+            try:
+                table.commit(version, rows, read_back=back)
+                report.append(_report(load_ts, name, rows, "updated"))
+            except PublishError:
+                report.append(_report(load_ts, name, rows, "failed"))
+                failed_loads.append(load_ts)
     if strict and failed_loads:
         raise IngestFailed(f"tables not updated for loads {sorted(set(failed_loads))}", report)
     return report

@@ -92,23 +92,21 @@ def parse_credit_bodies(credits: DataFrame) -> DataFrame:
 def response_quarantine(details: DataFrame, credits: DataFrame) -> DataFrame:
     """Status-200 responses whose bodies are unusable: ``unparseable`` bodies, and
     credits bodies without a ``cast`` or ``crew`` array."""
-    def base(df, name):
-        return (distinct_requests(df.filter(F.col("status") == 200))
-                .select(F.lit(name).alias("table_name"), "request_id", "load_ts", "movie_id", "body",
-                        is_json_object(F.col("body")).alias("ok")))
-
-    d = base(details, "detail_responses")
-    c = base(credits, "credit_responses")
-    parsed = parse_credit_body(F.col("body"))
-    c = c.withColumn("reasons", F.when(~F.col("ok"), F.array(F.lit("unparseable"))).otherwise(
-        F.array_compact(F.array(
-            F.when(parsed["cast"].isNull(), F.lit("missing_cast")),
-            F.when(parsed["crew"].isNull(), F.lit("missing_crew"))))))
-    d = d.withColumn("reasons", F.when(~F.col("ok"), F.array(F.lit("unparseable"))).otherwise(
-        F.array().cast("array<string>")))
-    both = d.unionByName(c)
-    return both.select("table_name", "request_id", "load_ts", "movie_id",
-                       F.explode("reasons").alias("reason"), "body")
+    unparseable = F.when(~is_json_object(F.col("body")), F.array(F.lit("unparseable")))
+    gaps = F.array_compact(F.array(F.when(F.col("parsed.cast").isNull(), F.lit("missing_cast")),
+                                   F.when(F.col("parsed.crew").isNull(), F.lit("missing_crew"))))
+
+    def found(df: DataFrame, name: str, reasons: F.Column) -> DataFrame:
+        # Behind a generator a body is judged once. Copies are dropped last, when few bodies are left.
+        return (df.select(F.lit(name).alias("table_name"), "request_id", "load_ts", "movie_id", "body",
+                          F.explode(F.array(reasons)).alias("reasons"))
+                .select("table_name", "request_id", "load_ts", "movie_id", F.explode("reasons").alias("reason"), "body")
+                .dropDuplicates(["request_id", "reason"]))
+
+    answered = [df.filter(F.col("status") == 200) for df in (details, credits)]
+    parsed = answered[1].withColumn("parsed", F.explode(F.array(parse_credit_body(F.col("body")))))
+    return found(answered[0], "detail_responses", unparseable).unionByName(
+        found(parsed, "credit_responses", F.coalesce(unparseable, gaps)))
 
 
 def detail_id_mismatches(details: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,6 +71,11 @@ class HadoopFS:
     def delete(self, p) -> None:
         self.fs.delete(p, True)
 
+    def move(self, source, target) -> None:
+        """Give a folder another name, which must be free."""
+        if self.fs.exists(target) or not self.fs.rename(source, target):
+            raise PublishError(f"{target} exists: another run has changed the table")
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file. It gets its name when it is whole."""
         part = self.path(f"_{name}")
@@ -178,6 +184,27 @@ class VersionedTable:
         writer.parquet(self._dir(version))
         return int(obs.get["rows"])
 
+    def write_versions(self, df: DataFrame, by: str, values: list) -> list[tuple[int, int, int]]:
+        """Write an unpublished version for each of ``values`` of column ``by``, in one job over ``df``.
+        Returns each version's number, the rows sent, counted while writing, and the rows read back."""
+        if not values:
+            return []
+        first, number = self.next_version(), "_version"
+        versions = range(first, first + len(values))
+        listed = F.array(*[F.lit(v).cast(self.schema[by].dataType) for v in values])
+        batch = self.conform(df).withColumn(number, F.array_position(listed, F.col(by)) + F.lit(first - 1))
+        obs = Observation(f"publish_{self.name}_{first}")
+        counts = [F.count_if(F.col(number) == v).alias(f"v{v}") for v in versions]
+        # Written next to the versions, so that a run that stops here leaves none of them half there.
+        shared = f"_{uuid.uuid4().hex[:12]}"
+        batch.where(F.col(number) >= first).hint("rebalance", number).observe(obs, *counts).write.partitionBy(number).parquet(f"{self.path}/{shared}")
+        written = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(number, T.LongType())])).parquet(f"{self.path}/{shared}")
+        back = {r[number]: r["count"] for r in written.groupBy(number).count().collect()}
+        for v in back:
+            self._fs.move(self._fs.path(shared, f"{number}={v}"), self._fs.path(f"v{v:06d}"))
+        self._fs.delete(self._fs.path(shared))
+        return [(v, int(obs.get[f"v{v}"]), back.get(v, 0)) for v in versions]
+
     def count_written(self, version: int) -> int:
         """Rows read back from a written version's files."""
         return self.spark.read.schema(self.schema).parquet(self._dir(version)).count()

@@ -32,6 +32,21 @@ def test_publish_and_previous_version_stays_readable(spark, table):
     assert rows(table.read(first.version)) == [(1, "a")]
 
 
+def test_one_pass_writes_a_version_for_each_value(spark, table):
+    table.publish(spark.createDataFrame([(7, "old")], SCHEMA))
+    batches = spark.createDataFrame([(1, "a"), (3, "b"), (3, "c"), (4, "not asked for")], SCHEMA)
+    written = table.write_versions(batches, "k", [3, 2, 1])
+    assert written == [(2, 2, 2), (3, 0, 0), (4, 1, 1)]
+    assert rows(table.read()) == [(7, "old")]
+    table.commit(2, 2, read_back=2)
+    assert rows(table.read()) == [(3, "b"), (3, "c")]
+    with pytest.raises(PublishError):
+        table.commit(3, 0, read_back=0)
+    table.commit(4, 1, read_back=1)
+    assert rows(table.read()) == [(1, "a")]
+    assert table.versions() == [1, 2, 4] and table.next_version() == 5
+
+
 def test_empty_batch_is_refused(spark, table):
     table.publish(spark.createDataFrame([(1, "a")], SCHEMA))
     with pytest.raises(PublishError):
