@@ -49,10 +49,11 @@ CREDIT_BODY_SCHEMA = T.StructType([
 def is_json_object(body: Column) -> Column:
     """True when the text is exactly one JSON object, which may repeat a key; false for null, empty,
     truncated text, HTML, arrays, scalars, single quotes and anything after the object."""
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
-    # No field is wanted, but Spark reads an object to its end only where its schema has one.
-    read = F.from_json(body, "_corrupt_record string, ` ` int", {"allowSingleQuotes": "false"})
-    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & read["_corrupt_record"].isNull(), F.lit(False))
+    # Read as the first of two elements, the text can't hold anything after its object. One field is
+    # wanted, as Spark reads objects to their end only then.
+    read = F.from_json(F.concat(F.lit("["), body, F.lit(", {}]")), "array<struct<` `: int>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(F.ltrim(body, F.lit(" \t\r\n")).startswith("{") & (F.size(read) == 2), F.lit(False))
 
 
 def _text(value: Column) -> Column:

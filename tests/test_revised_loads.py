@@ -119,3 +119,11 @@ def test_text_fields_of_another_type_are_null(spark):
     odd = {"id": 9, "name": 123, "credit_id": {"x": 1}, "profile_path": "/p", "character": True, "order": 2}
     row = responses.parse_credit_bodies(spark.createDataFrame([_credits(1, T0, [odd])], RESPONSE_SCHEMA)).first()
     assert (row.person_id, row.name, row.credit_id, row.profile_path, row.character, row.cast_order) == (9, None, None, "/p", None, 2)
+
+
+def test_only_whole_objects_count_as_objects(spark):
+    """Bodies made up for the test, some of them damaged."""
+    whole = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', '{" ": "x"}', '{"_corrupt_record": "x"}']
+    other = ['{"a": 1}x', "{}{}", "{},{}", "[{}]", "1", "null", "", "{'a': 1}", '{"a":', '{"a": [1}', '{"a": NaN}', "<html>", None]
+    df = spark.createDataFrame(list(enumerate(whole + other)), "i int, body string")
+    assert [r.i for r in df.where(is_json_object(df.body)).orderBy("i").collect()] == list(range(len(whole)))
