@@ -116,7 +116,7 @@ class BucketedTable:
         new = new.unionByName(inline(self.spark, PART, "string", emptied).withColumn(PRESENT, F.lit(False)), allowMissingColumns=True)
         if carried := [p for p in live.parts if not touched(p)]:
             new = new.unionByName(self._stored(live.copy).where(F.col(PART).isin(carried)))
-        (new.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (new.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self._copy(idle)))
         noted = live.loads | (loads or {})
         written = [p for p in self._parts(idle) if touched(p)] if live.number else self._parts(idle)

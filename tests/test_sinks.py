@@ -96,6 +96,19 @@ def test_a_change_rewrites_only_its_buckets(spark):
     assert table.read([0, 1]).count() == 0 and table.read().count() == table.read([2, 3]).count() > 0
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark):
+    table = BucketedTable(spark, new_state_dir(spark, "test-sink") + "/t", SCHEMA, ["k"], buckets=1)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        table.replace(spark.range(0, 100_000, 1, 8).selectExpr("id AS k", "sha2(string(id), 256) AS v"))
+    finally:
+        spark.conf.set(size, before)
+    assert len(table.read().inputFiles()) > 2
+    assert table.read().distinct().count() == 100_000
+
+
 def test_a_load_reads_only_open_versions(spark):
     schema = ddl("k bigint, v double, at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz")
     table = BucketedTable(spark, new_state_dir(spark, "test-sink") + "/h", schema, ["k"], buckets=2, closed_by="valid_to")
