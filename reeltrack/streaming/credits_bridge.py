stream_bridge_movie_credits: merge the bridge with revised loads in one pass

Symptom: each micro-batch read the stored credit rows of its loads four times and the bridge three times.
Evidence: over 78,764 credits responses, 8.7 million rows were read in 180 stages; more than half of them credit ids read again to join them with the bridge.
Fix: one aggregation over bridge and revised rows replaces the joins; the buckets to write and the ids that need older loads come from one narrow query.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1672 -> 956 s, shuffle 6.20 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 8.68 -> 7.66 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 168 -> 135 MB; at 6 GB of input CPU 4792 -> 3579 s, shuffle 35.17 -> 30.10 GB, spill 0.00 -> 0.00 GB, read 50.33 -> 45.17 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 411 -> 403 MB; with hot keys, at 1 GB of input CPU 1428 -> 1003 s, shuffle 7.61 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 7.96 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 189 MB.

@@ -2,13 +2,14 @@
 
 Per micro-batch: land the rows, recompute the credit rows of the loads it touched
 (replacing those load partitions), then rebuild the bridge rows of the credit ids in
-those loads. A credit id present in a touched load takes the latest of its current
-bridge row (when that row came from an untouched load) and its rows in the touched
-loads, so no history is read. Only a credit id whose bridge row came from a touched
-load that no longer holds it is rebuilt from the stored credit rows of every load,
-and only when there is one. Because the comparison is between the stored bridge
-and the recomputed loads, a replayed epoch finds the same ids. Only the buckets of
-these ids are written, and readers never see half a batch.
+those loads. Every credit id takes the latest of its current bridge row (when that row
+came from an untouched load) and its rows in the touched loads, in one aggregation over
+both, so no history is read. Only a credit id whose bridge row came from a touched load,
+and that neither this load nor a later touched one holds now, also takes the stored
+credit rows of every other load, which are read only when there is such an id. Because
+the comparison is between the stored bridge and the recomputed loads, a replayed epoch
+finds the same ids. Only the buckets of these ids are written, and readers never see
+half a batch.
 """
 
 from __future__ import annotations
@@ -50,23 +51,21 @@ def bridge_table(spark: SparkSession, path: str) -> BucketedTable:
 
 
 def update_bridge(spark: SparkSession, bridge: BucketedTable, silver: str, loads: list) -> None:
-    current = bridge.read()
     touched = F.col("loaded_at").isin([F.lit(x).cast("timestamp_ntz") for x in loads])
     revised = _in_loads(read_credit_rows(spark, silver), "loaded_at", loads).filter(F.col("credit_id").isNotNull())
-    ids = revised.select("credit_id").distinct()
-    stale = (current.filter(touched).select("credit_id", "loaded_at")
-             .join(revised.select("credit_id", "loaded_at").distinct(), ["credit_id", "loaded_at"], "left_anti")
-             .select("credit_id").distinct())
-    outside = current.join(ids, "credit_id", "left_semi").filter(~touched)
-    candidates = revised.unionByName(
-        outside.withColumn("section_order", F.lit(None).cast("int")).withColumn("entry_pos", F.lit(None).cast("int")))
-    rebuilt = bridge_from_credit_rows(candidates)
-    if not stale.isEmpty():
-        history = read_credit_rows(spark, silver).join(stale, "credit_id", "left_semi")
-        rebuilt = rebuilt.join(stale, "credit_id", "left_anti").unionByName(bridge_from_credit_rows(history))
-        ids = ids.unionByName(stale)
-    buckets = bridge.buckets_of(ids)
-    bridge.replace(bridge.read(buckets).join(ids, "credit_id", "left_anti").unionByName(rebuilt), buckets)
+    # Per credit id: the latest touched load that holds it, and the touched load that its bridge row came from.
+    never = F.lit(None).cast("timestamp_ntz")
+    ids = (revised.select("credit_id", F.col("loaded_at").alias("held"), never.alias("shown"))
+           .unionByName(bridge.read().filter(touched).select("credit_id", never.alias("held"), F.col("loaded_at").alias("shown")))
+           .groupBy("credit_id").agg(F.max("held").alias("held"), F.max("shown").alias("shown")))
+    stale = F.col("shown").isNotNull() & F.coalesce(F.col("held") < F.col("shown"), F.lit(True))
+    found = ids.groupBy(bridge.bucket().alias("bucket")).agg(F.bool_or(stale).alias("stale")).collect()
+    buckets = sorted(r.bucket for r in found)
+    candidates = revised.unionByName(bridge.read(buckets).filter(~touched), allowMissingColumns=True)
+    if any(r.stale for r in found):
+        history = read_credit_rows(spark, silver).filter(~touched)
+        candidates = candidates.unionByName(history.join(ids.filter(stale), "credit_id", "left_semi"))
+    bridge.replace(bridge_from_credit_rows(candidates), buckets)
 
 
 def stream_bridge_movie_credits(spark: SparkSession, credits_folder: str, state: str,
