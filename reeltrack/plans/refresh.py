@@ -51,11 +51,12 @@ MART_SCHEMAS = {
     "credit_key_problems": schemas.CREDIT_KEY_PROBLEMS,
     "batch_movies": schemas.STG_MOVIES,
     "batch_entries": schemas.CREDIT_ENTRIES,
+    "batch_people": schemas.STG_PEOPLE,
     "batch_movie_genres": schemas.RAW_MOVIE_GENRES,
     "batch_genres": schemas.RAW_GENRES,
 }
 BATCH_PARTITIONS = {name: ["loaded_at"] for name in
-                    ("batch_movies", "batch_entries", "batch_movie_genres", "batch_genres",
+                    ("batch_movies", "batch_entries", "batch_people", "batch_movie_genres", "batch_genres",
                      "credit_key_problems")}
 #: Columns by which tables are kept up to date.
 MART_KEYS = {
@@ -116,14 +117,15 @@ def staged_batches(ld: Landings) -> dict[str, DataFrame]:
 #: The staged batch that each stored table is built from.
 BATCH_OF = {
     "stg_movies": "batch_movies", "movies_snapshot": "batch_movies", "dim_movies": "batch_movies",
-    "stg_people": "batch_entries", "people_snapshot": "batch_entries", "dim_people": "batch_entries",
+    "stg_people": "batch_people", "people_snapshot": "batch_people", "dim_people": "batch_people",
     "bridge_movie_genres": "batch_movie_genres", "bridge_movie_credits": "batch_entries", "ref_genres": "batch_genres",
 }
 
 
 def stage_batches(wh: Warehouse, ld: Landings, loads: dict[str, list]) -> None:
     """Write each batch for its ``loads``, replacing their partitions, as concurrent jobs.
-    Credits bodies are parsed once; people and credit rows derive from the staged entries. The
+    Credits bodies are parsed once; people and credit rows derive from the staged entries. People
+    are staged too, as several tables take them and most are named by many entries. The
     credit-id problems of the staged batches are reported before any reaches the upsert."""
     def write(name: str) -> None:
         staged = inline(wh.spark, "loaded_at", "timestamp_ntz", loads[name])
@@ -132,13 +134,23 @@ def stage_batches(wh: Warehouse, ld: Landings, loads: dict[str, list]) -> None:
             fetched = ld.genre_lists.select(F.col("load_ts").alias("loaded_at")).join(F.broadcast(staged), "loaded_at", "left_semi")
         wh.partitioned(name).overwrite_partitions(staged_batches(ld.among(loads[name]))[name], fetched, staged)
         if name == "batch_entries":
+            if loads.get("batch_people"):
+                stage_people(wh, loads["batch_people"])
             report_credit_key_problems(wh, staged.withColumnRenamed("loaded_at", "load_ts"))
 
-    due = [name for name in loads if loads[name]]
+    due = [name for name in loads if loads[name] and name != "batch_people"]
     with ThreadPoolExecutor(max_workers=len(due) or 1) as pool:
         list(pool.map(write, due))
 
 
+def stage_people(wh: Warehouse, loads: list | None = None) -> None:
+    """Write the people that the staged entries of ``loads`` (by default all) name."""
+    entries = wh.read("batch_entries") if loads is None else among(wh.read("batch_entries"), loads)
+    replaced = None if loads is None else inline(wh.spark, "loaded_at", "timestamp_ntz", loads)
+    people = raw.people_from_entries(entries.withColumnRenamed("loaded_at", "load_ts"))
+    wh.partitioned("batch_people").overwrite_partitions(people, replaced)
+
+
 def report_credit_key_problems(wh: Warehouse, loads: DataFrame) -> None:
     """Null and repeated credit ids of the staged batches of ``loads`` (a frame of
     ``load_ts``), replacing those loads' rows of ``credit_key_problems``."""
@@ -160,8 +172,7 @@ def staged_rows(wh: Warehouse, table: str) -> DataFrame:
     batch = wh.read(BATCH_OF[table])
     if BATCH_OF[table] != "batch_entries":
         return batch
-    entries = batch.withColumn("load_ts", F.col("loaded_at"))
-    return raw.credit_rows_from_entries(entries) if table == "bridge_movie_credits" else raw.people_from_entries(entries)
+    return raw.credit_rows_from_entries(batch.withColumn("load_ts", F.col("loaded_at")))
 
 
 def among(df: DataFrame, loads: list) -> DataFrame:
@@ -265,6 +276,10 @@ def refresh(spark: SparkSession, root: str, ld: Landings, loads: list, tables: l
     batches: dict[str, set] = {"batch_genres": set(loads)} if "ref_genres" in tables else {}
     for t in per_load:
         batches.setdefault(BATCH_OF[t], set()).update(changed[t])
+    if "batch_people" in batches:
+        batches.setdefault("batch_entries", set()).update(batches["batch_people"])
+        if wh.partitioned("batch_entries").exists() and not wh.partitioned("batch_people").exists():
+            stage_people(wh)  # loads that were staged before people were
     stage = lambda: stage_batches(wh, ld, {name: sorted(due) for name, due in batches.items()})
     before = revise.stage_and_revise(wh, stage, late, known)
 

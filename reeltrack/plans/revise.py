@@ -19,7 +19,8 @@ from reeltrack.sinks.warehouse import Warehouse
 from reeltrack.streaming.landing import in_parallel
 
 #: Key columns that the staged batches hold.
-BATCH_KEYS = {"batch_movies": ["movie_id"], "batch_movie_genres": ["movie_id", "genre_id"], "batch_entries": ["person_id", "credit_id"]}
+BATCH_KEYS = {"batch_movies": ["movie_id"], "batch_movie_genres": ["movie_id", "genre_id"], "batch_people": ["person_id"],
+              "batch_entries": ["credit_id"]}
 
 
 def stage_and_revise(wh: Warehouse, stage: Callable[[], None], late: dict[str, dict], known: dict[str, dict]) -> Callable[[str], DataFrame]:

@@ -259,6 +259,10 @@ class PartitionedTable:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    def exists(self) -> bool:
+        """Whether anything was written so far. A write that stopped halfway doesn't count."""
+        return any("=" in name for name in self._fs.names())
+
     def overwrite_partitions(self, df: DataFrame, replaced: DataFrame | None = None, removed: DataFrame | None = None) -> None:
         """Write ``df``. Partitions in ``replaced`` exist afterwards even without rows; those in
         ``removed`` only if ``df`` or ``replaced`` has them."""

@@ -9,6 +9,7 @@ import pytest
 from reeltrack.functions.json_bodies import is_json_object
 from reeltrack.plans import marts, refresh, responses
 from reeltrack.session import new_state_dir
+from reeltrack.sinks.versioned import HadoopFS
 from reeltrack.sources.landings import GENRE_LIST_SCHEMA, LISTING_SCHEMA, RESPONSE_SCHEMA, Landings
 from reeltrack.streaming import credits_bridge
 
@@ -87,6 +88,29 @@ def test_a_refresh_stages_and_applies_changed_loads_only(spark, monkeypatch):
     assert [(r.movie_id, r.first_popularity, r.popularity) for r in wh.read("dim_movies").collect()] == [(7, 1.0, 2.0)]
 
 
+def test_people_are_taken_from_their_entries_once_per_staged_load(spark, monkeypatch):
+    root = new_state_dir(spark, "test-refresh")
+    nameless = {"id": None, "name": "x", "credit_id": None, "order": 1}
+    twice = {"id": 9, "name": "later entry", "credit_id": "d", "order": 2}
+    taken, real = [], refresh.raw.people_from_entries
+    monkeypatch.setattr(refresh.raw, "people_from_entries", lambda entries: (taken.append(entries), real(entries))[1])
+    refresh.refresh(spark, root, _landings(spark, MOVIES, [_credits(1, T0, [PERSON, nameless, twice])]), [T0])
+    assert len(taken) == 1
+    both = [_credits(1, T0, [PERSON, nameless, twice]), _credits(2, T0, [{**PERSON, "id": 8}, twice], T1), _credits(3, T1, [PERSON])]
+    wh = refresh.refresh(spark, root, _landings(spark, MOVIES, both), [T0, T1])  # the first is revised, the second new
+    assert len(taken) == 2
+    assert sorted((r.person_id, r.person_name, r.loaded_at) for r in wh.read("stg_people").collect()) == [(8, "n", T0), (9, "n", T1)]
+
+
+def test_people_of_loads_that_were_staged_before_people_were_are_kept(spark):
+    root = new_state_dir(spark, "test-refresh")
+    wh = refresh.refresh(spark, root, _landings(spark, MOVIES, [_credits(1, T0, [PERSON])]), [T0])
+    people = HadoopFS(spark, f"{root}/batch_people")
+    people.move(people.root, people.path("..", "elsewhere"))
+    refresh.refresh(spark, root, _landings(spark, MOVIES, [_credits(1, T0, [PERSON]), _credits(2, T0, [], T1)]), [T0])
+    assert wh.read("stg_people").count() == wh.read("people_snapshot").count() == wh.read("dim_people").count() == 0
+
+
 def test_too_many_rejects_fail_the_budget_check_alone(spark):
     failed = spark.createDataFrame([(i, T0, i, 1, 404, T0, None) for i in range(11)], RESPONSE_SCHEMA)
     rejects = responses.fetch_rejects(failed, failed.limit(0))
