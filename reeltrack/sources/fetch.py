@@ -60,8 +60,9 @@ def _in_rounds(spark: SparkSession, requests: DataFrame, key: list[str], call: C
                out: str, max_rounds: int, wait_seconds: float) -> tuple[DataFrame, DataFrame]:
     """Land the responses to ``requests`` below ``out``, round by round. Returns them, and the requests
     that no round got a usable response for. Each round writes down what it leaves to the next, so
-    its bodies are judged once."""
-    pending, landed = requests, None
+    its bodies are judged once. The rounds are returned as one table, so that a job over them scans
+    one, however many rounds there were."""
+    pending, rounds = requests, []
     for r in range(1, max_rounds + 1):
         if r > 1:
             if pending.isEmpty():
@@ -70,13 +71,13 @@ def _in_rounds(spark: SparkSession, requests: DataFrame, key: list[str], call: C
         answered = call(pending.withColumn("attempt", F.lit(r))).select(
             _request_id(*key, "attempt").alias("request_id"), *key,
             F.col("attempt").cast("int"), F.col("status").cast("int"), "fetched_at", "body")
-        answered.write.mode("overwrite").parquet(f"{out}/round={r}")
-        this = spark.read.schema(answered.schema).parquet(f"{out}/round={r}")
-        landed = this if landed is None else landed.unionByName(this)
+        rounds.append(f"{out}/round={r}")
+        answered.write.mode("overwrite").parquet(rounds[-1])
+        this = spark.read.schema(answered.schema).parquet(rounds[-1])
         left = pending.join(this.filter(ok(this)).select(*key), key, "left_anti")
         left.write.mode("overwrite").parquet(f"{out}_left/round={r}")
         pending = spark.read.schema(left.schema).parquet(f"{out}_left/round={r}")
-    return landed, pending
+    return spark.read.schema(answered.schema).parquet(*rounds), pending
 
 
 def fetch_keys(spark: SparkSession, plan: DataFrame, call: Caller, out: str,

@@ -71,6 +71,17 @@ def test_three_keys_two_bodies_one_reject(spark):
     assert [(r.movie_id, r.attempts, r.last_status) for r in rejects] == [(3, 3, 503)]
 
 
+def test_the_responses_of_all_rounds_are_one_scan(spark):
+    plan = spark.createDataFrame([(T0, "details", m, f"movie/{m}") for m in (1, 2, 3)],
+                                 "load_ts timestamp_ntz, endpoint string, movie_id bigint, path string")
+    out = new_state_dir(spark, "test-fetch")
+    fetch.fetch_keys(spark, plan, attempt_aware_caller(), out, max_rounds=3)
+    landed = fetch.fetch_keys(spark, plan, attempt_aware_caller(), out, max_rounds=2).landed  # the third round is an older run's
+    assert landed._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert sorted((r.movie_id, r.attempt, r.status) for r in landed.collect()) == [
+        (1, 1, 200), (2, 1, 503), (2, 2, 200), (3, 1, 503), (3, 2, 503)]
+
+
 def test_budget_exceeded_fails_the_run(spark):
     plan = spark.createDataFrame([(T0, "details", 3, "movie/3")],
                                  "load_ts timestamp_ntz, endpoint string, movie_id bigint, path string")
